@@ -5,12 +5,14 @@ layers of widths F, H, F and the number of labels, with a ReLU after each of the
 Gates are stored in the order input, forget, candidate, output.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
 HIDDEN_PER_FEATURE = 25
+GATES = 4
 DENSE_LAYERS = 4
 
 Weights = dict[str, np.ndarray]
@@ -29,7 +31,7 @@ def tensor_shapes(n_features: int, n_labels: int, lstm_layers: int) -> Shapes:
     shapes = {}
     for layer in range(1, lstm_layers + 1):
         columns = {"wx": n_features if layer == 1 else hidden, "wh": hidden, "bx": 1, "bh": 1}
-        shapes |= {f"lstm{layer}_{part}": (4 * hidden, width) for part, width in columns.items()}
+        shapes |= {f"lstm{layer}_{part}": (GATES * hidden, width) for part, width in columns.items()}
     widths = (hidden, n_features, hidden, n_features, n_labels)
     for layer in range(1, DENSE_LAYERS + 1):
         shapes |= {f"dense{layer}_w": (widths[layer], widths[layer - 1]), f"dense{layer}_b": (widths[layer], 1)}
@@ -54,13 +56,14 @@ def tanh(values: np.ndarray) -> np.ndarray:
     return result
 
 
-def activate(sums: np.ndarray, gate_count: int) -> list[np.ndarray]:
-    """Use up a batch of gate sums to get the gates: tanh for the candidate, second from last, else the sigmoid."""
-    gates = sums.reshape(len(sums), gate_count, -1)
-    np.negative(gates, out=gates)
-    gates[:, -2] *= 2
-    *others, candidate, output = _logistic(gates, height=1).swapaxes(0, 1)
-    return [*others, 2 * candidate - 1, output]
+def activate(sums: np.ndarray) -> np.ndarray:
+    """Turn each gate's sums into its values, in place: tanh for the candidate, second from last, else the sigmoid."""
+    candidate = sums[-2]
+    candidate *= 2
+    _logistic(np.negative(sums, out=sums), height=1)
+    candidate *= 2
+    candidate -= 1
+    return sums
 
 
 def _logistic(negated: np.ndarray, height: int) -> np.ndarray:
@@ -91,9 +94,9 @@ def dense_head(weights: Weights, values: np.ndarray) -> tuple[np.ndarray, Backwa
 
 
 def input_sums(weights: Weights, layer: int, inputs: np.ndarray) -> np.ndarray:
-    """What an LSTM layer's inputs and biases add to its gates."""
-    sums = inputs @ weights[f"lstm{layer}_wx"].T
-    sums += (weights[f"lstm{layer}_bx"] + weights[f"lstm{layer}_bh"]).T
+    """What an LSTM layer's inputs and biases add to its gates, by gate, row and unit."""
+    sums = inputs @ weights[f"lstm{layer}_wx"].mT
+    sums += (weights[f"lstm{layer}_bx"] + weights[f"lstm{layer}_bh"]).mT
     return sums
 
 
@@ -101,9 +104,9 @@ def input_gradients(
     weights: Weights, layer: int, inputs: np.ndarray, gate_slopes: np.ndarray, gradients: Weights
 ) -> np.ndarray | None:
     """Fill in the gradients of an LSTM layer's input weights and biases, and pass the slope to the layer below."""
-    np.matmul(gate_slopes.T, inputs, out=gradients[f"lstm{layer}_wx"])
-    gradients[f"lstm{layer}_bx"][:, 0] = gradients[f"lstm{layer}_bh"][:, 0] = gate_slopes.sum(axis=0)
-    return gate_slopes @ weights[f"lstm{layer}_wx"] if layer > 1 else None
+    np.matmul(gate_slopes.mT, inputs, out=gradients[f"lstm{layer}_wx"])
+    gradients[f"lstm{layer}_bx"][..., 0] = gradients[f"lstm{layer}_bh"][..., 0] = gate_slopes.sum(axis=1)
+    return (gate_slopes @ weights[f"lstm{layer}_wx"]).sum(axis=0) if layer > 1 else None
 
 
 @dataclass(frozen=True)
@@ -119,34 +122,42 @@ class RowNetwork:
     n_labels: int
     lstm_layers: int
 
-    def shapes(self) -> Shapes:
-        """The tensors that make up the parameter vector."""
-        full = tensor_shapes(self.n_features, self.n_labels, self.lstm_layers)
-        used = {name: (len(self._used_rows(name, rows)), columns) for name, (rows, columns) in full.items()}
-        return {name: shape for name, shape in used.items() if shape[0]}
-
-    def _used_rows(self, name: str, count: int) -> np.ndarray:
-        rows = np.arange(count)
+    def shapes(self) -> dict[str, tuple[int, ...]]:
+        """The tensors that make up the parameter vector; those of an LSTM layer have a leading axis of gates."""
+        shapes = {}
+        for name, (rows, columns) in tensor_shapes(self.n_features, self.n_labels, self.lstm_layers).items():
+            if name.startswith("dense"):
+                shapes[name] = rows, columns
+            elif gates := self._used_gates(name):
+                shapes[name] = len(gates), rows // GATES, columns
+        return shapes
+
+    def _used_gates(self, name: str) -> list[int]:
+        return [] if name.endswith("_wh") else [0, 2, 3]
+
+    def _locate(self, weights: Weights, name: str) -> tuple[np.ndarray, list[int]]:
+        """A full tensor as a stack of blocks, and which of these the parameter vector holds."""
         if name.startswith("dense"):
-            return rows
-        return rows[:0] if name.endswith("_wh") else rows[rows * 4 // count != 1]
+            return weights[name].reshape(1, -1), [0]
+        return weights[name].reshape(GATES, -1), self._used_gates(name)
 
     def flatten(self, weights: Weights) -> np.ndarray:
         """The parameter vector of a model's full weights."""
-        parts = (weights[name][self._used_rows(name, len(weights[name]))] for name in self.shapes())
-        return np.concatenate([part.ravel() for part in parts])
+        located = (self._locate(weights, name) for name in self.shapes())
+        return np.concatenate([blocks[used].ravel() for blocks, used in located])
 
     def views(self, parameters: np.ndarray) -> Weights:
         """The vector's tensors by name, sharing its memory."""
         shapes = self.shapes()
-        ends = np.cumsum([rows * columns for rows, columns in shapes.values()])
+        ends = np.cumsum([math.prod(shape) for shape in shapes.values()])
         return {name: part.reshape(shapes[name]) for name, part in zip(shapes, np.split(parameters, ends[:-1]))}
 
     def restore(self, parameters: np.ndarray, weights: Weights) -> Weights:
         """A copy of the full weights, with the vector written back."""
         restored = {name: tensor.copy() for name, tensor in weights.items()}
         for name, tensor in self.views(parameters).items():
-            restored[name][self._used_rows(name, len(weights[name]))] = tensor
+            blocks, used = self._locate(restored, name)
+            blocks[used] = tensor.reshape(len(used), -1)
         return restored
 
     def predict(self, parameters: np.ndarray, inputs: np.ndarray) -> np.ndarray:
@@ -176,7 +187,7 @@ class RowNetwork:
         return predictions, backward
 
     def _lstm(self, weights: Weights, layer: int, inputs: np.ndarray) -> tuple[np.ndarray, Backward]:
-        admit, candidate, emit = activate(input_sums(weights, layer, inputs), gate_count=3)
+        admit, candidate, emit = activate(input_sums(weights, layer, inputs))
         cell = admit * candidate
         squashed = tanh(cell)
         outputs = emit * squashed
@@ -184,6 +195,6 @@ class RowNetwork:
         def backward(slope: np.ndarray, gradients: Weights) -> np.ndarray | None:
             at_cell = slope * (emit - outputs * squashed)
             gates = [at_cell * cell * (1 - admit), at_cell * (admit - cell * candidate), slope * outputs * (1 - emit)]
-            return input_gradients(weights, layer, inputs, np.concatenate(gates, axis=1), gradients)
+            return input_gradients(weights, layer, inputs, np.array(gates), gradients)
 
         return outputs, backward

@@ -4,11 +4,13 @@ A company's statements stay the same over a forecast and only the date moves. A
 therefore given by its first day's inputs and a ``drift`` that is added for every further day.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from equity_engine.model.network import (
+    GATES,
     HIDDEN_PER_FEATURE,
     Backward,
     RowNetwork,
@@ -21,13 +23,14 @@ from equity_engine.model.network import (
 )
 
 # Up to this many sequences, separate matrix-vector products beat one matrix product.
-_FEW_SEQUENCES = 3
+_FEW_SEQUENCES = 5
+_SEQUENCES_IN_LOCKSTEP = 192
 
 
 def _advance(recurrent: np.ndarray, sums: np.ndarray, output: np.ndarray, cell: np.ndarray) -> tuple:
     """One step of one layer: the new output and cell, and the gates with the squashed cell."""
-    sums += (output[:, None] @ recurrent.T)[:, 0] if len(output) <= _FEW_SEQUENCES else output @ recurrent.T
-    admit, keep, candidate, emit = activate(sums, gate_count=4)
+    sums += np.matvec(recurrent[:, None], output) if len(output) <= _FEW_SEQUENCES else output @ recurrent.mT
+    admit, keep, candidate, emit = activate(sums)
     cell = keep * cell + admit * candidate
     squashed = tanh(cell)
     return emit * squashed, cell, (admit, keep, candidate, emit, squashed)
@@ -40,28 +43,32 @@ class SequenceNetwork(RowNetwork):
     drift: tuple[float, ...]
     steps: int = 1
 
-    def _used_rows(self, name: str, count: int) -> np.ndarray:
-        return np.arange(count)
+    def _used_gates(self, name: str) -> list[int]:
+        return list(range(GATES))
 
     def unroll(self, parameters: np.ndarray, first_inputs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The daily predictions of sequences of any lengths, one sequence after the other.
 
-        All advance in lockstep, longest first, so that each day costs one matrix product.
+        Sequences of similar length advance in lockstep, so that each of their days costs one matrix product.
         """
-        weights = self.views(parameters)
-        order = np.argsort(-lengths, kind="stable")
-        starts, first_inputs, drift = (np.cumsum(lengths) - lengths)[order], first_inputs[order], np.array(self.drift)
-        zeros = np.zeros((len(lengths), HIDDEN_PER_FEATURE * self.n_features))
-        states = dict.fromkeys(range(1, self.lstm_layers + 1), (zeros, zeros))
+        weights, starts = self.views(parameters), np.cumsum(lengths) - lengths
         predictions = np.empty((lengths.sum(), self.n_labels))
-        for day, running in enumerate(np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))):
+        for group in np.array_split(np.argsort(-lengths), len(lengths) // _SEQUENCES_IN_LOCKSTEP + 1):
+            for day, values in enumerate(self._lockstep(weights, first_inputs[group], lengths[group])):
+                predictions[starts[group[: len(values)]] + day] = values
+        return predictions
+
+    def _lockstep(self, weights: Weights, first_inputs: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+        """Each day's predictions for the sequences that are still running; they must come longest first."""
+        zeros, drift = np.zeros((len(lengths), HIDDEN_PER_FEATURE * self.n_features)), np.array(self.drift)
+        states = dict.fromkeys(range(1, self.lstm_layers + 1), (zeros, zeros))
+        for day, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
             values = first_inputs[:running] + day * drift
             for layer, (output, cell) in states.items():
                 sums = input_sums(weights, layer, values)
                 values, cell, _ = _advance(weights[f"lstm{layer}_wh"], sums, output[:running], cell[:running])
                 states[layer] = values, cell
-            predictions[starts[:running] + day] = dense_head(weights, values)[0]
-        return predictions
+            yield dense_head(weights, values)[0]
 
     def trace(
         self, weights: Weights, values: np.ndarray, dropout: float = 0.0, rng: np.random.Generator | None = None
@@ -79,7 +86,7 @@ class SequenceNetwork(RowNetwork):
         recurrent = weights[f"lstm{layer}_wh"]
         zeros = np.zeros((len(inputs) // self.steps, recurrent.shape[1]), inputs.dtype)
         history = [(zeros, zeros, None)]
-        for sums in np.split(input_sums(weights, layer, inputs), self.steps):
+        for sums in np.split(input_sums(weights, layer, inputs), self.steps, axis=1):
             history.append(_advance(recurrent, sums, *history[-1][:2]))
         outputs, cells, gates = zip(*history)
 
@@ -95,10 +102,10 @@ class SequenceNetwork(RowNetwork):
                     at_cell * admit * (1 - candidate * candidate),
                     at_output * outputs[day] * (1 - emit),
                 ]
-                at_gates.append(np.concatenate(parts, axis=1))
-                from_next_day, at_cell = at_gates[-1] @ recurrent, at_cell * keep
-            gate_slopes = np.concatenate(at_gates[::-1])
-            np.matmul(gate_slopes.T, np.concatenate(outputs[:-1]), out=gradients[f"lstm{layer}_wh"])
+                at_gates.append(np.array(parts))
+                from_next_day, at_cell = (at_gates[-1] @ recurrent).sum(axis=0), at_cell * keep
+            gate_slopes = np.concatenate(at_gates[::-1], axis=1)
+            np.matmul(gate_slopes.mT, np.concatenate(outputs[:-1]), out=gradients[f"lstm{layer}_wh"])
             return input_gradients(weights, layer, inputs, gate_slopes, gradients)
 
         return np.concatenate(outputs[1:]), backward

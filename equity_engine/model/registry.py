@@ -42,7 +42,7 @@ def model_to_frame(spark: SparkSession, model: PriceModel) -> DataFrame:
     columns = model.features, model.quartiles.q1, model.quartiles.q3, model.labels
     description = (*identity, *hyperparameters, *columns, json.dumps(dict(model.training)))
     records = ((*description, name, *tensor.shape, tensor.ravel()) for name, tensor in model.weights.items())
-    return small_frame(spark, records, _SAVED).coalesce(1)
+    return small_frame(spark, records, _SAVED)
 
 
 def model_from_frame(saved: DataFrame) -> PriceModel:

@@ -9,7 +9,7 @@ from equity_engine.functions.columns import all_of, column
 from equity_engine.functions.numbers import nan_to_null
 from equity_engine.operators.ranking import top_rows
 from equity_engine.sources.tables import BOOKKEEPING, Table, without_bookkeeping
-from equity_engine.workspace import materialize
+from equity_engine.workspace import materialize, source_bytes
 
 ACTION = f"{BOOKKEEPING}action"
 
@@ -37,7 +37,7 @@ def merge_rows(
         return table.append(fresh, tag)
     stored, fresh = align_columns(table.read(), fresh)
     stored = without_bookkeeping(stored)
-    if table.size_in_bytes() > large_table_bytes:
+    if source_bytes(stored) > large_table_bytes:
         fresh = materialize(fresh, "load")
         stored = possible_matches(stored, fresh)
     equal = all_of(column(name, "fresh").eqNullSafe(column(name, "stored")) for name in stored.columns)

@@ -56,7 +56,7 @@ class Quartiles:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per feature, for saving."""
         records = zip(range(len(self.features)), self.features, self.q1, self.q3)
-        return small_frame(spark, records, "feature_no int, feature string, q1 double, q3 double").coalesce(1)
+        return small_frame(spark, records, "feature_no int, feature string, q1 double, q3 double")
 
     @classmethod
     def from_frame(cls, saved: DataFrame) -> "Quartiles":

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from equity_engine.functions.dates import month_text, year_text
 from equity_engine.model.price_model import PriceModel
 from equity_engine.model.registry import load_catalog, load_served_model
-from equity_engine.operators.features import DEFAULT_SPEC, KEYED_SPEC, FeatureSpec, feature_rows
+from equity_engine.operators.features import DEFAULT_SPEC, KEYED_SPEC, FeatureSpec
 from equity_engine.operators.metrics import (
     STANDARD_LOSSES,
     Metrics,
@@ -19,8 +19,9 @@ from equity_engine.operators.metrics import (
     metrics_by_batch,
     metrics_by_run,
 )
+from equity_engine.plans.preparation import spread_feature_rows
 from equity_engine.schemas import BAR_KEY, LABEL
-from equity_engine.sources.tables import Table, read_raw_tables, read_table
+from equity_engine.sources.tables import Table, read_table
 from equity_engine.workspace import concurrently, materialize, new_folder
 
 HOLDOUT_METRICS = ("n_rows", "zero_labels", "loss", "accuracy", "mean_prediction", "mean_label")
@@ -32,7 +33,7 @@ _QUANTILE_ACCURACY = 4_000
 def rows_and_model(spark: SparkSession, data_dir: str, spec: FeatureSpec = KEYED_SPEC) -> tuple[DataFrame, PriceModel]:
     """The feature rows, by default with symbol and day, and the served model."""
     return concurrently(
-        spark, lambda: feature_rows(read_raw_tables(spark, data_dir), spec), partial(load_served_model, spark, data_dir)
+        spark, partial(spread_feature_rows, spark, data_dir, spec), partial(load_served_model, spark, data_dir)
     )
 
 
@@ -92,8 +93,10 @@ def score_with_each(rows: DataFrame, models: Sequence[PriceModel], *keep: str) -
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model version's error on every symbol, ranked within the symbol; ties go to the newer version."""
-    tables, models = concurrently(spark, *(partial(load, spark, data_dir) for load in (read_raw_tables, load_catalog)))
-    scored = score_with_each(feature_rows(tables, KEYED_SPEC), models, "symbol", LABEL)
+    rows, models = concurrently(
+        spark, partial(spread_feature_rows, spark, data_dir, KEYED_SPEC), partial(load_catalog, spark, data_dir)
+    )
+    scored = score_with_each(rows, models, "symbol", LABEL)
     errors = scored.groupBy("symbol", "model_version").agg(
         *Metrics().pick("n_rows", "loss", "worst_error", "mean_prediction")
     )

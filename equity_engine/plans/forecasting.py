@@ -10,13 +10,19 @@ from equity_engine.functions.dates import day_text, parse_day
 from equity_engine.model.forecasts import answer_requests, daily_prices, forecast_days, response_documents
 from equity_engine.model.price_model import PriceModel
 from equity_engine.model.registry import load_served_model
+from equity_engine.operators.fundamentals import current_fundamentals
 from equity_engine.operators.joins import join_hot_keys
 from equity_engine.operators.merging import merge_rows
 from equity_engine.operators.metrics import Metrics
 from equity_engine.operators.quality import daily_closes
+from equity_engine.operators.ranking import top_rows
 from equity_engine.plans.preparation import latest_fundamentals
-from equity_engine.schemas import LABEL, STOCK
+from equity_engine.schemas import LABEL, RAW_SCHEMAS, STATEMENT_KINDS, STOCK
+from equity_engine.sources.inference import widen_schemas
+from equity_engine.sources.payloads import land_responses, records_of, successful_responses
+from equity_engine.sources.providers import Schemas, with_service_names
 from equity_engine.sources.requests import parse_requests, rejected_requests
+from equity_engine.sources.service import RemoteService
 from equity_engine.sources.tables import Table, read_table
 from equity_engine.workspace import concurrently, materialize, new_folder
 
@@ -62,7 +68,11 @@ def forecast(
 ) -> DataFrame:
     """Replace the table ``forecasts`` with one price per valid request and calendar day."""
     answers = answer(requests, raw_folder, model_folder, output_folder, outputs={"price": scale}, stateful=stateful)
-    return Table(requests.sparkSession, output_folder, "forecasts").replace(daily_prices(answers).drop("day_no"))
+    return _write_forecasts(answers, output_folder)
+
+
+def _write_forecasts(answers: DataFrame, output_folder: str) -> DataFrame:
+    return Table(answers.sparkSession, output_folder, "forecasts").replace(daily_prices(answers).drop("day_no"))
 
 
 def respond(requests: DataFrame, raw_folder: str, model_folder: str, output_folder: str) -> DataFrame:
@@ -97,6 +107,48 @@ def forecast_prices_unscaled(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_prices(answers, *outputs).drop("day_no")
 
 
+def forecast_prices_stateless(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts in which each day is scored on its own, so that its price does not depend on the start date."""
+    return forecast(_requests(spark, data_dir), data_dir, data_dir, new_folder(spark, "forecasts"), stateful=False)
+
+
+def fetched_fundamentals(responses: DataFrame, schemas: Schemas, period: str = "annual") -> DataFrame:
+    """Forecast inputs from the last readable response for each asked symbol and kind of statement."""
+    decoded = land_responses(responses, {kind: schemas[kind] for kind in STATEMENT_KINDS}, period)
+
+    def statements(kind: str) -> DataFrame:
+        readable = decoded.where(F.col("readable") & (F.col("kind") == kind)).withColumnRenamed("symbol", "asked")
+        last = top_rows(readable, ["asked"], [F.desc("fetched_at"), F.desc("response_id")])
+        return records_of(last, kind, "asked").withColumn("symbol", F.col("asked")).drop("asked")
+
+    return current_fundamentals({kind: statements(kind) for kind in STATEMENT_KINDS})
+
+
+def forecast_live(requests: DataFrame, service: RemoteService, model_folder: str, output_folder: str) -> DataFrame:
+    """Like ``forecast``, but with statements fetched now, once for each symbol that is asked about."""
+    model = load_served_model(requests.sparkSession, model_folder)
+    parsed = validate_requests(requests, output_folder)
+    symbols = parsed.where(F.col("status") == "ok").select("symbol").distinct()
+    kinds = F.explode(F.lit(list(STATEMENT_KINDS))).alias("kind")
+    responses = service.fetch(symbols.select(F.lit(0).cast("long").alias("run_id"), "symbol", kinds))
+    declared = with_service_names(RAW_SCHEMAS) if service.camel_case else RAW_SCHEMAS
+    schemas = widen_schemas(declared, successful_responses(responses, STATEMENT_KINDS, service.period))
+    answers = answer_requests(parsed, fetched_fundamentals(responses, schemas, service.period), model)
+    return _write_forecasts(answers, output_folder)
+
+
+def forecast_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts from what the provider last sent for each symbol, without waiting for an ingest."""
+    folder = new_folder(spark, "forecasts")
+    parsed, fundamentals, model = concurrently(
+        spark,
+        partial(validate_requests, _requests(spark, data_dir), folder),
+        partial(fetched_fundamentals, read_table(spark, data_dir, "api_responses"), RAW_SCHEMAS),
+        partial(load_served_model, spark, data_dir),
+    )
+    return _write_forecasts(answer_requests(parsed, fundamentals, model), folder)
+
+
 def compare_with_closes(forecasts: DataFrame, stock: DataFrame) -> DataFrame:
     """The error of daily forecasts against the final closes, by how many days into its range a forecast lies."""
     closes = daily_closes(stock).withColumnRenamed("trade_date", "forecast_date")

@@ -5,14 +5,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from equity_engine.operators.features import RawTables
 from equity_engine.operators.joins import join_hot_keys, stack_kinds
 from equity_engine.operators.merging import merge_rows
 from equity_engine.schemas import BALANCE_SHEET, CASH_FLOW, INCOME, KINDS, RAW_SCHEMAS, STOCK
-from equity_engine.sources.calls import attach_payloads, plan_calls, settle_calls
-from equity_engine.sources.payloads import is_readable
+from equity_engine.sources.calls import CALL_KEY, attach_payloads, plan_calls, settle_calls
+from equity_engine.sources.payloads import any_records, is_readable
 from equity_engine.sources.providers import ExportProvider, LoggedProvider, Provider
+from equity_engine.sources.service import RemoteService
 from equity_engine.sources.tables import Table, read_raw_tables, read_table
 from equity_engine.workspace import concurrently, materialize, new_folder, small_frame
 
@@ -119,6 +121,17 @@ def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.drop("payload", "error_body")
 
 
+def fetch_and_log(calls: DataFrame, service: RemoteService, log: Table) -> DataFrame:
+    """Make the calls and append every attempt to a log of responses, from which any other job can then load.
+
+    Returns each call's outcome, and how many records its payload holds; null if it is unreadable.
+    """
+    responses = log.append(service.fetch(calls))
+    settled = attach_payloads(settle_calls(calls.select(*CALL_KEY), responses, service.period), responses)
+    n_records = F.when(F.col("outcome") == "ok", F.array_size(any_records(StructType())))
+    return settled.withColumn("n_records", n_records).drop("response_id", "payload")
+
+
 def find_unloaded_symbols(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """The symbols whose last run failed: how many runs have since they last loaded, and whose fault it was."""
     calls = attach_payloads(settle_calls(plan_calls(runs), responses), responses)

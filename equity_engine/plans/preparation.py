@@ -24,7 +24,7 @@ from equity_engine.operators.scaling import DEFAULT_TOLERANCE, Quartiles, fit_qu
 from equity_engine.plans.ingestion import ingest_logged_runs
 from equity_engine.schemas import STATEMENT_KINDS
 from equity_engine.sources.tables import Table, read_raw_tables
-from equity_engine.workspace import concurrently, materialize, new_folder
+from equity_engine.workspace import concurrently, materialize, new_folder, use_all_cores
 
 # The optional struct column in which a clean table keeps some values as they were before scaling.
 UNSCALED = "unscaled"
@@ -37,9 +37,14 @@ class CleanTable(NamedTuple):
     quartiles: Quartiles
 
 
+def spread_feature_rows(spark: SparkSession, raw_folder: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """The feature rows, for costly work that reads them once."""
+    return use_all_cores(feature_rows(read_raw_tables(spark, raw_folder), spec))
+
+
 def stored_feature_rows(spark: SparkSession, raw_folder: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """The feature rows, computed once for work that reads them several times."""
-    return materialize(feature_rows(read_raw_tables(spark, raw_folder), spec), "features")
+    return materialize(spread_feature_rows(spark, raw_folder, spec), "features")
 
 
 def scale_features(

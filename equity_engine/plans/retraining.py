@@ -17,7 +17,7 @@ from equity_engine.operators.metrics import Metrics
 from equity_engine.operators.samples import TEST, TRAIN, random_split, split_groups, with_samples
 from equity_engine.plans.evaluation import HOLDOUT_METRICS, score_with_each
 from equity_engine.plans.ingestion import ingest_logged_runs
-from equity_engine.plans.preparation import build_feature_table, stored_feature_rows
+from equity_engine.plans.preparation import spread_feature_rows, stored_feature_rows
 from equity_engine.schemas import BAR_KEY, CLOCK, LABEL
 from equity_engine.sources.tables import Table
 from equity_engine.workspace import concurrently, materialize, new_folder, small_frame
@@ -145,7 +145,7 @@ def republish_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_version bigint, model_name string, lstm_layers int, feature_names array<string>, n_parameters bigint",
     )
     scores = (
-        score_with_each(build_feature_table(spark, data_dir), models)
+        score_with_each(spread_feature_rows(spark, data_dir), models)
         .groupBy("model_version")
         .agg(
             F.count("*").alias("n_rows"),

@@ -98,6 +98,28 @@ LOG_SCHEMAS = {
 }
 
 
+# The remote service writes its fields in camel case, except for these, which it names differently.
+_SERVICE_NAMES = {
+    "report_date": "date",
+    "filing_date": "fillingDate",
+    "fiscal_period": "period",
+    "filing_link": "link",
+    "trade_date": "date",
+    "open_price": "open",
+    "high_price": "high",
+    "low_price": "low",
+    "close_price": "close",
+    "price_change": "change",
+    "date_label": "label",
+}
+
+
+def service_name(column: str) -> str:
+    """What the remote service calls one of the declared columns."""
+    first, *others = column.split("_")
+    return _SERVICE_NAMES.get(column, first + "".join(map(str.capitalize, others)))
+
+
 def measures_in(columns: list[str]) -> list[str]:
     """The figures among a statement table's columns, including any that a provider has added."""
     return [name for name in columns if name not in STATEMENT_KEY and name not in FILING_COLUMNS]

@@ -22,12 +22,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total size of a file, or of all files below a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     system, location = _locate(spark, path)

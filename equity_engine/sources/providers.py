@@ -4,7 +4,7 @@ To ingest from another source, write a class with a ``deliver`` method like thos
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from equity_engine.operators.joins import join_hot_keys
+from equity_engine.schemas import RAW_SCHEMAS, service_name
 from equity_engine.sources import delimited
 from equity_engine.sources.calls import CALL_KEY, attach_payloads, listed_symbols, plan_calls, settle_calls
-from equity_engine.sources.payloads import PAYLOAD_FIELD, decode_responses, payload_field, records_of, unreadable_error
+from equity_engine.sources.inference import widen_schemas
+from equity_engine.sources.payloads import (
+    PAYLOAD_FIELD,
+    decode_responses,
+    records_of,
+    successful_responses,
+    unreadable_error,
+)
 from equity_engine.sources.service import RemoteService
 from equity_engine.workspace import materialize
 
@@ -57,33 +65,41 @@ def loadable_records(checked: DataFrame, kind: str, *carry: str) -> DataFrame:
     return records_of(join_hot_keys(checked, failed_runs, ["run_id"], "left_anti"), kind, *carry)
 
 
+def with_service_names(schemas: Schemas) -> Schemas:
+    """The schemas, with every declared column marked to be read from the field that the remote service uses for it."""
+
+    def marked(kind: str, column: StructField) -> StructField:
+        if column.name not in RAW_SCHEMAS[kind].names:
+            return column
+        return StructField(column.name, column.dataType, metadata={PAYLOAD_FIELD: service_name(column.name)})
+
+    return {kind: StructType([marked(kind, column) for column in schema]) for kind, schema in schemas.items()}
+
+
 @dataclass(frozen=True)
 class LoggedProvider:
-    """Answers calls from a log of responses that were fetched earlier."""
+    """Answers calls from a log of responses. With ``widen``, unknown fields become new columns."""
 
     responses: DataFrame
     period: str = "annual"
+    widen: bool = False
 
     def deliver(self, runs: DataFrame, schemas: Schemas) -> Delivery:
+        if self.widen:
+            schemas = widen_schemas(schemas, successful_responses(self.responses, schemas, self.period))
         checked = materialize(check_calls(runs, self.responses, schemas, self.period), "calls")
         return Delivery({kind: loadable_records(checked, kind) for kind in schemas}, run_failures(runs, checked))
 
 
 @dataclass(frozen=True)
 class LiveProvider:
-    """Calls the remote service. ``field_names`` maps a column to its payload field where they differ."""
+    """Calls the remote service, and keeps every field that it sends."""
 
     service: RemoteService
-    field_names: Mapping[str, str] = field(default_factory=dict)
 
     def deliver(self, runs: DataFrame, schemas: Schemas) -> Delivery:
-        responses = self.service.fetch(plan_calls(runs))
-        as_sent = {kind: StructType([self._as_sent(column) for column in schema]) for kind, schema in schemas.items()}
-        return LoggedProvider(responses, self.service.period).deliver(runs, as_sent)
-
-    def _as_sent(self, column: StructField) -> StructField:
-        sent = self.field_names.get(column.name, payload_field(column))
-        return StructField(column.name, column.dataType, metadata={PAYLOAD_FIELD: sent})
+        logged = LoggedProvider(self.service.fetch(plan_calls(runs)), self.service.period, widen=True)
+        return logged.deliver(runs, with_service_names(schemas) if self.service.camel_case else schemas)
 
 
 @dataclass(frozen=True)

@@ -26,7 +26,8 @@ def decode_requests(requests: DataFrame) -> DataFrame:
 
     def values(document: Column) -> Column:
         symbol, start, end = (string_value(document[key]) for key in REQUEST_KEYS)
-        return F.struct(symbol.alias("symbol"), parse_day(start).alias("start_date"), parse_day(end).alias("end_date"))
+        typed = symbol.alias("symbol"), parse_day(start).alias("start_date"), parse_day(end).alias("end_date")
+        return F.when(document.isNotNull(), F.struct(*typed))
 
     document = parse_document(F.col("payload"), StructType([StructField(key, VariantType()) for key in REQUEST_KEYS]))
     decoded = requests.withColumn("asked", evaluate_once(document, values))

@@ -60,7 +60,8 @@ class RemoteService:
     """How to reach the service.
 
     ``connections`` tasks call it at once and share ``calls_per_minute`` evenly. ``limit`` asks for
-    that many of the newest statements, 0 for all. ``transport`` gets the URL and the call's row.
+    that many of the newest statements, 0 for all. Without ``camel_case``, payload fields are expected
+    under the tables' own column names. ``transport`` gets the URL and the call's row.
     """
 
     base_url: str
@@ -68,6 +69,7 @@ class RemoteService:
     limit: int = 0
     calls_per_minute: float = 300
     connections: int = 8
+    camel_case: bool = True
     api_key: Callable[[], str] = key_from_environment
     transport: Transport = http_get
     sleep: Callable[[float], None] = time.sleep
@@ -116,8 +118,9 @@ class RemoteService:
         for batch in batches:
             for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
                 calls = batch.slice(start, _ANSWERS_PER_BATCH)
-                answers = pa.RecordBatch.from_pylist([self._call(call, key) for call in calls.to_pylist()], _ANSWER_FIELDS)
-                yield pa.record_batch([*calls.select(CALL_KEY), *answers], names=[*CALL_KEY, *_ANSWER_FIELDS.names])
+                fetched = [self._call(call, key) for call in calls.to_pylist()]
+                answers = pa.RecordBatch.from_pylist(fetched, _ANSWER_FIELDS)
+                yield pa.record_batch(calls.select(CALL_KEY).columns + answers.columns, CALL_KEY + answers.column_names)
 
     def _call(self, call: dict, key: str) -> dict:
         started = time.monotonic()

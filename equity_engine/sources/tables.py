@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from equity_engine.schemas import KINDS, LOG_SCHEMAS
+from equity_engine.schemas import KINDS, LOG_SCHEMAS, RAW_SCHEMAS, service_name
 from equity_engine.sources import files
 from equity_engine.workspace import for_each
 
@@ -114,10 +114,6 @@ class Table:
             self._schemas[newest] = self.spark.read.load(newest, self.file_format).schema
         return self.spark.read.load(paths, self.file_format, self._schemas[newest])
 
-    def size_in_bytes(self) -> int:
-        """The size of the files that hold the current rows."""
-        return sum(files.size_in_bytes(self.spark, path) for path in self._current_paths())
-
 
 def without_bookkeeping(rows: DataFrame) -> DataFrame:
     """Only the columns that are table contents."""
@@ -141,5 +137,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_raw_tables(spark: SparkSession, folder: str, kinds: Iterable[str] = KINDS) -> dict[str, DataFrame]:
-    """The raw tables in ``folder``, by kind."""
-    return for_each(spark, lambda kind: read_table(spark, folder, kind), kinds)
+    """The raw tables in ``folder``, by kind. A table stored under the remote service's field names is renamed."""
+
+    def read(kind: str) -> DataFrame:
+        rows = read_table(spark, folder, kind)
+        renames = {service_name(name): name for name in RAW_SCHEMAS[kind].names if name not in rows.columns}
+        return rows.withColumnsRenamed(renames) if renames else rows
+
+    return for_each(spark, read, kinds)

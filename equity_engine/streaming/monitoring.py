@@ -17,7 +17,7 @@ from equity_engine.sources.payloads import is_readable, succeeded
 from equity_engine.sources.tables import Table, read_raw_tables, read_table
 from equity_engine.streaming.replay import replay
 from equity_engine.streaming.sinks import CurrentTable, each_batch, land_batch
-from equity_engine.workspace import concurrently, materialize, new_folder
+from equity_engine.workspace import concurrently, materialize, new_folder, use_all_cores
 
 HEALTH_KEY = ("hour_start", "kind")
 CURVE_KEY = ("train_run_id", "run_phase", "epoch_no")
@@ -91,7 +91,7 @@ def watch_model(stock: DataFrame, statements: DataFrame, model: PriceModel, fold
         bars, day = land_batch(seen, batch, tag), F.col("trade_date")
         month = month_text(day).alias("trade_month")
         error = absolute_loss(F.col("prediction"), F.col(LABEL))
-        parts = model.score(pair_bars(bars, statements, KEYED_SPEC)).select(
+        parts = model.score(use_all_cores(pair_bars(bars, statements, KEYED_SPEC))).select(
             "symbol",
             month,
             F.lit(1).alias("n_rows"),

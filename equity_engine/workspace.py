@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+_BYTES_TO_BUSY_A_CORE = 3 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
@@ -52,11 +54,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a small input over every core before costly work per row; a large input is not shuffled.
+
+    Spark sizes tasks by bytes, and would leave a few megabytes to one or two of them.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if source_bytes(rows) < cores * _BYTES_TO_BUSY_A_CORE else rows
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that ``rows`` is computed from, as known without reading it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+
+
 def small_frame(spark: SparkSession, records: Iterable[tuple], schema: str) -> DataFrame:
     """A DataFrame of a few locally held records, such as statistics, that needs no Python worker."""
     struct = StructType.fromDDL(schema)
     named = [dict(zip(struct.names, record, strict=True)) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
