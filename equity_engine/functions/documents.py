@@ -45,16 +45,15 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def value_class(value: Column) -> Column:
-    """Whether a variant is 'null', a 'whole' or 'fractional' number however written, or 'other'."""
-
-    def by_type(name: Column) -> Column:
-        return (
-            F.when(name == "VOID", "null")
-            .when(name == "BIGINT", "whole")
-            .when(name.startswith("DECIMAL"), F.when(name.endswith(",0)"), "whole").otherwise("fractional"))
-            .when(name == "DOUBLE", F.when(value.try_cast("double") % 1 == 0, "whole").otherwise("fractional"))
-            .otherwise("other")
-        )
-
-    return evaluate_once(F.schema_of_variant(value), by_type)
+def value_class(value: Column, type_name: Column) -> Column:
+    """Whether a variant of this ``schema_of_variant`` is 'null', 'whole', 'fractional' or 'other'.
+
+    A number is whole however it is written: 2, 2.0 or 2e0.
+    """
+    return (
+        F.when(type_name == "VOID", "null")
+        .when(type_name == "BIGINT", "whole")
+        .when(type_name.startswith("DECIMAL"), F.when(type_name.endswith(",0)"), "whole").otherwise("fractional"))
+        .when(type_name == "DOUBLE", F.when(value.try_cast("double") % 1 == 0, "whole").otherwise("fractional"))
+        .otherwise("other")
+    )

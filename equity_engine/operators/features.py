@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField
 
 from equity_engine.functions.columns import column
 from equity_engine.functions.dates import epoch_seconds, parse_day, year_text
-from equity_engine.functions.numbers import parse_number, precision_type
+from equity_engine.functions.numbers import is_complete, parse_number, precision_type
 from equity_engine.operators.joins import join_hot_keys, union_by_name
 from equity_engine.schemas import (
     BAR_COLUMNS,
@@ -103,7 +103,7 @@ def complete_statements(tables: RawTables, spec: FeatureSpec = DEFAULT_SPEC) ->
 
     Copies are removed before the join, where they would multiply.
     """
-    whole = {kind: rows.dropna().distinct() for kind, rows in trim_statements(tables, spec).items()}
+    whole = {kind: rows.where(is_complete(rows)).distinct() for kind, rows in trim_statements(tables, spec).items()}
     combined = combine_statements(whole, spec)
     figures = (field for field in combined.schema if field.name not in (*PAIR_KEY, *spec.statement_drop))
     return combined.select(*PAIR_KEY, *(as_number(field, spec.precision) for field in figures))
@@ -116,7 +116,8 @@ def trim_bars(stock: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
 
 def usable_bars(stock: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """The trimmed bars that have a valid day and no missing value."""
-    return trim_bars(stock, spec).dropna().where(parse_day(F.col("trade_date")).isNotNull())
+    bars = trim_bars(stock, spec)
+    return bars.where(is_complete(bars) & parse_day(F.col("trade_date")).isNotNull())
 
 
 def pair_bars(bars: DataFrame, statements: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:

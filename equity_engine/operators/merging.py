@@ -9,7 +9,7 @@ from equity_engine.functions.columns import all_of, column
 from equity_engine.functions.numbers import nan_to_null
 from equity_engine.operators.ranking import top_rows
 from equity_engine.sources.tables import BOOKKEEPING, Table, without_bookkeeping
-from equity_engine.workspace import materialize, source_bytes
+from equity_engine.workspace import source_bytes, working_copy
 
 ACTION = f"{BOOKKEEPING}action"
 
@@ -37,11 +37,15 @@ def merge_rows(
         return table.append(fresh, tag)
     stored, fresh = align_columns(table.read(), fresh)
     stored = without_bookkeeping(stored)
-    if source_bytes(stored) > large_table_bytes:
-        fresh = materialize(fresh, "load")
-        stored = possible_matches(stored, fresh)
+    if source_bytes(stored) <= large_table_bytes:
+        return table.append(_lacking(stored, fresh), tag)
+    with working_copy(fresh, "load") as load:
+        return table.append(_lacking(possible_matches(stored, load), load), tag)
+
+
+def _lacking(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     equal = all_of(column(name, "fresh").eqNullSafe(column(name, "stored")) for name in stored.columns)
-    return table.append(fresh.alias("fresh").join(stored.alias("stored"), equal, "left_anti"), tag)
+    return fresh.alias("fresh").join(stored.alias("stored"), equal, "left_anti")
 
 
 def align_columns(stored: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from equity_engine.functions.columns import column, none_null
 from equity_engine.functions.dates import leading_day, year_text
+from equity_engine.functions.numbers import is_complete
 from equity_engine.operators.features import PAIR_KEY, RawTables, trim_statements, usable_bars
 from equity_engine.operators.joins import join_hot_keys, stack_kinds, union_by_name
-from equity_engine.operators.quality import is_complete
 from equity_engine.schemas import STATEMENT_KEY, STATEMENT_KINDS, STOCK, measures_in
 
 

@@ -18,6 +18,7 @@ from equity_engine.operators.quantiles import select_quantile
 from equity_engine.operators.ranking import POSITION, number_in_order, number_rows
 from equity_engine.operators.scaling import Quartiles
 from equity_engine.schemas import LABEL
+from equity_engine.workspace import materialize
 
 TRAIN = "train"
 TEST = "test"
@@ -110,7 +111,7 @@ def split_groups(
     share = exact_share(test_share)
     key = random_key(rows.columns, "split", seed)
     sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / rows_per_shard).alias("shards"))
-    large = sizes.where(F.col("shards") > 1)
+    large = materialize(sizes.where(F.col("shards") > 1), "large_groups")
     sized = join_hot_keys(rows, large, [group], "left").fillna({"shards": 1})
     sharded = sized.withColumn("shard", F.floor(key * F.col("shards")))
     numbered = number_rows(sharded, [group], "shard", [key, *map(column, rows.columns)])

@@ -6,6 +6,7 @@ from equity_engine.model.registry import newest_quartiles
 from equity_engine.operators import quality
 from equity_engine.operators.distributions import describe_features, measure_drift, running_quartiles
 from equity_engine.operators.features import DEFAULT_SPEC
+from equity_engine.operators.gaps import find_gaps
 from equity_engine.operators.joins import stack_kinds
 from equity_engine.operators.point_in_time import measure_lookahead
 from equity_engine.plans.preparation import build_feature_table, stored_feature_rows
@@ -35,7 +36,7 @@ def conflicting_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps in each symbol's price history, as date ranges to fetch again."""
-    return quality.find_gaps(read_table(spark, data_dir, STOCK))
+    return find_gaps(read_table(spark, data_dir, STOCK))
 
 
 def lookahead_audit(spark: SparkSession, data_dir: str) -> DataFrame:

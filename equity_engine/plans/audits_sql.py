@@ -18,7 +18,8 @@ from equity_engine.plans.preparation_sql import (
 )
 from equity_engine.schemas import MEASURES, STATEMENT_KINDS
 
-FINAL_CLOSE = "first(close_price ORDER BY CASE WHEN NOT isnan(volume) THEN volume END DESC NULLS LAST, close_price DESC)"
+_VOLUME = f"CASE WHEN {present('volume')} THEN volume END"
+FINAL_CLOSE = f"first(close_price ORDER BY {_VOLUME} DESC NULLS LAST, close_price DESC)"
 
 _FATES = ("bad_bars", "no_statements", "incomplete_statements", "used_bars")
 

@@ -7,7 +7,6 @@ wave's tag, so a restart repeats none of them and finds the credits where it lef
 """
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +15,13 @@ from pyspark.sql.types import StructType
 
 from equity_engine.functions.columns import column
 from equity_engine.operators.features import RawTables
-from equity_engine.operators.joins import join_hot_keys, union_by_name
+from equity_engine.operators.joins import join_hot_keys, stack_kinds
 from equity_engine.operators.merging import merge_rows
 from equity_engine.plans.ingestion import adopt, open_tables, runs_and_responses
 from equity_engine.schemas import KINDS, RAW_SCHEMAS, STATEMENT_KINDS, STOCK
 from equity_engine.sources.providers import check_calls, loadable_records, run_failures
 from equity_engine.sources.tables import BOOKKEEPING, Table, read_raw_tables
-from equity_engine.workspace import concurrently, for_each, new_folder, small_frame
+from equity_engine.workspace import for_each, new_folder, small_frame
 
 RUNS_PER_WAVE = 1_000_000
 
@@ -81,8 +80,10 @@ class Backlog:
             checked = self.calls.append(check_calls(wave, nearby, schemas), tag)
             yield f"{tag}: calls checked"
 
+        failures = merge_rows(self.rejected, run_failures(wave, checked).withColumn("wave", F.lit(tag)), tag)
+
         def add(kind: str) -> None:
-            records = loadable_records(checked, kind, "run_id")
+            records = loadable_records(checked, failures, kind, "run_id")
             dated = join_hot_keys(records, wave.select("run_id", "started_at"), ["run_id"])
             earliest = F.min_by("run_id", F.struct("started_at", "run_id")).alias(_CREDIT)
             merge_rows(self.tables[kind], dated.groupBy(*map(column, schemas[kind].names)).agg(earliest), tag)
@@ -92,18 +93,17 @@ class Backlog:
                 for_each(self.spark, add, unwritten)
                 yield f"{tag}: {step} merged"
 
-        record_failures = partial(merge_rows, self.rejected, run_failures(wave, checked), tag)
-        *added, _ = concurrently(self.spark, *(partial(t.written, tag) for t in self.tables.values()), record_failures)
+        added = for_each(self.spark, lambda kind: self.tables[kind].written(tag), KINDS)
         self.ledger.append(_account(wave, checked, added), tag)
         yield f"{tag}: finished"
 
 
-def _account(runs: DataFrame, checked: DataFrame, added: list[DataFrame]) -> DataFrame:
+def _account(runs: DataFrame, checked: DataFrame, added: RawTables) -> DataFrame:
     records = F.coalesce(*(F.array_size(F.col(kind)["records"]) for kind in KINDS))
     calls = checked.groupBy("run_id").agg(
         F.count("*").alias("calls"), F.count("error").alias("bad_calls"), F.sum(records).alias("fetched_rows")
     )
-    credited = union_by_name(rows.select(F.col(_CREDIT).alias("run_id")) for rows in added).groupBy("run_id").count()
+    credited = stack_kinds(added).groupBy(F.col(_CREDIT).alias("run_id")).count()
     failed = F.col("markers").isNull() | (F.col("bad_calls") > 0)
     return (
         runs.join(calls, "run_id", "left")

@@ -24,7 +24,7 @@ from equity_engine.operators.scaling import DEFAULT_TOLERANCE, Quartiles, fit_qu
 from equity_engine.plans.ingestion import ingest_logged_runs
 from equity_engine.schemas import STATEMENT_KINDS
 from equity_engine.sources.tables import Table, read_raw_tables
-from equity_engine.workspace import concurrently, materialize, new_folder, use_all_cores
+from equity_engine.workspace import concurrently, materialize, new_folder, use_all_cores, working_copy
 
 # The optional struct column in which a clean table keeps some values as they were before scaling.
 UNSCALED = "unscaled"
@@ -69,11 +69,12 @@ def prepare(
     keep_unscaled: Sequence[str] = (),
 ) -> CleanTable:
     """Replace the tables ``clean`` and ``quartiles`` in ``clean_folder`` from the raw tables."""
-    rows, quartiles = scale_features(stored_feature_rows(spark, raw_folder, spec), spec, tolerance, keep_unscaled)
     clean, saved_quartiles = (Table(spark, clean_folder, name) for name in ("clean", "quartiles"))
     tag = f"fit-{saved_quartiles.next_number()}"
-    saved_quartiles.replace(quartiles.to_frame(spark), tag)
-    return CleanTable(clean.replace(rows, tag), quartiles)
+    with working_copy(spread_feature_rows(spark, raw_folder, spec), "features") as unscaled:
+        rows, quartiles = scale_features(unscaled, spec, tolerance, keep_unscaled)
+        saved_quartiles.replace(quartiles.to_frame(spark), tag)
+        return CleanTable(clean.replace(rows, tag), quartiles)
 
 
 def read_clean_table(spark: SparkSession, clean_folder: str) -> CleanTable:

@@ -13,13 +13,16 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 
 def present(*names: str) -> str:
-    """None of the numbers is null or NaN."""
-    return each("coalesce(NOT isnan(@), false)", names, " AND ")
+    """None of the numbers is null or NaN.
+
+    Parquet's statistics leave NaN out, and DuckDB trusts them so far as to skip ``isnan``; the text is safe.
+    """
+    return each("coalesce(CAST(@ AS VARCHAR) NOT LIKE '%nan', false)", names, " AND ")
 
 
 def nan_as_null(names: Iterable[str]) -> str:
-    """The columns with null for NaN. Comparing with NaN would not do, since Parquet's statistics leave it out."""
-    return each("CASE WHEN NOT isnan(@) THEN @ END AS @", names)
+    """The columns with null for NaN."""
+    return each(f"CASE WHEN {present('@')} THEN @ END AS @", names)
 
 
 def day(text: str) -> str:

@@ -18,8 +18,10 @@ def profile_fields(responses: DataFrame) -> DataFrame:
     """Per kind and field: how often it holds which sort of value, the type that fits all, and its first sighting."""
     values = (
         responses.select("kind", "fetched_at", F.explode(any_records(MapType(StringType(), VariantType()))))
-        .select("kind", "fetched_at", F.explode(_last_of_each_key(F.col("col"))))
-        .select("kind", "fetched_at", F.col("key").alias("field_name"), value_class(F.col("value")).alias("sort"))
+        .withColumn("record", _last_of_each_key(F.col("col")))
+        .select("kind", "fetched_at", F.explode("record").alias("field_name", "value"))
+        .withColumn("type_name", F.schema_of_variant("value"))
+        .withColumn("sort", value_class(F.col("value"), F.col("type_name")))
     )
     counts = {sort: F.count_if(F.col("sort") == sort) for sort in ("null", "whole", "fractional", "other")}
     inferred_type = (

@@ -59,10 +59,13 @@ def run_failures(runs: DataFrame, checked: DataFrame) -> DataFrame:
     return bad_calls.unionByName(unlisted, allowMissingColumns=True)
 
 
-def loadable_records(checked: DataFrame, kind: str, *carry: str) -> DataFrame:
-    """The records of runs without a single bad call: a run loads whole or not at all."""
-    failed_runs = checked.where(F.col("error").isNotNull()).select("run_id").distinct()
-    return records_of(join_hot_keys(checked, failed_runs, ["run_id"], "left_anti"), kind, *carry)
+def loadable_records(checked: DataFrame, failures: DataFrame, kind: str, *carry: str) -> DataFrame:
+    """The records of the runs without any failure: a run loads whole or not at all.
+
+    ``failures`` should be a stored table, whose size tells the planner whether the records need a shuffle.
+    """
+    loading = join_hot_keys(checked, failures.select("run_id").distinct(), ["run_id"], "left_anti")
+    return records_of(loading, kind, *carry)
 
 
 def with_service_names(schemas: Schemas) -> Schemas:
@@ -88,7 +91,8 @@ class LoggedProvider:
         if self.widen:
             schemas = widen_schemas(schemas, successful_responses(self.responses, schemas, self.period))
         checked = materialize(check_calls(runs, self.responses, schemas, self.period), "calls")
-        return Delivery({kind: loadable_records(checked, kind) for kind in schemas}, run_failures(runs, checked))
+        failures = materialize(run_failures(runs, checked), "failures")
+        return Delivery({kind: loadable_records(checked, failures, kind) for kind in schemas}, failures)
 
 
 @dataclass(frozen=True)

@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from posixpath import join
 
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from equity_engine.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -49,7 +52,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     Unlike a cache, the copy survives lost executors, and later passes read only their columns.
     """
+    return _copy(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def working_copy(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``materialize`` for a copy that nothing reads after the block; the folder made for it is then removed."""
     path = new_folder(rows.sparkSession, purpose)
+    copy = _copy(rows, path)
+    try:
+        yield copy
+    finally:
+        system, location = files.locate(rows.sparkSession, path)
+        system.delete(location, True)
+
+
+def _copy(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -141,10 +141,16 @@ def test_forecasts_from_logged_responses(spark, odd_dir, model):
 
 def test_forecasts_from_statements_fetched_now(spark, odd_dir, folder, model):
     sent = statement(eps=2.5)
-    payload = json.dumps([{service_name(name): value for name, value in sent.items()}])
+    payloads = {
+        kind: json.dumps([{service_name(name): sent.get(name) for name in schema.names}])
+        for kind, schema in RAW_SCHEMAS.items()
+    }
     # The address and the key are made up for the test.
     service = RemoteService(
-        "https://data.invalid", api_key=lambda: "test-key", transport=lambda *_: (200, payload), sleep=lambda _: None
+        "https://data.invalid",
+        api_key=lambda: "test-key",
+        transport=lambda _, call: (200, payloads[call["kind"]]),
+        sleep=lambda _: None,
     )
     prices = forecasting.forecast_live(table(spark, "forecast_requests", [request(1)]), service, odd_dir, folder)
     days = pd.DataFrame({**sent, "epoch_seconds": 1609459200 + 86_400 * day} for day in range(3))

@@ -7,14 +7,18 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import RegressionEvaluator
 
 from equity_engine.model import transport
+from equity_engine.model.estimators import PriceRegressor, QuartileScaler
 from equity_engine.model.registry import METADATA_FILE, Registry, load_served_model, model_from_frame, model_to_frame
 from equity_engine.model.shards import Shards
 from equity_engine.model.training import (
     TrainingSettings,
     descend_full_batch,
     history_of,
+    run_epochs,
     shard_samples,
     train,
     untrained_model,
@@ -103,6 +107,24 @@ def test_divergence_is_reported(rows, start):
         train(shards, start, replace(QUICK, learning_rate=1e30, precision="float32"))
 
 
+def test_lost_shards_are_rebuilt_as_they_were(spark, rows, start):
+    with shard_samples(rows, start, len(INPUTS), count=3) as shards:
+        undisturbed = train(shards, start, QUICK)
+        for disturbed in run_epochs(shards, start, QUICK):
+            spark.catalog.clearCache()
+    assert_same_weights(disturbed, undisturbed)
+
+
+def test_the_stages_work_in_a_saved_spark_ml_pipeline(rows, folder):
+    stages = [QuartileScaler(inputCols=UNIT.features), PriceRegressor(inputCols=UNIT.features, maxIter=4, batchSize=4)]
+    fitted = Pipeline(stages=stages).fit(rows)
+    fitted.save(f"{folder}/fitted")
+    scored = PipelineModel.load(f"{folder}/fitted").transform(rows)
+    assert_same_rows(scored, fitted.transform(rows))
+    error = RegressionEvaluator(labelCol="close_price", metricName="mae").evaluate(scored)
+    assert error < 0.5 * np.abs(CLOSES - np.median(CLOSES)).mean()
+
+
 def test_a_registered_model_comes_back_whole_and_is_never_overwritten(spark, folder, start):
     registry, model = Registry(spark, folder), replace(start, name="../odd name")
     loaded = registry.register(model, registry.next_version(model.name, above=3))
