@@ -1,13 +1,15 @@
 """Comparing a result with expected rows, in any order and up to floating-point noise."""
 
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -18,20 +20,32 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def run_together(spark: SparkSession, data_dir: str, *queries: Callable) -> Callable[[Callable], pa.Table]:
+    """Run small queries side by side, which saves time; the returned function gives one's rows or raises its error."""
+    with ThreadPoolExecutor(4) as pool:
+        futures = {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+    return lambda query: futures[query].result()
+
+
 def _as_table(rows: DataFrame | pd.DataFrame | pa.Table) -> pa.Table:
     if isinstance(rows, DataFrame):
         return rows.toArrow()
     return pa.Table.from_pandas(rows, preserve_index=False) if isinstance(rows, pd.DataFrame) else rows
 
 
-def _sort_key(value) -> tuple:
+def _comparable(value, digits: int) -> tuple:
     if isinstance(value, list | tuple):
-        return 3, [_sort_key(item) for item in value]
+        return 3, [_comparable(item, digits) for item in value]
     if isinstance(value, float):
-        return (1, 0) if math.isnan(value) else (2, float(f"{value:.9g}"))
+        return (1, 0) if math.isnan(value) else (2, float(f"{value:.{digits}g}"))
     return (0, 0) if value is None else (2, value)
 
 
+def _sort_key(row: tuple) -> tuple:
+    """Noise in the last digits decides the order only between rows that are otherwise alike."""
+    return _comparable(row, 9), _comparable(row, 17)
+
+
 def _same(left, right, tolerance: float) -> bool:
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
         return len(left) == len(right) and all(_same(*pair, tolerance) for pair in zip(left, right))

@@ -22,7 +22,7 @@ from equity_engine.plans import (
     stages_sql,
 )
 from equity_engine.streaming import market_data, monitoring, results_sql
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, run_sql, run_together
 
 STATEMENTS = {
     ingestion.ingest_market_data: ingestion_sql.ROWS_PER_SYMBOL,
@@ -85,8 +85,13 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, odd_dir):
+    return run_together(spark, odd_dir, *STATEMENTS)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, odd_dir, query):
+def test_query_matches_its_statement(result_of, odd_dir, query):
     expected = run_sql(odd_dir, STATEMENTS[query])
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, odd_dir), expected)
+    assert_same_rows(result_of(query), expected)

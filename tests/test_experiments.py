@@ -17,10 +17,22 @@ from equity_engine.plans.preparation_sql import EXACTLY_SCALED_ROWS, FEATURE_ROW
 from equity_engine.sources.tables import Table
 from equity_engine.workspace import small_frame
 from tests.builders import bar, raw_tables, statement
-from tests.comparison import assert_beats_median, assert_same_rows, run_sql, tuples
+from tests.comparison import assert_beats_median, assert_same_rows, run_sql, run_together, tuples
 from tests.textbook import TextbookModel
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, sample_dir):
+    return run_together(
+        spark,
+        sample_dir,
+        experiments.walk_forward_validation,
+        experiments.train_on_sequences,
+        retraining.train_per_symbol,
+        retraining.retrain_after_ingest,
+    )
+
+
 def held_out_error(rows: pd.DataFrame, prediction: str) -> float:
     return (rows[prediction] - rows.close_price)[rows.split == "test"].abs().mean()
 
@@ -60,10 +72,10 @@ def test_the_search_keeps_its_best_model(spark, sample_dir, folder):
     assert (len(saved), held_out_error(saved, "prediction")) == (best.validation_rows, pytest.approx(best.validation_loss))
 
 
-def test_walking_forward(spark, sample_dir):
+def test_walking_forward(result_of, sample_dir):
     rows = run_sql(sample_dir, FEATURE_ROWS).to_pandas()
     years = pd.to_datetime(rows.epoch_seconds, unit="s").dt.year
-    folds = experiments.walk_forward_validation(spark, sample_dir).collect()
+    folds = result_of(experiments.walk_forward_validation).collect()
     assert [fold.test_year for fold in folds] == sorted(set(years))[1:]
     for fold in folds:
         past, present = np.sort(rows.close_price[years < fold.test_year]), rows.close_price[years == fold.test_year]
@@ -82,8 +94,8 @@ def test_sequences_have_a_slot_for_every_calendar_day(spark):
     assert tuples(trading_days(sequences)["close_price", "epoch_seconds"]) == [(9, 1577923200), (11, 1578096000)]
 
 
-def test_training_on_sequences_improves_forecasts(spark, sample_dir):
-    days = experiments.train_on_sequences(spark, sample_dir).toArrow().to_pandas()
+def test_training_on_sequences_improves_forecasts(result_of):
+    days = result_of(experiments.train_on_sequences).to_pandas()
     days["median"] = days.close_price[days.split == "train"].median()
     assert not days.duplicated(["symbol", "trade_date"]).any()
     for rival in ("row_trained_prediction", "median"):
@@ -102,8 +114,8 @@ def test_fine_tuning_starts_from_the_saved_weights_and_registers_the_last(spark,
     assert last.mean_prediction == pytest.approx(saved.score(rows).mean()) and last.loss < first.loss
 
 
-def test_own_models_beat_the_shared_one(spark, sample_dir):
-    result = retraining.train_per_symbol(spark, sample_dir).toArrow().to_pandas()
+def test_own_models_beat_the_shared_one(result_of, sample_dir):
+    result = result_of(retraining.train_per_symbol).to_pandas()
     rows, shown = run_sql(sample_dir, KEYED_FEATURE_ROWS).to_pandas(), ["symbol", "trade_date", "close_price"]
     expected = rows[shown].assign(shared_prediction=TextbookModel(sample_dir).score(rows))
     assert_same_rows(result[[*shown, "shared_prediction"]], expected)
@@ -126,8 +138,8 @@ def test_a_sharded_symbols_model_is_its_own_and_can_be_loaded(spark, odd_dir, fo
         retraining.load_symbol_model(spark, f"{folder}/one", "ODD")
 
 
-def test_retraining_after_an_ingest_is_promoted(spark, sample_dir):
-    result = retraining.retrain_after_ingest(spark, sample_dir).toArrow().to_pandas()
+def test_retraining_after_an_ingest_is_promoted(result_of, sample_dir):
+    result = result_of(retraining.retrain_after_ingest).to_pandas()
     assert len(result) > len(run_sql(sample_dir, FEATURE_ROWS)) and result.promoted.all()
     assert held_out_error(result, "new_prediction") < held_out_error(result, "old_prediction")
     assert_beats_median(result, "new_prediction")

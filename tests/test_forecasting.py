@@ -15,7 +15,7 @@ from equity_engine.sources.service import RemoteService
 from equity_engine.sources.tables import Table, read_table
 from equity_engine.streaming.serving import stream_forecasts
 from tests.builders import request, response, statement, table
-from tests.comparison import assert_same_rows, run_sql, tuples
+from tests.comparison import assert_same_rows, run_sql, run_together, tuples
 from tests.textbook import TextbookModel
 
 KEY = ["request_id", "symbol", "forecast_date"]
@@ -43,24 +43,38 @@ def statuses(odd_dir):
     return requests[["request_id", "status", "n_days"]]
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, odd_dir):
+    return run_together(
+        spark,
+        odd_dir,
+        stream_forecasts,
+        forecasting.forecast_prices,
+        forecasting.forecast_prices_unscaled,
+        forecasting.forecast_prices_stateless,
+        forecasting.backtest_forecasts,
+        forecasting.forecast_from_responses,
+    )
+
+
 def final_closes(data_dir: str) -> pd.DataFrame:
     bars = pd.read_parquet(f"{data_dir}/stock.parquet").dropna(subset="close_price")
     ordered = bars.sort_values(["volume", "close_price"], na_position="first")
     return ordered.drop_duplicates(["symbol", "trade_date"], keep="last")[["symbol", "trade_date", "close_price"]]
 
 
-def test_prices(spark, odd_dir, forecasts):
-    assert_same_rows(forecasting.forecast_prices(spark, odd_dir), forecasts[[*KEY, "price"]])
+def test_prices(result_of, forecasts):
+    assert_same_rows(result_of(forecasting.forecast_prices), forecasts[[*KEY, "price"]])
 
 
-def test_unscaled_prices(spark, odd_dir, forecasts):
+def test_unscaled_prices(result_of, forecasts):
     expected = forecasts[[*KEY, "unscaled_price"]].assign(scaled_price=forecasts.price)
-    assert_same_rows(forecasting.forecast_prices_unscaled(spark, odd_dir), expected)
+    assert_same_rows(result_of(forecasting.forecast_prices_unscaled), expected)
 
 
-def test_stateless_prices(spark, odd_dir, model, forecasts):
+def test_stateless_prices(result_of, model, forecasts):
     expected = forecasts[KEY].assign(price=model.score(forecasts))
-    assert_same_rows(forecasting.forecast_prices_stateless(spark, odd_dir), expected)
+    assert_same_rows(result_of(forecasting.forecast_prices_stateless), expected)
 
 
 def test_every_request_gets_one_json_response(spark, odd_dir, folder, forecasts, statuses):
@@ -77,12 +91,12 @@ def test_every_request_gets_one_json_response(spark, odd_dir, folder, forecasts,
     assert Table(spark, folder, "rejected_requests").read().count() == rejected.sum()
 
 
-def test_streamed_answers(spark, odd_dir, forecasts, statuses):
+def test_streamed_answers(result_of, forecasts, statuses):
     summaries = forecasts.groupby("request_id").price.agg(first_price="first", last_price="last", mean_price="mean")
-    assert_same_rows(stream_forecasts(spark, odd_dir), statuses.join(summaries, on="request_id"))
+    assert_same_rows(result_of(stream_forecasts), statuses.join(summaries, on="request_id"))
 
 
-def test_backtest(spark, odd_dir, forecasts):
+def test_backtest(result_of, odd_dir, forecasts):
     closes = final_closes(odd_dir).rename(columns={"trade_date": "forecast_date"})
     matched = forecasts.merge(closes, "left", ["symbol", "forecast_date"])
     matched["error"] = (matched.price - matched.close_price).abs()
@@ -95,7 +109,7 @@ def test_backtest(spark, odd_dir, forecasts):
         mean_actual=("close_price", "mean"),
     )
     assert expected.n_matched.sum() > 0
-    assert_same_rows(forecasting.backtest_forecasts(spark, odd_dir), expected)
+    assert_same_rows(result_of(forecasting.backtest_forecasts), expected)
 
 
 def test_the_outlook_and_its_top_gains(spark, sample_dir):
@@ -131,12 +145,12 @@ def test_fundamentals_come_from_the_last_readable_response(spark):
     assert tuples(found["symbol", "total_assets", "operating_cash_flow", "eps"]) == [("A", 5, 0, 7)]
 
 
-def test_forecasts_from_logged_responses(spark, odd_dir, model):
+def test_forecasts_from_logged_responses(result_of, spark, odd_dir, model):
     fundamentals = forecasting.fetched_fundamentals(read_table(spark, odd_dir, "api_responses"), RAW_SCHEMAS)
     days = run_sql(odd_dir, FORECAST_INPUTS).select([*KEY, "epoch_seconds"]).to_pandas()
     requests = days.merge(fundamentals.toPandas()).sort_values("forecast_date").groupby("request_id")
     expected = pd.concat(one[KEY].assign(price=model.forecast(one)) for _, one in requests)
-    assert_same_rows(forecasting.forecast_from_responses(spark, odd_dir), expected)
+    assert_same_rows(result_of(forecasting.forecast_from_responses), expected)
 
 
 def test_forecasts_from_statements_fetched_now(spark, odd_dir, folder, model):

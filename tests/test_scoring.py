@@ -9,7 +9,7 @@ from equity_engine.plans.preparation_sql import FEATURE_ROWS, KEYED_FEATURE_ROWS
 from equity_engine.plans.retraining import republish_models
 from equity_engine.sources.tables import Table
 from equity_engine.streaming.monitoring import stream_model_error
-from tests.comparison import assert_near_position, assert_same_rows, run_sql
+from tests.comparison import assert_near_position, assert_same_rows, run_sql, run_together
 from tests.textbook import TextbookModel, run_network
 
 
@@ -30,9 +30,24 @@ def scored(odd_dir, models):
     return score(odd_dir, models[-1])
 
 
-def test_scores(spark, odd_dir, scored):
+@pytest.fixture(scope="module")
+def result_of(spark, odd_dir):
+    return run_together(
+        spark,
+        odd_dir,
+        evaluation.score_feature_rows,
+        evaluation.evaluate_custom_loss,
+        evaluation.approx_error_quantiles,
+        evaluation.compare_model_versions,
+        evaluation.feature_ablation,
+        republish_models,
+        stream_model_error,
+    )
+
+
+def test_scores(result_of, scored):
     expected = scored[["symbol", "trade_date", "close_price", "prediction"]]
-    assert_same_rows(evaluation.score_feature_rows(spark, odd_dir), expected)
+    assert_same_rows(result_of(evaluation.score_feature_rows), expected)
 
 
 def test_holdout_metrics(spark, odd_dir, folder, models, scored):
@@ -55,7 +70,7 @@ def test_holdout_metrics(spark, odd_dir, folder, models, scored):
     assert metrics.read()["model_version", "n_rows"].collect() == [(models[-1].version, len(unseen))]
 
 
-def test_losses_by_year(spark, odd_dir, scored):
+def test_losses_by_year(result_of, scored):
     error = scored.error
     losses = {
         "absolute": error,
@@ -65,11 +80,11 @@ def test_losses_by_year(spark, odd_dir, scored):
     }
     long = pd.DataFrame({"trade_year": scored.trade_date.str[:4].astype(int), **losses})
     groups = long.melt("trade_year", var_name="loss_name").groupby(["trade_year", "loss_name"], as_index=False)
-    assert_same_rows(evaluation.evaluate_custom_loss(spark, odd_dir), groups.value.agg(n_rows="count", loss="mean"))
+    assert_same_rows(result_of(evaluation.evaluate_custom_loss), groups.value.agg(n_rows="count", loss="mean"))
 
 
-def test_error_quantiles(spark, odd_dir, scored):
-    found = evaluation.approx_error_quantiles(spark, odd_dir).collect()
+def test_error_quantiles(result_of, scored):
+    found = result_of(evaluation.approx_error_quantiles).collect()
     assert {row.trade_month: row.n_rows for row in found} == scored.groupby("trade_month").size().to_dict()
     for row in found:
         for percent in (50, 90, 99):
@@ -77,7 +92,7 @@ def test_error_quantiles(spark, odd_dir, scored):
             assert_near_position(errors, row[f"p{percent}"], percent / 100, 1e-3)
 
 
-def test_versions_are_ranked_per_symbol(spark, odd_dir, models):
+def test_versions_are_ranked_per_symbol(result_of, odd_dir, models):
     expected = (
         pd.concat(score(odd_dir, model) for model in reversed(models))
         .groupby(["symbol", "model_version"], sort=False, as_index=False)
@@ -89,10 +104,10 @@ def test_versions_are_ranked_per_symbol(spark, odd_dir, models):
         )
     )
     expected["loss_rank"] = expected.loss.round(6).groupby(expected.symbol).rank(method="first").astype(int)
-    assert_same_rows(evaluation.compare_model_versions(spark, odd_dir), expected)
+    assert_same_rows(result_of(evaluation.compare_model_versions), expected)
 
 
-def test_ablation(spark, odd_dir, models):
+def test_ablation(result_of, odd_dir, models):
     rows, model = run_sql(odd_dir, FEATURE_ROWS).to_pandas(), models[-1]
 
     def loss_without(feature):
@@ -101,10 +116,10 @@ def test_ablation(spark, odd_dir, models):
 
     expected = pd.DataFrame({"feature": model.features, "n_rows": len(rows), "base_loss": loss_without(None)})
     expected["ablated_loss"] = expected.feature.map(loss_without)
-    assert_same_rows(evaluation.feature_ablation(spark, odd_dir), expected)
+    assert_same_rows(result_of(evaluation.feature_ablation), expected)
 
 
-def test_republished_models_score_as_before(spark, odd_dir, models):
+def test_republished_models_score_as_before(result_of, odd_dir, models):
     rows = run_sql(odd_dir, FEATURE_ROWS).to_pandas()
     expected = pd.DataFrame(
         {
@@ -116,11 +131,11 @@ def test_republished_models_score_as_before(spark, odd_dir, models):
         }
         for model in models
     )
-    assert_same_rows(republish_models(spark, odd_dir), expected)
+    assert_same_rows(result_of(republish_models), expected)
 
 
-def test_streamed_monthly_errors(spark, odd_dir, scored):
+def test_streamed_monthly_errors(result_of, scored):
     expected = scored.groupby(["symbol", "trade_month"], as_index=False).agg(
         n_rows=("error", "size"), n_days=("trade_date", "nunique"), loss=("error", "mean"), worst_error=("error", "max")
     )
-    assert_same_rows(stream_model_error(spark, odd_dir), expected)
+    assert_same_rows(result_of(stream_model_error), expected)

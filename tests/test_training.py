@@ -29,7 +29,7 @@ from equity_engine.plans import training
 from equity_engine.plans.preparation import prepare
 from equity_engine.plans.preparation_sql import FEATURE_ROWS
 from equity_engine.workspace import small_frame
-from tests.comparison import assert_beats_median, assert_same_rows, run_sql, tuples
+from tests.comparison import assert_beats_median, assert_same_rows, run_sql, run_together, tuples
 from tests.textbook import run_network
 
 UNIT = Quartiles(("a", "b", "c"), (0.0,) * 3, (1.0,) * 3)
@@ -56,6 +56,18 @@ def clean_folder(spark, odd_dir, tmp_path_factory):
     return path
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, sample_dir):
+    return run_together(
+        spark,
+        sample_dir,
+        training.train_and_register_model,
+        training.train_stacked_network,
+        training.train_multi_label,
+        training.train_custom_loss,
+    )
+
+
 def assert_same_weights(left, right, tolerance=0.0):
     assert left.weights.keys() == right.weights.keys()
     for name, tensor in left.weights.items():
@@ -180,20 +192,20 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, clean_folder, folder):
 
 
 @pytest.mark.parametrize("query", [training.train_and_register_model, training.train_stacked_network])
-def test_the_network_beats_the_median_on_held_out_rows(spark, sample_dir, query):
-    result, shown = query(spark, sample_dir).toArrow(), ["epoch_seconds", "cik", "close_price"]
+def test_the_network_beats_the_median_on_held_out_rows(result_of, sample_dir, query):
+    result, shown = result_of(query), ["epoch_seconds", "cik", "close_price"]
     assert_same_rows(result.select(shown), run_sql(sample_dir, FEATURE_ROWS).select(shown))
     assert_beats_median(result.to_pandas(), "prediction")
 
 
-def test_one_network_learns_several_labels(spark, sample_dir):
-    result = training.train_multi_label(spark, sample_dir).toArrow().to_pandas()
+def test_one_network_learns_several_labels(result_of):
+    result = result_of(training.train_multi_label).to_pandas()
     for price in ("close", "high", "low"):
         assert_beats_median(result, f"predicted_{price}", f"{price}_price")
 
 
-def test_a_lopsided_loss_gives_an_upper_price(spark, sample_dir):
-    result = training.train_custom_loss(spark, sample_dir).toArrow().to_pandas()
+def test_a_lopsided_loss_gives_an_upper_price(result_of):
+    result = result_of(training.train_custom_loss).to_pandas()
     train_rows, test = (result[result.split == side] for side in ("train", "test"))
 
     def loss(prediction: pd.Series | float) -> float:
