@@ -105,7 +105,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def command(job, *folders: str, parents: Sequence[argparse.ArgumentParser] = ()) -> argparse.ArgumentParser:
-        added = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__, parents=parents)
+        name, purpose = job.__name__.lstrip("_"), job.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(job=job)
         for folder in folders:
             added.add_argument(folder, metavar=f"{folder.upper()}_FOLDER")

@@ -20,6 +20,9 @@ from equity_engine.model.transport import share, to_matrix
 MIN_ROWS_PER_SHARD = 2_048
 MAX_SHARD_BYTES = 64 << 20
 
+# Descent at a constant rate keeps jittering; the mean of this many shards hardly does.
+_ENOUGH_TO_AVERAGE = 8
+
 _MAX_FAN_IN = 256
 _MAX_FAN_IN_BYTES = 256 << 20
 _SHARD_DDL = "shard bigint, n_rows int, features binary, labels binary"
@@ -38,9 +41,9 @@ Kernel = Callable[[np.ndarray, Shard], np.ndarray]
 
 
 def shard_count(samples: DataFrame, n_rows: int, row_width: int, min_rows: int = MIN_ROWS_PER_SHARD) -> int:
-    """As many shards as there are cores; fewer if they would be tiny, and more if they would be large."""
-    cores = samples.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, n_rows // min_rows), math.ceil(n_rows * row_width * 8 / (MAX_SHARD_BYTES / 2)))
+    """About as many shards as there are cores; fewer if they would be tiny, and more if they would be large."""
+    wanted = max(samples.sparkSession.sparkContext.defaultParallelism, _ENOUGH_TO_AVERAGE)
+    return max(1, min(wanted, n_rows // min_rows), math.ceil(n_rows * row_width * 8 / (MAX_SHARD_BYTES / 2)))
 
 
 class Shards:

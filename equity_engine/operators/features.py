@@ -129,8 +129,9 @@ def pair_bars(bars: DataFrame, statements: DataFrame, spec: FeatureSpec = DEFAUL
         epoch_seconds(day.try_cast("date")).cast(precision_type(spec.precision)).alias(CLOCK),
         *(as_number(field, spec.precision) for field in bars.schema if field.name not in BAR_KEY),
     )
-    # Hashing each partition's statements spares the bars a sort, and keeps the planner from broadcasting them.
-    paired = join_hot_keys(dated, statements.hint("shuffle_hash"), PAIR_KEY)
+    # Both sides grow with the symbols, so neither is broadcast. A merge join can spill, and leaves each
+    # company's rows together, which halves their size on disk.
+    paired = join_hot_keys(dated, statements.hint("merge"), PAIR_KEY)
     numbers = (name for name in paired.columns if name not in (*BAR_KEY, *PAIR_KEY))
     return paired.select(*spec.keep_keys, *map(column, numbers))
 

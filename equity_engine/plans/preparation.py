@@ -1,5 +1,6 @@
 """Preparation: from the raw tables to feature rows, and on to the scaled table that training reads."""
 
+import uuid
 from collections.abc import Sequence
 from functools import partial
 from posixpath import join
@@ -70,19 +71,26 @@ def prepare(
 ) -> CleanTable:
     """Replace the tables ``clean`` and ``quartiles`` in ``clean_folder`` from the raw tables."""
     clean, saved_quartiles = (Table(spark, clean_folder, name) for name in ("clean", "quartiles"))
-    tag = f"fit-{saved_quartiles.next_number()}"
+    tag = f"fit-{uuid.uuid4().hex[:12]}"
     with working_copy(spread_feature_rows(spark, raw_folder, spec), "features") as unscaled:
         rows, quartiles = scale_features(unscaled, spec, tolerance, keep_unscaled)
-        saved_quartiles.replace(quartiles.to_frame(spark), tag)
-        return CleanTable(clean.replace(rows, tag), quartiles)
+        written, _ = concurrently(
+            spark, partial(clean.replace, rows, tag), lambda: saved_quartiles.replace(quartiles.to_frame(spark), tag)
+        )
+    return CleanTable(written, quartiles)
 
 
 def read_clean_table(spark: SparkSession, clean_folder: str) -> CleanTable:
-    """What ``prepare`` wrote. A shared tag pairs rows with their own quartiles even after an interrupted rerun."""
-    clean = Table(spark, clean_folder, "clean")
-    rows = clean.read()
-    tag = next(tag for tag in reversed(clean.tags()) if tag.startswith("fit-"))
-    return CleanTable(rows, Quartiles.from_frame(Table(spark, clean_folder, "quartiles").written(tag)))
+    """What ``prepare`` last wrote in full. A shared tag pairs the rows with their own quartiles."""
+    clean, saved_quartiles = (Table(spark, clean_folder, name) for name in ("clean", "quartiles"))
+    fitted = set(saved_quartiles.tags())
+    tag = next((tag for tag in reversed(clean.tags()) if tag in fitted), None)
+    if tag is None:
+        raise FileNotFoundError(f"No clean table in {clean_folder}")
+    rows, quartiles = concurrently(
+        spark, partial(clean.written, tag), lambda: Quartiles.from_frame(saved_quartiles.written(tag))
+    )
+    return CleanTable(rows, quartiles)
 
 
 def extend_features(table: Table, tables: RawTables, added: RawTables, tag: str | None = None) -> DataFrame:

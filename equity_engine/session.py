@@ -1,6 +1,5 @@
 """A Spark session with the settings that suit these jobs. Every job is also correct without them."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -23,7 +22,5 @@ RECOMMENDED = {
 
 
 def session_builder(app_name: str = "equity-engine") -> SparkSession.Builder:
-    """A builder with the recommended settings, except those that ``spark-submit`` was given."""
-    submitted = SparkConf()
-    unset = {name: value for name, value in RECOMMENDED.items() if not submitted.contains(name)}
-    return SparkSession.builder.appName(app_name).config(map=unset)
+    """A builder with the recommended settings; further calls of ``config`` override them."""
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED)

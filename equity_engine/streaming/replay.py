@@ -2,15 +2,15 @@
 
 import math
 from collections.abc import Callable
-from functools import partial
-from itertools import islice
+from itertools import count, islice
 from posixpath import join
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from equity_engine.sources import files
-from equity_engine.workspace import concurrently, new_folder
+from equity_engine.workspace import for_each, new_folder
 
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
@@ -21,15 +21,21 @@ def catch_up(stream: DataFrame, job: StreamingJob, checkpoint: str) -> None:
 
 
 def replay(history: DataFrame, job: StreamingJob, batches_per_start: tuple[int, ...] = (2, 1)) -> None:
-    """Feed every row of ``history`` to a job, unchanged but in no order of time, over several micro-batches.
+    """Feed every row of a stored table to a job, unchanged but in no order of time, over several micro-batches.
 
     The job is started once per entry of ``batches_per_start``, each time anew from its checkpoint.
+    A row's turn follows from its place in its file, so copies of a row arrive at different times.
     """
     spark, folder = history.sparkSession, new_folder(history.sparkSession, "replay")
-    parts = enumerate(history.randomSplit([1.0] * sum(batches_per_start), seed=0))
+    turn = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), sum(batches_per_start))
+
+    def deliver(number: int) -> int:
+        path = join(folder, "inbox", str(number))
+        history.where(turn == number).write.parquet(path)
+        return sum(name.endswith(".parquet") for name in files.list_names(spark, path))
+
+    turns = count()
     for batches in batches_per_start:
-        arriving = {join(folder, "inbox", str(number)): part for number, part in islice(parts, batches)}
-        concurrently(spark, *(partial(part.write.parquet, path) for path, part in arriving.items()))
-        n_files = sum(name.endswith(".parquet") for path in arriving for name in files.list_names(spark, path))
+        n_files = sum(for_each(spark, deliver, islice(turns, batches)).values())
         reader = spark.readStream.schema(history.schema).option("maxFilesPerTrigger", math.ceil(n_files / batches))
         catch_up(reader.parquet(join(folder, "inbox", "*")), job, join(folder, "checkpoint"))

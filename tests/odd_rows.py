@@ -51,7 +51,7 @@ _RESPONSES = [
     *full_answers(1, 1, "ODD", _FETCHED_STATEMENTS, _FETCHED_BARS) * 2,
     *full_answers(11, 2, "ODD", _FETCHED_STATEMENTS[:2], [*_FETCHED_BARS[1:3], bar(day="2021-01-04")]),
     *full_answers(21, 4, "ODD", [], []),
-    *(response(30 + attempt, "income", "busy", run=4, symbol="", status=429, attempt_no=attempt) for attempt in range(1, 5)),
+    *(response(30 + n, "income", "busy", run=4, symbol="", status=429, attempt_no=n) for n in range(1, 5)),
     response(35, "income", [], run=4, symbol="", attempt_no=5),
     response(36, "stock", None, run=4, symbol="", status=None, fetched_at=datetime(2024, 3, 10, 2, 30)),
     response(37, "cash_flow", [statement("ODD"), None], run=4, symbol=""),
@@ -67,7 +67,7 @@ _EXPORTS = [
     None,
 ]
 
-_LOGGED = [("train", 90.0, 100.0), ("train", -110.0, 100.0), ("train", 1.0, 0.0), ("test", NAN, 1.0), ("Test", 1.0, 2.0)]
+_LOGGED = [("train", 90, 100), ("train", -110, 100), ("train", 1, 0), ("test", NAN, 1), ("Test", 1, 2)]
 
 ODD_ROWS = {
     "balance_sheet": _STATEMENTS,

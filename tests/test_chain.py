@@ -22,8 +22,8 @@ def test_a_chain_cut_off_after_registering_continues_without_a_second_model(spar
     bars = [bar(day=f"2020-06-{day}", close=float(day)) for day in range(10, 30)]
     provider = LoggedProvider(table(spark, "api_responses", full_answers(1, 1, "A", [statement()], bars)))
     requests = table(spark, "forecast_requests", [request(1, "A", "2020-06-14", "2020-06-16")])
-    folders = Folders.under(folder)
-    arguments = table(spark, "ingest_runs", [ingest_run(1, "A")]), provider, requests, folders, TrainingSettings(epochs=1)
+    runs, folders = table(spark, "ingest_runs", [ingest_run(1, "A")]), Folders.under(folder)
+    arguments = runs, provider, requests, folders, TrainingSettings(epochs=1)
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
         patched.setattr(training, "publish", lose_power)

@@ -61,7 +61,8 @@ def test_the_linear_loss_is_that_of_the_returned_coefficients(spark, odd_dir):
 
 def test_the_search_keeps_its_best_model(spark, sample_dir, folder):
     clean, registry = scale_features(stored_feature_rows(spark, sample_dir)), Registry(spark, folder)
-    trials = experiments.search_settings(clean, registry, TrainingSettings(epochs=5), (0.001, 0.01), (64, 256)).collect()
+    rates, batch_sizes = (0.001, 0.01), (64, 256)
+    trials = experiments.search_settings(clean, registry, TrainingSettings(epochs=5), rates, batch_sizes).collect()
     [best] = [trial for trial in trials if trial.is_best]
     assert len({trial.validation_loss for trial in trials}) == 4
     assert best.validation_loss == min(trial.validation_loss for trial in trials) <= 0.7 * best.baseline_loss
@@ -69,13 +70,14 @@ def test_the_search_keeps_its_best_model(spark, sample_dir, folder):
     model = load_served_model(spark, folder)
     saved = registry.table(model.name, model.version, "predictions").read().toPandas()
     assert (model.learning_rate, model.training["batch_size"]) == (best.learning_rate, best.batch_size)
-    assert (len(saved), held_out_error(saved, "prediction")) == (best.validation_rows, pytest.approx(best.validation_loss))
+    assert len(saved) == best.validation_rows
+    assert held_out_error(saved, "prediction") == pytest.approx(best.validation_loss)
 
 
 def test_walking_forward(result_of, sample_dir):
     rows = run_sql(sample_dir, FEATURE_ROWS).to_pandas()
     years = pd.to_datetime(rows.epoch_seconds, unit="s").dt.year
-    folds = result_of(experiments.walk_forward_validation).collect()
+    folds = result_of(experiments.walk_forward_validation).to_pandas().to_records()
     assert [fold.test_year for fold in folds] == sorted(set(years))[1:]
     for fold in folds:
         past, present = np.sort(rows.close_price[years < fold.test_year]), rows.close_price[years == fold.test_year]

@@ -19,7 +19,8 @@ def test_restated_statements_multiply_but_copies_and_twins_do_not(spark):
     statements = [statement(symbol, year) for symbol in "AAB" for year in ("2023", "2040")]
     restated = [statement("A", "2023", eps=2.0), statement("A", "2023", eps=NAN), statement("A", "2023", "42", eps=3.0)]
     rows = feature_rows(raw_tables(spark, bars, statements, income=statements + restated))
-    assert tuples(rows["epoch_seconds", "cik", "eps"]) == [(1696809600, 42, 1), (1696809600, 42, 2), (2208988800, 42, 1)]
+    expected = [(1696809600, 42, 1), (1696809600, 42, 2), (2208988800, 42, 1)]
+    assert tuples(rows["epoch_seconds", "cik", "eps"]) == expected
 
 
 def test_a_further_column_becomes_a_feature_unless_its_name_clashes(spark):

@@ -114,10 +114,10 @@ def test_backtest(result_of, odd_dir, forecasts):
 
 def test_the_outlook_and_its_top_gains(spark, sample_dir):
     model = TextbookModel(sample_dir)
-    traded = pd.to_datetime(pd.read_parquet(f"{sample_dir}/stock.parquet").trade_date, format="%Y-%m-%d", errors="coerce")
-    last_day, *days = pd.date_range(traded.max(), periods=79)
-    fundamentals = run_sql(sample_dir, LATEST_FUNDAMENTALS).to_pandas()
-    grid = pd.concat(fundamentals.assign(forecast_date=f"{day:%Y-%m-%d}", epoch_seconds=day.timestamp()) for day in days)
+    written_days = pd.read_parquet(f"{sample_dir}/stock.parquet").trade_date
+    last_day, *days = pd.date_range(pd.to_datetime(written_days, format="%Y-%m-%d", errors="coerce").max(), periods=79)
+    latest = run_sql(sample_dir, LATEST_FUNDAMENTALS).to_pandas()
+    grid = pd.concat(latest.assign(forecast_date=f"{day:%Y-%m-%d}", epoch_seconds=day.timestamp()) for day in days)
     outlook = grid[["symbol", "forecast_date"]].assign(price=model.score(grid))
     assert_same_rows(forecasting.forecast_all_symbols(spark, sample_dir), outlook)
 

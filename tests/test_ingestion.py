@@ -87,7 +87,7 @@ def test_live_calls_are_retried_paced_and_made_only_once(spark, folder):
         refusals = {"balance_sheet": 0, "cash_flow": 2, "stock": 9}[call["kind"]]
         return (200, "[{}, {}]") if call["attempt_no"] > refusals else (429, "slow down")
 
-    remote = offline_service(transport, connections=2, calls_per_minute=12, sleep=lambda seconds: note("waits", seconds))
+    remote = offline_service(transport, connections=2, calls_per_minute=12, sleep=lambda wait: note("waits", wait))
     outcomes = fetch_and_log(plan_calls(symbol_lists(spark, "A,A")), remote, Table(spark, folder, "log"))
     for _ in range(2):
         assert tuples(outcomes["kind", "outcome", "attempts", "n_records"]) == [
@@ -118,7 +118,7 @@ def test_providers_of_any_sort_share_one_merge(spark, folder):
             return Delivery({"stock": table(spark, "stock", [bar()])}, small_frame(spark, [("late",)], "error string"))
 
     text = "trade_date;close_price\n2020-06-01;10\n2020-06-02;11\n2020-06-03"
-    exports = [{"export_id": number, "symbol": name, "kind": "stock", "csv_text": text} for number, name in enumerate("AB")]
+    exports = [{"export_id": n, "symbol": name, "kind": "stock", "csv_text": text} for n, name in enumerate("AB")]
     ingest(spark, None, OneBar(), folder)
     added = ingest(spark, symbol_lists(spark, "A"), ExportProvider(table(spark, "csv_exports", exports)), folder)
 

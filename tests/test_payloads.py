@@ -12,7 +12,7 @@ from tests.builders import bar, request, response, statement, table
 from tests.comparison import tuples
 
 READABLE = {
-    "income": ["[]", "[{}]", ' [ {"eps": 1e2}\n]\n', '[{"eps": "n/a"}]', '[{"eps": 1, "eps": 2}]', '[{"x": {"y": []}}]'],
+    "income": ["[]", "[{}]", ' [ {"eps": 1e2}\n]\n', '[{"eps": "n/a"}]', '[{"eps": 1, "eps": 2}]', '[{"x": [{}]}]'],
     "stock": ['{"symbol": "A", "historical": []}', '{"historical": [{"volume": "n/a"}], "more": 1, "symbol": ""}'],
 }
 UNREADABLE = {
@@ -25,7 +25,8 @@ UNREADABLE = {
     "stock": [
         *["{}", '{"symbol": "A"}', '{"historical": []}', '[{"symbol": "A", "historical": []}]'],
         *['{"symbol": 1, "historical": []}', '{"symbol": null, "historical": []}'],
-        *['{"symbol": "A", "historical": {}}', '{"symbol": "A", "historical": [null]}', '{"Symbol": "A", "historical": []}'],
+        *['{"symbol": "A", "historical": {}}', '{"symbol": "A", "historical": [null]}'],
+        '{"Symbol": "A", "historical": []}',
     ],
 }
 
@@ -51,7 +52,8 @@ def test_a_bad_value_spoils_only_its_own_field(spark, folder):
 
 
 def test_numbers_are_whole_however_they_are_written(spark):
-    payload = '[{"a": 1, "b": "1", "c": null, "d": "x", "d": 1e-1}, {"a": 1.0}, {"a": 1e3}, {"a": 12345678901234567890123}]'
+    payload = """[{"a": 1, "b": "1", "c": null, "d": "x", "d": 1e-1},
+                  {"a": 1.0}, {"a": 1e3}, {"a": 12345678901234567890123}]"""
     fields = profile_fields(table(spark, "api_responses", [response(1, "income", payload)]))
     assert tuples(fields["field_name", "inferred_type", "n_present"]) == [
         ("a", "bigint", 4),
@@ -76,7 +78,8 @@ def test_tables_widen_for_awkwardly_named_fields_and_stay_so(spark, folder):
 
 
 def test_period_labels_and_limit_are_the_callers(spark, folder):
-    halves = [statement(year=str(year), fiscal_period=half) for year in range(2018, 2021) for half in ("H1", "H2", "Q1")]
+    labels = "H1", "H2", "Q1"
+    halves = [statement(year=str(year), fiscal_period=label) for year in range(2018, 2021) for label in labels]
     responses = table(spark, "api_responses", [response(1, "income", halves, asked_period="half")])
     assert extract_periods(responses, folder, "half", ("H1", "H2"), limit=0)["income"].count() == 6
     extract_periods(responses, folder, "half", ("H1", "H2"), limit=1)
@@ -104,4 +107,5 @@ def test_requests_get_the_first_reason_that_applies(spark):
     assert tuples(parsed.drop("payload")) == [
         (number, status, *decoded.get(status, [None] * 4)) for number, (status, _) in enumerate(cases)
     ]
-    assert tuples(rejected_requests(parsed)) == [(number, *case) for number, case in enumerate(cases) if case[0] != "ok"]
+    rejected = [(number, status, text) for number, (status, text) in enumerate(cases) if status != "ok"]
+    assert tuples(rejected_requests(parsed)) == rejected

@@ -11,7 +11,7 @@ from equity_engine.operators.merging import possible_matches
 from equity_engine.operators.point_in_time import as_of_features
 from equity_engine.plans import audits, datasets, evaluation, forecasting, ingestion, preparation
 from equity_engine.sources.calls import plan_calls, settle_calls
-from equity_engine.sources.tables import read_raw_tables, read_table
+from equity_engine.sources.tables import read_table
 from tests.builders import raw_tables, statement
 
 # Under these settings a few thousand rows are planned as if they were terabytes.

@@ -65,8 +65,8 @@ def test_holdout_metrics(spark, odd_dir, folder, models, scored):
             mean_label=("close_price", "mean"),
         )
     )
-    metrics = Table(spark, folder)
-    assert_same_rows(evaluation.evaluate_since_registration(*evaluation.rows_and_model(spark, odd_dir), metrics), expected)
+    (rows, model), metrics = evaluation.rows_and_model(spark, odd_dir), Table(spark, folder)
+    assert_same_rows(evaluation.evaluate_since_registration(rows, model, metrics), expected)
     assert metrics.read()["model_version", "n_rows"].collect() == [(models[-1].version, len(unseen))]
 
 
@@ -84,7 +84,7 @@ def test_losses_by_year(result_of, scored):
 
 
 def test_error_quantiles(result_of, scored):
-    found = result_of(evaluation.approx_error_quantiles).collect()
+    found = result_of(evaluation.approx_error_quantiles).to_pandas().to_records()
     assert {row.trade_month: row.n_rows for row in found} == scored.groupby("trade_month").size().to_dict()
     for row in found:
         for percent in (50, 90, 99):

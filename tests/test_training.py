@@ -103,7 +103,8 @@ def test_training_depends_on_the_seed_and_not_on_the_layout(rows, start):
     first = trained(rows)
     assert_same_weights(first, trained(rows.repartition(5)))
     assert history_of(first) != history_of(trained(rows, seed=1))
-    assert [(epoch.n_rows, epoch.mean_label) for epoch in history_of(first)] == [(300, pytest.approx(CLOSES.mean()))] * 2
+    seen = [(epoch.n_rows, epoch.mean_label) for epoch in history_of(first)]
+    assert seen == [(300, pytest.approx(CLOSES.mean()))] * 2
 
 
 def test_a_start_that_ends_in_constant_predictions_is_redrawn(rows, start):
@@ -172,7 +173,8 @@ def test_training_registers_the_model_with_its_metrics(spark, clean_folder, fold
         ("train", 0, n_train),
         ("train", 1, n_train),
     ]
-    assert metrics.where("phase = 'test'").first().loss == pytest.approx((test.predictions - test.close_price).abs().mean())
+    test_loss = (test.predictions - test.close_price).abs().mean()
+    assert metrics.where("phase = 'test'").first().loss == pytest.approx(test_loss)
 
 
 def test_a_resumed_run_equals_an_unbroken_one(spark, clean_folder, folder):
