@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def column(name: str, frame_alias: str | None = None) -> Column:
     """The column of exactly this name; providers may put dots or blanks in a field name."""
     quoted = "`" + name.replace("`", "``") + "`"
-    return F.col(f"{frame_alias}.{quoted}" if frame_alias else quoted)
+    return F.expr(f"{frame_alias}.{quoted}" if frame_alias else quoted)
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -62,7 +62,7 @@ def select_quantiles(
     ).where(is_present(F.col("value")))
 
     def is_settled(bracket: Row) -> bool:
-        return bracket.low == bracket.high or bracket.rank - bracket.below - 1 <= tolerance * bracket.n - 1
+        return bracket.low == bracket.high or bracket.rank - bracket.below <= tolerance * bracket.n
 
     brackets = _first_brackets(values, fractions).take(MAX_BRACKETS + 1)
     if len(brackets) > MAX_BRACKETS:

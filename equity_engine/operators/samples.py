@@ -80,14 +80,15 @@ def side_name(is_train: Column) -> Column:
     return F.when(is_train, TRAIN).otherwise(TEST)
 
 
-def random_split(rows: DataFrame, seed: int = 0, test_share: float = TEST_SHARE) -> Split:
+def random_split(rows: DataFrame, seed: int = 0, test_share: float = TEST_SHARE, ignore: Sequence[str] = ()) -> Split:
     """Mark exactly floor(n * test_share) of a stored table's rows as 'test' and the rest as 'train'.
 
     The cut is the exact quantile of the random key, so the split itself is a comparison and needs no
-    shuffle. Copies of a row stay on one side, unless the cut runs right through them.
+    shuffle. Copies of a row stay on one side, unless the cut runs right through them. The columns in
+    ``ignore`` have no say in the key.
     """
     train_share = 1 - exact_share(test_share)
-    key = random_key(rows.columns, "split", seed)
+    key = random_key([name for name in rows.columns if name not in ignore], "split", seed)
     cut = select_quantile(rows.select(key.alias("key")), "key", train_share)
     if cut is None:
         return Split(rows.withColumn("split", F.lit(TRAIN)), 0, 0)

@@ -80,6 +80,7 @@ class Backlog:
             checked = self.calls.append(check_calls(wave, nearby, schemas), tag)
             yield f"{tag}: calls checked"
 
+        # With the wave in them, all failures come back as new, even those that a plain ingest has recorded.
         failures = merge_rows(self.rejected, run_failures(wave, checked).withColumn("wave", F.lit(tag)), tag)
 
         def add(kind: str) -> None:

@@ -18,9 +18,8 @@ from equity_engine.operators.quality import daily_closes
 from equity_engine.operators.ranking import top_rows
 from equity_engine.plans.preparation import latest_fundamentals
 from equity_engine.schemas import LABEL, RAW_SCHEMAS, STATEMENT_KINDS, STOCK
-from equity_engine.sources.inference import widen_schemas
-from equity_engine.sources.payloads import land_responses, records_of, successful_responses
-from equity_engine.sources.providers import Schemas, with_service_names
+from equity_engine.sources.payloads import land_responses, records_of
+from equity_engine.sources.providers import LiveProvider, Schemas
 from equity_engine.sources.requests import parse_requests, rejected_requests
 from equity_engine.sources.service import RemoteService
 from equity_engine.sources.tables import Table, read_table
@@ -130,11 +129,9 @@ def forecast_live(requests: DataFrame, service: RemoteService, model_folder: str
     parsed = validate_requests(requests, output_folder)
     symbols = parsed.where(F.col("status") == "ok").select("symbol").distinct()
     kinds = F.explode(F.lit(list(STATEMENT_KINDS))).alias("kind")
-    responses = service.fetch(symbols.select(F.lit(0).cast("long").alias("run_id"), "symbol", kinds))
-    declared = with_service_names(RAW_SCHEMAS) if service.camel_case else RAW_SCHEMAS
-    schemas = widen_schemas(declared, successful_responses(responses, STATEMENT_KINDS, service.period))
-    answers = answer_requests(parsed, fetched_fundamentals(responses, schemas, service.period), model)
-    return _write_forecasts(answers, output_folder)
+    fetched = LiveProvider(service).fetch(symbols.select(F.lit(0).cast("long").alias("run_id"), "symbol", kinds))
+    fundamentals = fetched_fundamentals(fetched.responses, fetched.payload_schemas(RAW_SCHEMAS), service.period)
+    return _write_forecasts(answer_requests(parsed, fundamentals, model), output_folder)
 
 
 def forecast_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:

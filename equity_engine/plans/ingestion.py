@@ -122,7 +122,7 @@ def fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_and_log(calls: DataFrame, service: RemoteService, log: Table) -> DataFrame:
-    """Make the calls and append every attempt to a log of responses, from which any other job can then load.
+    """Make the calls and append every attempt to a log of responses, from which a ``LoggedProvider`` can load.
 
     Returns each call's outcome, and how many records its payload holds; null if it is unreadable.
     """

@@ -21,6 +21,7 @@ from equity_engine.operators.features import (
 from equity_engine.operators.fundamentals import current_fundamentals
 from equity_engine.operators.merging import merge_rows
 from equity_engine.operators.point_in_time import as_of_features
+from equity_engine.operators.samples import Split, random_split
 from equity_engine.operators.scaling import DEFAULT_TOLERANCE, Quartiles, fit_quartiles
 from equity_engine.plans.ingestion import ingest_logged_runs
 from equity_engine.schemas import STATEMENT_KINDS
@@ -37,6 +38,10 @@ class CleanTable(NamedTuple):
     rows: DataFrame
     quartiles: Quartiles
 
+    def split(self, seed: int) -> Split:
+        """The split that all training jobs share for a seed."""
+        return random_split(self.rows, seed, ignore=[UNSCALED])
+
 
 def spread_feature_rows(spark: SparkSession, raw_folder: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """The feature rows, for costly work that reads them once."""

@@ -59,12 +59,15 @@ def succeeded() -> Column:
     return F.col("http_status") < 300
 
 
+def is_wanted(kinds: Iterable[str], period: str | None = "annual") -> Column:
+    """Whether a response is a successful one of these kinds, for one reporting period or, with None, for any."""
+    wanted = succeeded() & F.col("kind").isin(*kinds)
+    return wanted if period is None else wanted & (F.col("asked_period") == period)
+
+
 def successful_responses(responses: DataFrame, kinds: Iterable[str], period: str | None = "annual") -> DataFrame:
-    """Each successful response of these kinds once, for one reporting period or, with None, for all."""
-    wanted = responses.where(succeeded() & F.col("kind").isin(*kinds))
-    if period is not None:
-        wanted = wanted.where(F.col("asked_period") == period)
-    return wanted.distinct()
+    """Each wanted response once."""
+    return responses.where(is_wanted(kinds, period)).distinct()
 
 
 def decode_responses(responses: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:

@@ -68,7 +68,7 @@ def loadable_records(checked: DataFrame, failures: DataFrame, kind: str, *carry:
     return records_of(loading, kind, *carry)
 
 
-def with_service_names(schemas: Schemas) -> Schemas:
+def _with_service_names(schemas: Schemas) -> Schemas:
     """The schemas, with every declared column marked to be read from the field that the remote service uses for it."""
 
     def marked(kind: str, column: StructField) -> StructField:
@@ -79,20 +79,37 @@ def with_service_names(schemas: Schemas) -> Schemas:
     return {kind: StructType([marked(kind, column) for column in schema]) for kind, schema in schemas.items()}
 
 
+def _without_service_names(rows: DataFrame, kind: str) -> DataFrame:
+    """Take the marks off again, since the table may next be fed by a provider that uses the declared names."""
+    declared = (name for name in rows.columns if name in RAW_SCHEMAS[kind].names)
+    return rows.withColumns({name: F.col(name).alias(name, metadata={PAYLOAD_FIELD: name}) for name in declared})
+
+
 @dataclass(frozen=True)
 class LoggedProvider:
-    """Answers calls from a log of responses. With ``widen``, unknown fields become new columns."""
+    """Answers calls from a log of responses.
+
+    With ``widen``, unknown fields become new columns. With ``camel_case``, the payloads use the remote
+    service's field names instead of the tables' column names.
+    """
 
     responses: DataFrame
     period: str = "annual"
     widen: bool = False
+    camel_case: bool = False
+
+    def payload_schemas(self, schemas: Schemas) -> Schemas:
+        """The schemas with which to decode these responses for tables that have the given ones."""
+        named = _with_service_names(schemas) if self.camel_case else schemas
+        return widen_schemas(named, successful_responses(self.responses, named, self.period)) if self.widen else named
 
     def deliver(self, runs: DataFrame, schemas: Schemas) -> Delivery:
-        if self.widen:
-            schemas = widen_schemas(schemas, successful_responses(self.responses, schemas, self.period))
-        checked = materialize(check_calls(runs, self.responses, schemas, self.period), "calls")
+        checked = materialize(check_calls(runs, self.responses, self.payload_schemas(schemas), self.period), "calls")
         failures = materialize(run_failures(runs, checked), "failures")
-        return Delivery({kind: loadable_records(checked, failures, kind) for kind in schemas}, failures)
+        rows = {kind: loadable_records(checked, failures, kind) for kind in schemas}
+        if self.camel_case:
+            rows = {kind: _without_service_names(records, kind) for kind, records in rows.items()}
+        return Delivery(rows, failures)
 
 
 @dataclass(frozen=True)
@@ -101,9 +118,13 @@ class LiveProvider:
 
     service: RemoteService
 
+    def fetch(self, calls: DataFrame) -> LoggedProvider:
+        """Make the calls once; the result answers from their responses."""
+        responses = self.service.fetch(calls)
+        return LoggedProvider(responses, self.service.period, widen=True, camel_case=self.service.camel_case)
+
     def deliver(self, runs: DataFrame, schemas: Schemas) -> Delivery:
-        logged = LoggedProvider(self.service.fetch(plan_calls(runs)), self.service.period, widen=True)
-        return logged.deliver(runs, with_service_names(schemas) if self.service.camel_case else schemas)
+        return self.fetch(plan_calls(runs)).deliver(runs, schemas)
 
 
 @dataclass(frozen=True)

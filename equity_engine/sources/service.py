@@ -74,6 +74,11 @@ class RemoteService:
     transport: Transport = http_get
     sleep: Callable[[float], None] = time.sleep
 
+    def __post_init__(self):
+        # The error for a bad URL would quote it, key included, in every executor's log.
+        if not self.base_url.startswith(("https://", "http://")):
+            raise ValueError("base_url must begin with https:// or http://")
+
     def url(self, kind: str, symbol: str, key: str) -> str:
         """The address of one call; settings at the service's own defaults are not sent."""
         query = {

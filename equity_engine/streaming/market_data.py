@@ -18,7 +18,7 @@ from equity_engine.plans.backfill import QUARANTINE
 from equity_engine.plans.ingestion import ADOPTED, adopt
 from equity_engine.plans.preparation import extend_features
 from equity_engine.schemas import RAW_SCHEMAS, STATEMENT_KINDS, STOCK
-from equity_engine.sources.payloads import decode_responses, records_of, successful_responses, unreadable_responses
+from equity_engine.sources.payloads import decode_responses, is_wanted, records_of, unreadable_responses
 from equity_engine.sources.providers import Schemas
 from equity_engine.sources.tables import Table, read_raw_tables, read_table
 from equity_engine.streaming.replay import replay
@@ -26,9 +26,9 @@ from equity_engine.streaming.sinks import CurrentTable, each_batch
 from equity_engine.workspace import concurrently, new_folder
 
 
-def _receive(received: Table, batch: DataFrame, schemas: Schemas, tag: str) -> DataFrame:
-    """Store a batch's successful yearly responses, decoded."""
-    return received.append(decode_responses(successful_responses(batch, schemas), schemas), tag)
+def _decoded(responses: DataFrame, schemas: Schemas) -> DataFrame:
+    """The successful yearly responses, decoded where they are read. Repeats do no harm further on."""
+    return decode_responses(responses.where(is_wanted(schemas)), schemas)
 
 
 def _records(decoded: DataFrame, schemas: Schemas) -> RawTables:
@@ -42,14 +42,14 @@ def merge_arriving_prices(responses: DataFrame, table_folder: str) -> DataStream
     schemas = {STOCK: prices.read().schema if prices.exists() else RAW_SCHEMAS[STOCK]}
 
     def write(batch: DataFrame, tag: str) -> None:
-        decoded = _receive(received, batch, schemas, tag)
+        decoded = received.append(batch, tag)
         concurrently(
             spark,
             partial(merge_rows, prices, records_of(decoded, STOCK), tag),
             partial(merge_rows, quarantine, unreadable_responses(decoded), tag),
         )
 
-    return each_batch(responses, write)
+    return each_batch(_decoded(responses, schemas), write)
 
 
 def stream_merge_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def track_fundamentals(responses: DataFrame, stored: RawTables, folder: str) ->
         current.update(current_fundamentals(stored), ADOPTED)
 
     def write(batch: DataFrame, tag: str) -> None:
-        arrived = _records(_receive(received, batch, schemas, tag), schemas)
+        arrived = _records(received.append(batch, tag), schemas)
         symbols = union_by_name(rows.select("symbol") for rows in arrived.values()).distinct()
         theirs = {
             kind: join_hot_keys(stored[kind].unionByName(streamed), symbols, ["symbol"], "left_semi")
@@ -83,7 +83,7 @@ def track_fundamentals(responses: DataFrame, stored: RawTables, folder: str) ->
         }
         current.update(current_fundamentals(theirs), tag)
 
-    return each_batch(responses, write)
+    return each_batch(_decoded(responses, schemas), write)
 
 
 def stream_latest_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +98,10 @@ def produce_feature_rows(responses: DataFrame, folder: str) -> DataStreamWriter:
     received, features = (Table(responses.sparkSession, folder, name) for name in ("received", "features"))
 
     def write(batch: DataFrame, tag: str) -> None:
-        arrived = _records(_receive(received, batch, RAW_SCHEMAS, tag), RAW_SCHEMAS)
+        arrived = _records(received.append(batch, tag), RAW_SCHEMAS)
         extend_features(features, _records(received.read(), RAW_SCHEMAS), arrived, tag)
 
-    return each_batch(responses, write)
+    return each_batch(_decoded(responses, RAW_SCHEMAS), write)
 
 
 def stream_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,12 +60,13 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     actual, expected = _as_table(actual), _as_table(expected)
     assert sorted(actual.column_names) == sorted(expected.column_names)
     assert actual.num_rows == expected.num_rows
-    got, wanted = (
-        sorted(zip(*(table[name].to_pylist() for name in actual.column_names)), key=_sort_key)
-        for table in (actual, expected)
-    )
-    differing = [pair for pair in zip(got, wanted) if pair[0] != pair[1] and not _same(*pair, tolerance)]
-    assert not differing, f"{len(differing)} rows of {actual.column_names} differ, first {differing[0]}"
+    names = actual.column_names
+    got, wanted = (list(zip(*(table[name].to_pylist() for name in names))) for table in (actual, expected))
+    if sorted(map(repr, got)) == sorted(map(repr, wanted)):
+        return
+    pairs = zip(sorted(got, key=_sort_key), sorted(wanted, key=_sort_key))
+    differing = [pair for pair in pairs if not _same(*pair, tolerance)]
+    assert not differing, f"{len(differing)} rows of {names} differ, first {differing[0]}"
 
 
 def tuples(rows: DataFrame) -> list[tuple]:

@@ -7,6 +7,14 @@ import pytest
 from equity_engine.session import session_builder
 from tests.odd_rows import write_with_odd_rows
 
+# Without its native library, Hadoop starts a process for each checksum file and rename on a local disk.
+QUICK_LOCAL_FILES = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +27,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config(map=QUICK_LOCAL_FILES)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -111,6 +111,9 @@ def test_live_ingest_maps_the_services_names_and_keeps_its_other_fields(spark, f
     assert tuples(added["stock"]["symbol", "trade_date", "close_price"]) == [("A", "2020-06-01", 3.0)]
     assert tuples(added["income"]["calendar_year", "net_income", "grossProfit"]) == [("2020", 5.0, 6.0)]
 
+    logged = LoggedProvider(table(spark, "api_responses", full_answers(1, 1, "A", [], [bar(close=4.0)])))
+    assert tuples(ingest(spark, symbol_lists(spark, "A"), logged, folder)["stock"].select("close_price")) == [(4.0,)]
+
 
 def test_providers_of_any_sort_share_one_merge(spark, folder):
     class OneBar:

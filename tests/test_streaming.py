@@ -24,8 +24,8 @@ def run_with_a_crash(spark, folder: str, name: str, job, *deliveries: list[dict]
         table(spark, name, records).write.mode("append").parquet(f"{folder}/inbox")
         catch_up(spark.readStream.schema(schema_of(name)).parquet(f"{folder}/inbox"), job, str(checkpoint))
         if number == 0:
-            for record_of_success in ("0", ".0.crc"):
-                (checkpoint / "commits" / record_of_success).unlink()
+            for record_of_success in (checkpoint / "commits").iterdir():
+                record_of_success.unlink()
 
 
 def prices(number: int, *bars: dict) -> dict:
