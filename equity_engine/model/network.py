@@ -153,8 +153,8 @@ class RowNetwork:
         return {name: part.reshape(shapes[name]) for name, part in zip(shapes, np.split(parameters, ends[:-1]))}
 
     def restore(self, parameters: np.ndarray, weights: Weights) -> Weights:
-        """A copy of the full weights, with the vector written back."""
-        restored = {name: tensor.copy() for name, tensor in weights.items()}
+        """The full weights with the vector written back; those given are not changed."""
+        restored = weights | {name: weights[name].copy() for name in self.shapes()}
         for name, tensor in self.views(parameters).items():
             blocks, used = self._locate(restored, name)
             blocks[used] = tensor.reshape(len(used), -1)

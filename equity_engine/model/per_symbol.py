@@ -19,8 +19,8 @@ from equity_engine.model.shards import Shard
 from equity_engine.model.training import TrainingSettings, descend
 from equity_engine.model.transport import share, to_arrays, to_matrix
 
-# More than sixty years of daily bars.
-ROWS_PER_SHARD = 16_384
+# More than thirty years of daily bars.
+ROWS_PER_SHARD = 8_192
 
 _SHARD_KEY = ["symbol", "shard"]
 _ROWS_PER_TASK = 200_000

@@ -1,22 +1,24 @@
 """Saving, registering and loading models.
 
-A saved model is a table with one row per tensor, each also carrying the model's description. A
+A saved model is a table of tensors, cut into parts that each also carry the model's description. A
 registry keeps these under ``<name>/<version>/``, and its metadata file names the one to serve. A
 catalog is the flat alternative: the two tables ``model_versions`` and ``model_weights``.
 """
 
 import json
+from collections import defaultdict
 from dataclasses import replace
 from datetime import UTC, datetime
 from posixpath import join
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equity_engine.model.network import tensor_shapes
+from equity_engine.model.network import Weights, tensor_shapes
 from equity_engine.model.price_model import PriceModel
 from equity_engine.model.transport import check_size
 from equity_engine.operators.scaling import Quartiles
@@ -27,10 +29,12 @@ from equity_engine.workspace import small_frame
 
 METADATA_FILE = "model_metadata.json"
 
-_TENSOR_COLUMNS = ["tensor", "n_rows", "n_cols", "weights"]
+# The recurrent matrix for a hundred features takes 200 MB, which is too much for one row.
+VALUES_PER_PART = 500_000
+
 _SAVED = (
     f"{LOG_SCHEMAS['model_versions']}, label_names array<string>, training string, "
-    "tensor string, n_rows int, n_cols int, weights array<double>"
+    "tensor string, n_rows int, n_cols int, first_value int, weights array<double>"
 )
 
 
@@ -41,29 +45,37 @@ def model_to_frame(spark: SparkSession, model: PriceModel) -> DataFrame:
     hyperparameters = model.lstm_layers, model.lstm_dropout, model.learning_rate
     columns = model.features, model.quartiles.q1, model.quartiles.q3, model.labels
     description = (*identity, *hyperparameters, *columns, json.dumps(dict(model.training)))
-    records = ((*description, name, *tensor.shape, tensor.ravel()) for name, tensor in model.weights.items())
+    records = (
+        (*description, name, *tensor.shape, first, tensor.ravel()[first : first + VALUES_PER_PART])
+        for name, tensor in model.weights.items()
+        for first in range(0, tensor.size, VALUES_PER_PART)
+    )
     return small_frame(spark, records, _SAVED)
 
 
 def model_from_frame(saved: DataFrame) -> PriceModel:
     """The inverse of ``model_to_frame``. Every tensor's shape is checked against the description."""
-    rows = saved.toArrow()
-    return _assemble(rows.drop_columns(_TENSOR_COLUMNS).to_pylist()[0], rows)
+    rows = saved.toArrow().sort_by("first_value")
+    return _assemble(rows.drop_columns("weights").to_pylist()[0], rows)
 
 
 def _quartiles_of(description: dict) -> Quartiles:
     return Quartiles(*(tuple(description[name]) for name in ("feature_names", "feature_q1", "feature_q3")))
 
 
+def _tensors_of(rows: pa.Table) -> Weights:
+    parts = defaultdict(list)
+    for name, n_rows, n_cols, values in zip(*rows.select(["tensor", "n_rows", "n_cols", "weights"]).columns):
+        parts[name.as_py(), n_rows.as_py(), n_cols.as_py()].append(values.values.to_numpy())
+    for (name, n_rows, n_cols), pieces in parts.items():
+        if sum(map(len, pieces)) != n_rows * n_cols:
+            raise ValueError(f"The values of tensor {name} do not fill its shape of {n_rows} by {n_cols}")
+    return {name: np.concatenate(pieces).reshape(shape) for (name, *shape), pieces in parts.items()}
+
+
 def _assemble(description: dict, tensors: pa.Table) -> PriceModel:
-    weights = {}
-    for name, n_rows, n_cols, values in zip(*tensors.select(_TENSOR_COLUMNS).columns):
-        shape = n_rows.as_py(), n_cols.as_py()
-        if len(values) != shape[0] * shape[1]:
-            raise ValueError(f"Tensor {name} has {len(values)} values, which do not fill its shape {shape}")
-        weights[name.as_py()] = values.values.to_numpy().reshape(shape)
     return PriceModel(
-        weights,
+        _tensors_of(tensors),
         _quartiles_of(description),
         labels=tuple(description.get("label_names", [LABEL])),
         training=json.loads(description.get("training", "{}")),

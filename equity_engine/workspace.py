@@ -22,6 +22,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
 _BYTES_TO_BUSY_A_CORE = 3 << 20
+_BYTES_PER_LOCAL_TASK = 16 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -88,10 +89,14 @@ def source_bytes(rows: DataFrame) -> int:
 
 
 def small_frame(spark: SparkSession, records: Iterable[tuple], schema: str) -> DataFrame:
-    """A DataFrame of a few locally held records, such as statistics, that needs no Python worker."""
+    """A DataFrame of locally held records, such as statistics or weights, in as few tasks as can carry them."""
     struct = StructType.fromDDL(schema)
     named = [dict(zip(struct.names, record, strict=True)) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct).coalesce(1)
+    table = pa.Table.from_pylist(named, to_arrow_schema(struct))
+    tasks = table.nbytes // _BYTES_PER_LOCAL_TASK + 1
+    if tasks > 1:
+        table = pa.Table.from_batches(table.to_batches(max(1, len(table) // tasks)))
+    return spark.createDataFrame(table, struct).coalesce(tasks)
 
 
 def concurrently(spark: SparkSession, *actions: Callable) -> list:

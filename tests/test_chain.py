@@ -7,9 +7,11 @@ from equity_engine.model.registry import Registry, load_served_model
 from equity_engine.model.training import TrainingSettings
 from equity_engine.plans import chain, training
 from equity_engine.plans.chain import Folders, run_chain
+from equity_engine.plans.forecasting import forecast
+from equity_engine.plans.preparation import prepare
 from equity_engine.sources.providers import LoggedProvider
 from equity_engine.sources.tables import Table
-from tests.builders import bar, full_answers, ingest_run, request, statement, table
+from tests.builders import bar, full_answers, ingest_run, raw_tables, request, statement, table
 from tests.comparison import tuples
 from tests.textbook import run_network
 
@@ -42,6 +44,21 @@ def test_a_chain_cut_off_after_registering_continues_without_a_second_model(spar
     assert [row[-1] for row in tuples(forecasts)] == pytest.approx(list(expected))
 
 
+def test_statements_with_a_hundred_figures(spark, folder):
+    symbols = "ABCDE"
+    tables = raw_tables(spark, [bar(symbol) for symbol in symbols], [statement(symbol) for symbol in symbols])
+    figures = (f"ascii(symbol) % {number + 2} AS figure_{number}" for number in range(90))
+    tables["income"] = tables["income"].selectExpr("*", *figures)
+    raw, clean, models, output = Folders.under(folder)
+    for kind, rows in tables.items():
+        Table(spark, raw, kind).replace(rows)
+
+    prepare(spark, raw, clean)
+    model = training.train_model(spark, clean, models, TrainingSettings(epochs=1)).model
+    assert (len(model.features), model.n_parameters) == (102, 27_853_957)
+    assert forecast(table(spark, "forecast_requests", [request(1)]), raw, models, output).count() == 3
+
+
 def test_each_command_reads_what_the_one_before_wrote(spark, odd_dir, folder):
     raw, clean, models, output = Folders.under(folder)
     commands = {
