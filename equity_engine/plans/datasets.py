@@ -24,7 +24,7 @@ from equity_engine.operators.samples import (
     with_samples,
 )
 from equity_engine.operators.scaling import Quartiles, fit_quartiles
-from equity_engine.plans.preparation import build_feature_table, stored_feature_rows
+from equity_engine.plans.preparation import build_feature_table, stored_feature_rows, working_feature_rows
 from equity_engine.schemas import CLOCK, LABEL
 from equity_engine.sources.tables import Table
 from equity_engine.workspace import concurrently, for_each, new_folder, small_frame
@@ -66,8 +66,8 @@ def write_sides(rows: DataFrame, folder: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = 0, test_share: float = TEST_SHARE) -> DataFrame:
     """The feature rows, split at random but with exact sizes and repeatably."""
-    split = random_split(stored_feature_rows(spark, data_dir), seed, test_share)
-    return write_sides(split.rows, new_folder(spark, "split"))
+    with working_feature_rows(spark, data_dir) as rows:
+        return write_sides(random_split(rows, seed, test_share).rows, new_folder(spark, "split"))
 
 
 def split_by_time(rows: DataFrame, folder: str, test_share: float = TEST_SHARE) -> DataFrame:
@@ -92,7 +92,8 @@ def split_by_time(rows: DataFrame, folder: str, test_share: float = TEST_SHARE)
 
 def time_split_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows split by time, and scaled without a look at the test side."""
-    return split_by_time(stored_feature_rows(spark, data_dir), new_folder(spark, "time_split"))
+    with working_feature_rows(spark, data_dir) as rows:
+        return split_by_time(rows, new_folder(spark, "time_split"))
 
 
 def epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:

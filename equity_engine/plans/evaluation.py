@@ -19,6 +19,7 @@ from equity_engine.operators.metrics import (
     metrics_by_batch,
     metrics_by_run,
 )
+from equity_engine.operators.sketches import sketch_columns, sketched_count, sketched_quantiles
 from equity_engine.plans.preparation import spread_feature_rows
 from equity_engine.schemas import BAR_KEY, LABEL
 from equity_engine.sources.tables import Table, read_table
@@ -26,9 +27,6 @@ from equity_engine.workspace import concurrently, materialize, new_folder
 
 HOLDOUT_METRICS = ("n_rows", "zero_labels", "loss", "accuracy", "mean_prediction", "mean_label")
 
-# An estimated error quantile lies within 1/4,000 of the month's rows of the true one.
-_QUANTILE_ACCURACY = 4_000
-
 
 def rows_and_model(spark: SparkSession, data_dir: str, spec: FeatureSpec = KEYED_SPEC) -> tuple[DataFrame, PriceModel]:
     """The feature rows, by default with symbol and day, and the served model."""
@@ -76,11 +74,11 @@ def evaluate_custom_loss(
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of the newest model's error per month, sketched in the same pass that scores the rows."""
-    levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    error = absolute_loss(F.col("prediction"), F.col(LABEL))
-    quantiles = F.percentile_approx(error, list(levels.values()), _QUANTILE_ACCURACY)
-    months = scored_history(spark, data_dir).groupBy(month_text(F.col("trade_date")).alias("trade_month"))
-    return months.agg(F.count("*").alias("n_rows"), *(quantiles[at].alias(name) for at, name in enumerate(levels)))
+    error = absolute_loss(F.col("prediction"), F.col(LABEL)).alias("error")
+    errors = scored_history(spark, data_dir).select(month_text(F.col("trade_date")).alias("trade_month"), error)
+    return sketch_columns(errors, "trade_month", ["error"]).select(
+        "trade_month", sketched_count().alias("n_rows"), *sketched_quantiles(p50=0.5, p90=0.9, p99=0.99)
+    )
 
 
 def score_with_each(rows: DataFrame, models: Sequence[PriceModel], *keep: str) -> DataFrame:

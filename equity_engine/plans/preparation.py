@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 from posixpath import join
 from typing import NamedTuple
@@ -53,6 +54,13 @@ def stored_feature_rows(spark: SparkSession, raw_folder: str, spec: FeatureSpec
     return materialize(spread_feature_rows(spark, raw_folder, spec), "features")
 
 
+def working_feature_rows(
+    spark: SparkSession, raw_folder: str, spec: FeatureSpec = DEFAULT_SPEC
+) -> AbstractContextManager[DataFrame]:
+    """``stored_feature_rows`` for the length of a ``with`` block."""
+    return working_copy(spread_feature_rows(spark, raw_folder, spec), "features")
+
+
 def scale_features(
     rows: DataFrame,
     spec: FeatureSpec = DEFAULT_SPEC,
@@ -77,7 +85,7 @@ def prepare(
     """Replace the tables ``clean`` and ``quartiles`` in ``clean_folder`` from the raw tables."""
     clean, saved_quartiles = (Table(spark, clean_folder, name) for name in ("clean", "quartiles"))
     tag = f"fit-{uuid.uuid4().hex[:12]}"
-    with working_copy(spread_feature_rows(spark, raw_folder, spec), "features") as unscaled:
+    with working_feature_rows(spark, raw_folder, spec) as unscaled:
         rows, quartiles = scale_features(unscaled, spec, tolerance, keep_unscaled)
         written, _ = concurrently(
             spark, partial(clean.replace, rows, tag), lambda: saved_quartiles.replace(quartiles.to_frame(spark), tag)
