@@ -2,7 +2,7 @@
 
 Every write goes to a new subfolder and counts only once Spark has put ``_SUCCESS`` into it::
 
-    stock/000001.full.stored/     the whole table
+    stock/000001.full.adopted/    the whole table
     stock/000002.add.batch-0/     rows added since
 
 Nothing is overwritten or deleted, so a job may replace a table that it is reading. A write can
@@ -84,11 +84,22 @@ class Table:
         name = f"{self.next_number():06d}.{mode}.{tag or uuid.uuid4().hex[:12]}"
         if not _WRITE_NAME.fullmatch(name):
             raise ValueError(f"A tag may hold only letters, digits, '_' and '-', not {tag!r}")
+        self._check_nothing_gets_hidden(rows, mode)
         path = join(self.path, name)
         rows.write.format(self.file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
         self._schemas[path] = rows.schema
         return self._load([path])
 
+    def _check_nothing_gets_hidden(self, rows: DataFrame, mode: str) -> None:
+        entries = files.list_names(self.spark, self.path)
+        has_others = any(not _WRITE_NAME.fullmatch(entry) and not entry.startswith(".") for entry in entries)
+        if has_others or files.exists(self.spark, f"{self.path}.parquet"):
+            raise FileExistsError(f"{self.path} is a table of another layout; read from it, but write elsewhere")
+        if mode == "add" and (paths := self._current_paths()):
+            kept = {name for name in self._schema_of(paths[-1]).names if not name.startswith(BOOKKEEPING)}
+            if lacking := sorted(kept.difference(rows.columns)):
+                raise ValueError(f"The rows to append to {self.path} lack its columns {lacking}")
+
     def next_number(self) -> int:
         """The number that the next write will get; failed writes use one up too."""
         return max((write.number for write in self._attempts()), default=0) + 1
@@ -108,11 +119,13 @@ class Table:
         start = max((write.number for write in writes if write.mode == "full"), default=0)
         return [write.path for write in writes if write.number >= start]
 
+    def _schema_of(self, path: str) -> StructType:
+        if path not in self._schemas:
+            self._schemas[path] = self.spark.read.load(path, self.file_format).schema
+        return self._schemas[path]
+
     def _load(self, paths: list[str]) -> DataFrame:
-        newest = paths[-1]
-        if newest not in self._schemas:
-            self._schemas[newest] = self.spark.read.load(newest, self.file_format).schema
-        return self.spark.read.load(paths, self.file_format, self._schemas[newest])
+        return self.spark.read.load(paths, self.file_format, self._schema_of(paths[-1]))
 
 
 def without_bookkeeping(rows: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Each job takes a streaming DataFrame and returns a ``DataStreamWriter``, to which the caller adds a
 checkpoint location and a trigger. Every write is tagged with its micro-batch, so a batch that is
-replayed after a failure changes nothing; an output folder therefore belongs to one checkpoint.
+replayed after a failure changes nothing.
 
-No job has a watermark, because a row counts however late it comes. The state that recognises
-repeats holds only keys, but it grows with them, so a cluster should use the RocksDB state store.
+No job has a watermark, because a row counts however late it comes. In ``serving`` and ``monitoring``
+the checkpoint remembers which rows have been seen, so keep it for as long as their tables. That
+state holds only keys, but it grows with them, and a cluster should use the RocksDB state store.
 """

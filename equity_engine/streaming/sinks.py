@@ -13,8 +13,17 @@ _REVISION = f"{BOOKKEEPING}revision"
 
 
 def each_batch(stream: DataFrame, write: Callable[[DataFrame, str], object], mode: str = "append") -> DataStreamWriter:
-    """Hand every micro-batch to ``write``, with the tag that makes its writes happen only once."""
-    return stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: write(rows, f"batch-{number}"))
+    """Hand every micro-batch to ``write``, with the tag that makes its writes happen only once.
+
+    The tag names the stream by the id kept in its checkpoint, so that a stream begun anew, which
+    counts from 0 again, is not taken for a replay.
+    """
+
+    def write_tagged(batch: DataFrame, number: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write(batch, f"batch-{number}-{stream_id}")
+
+    return stream.writeStream.outputMode(mode).foreachBatch(write_tagged)
 
 
 def land_batch(table: Table, batch: DataFrame, tag: str) -> DataFrame:

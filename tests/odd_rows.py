@@ -57,6 +57,7 @@ _RESPONSES = [
     response(37, "cash_flow", [statement("ODD"), None], run=4, symbol=""),
     response(38, "stock", {"symbol": 7, "historical": []}, run=99),
     response(39, "income", _QUARTERS * 2, asked_period="quarter"),
+    response(40, "balance_sheet", [statement("NEWCOMER")], run=99, symbol="NEWCOMER"),
 ]
 
 _EXPORTS = [
@@ -87,6 +88,7 @@ ODD_ROWS = {
         request(4, "ÖDD", "2021-01-02", "2021-01-01"),
         request(5, "NOBODY"),
         request(6, "odd", "2020-02-29", "2020-02-29"),
+        request(7, "NEWCOMER"),
     ],
     "prediction_log": [
         {"train_run_id": 1, "epoch_no": 0, "step_no": 0, "slot_no": slot, "logged_at": NOON}

@@ -9,7 +9,7 @@ import pytest
 from equity_engine.plans import forecasting
 from equity_engine.plans.forecasting_sql import PARSED_REQUESTS
 from equity_engine.plans.preparation_sql import LATEST_FUNDAMENTALS
-from equity_engine.plans.stages_sql import FORECAST_INPUTS
+from equity_engine.plans.stages_sql import FORECAST_INPUTS, REQUESTED_DAYS
 from equity_engine.schemas import RAW_SCHEMAS, service_name
 from equity_engine.sources.service import RemoteService
 from equity_engine.sources.tables import Table, read_table
@@ -147,7 +147,7 @@ def test_fundamentals_come_from_the_last_readable_response(spark):
 
 def test_forecasts_from_logged_responses(result_of, spark, odd_dir, model):
     fundamentals = forecasting.fetched_fundamentals(read_table(spark, odd_dir, "api_responses"), RAW_SCHEMAS)
-    days = run_sql(odd_dir, FORECAST_INPUTS).select([*KEY, "epoch_seconds"]).to_pandas()
+    days = run_sql(odd_dir, REQUESTED_DAYS).to_pandas()
     requests = days.merge(fundamentals.toPandas()).sort_values("forecast_date").groupby("request_id")
     expected = pd.concat(one[KEY].assign(price=model.forecast(one)) for _, one in requests)
     assert_same_rows(result_of(forecasting.forecast_from_responses), expected)

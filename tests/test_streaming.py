@@ -39,6 +39,9 @@ def test_each_bar_is_appended_once(spark, folder):
     assert tuples(Table(spark, folder, "stock").read().select("close_price")) == [(10,), (11,)]
     assert Table(spark, folder, QUARANTINE).read().count() == 1
 
+    run_with_a_crash(spark, f"{folder}/second_stream", "api_responses", job, [prices(4, bar(), bar(close=12.0))])
+    assert Table(spark, folder, "stock").read().count() == 3
+
 
 def test_bars_wait_for_their_statements_and_meet_restatements(spark, folder):
     *statements, bars = full_answers(1, 1, "A", [statement()], [bar(), bar(day="2021-06-01")])

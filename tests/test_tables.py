@@ -48,6 +48,16 @@ def test_a_tagged_write_happens_once(spark, folder):
         Table(spark, folder).append(spark.range(1), "../elsewhere")
 
 
+def test_a_write_that_would_hide_stored_rows_or_columns_is_refused(spark, folder):
+    for name, path in (("one", "one"), ("two", "two.parquet")):
+        spark.range(1).write.parquet(f"{folder}/{path}")
+        with pytest.raises(FileExistsError, match="another layout"):
+            Table(spark, folder, name).append(spark.range(1))
+    Table(spark, folder, "wide").append(spark.range(1).withColumn("more", F.lit(1)))
+    with pytest.raises(ValueError, match="more"):
+        Table(spark, folder, "wide").append(spark.range(1))
+
+
 def test_an_absent_table_is_named(spark, folder):
     with pytest.raises(FileNotFoundError, match="stock"):
         read_raw_tables(spark, folder, ["stock"])
