@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 from posixpath import join
 
@@ -68,6 +68,13 @@ def working_copy(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         system.delete(location, True)
 
 
+@contextmanager
+def working_copies(purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that makes any number of working copies, all of which are removed when the block ends."""
+    with ExitStack() as copies:
+        yield lambda rows: copies.enter_context(working_copy(rows, purpose))
+
+
 def _copy(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
