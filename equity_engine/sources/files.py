@@ -1,5 +1,8 @@
 """Listing folders and keeping tiny marker files on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -16,6 +19,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+@contextmanager
+def own_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A path at which nothing exists yet; whatever the block puts there is removed when it ends."""
+    system, location = locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(f"{path} is already there")
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is absent."""
     system, location = locate(spark, folder)

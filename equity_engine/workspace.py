@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from posixpath import join
 
@@ -23,6 +24,7 @@ MAX_CONCURRENT_ACTIONS = 8
 
 _BYTES_TO_BUSY_A_CORE = 3 << 20
 _BYTES_PER_LOCAL_TASK = 16 << 20
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,8 +46,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    """An unused path in the shared folder; inside a ``scratch_space``, one that goes with it."""
+    return join(_SCRATCH.get() or shared_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """For a job whose results are all written when the block ends: remove every intermediate table made in it."""
+    with files.own_folder(spark, new_folder(spark, "job")) as folder:
+        outer = _SCRATCH.set(folder)
+        try:
+            yield
+        finally:
+            _SCRATCH.reset(outer)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -59,13 +72,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def working_copy(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """``materialize`` for a copy that nothing reads after the block; the folder made for it is then removed."""
-    path = new_folder(rows.sparkSession, purpose)
-    copy = _copy(rows, path)
-    try:
-        yield copy
-    finally:
-        system, location = files.locate(rows.sparkSession, path)
-        system.delete(location, True)
+    with files.own_folder(rows.sparkSession, new_folder(rows.sparkSession, purpose)) as path:
+        yield _copy(rows, path)
 
 
 @contextmanager
@@ -109,7 +117,7 @@ def small_frame(spark: SparkSession, records: Iterable[tuple], schema: str) -> D
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Run independent actions at once; when all have ended, return their results or raise the first error."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 
