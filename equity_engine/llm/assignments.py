@@ -28,7 +28,7 @@ _TOKEN = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 _INTERPOLATION = re.compile(rf"{_REFERENCE}|#?\{{\w++\}}")
-_BARE_VALUE = re.compile(r"""[^\s,;&"'`<>()\[\]{}]++(?![(\[])""")
+_BARE_VALUE = re.compile(r"""[^\s,;&"'`<>()\[\]{}]++""")
 _QUOTED = {"long_double", "long_single", "double", "single", "backtick"}
 _NAMING = {"string", "word", "reference"}
 # What can stand between a declared name and its equals sign.
@@ -85,6 +85,7 @@ class _Reader:
     def __init__(self, text: str):
         self.text = text
         self.known: dict[str, Constant] = {}
+        self.scanned_to = 0
 
     def read(self, start: int, end: int, *, is_nested: bool = False) -> Iterator[Assignment]:
         tokens = [
@@ -142,10 +143,14 @@ class _Reader:
                 break
         if parts:
             return _joined(parts)
-        if first.kind not in ("string", "reference") and first is not _END:
-            if bare := _BARE_VALUE.match(self.text, first.start):
-                return self._literal(*bare.span(), is_bare=True)
-        return None
+        return None if first.kind in ("string", "reference") else self._bare_value(first.start)
+
+    def _bare_value(self, start: int) -> Constant | None:
+        """The unquoted run that starts here, unless it is called or subscripted. No run is scanned twice."""
+        if start < self.scanned_to or not (bare := _BARE_VALUE.match(self.text, start)):
+            return None
+        self.scanned_to = bare.end()
+        return None if self.text.startswith(("(", "["), bare.end()) else self._literal(*bare.span(), is_bare=True)
 
     def _fragments(self, start: int, end: int) -> Iterator[Constant]:
         """A quoted string's literal stretches, with the constants that it interpolates in between."""
