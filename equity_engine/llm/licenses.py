@@ -14,7 +14,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equity_engine.llm.frames import let
+from equity_engine.functions.columns import evaluate_once
 from equity_engine.llm.license_templates import PHRASES, TEMPLATES
 from equity_engine.workspace import materialize, small_frame
 
@@ -74,7 +74,7 @@ def _digest(docs: DataFrame, vocabulary: Sequence[str], phrases: Mapping[str, st
 
     def summarise(blocks: Column) -> Column:
         known = F.transform(blocks, lambda words: F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary))))
-        return let(
+        return evaluate_once(
             F.flatten(blocks),
             lambda words: F.struct(
                 F.size(words).cast("long").alias("n_words"), _mentions(words, phrases).alias("mentions"), known.alias("blocks")

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equity_engine.llm.frames import let, look_up, with_group_summary
+from equity_engine.functions.columns import evaluate_once
+from equity_engine.llm.frames import look_up, with_group_summary
 from equity_engine.workspace import materialize, working_copy
 
 _BLANKS = " \t\x0b\x0c\r"
@@ -59,7 +60,7 @@ def _windows(text: Column, width: int) -> Column:
 
         return F.transform(F.slice(lines, 1, F.greatest(F.size(lines) - (width - 1), F.lit(0))), window)
 
-    return let(F.filter(numbered, lambda entry: entry["line"] != ""), over)
+    return evaluate_once(F.filter(numbered, lambda entry: entry["line"] != ""), over)
 
 
 def _covered_lines(occurrences: DataFrame) -> DataFrame:
@@ -85,4 +86,4 @@ def _without_lines(text: Column, positions: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
         return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
 
-    return let(F.split(text, "\n"), rejoin)
+    return evaluate_once(F.split(text, "\n"), rejoin)
