@@ -6,10 +6,15 @@ import numpy as np
 
 _BINS = 64
 _RIDGE = 1.0
+_SPLIT_COST = 0.5
 
 
 class BoostedTrees:
-    """Full binary trees for the logistic loss, each grown level by level from histograms of its derivatives."""
+    """Full binary trees for the logistic loss, each grown level by level from histograms of its derivatives.
+
+    Every feature is a sign of label 1, so a split must raise the odds with it. Each tree sees a random
+    half of the features, which spreads the trust among those that tell the training rows apart equally well.
+    """
 
     def __init__(self, features: np.ndarray, labels: np.ndarray, n_trees: int, depth: int, learning_rate: float):
         self.start = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
@@ -17,12 +22,15 @@ class BoostedTrees:
         borders = np.array([_bin_borders(column) for column in features.T])
         bins = np.array([np.searchsorted(edges, column) for edges, column in zip(borders, features.T)])
         rows, margins = np.arange(len(labels)), np.full(len(labels), self.start)
+        rng = np.random.default_rng(len(labels))
         for _ in range(n_trees):
+            offered = rng.permutation(len(bins))[: (len(bins) + 1) // 2]
             chances = 1 / (1 + np.exp(-margins))
             slopes, curvatures = labels - chances, chances * (1 - chances)
             nodes, levels = np.zeros(len(labels), np.int64), []
             for level in range(depth):
-                columns, cuts = _best_splits(bins, nodes, 1 << level, slopes, curvatures)
+                chosen, cuts = _best_splits(bins[offered], nodes, 1 << level, slopes, curvatures)
+                columns = offered[chosen]
                 levels.append((columns, borders[columns, cuts]))
                 nodes = 2 * nodes + (bins[columns[nodes], rows] > cuts[nodes])
             slope, curvature = (np.bincount(nodes, values, 1 << depth) for values in (slopes, curvatures))
@@ -106,7 +114,7 @@ def _bin_borders(column: np.ndarray) -> np.ndarray:
 def _best_splits(
     bins: np.ndarray, nodes: np.ndarray, n_nodes: int, slopes: np.ndarray, curvatures: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each node, the feature and the last bin on the left that lower the loss most."""
+    """For each node, the feature and the last bin on the left that lower the loss most; the last of all splits nothing."""
     gains = []
     for column in bins:
         cells = nodes * _BINS + column
@@ -114,6 +122,8 @@ def _best_splits(
             np.bincount(cells, values, n_nodes * _BINS).reshape(n_nodes, _BINS).cumsum(axis=1)
             for values in (slopes, curvatures)
         )
-        right = (slope[:, -1:] - slope) ** 2 / (curvature[:, -1:] - curvature + _RIDGE)
-        gains.append(slope**2 / (curvature + _RIDGE) + right)
+        left, right = slope / (curvature + _RIDGE), (slope[:, -1:] - slope) / (curvature[:, -1:] - curvature + _RIDGE)
+        gain = slope * left + (slope[:, -1:] - slope) * right
+        gain[:, :-1] = np.where(left < right, gain - _SPLIT_COST, -np.inf)[:, :-1]
+        gains.append(gain)
     return np.divmod(np.hstack(gains).argmax(axis=1), _BINS)
