@@ -40,7 +40,8 @@ def fit_content_model(labelled: DataFrame, *, max_pages: int = 600, max_page_byt
     pages = [parse_page(html) for html, _ in sample]
     is_main = [flag for page, (_, main_text) in zip(pages, sample) for flag in _align(page, main_text)]
     graph = page_graph([*pages, *map(_without_hints, pages)])
-    return TreeModel.fit(graph, (graph.forest.below(np.array(2 * is_main)) > 0).astype(int), len(EDGE_KINDS))
+    holds_main_text = graph.forest.is_root | (graph.forest.below(np.array(2 * is_main)) > 0)
+    return TreeModel.fit(graph, holds_main_text.astype(int), len(EDGE_KINDS))
 
 
 def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:

@@ -26,6 +26,7 @@ EDGE_KINDS = ("to_box", "to_text", "to_prose_element", "to_chrome")
 
 _SENTENCE_ENDS = tuple(".!?:\"”»。")
 _LONG_PARAGRAPH = 400
+_HEADLINE_MASS = 150
 
 
 def page_graph(pages: list[Page]) -> Graph:
@@ -50,28 +51,29 @@ def page_graph(pages: list[Page]) -> Graph:
     prose = forest.below(own_prose)
 
     is_headline = forest.best(forest.below(own_length) * is_a["title"] * ~in_chrome * (1 + (links == 0)))
-    is_body = forest.best(_paragraph_mass(forest, own_prose, is_a))
+    is_body = forest.best(_paragraph_mass(forest, own_prose, length, is_a))
     has_body, has_headline = forest.below(is_body) > 0, forest.below(is_headline) > 0
     spans_both = has_body & (has_headline | ~has_headline[page_root])
     is_story = spans_both & (forest.below(spans_both) == 1)
     place = np.arange(len(texts))
     start = np.maximum.reduceat(place * is_headline, forest.roots)[forest.trees]
     end = np.maximum.reduceat(place * is_body, forest.roots)[forest.trees]
-    in_body = forest.above(is_body)
+    in_body, in_the_article = forest.above(is_body), forest.above(is_a["article"] & (has_body | has_headline))
 
     flags = {
         **is_a,
-        "root": forest.is_root,
         "chrome_element": is_chrome,
         "in_chrome": in_chrome,
         "in_header": forest.above(is_a["header"]),
         "in_site_header": forest.above(is_a["header"] & ~forest.above(is_a["article"] | is_a["main"] | (hints == ARTICLE_HINT))),
         "in_named_content": forest.above(hints == ARTICLE_HINT),
         "in_main": forest.above(is_a["main"]),
-        "in_the_article": forest.above(is_a["article"] & has_body),
-        "in_another_article": forest.above(is_a["article"] & ~has_body),
+        "in_the_article": in_the_article,
+        "plainly_in_the_article": in_the_article & ~in_chrome,
+        "in_another_article": forest.above(is_a["article"] & ~has_body & ~has_headline),
         "has_body": has_body,
         "in_body": in_body,
+        "plainly_in_body": in_body & ~in_chrome & (2 * links <= length),
         "paragraph_of_body": is_body[parents] & ~is_a["box"] & ~forest.is_root,
         "has_headline": has_headline,
         "in_headline": forest.above(is_headline),
@@ -98,13 +100,14 @@ def page_graph(pages: list[Page]) -> Graph:
     return Graph(forest, np.array([*flags.values(), *amounts]).T, kinds)
 
 
-def _paragraph_mass(forest: Forest, own_prose: np.ndarray, is_a: dict[str, np.ndarray]) -> np.ndarray:
-    """For each element, the prose that stands directly in it or in its paragraphs and headings.
+def _paragraph_mass(forest: Forest, own_prose: np.ndarray, length: np.ndarray, is_a: dict[str, np.ndarray]) -> np.ndarray:
+    """For each element, the prose of the blocks that it is the first to gather, lists and mere wrappers aside.
 
     Beyond a long paragraph, length counts less, so that several paragraphs outweigh one run of text.
     """
-    parents = forest.parents
-    is_wrapped = (is_a["paragraph"] | is_a["title"] | is_a["heading"])[parents]
-    mass = np.minimum(own_prose, np.sqrt(own_prose * _LONG_PARAGRAPH)) * np.where(is_wrapped, 1.0, 0.5)
-    is_only_child = np.bincount(parents[~forest.is_root], minlength=len(parents))[parents] == 1
-    return np.bincount(np.where(is_wrapped | is_only_child & is_a["box"][parents], parents[parents], parents), mass, len(parents))
+    parents, is_filled = forest.parents, (length > 0) & ~forest.is_root
+    gathers = (np.bincount(parents[is_filled], minlength=len(parents)) > 1) & ~is_a["list"] & ~is_a["paragraph"]
+    holders = forest.nearest(gathers | is_a["article"] | is_a["main"])
+    is_set_as_prose = (is_a["paragraph"] | is_a["title"] | is_a["heading"])[parents]
+    mass = np.minimum(own_prose, np.sqrt(own_prose * _LONG_PARAGRAPH)) * np.where(is_set_as_prose, 1.0, 0.5)
+    return np.bincount(holders, mass + _HEADLINE_MASS * (own_prose > 0) * is_a["title"][parents], len(parents))

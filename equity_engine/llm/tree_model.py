@@ -28,6 +28,13 @@ class Forest:
             flags[nodes] |= flags[self.parents[nodes]]
         return flags
 
+    def nearest(self, flags: np.ndarray) -> np.ndarray:
+        """For each node the closest flagged one among itself and its ancestors, or else its root."""
+        found = np.arange(len(flags))
+        for nodes in self.levels:
+            found[nodes] = np.where(flags[nodes], nodes, found[self.parents[nodes]])
+        return found
+
     def best(self, values: np.ndarray) -> np.ndarray:
         """Flags for each tree's first node with its highest value, if that is positive."""
         highest = np.flatnonzero((values == np.maximum.reduceat(values, self.roots)[self.trees]) & (values > 0))
@@ -45,7 +52,10 @@ class Graph(NamedTuple):
 
 
 class TreeModel(NamedTuple):
-    """Log potentials: ``features @ weights`` for a node in state 1, and ``couplings[kind, parent, child]`` for an edge."""
+    """Log potentials: ``features @ weights`` for a node in state 1, and ``couplings[kind, parent, child]`` for an edge.
+
+    Every root is taken to be in state 1.
+    """
 
     weights: np.ndarray
     couplings: np.ndarray
@@ -61,7 +71,7 @@ class TreeModel(NamedTuple):
         for nodes in reversed(forest.levels):
             messages = np.logaddexp(tables[nodes, :, 0], tables[nodes, :, 1] + evidence[nodes, None])
             np.add.at(evidence, forest.parents[nodes], messages[:, 1] - messages[:, 0])
-        chances, given_parent = _logistic(evidence), _logistic(tables[:, :, 1] - tables[:, :, 0] + evidence[:, None])
+        chances, given_parent = np.ones(len(evidence)), _logistic(tables[:, :, 1] - tables[:, :, 0] + evidence[:, None])
         for nodes in forest.levels:
             parent = chances[forest.parents[nodes]]
             chances[nodes] = (1 - parent) * given_parent[nodes, 0] + parent * given_parent[nodes, 1]

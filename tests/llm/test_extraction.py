@@ -83,6 +83,7 @@ def test_marginals_and_gradient_equal_those_of_enumerating_all_states():
     forest = Forest(np.array([0, 0, 1, 1, 0, 4, 6, 6]), np.array([0, 1, 2, 2, 1, 2, 0, 1]))
     graph = Graph(forest, rng.normal(size=(8, 3)), rng.integers(0, 2, 8))
     model, states = TreeModel(rng.normal(size=3), rng.normal(size=(2, 2, 2))), np.array(list(product((0, 1), repeat=8)))
+    states = states[states[:, forest.roots].all(axis=1)]
 
     def chances(model: TreeModel) -> np.ndarray:
         edges = model.couplings[graph.kinds, states[:, forest.parents], states][:, ~forest.is_root]
@@ -91,8 +92,8 @@ def test_marginals_and_gradient_equal_those_of_enumerating_all_states():
 
     assert model.marginals(graph)[0] == pytest.approx(chances(model) @ states)
     nudge = [rng.normal(size=part.shape) * 1e-7 for part in model]
-    change = np.log(chances(TreeModel(*map(np.add, model, nudge)))[77] / chances(model)[77])
-    assert sum(map(np.vdot, model.gradient(graph, states[77]), nudge)) == pytest.approx(change, rel=1e-4)
+    change = np.log(chances(TreeModel(*map(np.add, model, nudge)))[45] / chances(model)[45])
+    assert sum(map(np.vdot, model.gradient(graph, states[45]), nudge)) == pytest.approx(change, rel=1e-4)
 
 
 @pytest.mark.parametrize(("marked", "least_share"), [(True, 1.0), (False, 0.95)])
