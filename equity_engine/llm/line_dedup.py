@@ -31,7 +31,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     with working_copy(windows, "line-windows") as occurrences:
         covered = materialize(_covered_lines(occurrences), "repeated-lines")
 
-    rows, found = look_up(docs, covered, doc_id=F.col("doc_id"), text_hash=F.xxhash64(text))
+    # Lists of positions compress so well that their size on disk would tempt the planner to broadcast them.
+    rows, found = look_up(docs, covered.hint("merge"), doc_id=F.col("doc_id"), text_hash=F.xxhash64(text))
     removed = F.col(found)["lines"]
     return rows.withColumns(
         {
