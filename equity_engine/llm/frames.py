@@ -1,8 +1,9 @@
 """DataFrame idioms that the corpus operators share. All of them stay in the JVM."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equity_engine.operators.joins import join_hot_keys
@@ -10,6 +11,8 @@ from equity_engine.operators.joins import join_hot_keys
 SALTS = 1024
 MAX_BROADCAST_IDS = 2_000_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def with_group_summary(
     rows: DataFrame, keys: Sequence[str], summary: Sequence[Column], *, salt_by: Sequence[str], having: Column | None = None
@@ -53,3 +56,19 @@ def filter_by_ids(docs: DataFrame, ids: DataFrame, *, keep: bool) -> DataFrame:
     if ids.count() <= MAX_BROADCAST_IDS:
         ids = F.broadcast(ids)
     return docs.join(ids, F.col("doc_id") == F.col(name), "left_semi" if keep else "left_anti")
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """For steps that each end in a written table: let Spark drop a step's shuffle files as soon as it is done.
+
+    They otherwise pile up until the next garbage collection.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from equity_engine.llm.batches import map_texts
 from equity_engine.llm.components import TALLY_SCHEMA, LinkTally, combine_tallies
-from equity_engine.llm.frames import filter_by_ids, with_group_summary
+from equity_engine.llm.frames import filter_by_ids, prompt_shuffle_cleanup, with_group_summary
 from equity_engine.llm.segments import SEGMENTS_TYPE, SKETCH_TYPE, Partitioning
 from equity_engine.llm.shingles import numbered_shingles, overlaps
 from equity_engine.operators.joins import join_hot_keys
@@ -48,7 +48,7 @@ def similar_documents(
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256).substr(1, 32))
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text", digest.alias("digest"))
 
-    with working_copies("jaccard") as keep:
+    with prompt_shuffle_cleanup(docs.sparkSession), working_copies("jaccard") as keep:
         sketch = map_texts(scheme.sketches, F.col("text"), SKETCH_TYPE)
         sketched = texts.select("doc_id", "digest", sketch.alias("sketch")).select("doc_id", "digest", "sketch.*")
         with working_copy(sketched.withColumn("node", F.monotonically_increasing_id()), "sketches") as sketches:
