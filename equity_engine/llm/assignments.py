@@ -70,6 +70,11 @@ def assignments(text: str) -> Iterator[Assignment]:
     return _Reader(text).read(0, len(text))
 
 
+def _as_token(match: re.Match) -> _Token:
+    group = match.lastgroup
+    return _Token("string" if group in _QUOTED else group, match[group], *match.span(group))
+
+
 def _joined(parts: list[Constant]) -> Constant:
     if len(parts) == 1:
         return parts[0]
@@ -88,10 +93,7 @@ class _Reader:
         self.scanned_to = 0
 
     def read(self, start: int, end: int, *, is_nested: bool = False) -> Iterator[Assignment]:
-        tokens = [
-            _Token("string" if match.lastgroup in _QUOTED else match.lastgroup, match[match.lastgroup], *match.span(match.lastgroup))
-            for match in _TOKEN.finditer(self.text, start, end)
-        ] + [_END] * 3
+        tokens = [*map(_as_token, _TOKEN.finditer(self.text, start, end)), _END, _END, _END]
         bare_end = 0
         for at, token in enumerate(tokens[:-3]):
             if token.start < bare_end:

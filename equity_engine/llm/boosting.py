@@ -114,7 +114,7 @@ def _bin_borders(column: np.ndarray) -> np.ndarray:
 def _best_splits(
     bins: np.ndarray, nodes: np.ndarray, n_nodes: int, slopes: np.ndarray, curvatures: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each node, the feature and the last bin on the left that lower the loss most; the last of all splits nothing."""
+    """For each node, the feature and the last bin on the left that lower the loss most, if any does."""
     gains = []
     for column in bins:
         cells = nodes * _BINS + column

@@ -19,7 +19,7 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _OPAQUE = set("audio canvas iframe noscript object script select style svg template textarea title video".split())
 _FRAMES = {"html", "head", "body"}
 # The open blocks that a start tag ends, besides a paragraph.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {tag: peers for peers in ({"li"}, {"dd", "dt"}, {"td", "th"}) for tag in peers} | {"tr": {"td", "th", "tr"}}
 
 # Words in class, id and role that sites give to the parts around an article, and to the article.
 _CHROME_WORDS = set(
@@ -27,13 +27,15 @@ _CHROME_WORDS = set(
     "commentlist comments complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer "
     "discussion disqus foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice "
     "overlay pager pagination popup promo rail recommended related replies reply respond responses search share "
-    "sharing side sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar topbar trending widget".split()
+    "sharing side sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar topbar "
+    "trending widget".split()
 )
 _ARTICLE_WORDS = set("article body content entry main post prose story text".split())
 _QUALIFIERS = {"has", "with", "without", "no", "category", "tag"}
 
 _MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?)""", re.DOTALL
+    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?)""",
+    re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -96,8 +98,9 @@ def _read_attributes(attributes: str) -> tuple[int, bool]:
         if (name := name.lower()) in ("class", "id", "role", "itemprop"):
             for label in value.split():
                 words = {word.lower() for word in _NAME_WORD.findall(label)}
-                if not words & _QUALIFIERS:
-                    hint = max(hint, CHROME_HINT if words & _CHROME_WORDS else ARTICLE_HINT * bool(words & _ARTICLE_WORDS))
+                for telling, meaning in ((_CHROME_WORDS, CHROME_HINT), (_ARTICLE_WORDS, ARTICLE_HINT)):
+                    if words & telling and not words & _QUALIFIERS:
+                        hint = max(hint, meaning)
         elif name == "hidden" or name == "style" and _INVISIBLE_STYLE.search(value):
             is_hidden = True
     return hint, is_hidden

@@ -33,7 +33,8 @@ _PAIRS_PER_STRIP = 1 << 19
 _VALUES_PER_BATCH = 1 << 21
 _TILE = ["width", "block", "low_cell", "high_cell"]
 _DEALT_SCHEMA = (
-    "width long, block long, low_cell long, high_cell long, cell long, node long, copies long, point binary, vector binary"
+    "width long, block long, low_cell long, high_cell long, "
+    "cell long, node long, copies long, point binary, vector binary"
 )
 
 
@@ -80,11 +81,13 @@ def near_duplicates(
 
 
 def _name_equal_vectors(embeddings: DataFrame) -> DataFrame:
-    """Each id's ``node``, the first id with its vector, and that vector's ``copies``. Only the node keeps the vector."""
+    """Each id's ``node``, the first id with its vector, and its ``copies``. Only the node keeps the vector."""
     has_direction = F.coalesce(F.exists("embedding", lambda value: value != 0), F.lit(False))
     identity = F.when(has_direction, F.col("embedding").cast("string")).otherwise(F.col("vec_id").cast("string"))
     vectors = one_vector_per_id(embeddings).select(
-        "vec_id", F.when(has_direction, F.col("embedding")).alias("embedding"), F.unhex(F.sha1(identity)).alias("digest")
+        "vec_id",
+        F.when(has_direction, F.col("embedding")).alias("embedding"),
+        F.unhex(F.sha1(identity)).alias("digest"),
     )
     summary = [F.min("vec_id").alias("node"), F.count("*").alias("copies")]
     return with_group_summary(vectors, ["digest"], summary, salt_by=["vec_id"]).select(
@@ -218,14 +221,15 @@ def _deal_rows(batch: pa.RecordBatch, layout: _Layout, width: int) -> Iterator[p
 
 
 def _join_tile(layouts: Broadcast, tile: pa.Table) -> pa.Table:
-    """Range-join one block of two cells, or of a cell with itself, and verify the pairs that no earlier block admits."""
+    """Range-join one block of one or two cells, and verify the pairs that no earlier block admits."""
     width, block, low_cell, high_cell = (tile[name][0].as_py() for name in _TILE)
     layout, points = layouts.value[width], _unpack(tile["point"], "i", width).astype(np.float32)
     dimensions, cells = layout.blocks[block], tile["cell"].to_numpy()
     sweep = points[:, dimensions[points[:, dimensions].var(axis=0).argmax()]]
     order = np.lexsort((sweep, cells))
     points, sweep, vectors = points[order], sweep[order], _near_unit_scale(_unpack(tile["vector"], "f", width)[order])
-    lengths, tally = np.linalg.norm(vectors, axis=1), LinkTally(*(tile[name].to_numpy()[order] for name in ("node", "copies")))
+    lengths = np.linalg.norm(vectors, axis=1)
+    tally = LinkTally(*(tile[name].to_numpy()[order] for name in ("node", "copies")))
     *earlier, (asking, answering) = (
         _slack_factors(points[:, layout.blocks[index]], layout.budgets[index]) for index in range(block + 1)
     )
@@ -242,8 +246,8 @@ def _join_tile(layouts: Broadcast, tile: pa.Table) -> pa.Table:
             ones, others = ones[is_new], others[is_new]
             is_new = _products(asked[left], answered[right], ones, others) < 0
         ones, others = ones[is_new], others[is_new]
-        cosines = _products(vectors[left], vectors[right], ones, others) / (lengths[left][ones] * lengths[right][others])
-        is_link = cosines >= layout.threshold
+        products = _products(vectors[left], vectors[right], ones, others)
+        is_link = products / (lengths[left][ones] * lengths[right][others]) >= layout.threshold
         tally.add(ones[is_link] + left.start, others[is_link] + right.start)
     return pa.table(tally.columns())
 

@@ -90,7 +90,8 @@ def _align(page: Page, main_text: str) -> list[bool]:
 
 
 def _without_hints(page: Page) -> Page:
-    return replace(page, tags=["div" if tag in _TELLING_TAGS else tag for tag in page.tags], hints=[NO_HINT] * len(page.tags))
+    tags = ["div" if tag in _TELLING_TAGS else tag for tag in page.tags]
+    return replace(page, tags=tags, hints=[NO_HINT] * len(tags))
 
 
 def _marked_blocks(page: Page) -> Iterator[str]:

@@ -15,7 +15,12 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def with_group_summary(
-    rows: DataFrame, keys: Sequence[str], summary: Sequence[Column], *, salt_by: Sequence[str], having: Column | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    summary: Sequence[Column],
+    *,
+    salt_by: Sequence[str],
+    having: Column | None = None,
 ) -> DataFrame:
     """Set aggregates of each group beside its rows, like a window that never gathers a group in one task.
 

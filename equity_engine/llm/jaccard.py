@@ -72,8 +72,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
     Rows without an id stay. Rows that share an id stay together, unless all of them lead to a smaller one.
     """
-    groups = similar_documents(docs, shingle_words, threshold).groupBy("doc_id").agg(F.max("component_id").alias("lead"))
-    return filter_by_ids(docs, materialize(groups.where(F.col("lead") < F.col("doc_id")), "near-duplicates"), keep=False)
+    ids = similar_documents(docs, shingle_words, threshold).groupBy("doc_id").agg(F.max("component_id").alias("lead"))
+    later = materialize(ids.where(F.col("lead") < F.col("doc_id")), "near-duplicates")
+    return filter_by_ids(docs, later, keep=False)
 
 
 def _name_equal_texts(rows: DataFrame) -> DataFrame:

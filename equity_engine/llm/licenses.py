@@ -68,8 +68,8 @@ def _words_of(text: str) -> list[str]:
 def _digest(docs: DataFrame, vocabulary: Sequence[str], phrases: Mapping[str, str]) -> DataFrame:
     """All that the scan needs of a text: its length, its mentions, and each block's words that some template has."""
     text = F.coalesce("text", F.lit(""))
-    is_ascii = F.octet_length(text) == F.length(text)
-    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(letter_by_letter)
     blocks = F.transform(F.split(lowered, BLOCK_END), lambda block: F.regexp_extract_all(block, F.lit(WORD), 0))
 
     def summarise(blocks: Column) -> Column:
@@ -77,7 +77,9 @@ def _digest(docs: DataFrame, vocabulary: Sequence[str], phrases: Mapping[str, st
         return evaluate_once(
             F.flatten(blocks),
             lambda words: F.struct(
-                F.size(words).cast("long").alias("n_words"), _mentions(words, phrases).alias("mentions"), known.alias("blocks")
+                F.size(words).cast("long").alias("n_words"),
+                _mentions(words, phrases).alias("mentions"),
+                known.alias("blocks"),
             ),
         )
 
@@ -91,7 +93,9 @@ def _mentions(words: Column, phrases: Mapping[str, str]) -> Column:
             F.sequence(F.lit(0), F.size(words) - 1),
             lambda start: (words[start] == phrase[0]) & (F.slice(words, start + 1, len(phrase)) == F.lit(phrase)),
         )
-        found = F.transform(starts, lambda start: F.struct(start.cast("long").alias("word"), F.lit(label).alias("label")))
+        found = F.transform(
+            starts, lambda start: F.struct(start.cast("long").alias("word"), F.lit(label).alias("label"))
+        )
         return F.when(F.array_contains(words, phrase[-1]), found).otherwise(nowhere)
 
     nowhere = F.array().cast("array<struct<word:long, label:string>>")
@@ -108,11 +112,12 @@ def _containment_join(
         template, needed = sorted(rank[word] for word in words), ceil(threshold * len(words))
         postings += [(token, label, template, needed) for token in template[: len(template) - needed + 1]]
     index = small_frame(blocks.sparkSession, postings, "token long, label string, template array<long>, needed int")
-    least_needed, indexed_words = min(posting[3] for posting in postings), {order[posting[0] - 1] for posting in postings}
+    least_needed = min(needed for *_, needed in postings)
+    indexed_words = sorted({order[token - 1] for token, *_ in postings})
 
     tokens = F.sort_array(F.transform("words", lambda word: F.array_position(F.lit(order), word)))
     prefixes = (
-        blocks.where((F.size("words") >= least_needed) & F.exists("words", lambda word: word.isin(sorted(indexed_words))))
+        blocks.where((F.size("words") >= least_needed) & F.exists("words", lambda word: word.isin(indexed_words)))
         .select("row", "block", tokens.alias("tokens"))
         .select("*", F.posexplode(F.slice("tokens", 1, F.size("tokens") - least_needed + 1)).alias("position", "token"))
     )
@@ -141,4 +146,5 @@ def _most_specific(pairs: DataFrame) -> DataFrame:
     found = F.collect_list(F.struct("block", "label", "containment", "shared")).alias("found")
     best = F.transform(F.filter("found", lambda match: ~is_outdone(match)), lambda match: match.dropFields("shared"))
     per_block = pairs.repartition("row").groupBy("row", "block").agg(found)
-    return per_block.groupBy("row").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list(best)))).alias("matches"))
+    matches = F.sort_array(F.array_distinct(F.flatten(F.collect_list(best))))
+    return per_block.groupBy("row").agg(matches.alias("matches"))

@@ -48,7 +48,11 @@ def plan_mix(
     rows, drawn = look_up(rows, extra, doc_id=F.col("doc_id"), source=F.col("source"))
     copies = F.when(F.col("size") > 0, F.floor("rate") + F.col(drawn).isNotNull().cast("int")).otherwise(0)
     return rows.select(
-        *sized.columns, "source_size", "target", copies.cast("int").alias("copies"), (copies * F.col("size")).alias("taken")
+        *sized.columns,
+        "source_size",
+        "target",
+        copies.cast("int").alias("copies"),
+        (copies * F.col("size")).alias("taken"),
     )
 
 
@@ -64,7 +68,7 @@ def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source, weight``: the values of ``cycle``, over and over, for the sources by code point with null last."""
     ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
     place = F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID
-    sources = materialize(ordered.select("source", F.spark_partition_id().alias("part"), place.alias("place")), "sources")
+    sources = materialize(ordered.withColumns({"part": F.spark_partition_id(), "place": place}), "sources")
     before = F.sum("count").over(Window.partitionBy(F.lit(0)).orderBy("part")) - F.col("count")
     parts = sources.groupBy("part").count().select("part", before.alias("before"))
     turn = ((F.col("before") + F.col("place")) % len(cycle)).cast("int")
@@ -91,7 +95,9 @@ def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFra
     while True:
         is_full = F.col("weight") * level >= ceiling
         words, full_words, free_weight = sources.agg(
-            F.sum("source_size"), F.sum(F.when(is_full, ceiling).otherwise(0.0)), F.sum(F.when(~is_full, F.col("weight")))
+            F.sum("source_size"),
+            F.sum(F.when(is_full, ceiling).otherwise(0.0)),
+            F.sum(F.when(~is_full, F.col("weight"))),
         ).first()
         if not free_weight or (raised := (budget * words - full_words) / free_weight) <= level:
             break
@@ -114,7 +120,8 @@ def _draw_extra_copies(
         rows.where((F.col("size") > 0) & (fraction > 0))
         .groupBy("source", "doc_id", leaf.alias("node"), fraction.alias("fraction"))
         .agg(F.sum("size").alias("size"))
-        .select("source", "node", F.struct("size", "doc_id", (F.col("size") * F.col("fraction")).alias("mass")).alias("open"))
+        .withColumn("mass", F.col("size") * F.col("fraction"))
+        .select("source", "node", F.struct("size", "doc_id", "mass").alias("open"))
     )
     settled, width = [], most_documents
     while not settled or width > 1:

@@ -59,13 +59,14 @@ def page_graph(pages: list[Page]) -> Graph:
     start = np.maximum.reduceat(place * is_headline, forest.roots)[forest.trees]
     end = np.maximum.reduceat(place * is_body, forest.roots)[forest.trees]
     in_body, in_the_article = forest.above(is_body), forest.above(is_a["article"] & (has_body | has_headline))
+    in_marked_content = forest.above(is_a["article"] | is_a["main"] | (hints == ARTICLE_HINT))
 
     flags = {
         **is_a,
         "chrome_element": is_chrome,
         "in_chrome": in_chrome,
         "in_header": forest.above(is_a["header"]),
-        "in_site_header": forest.above(is_a["header"] & ~forest.above(is_a["article"] | is_a["main"] | (hints == ARTICLE_HINT))),
+        "in_site_header": forest.above(is_a["header"] & ~in_marked_content),
         "in_named_content": forest.above(hints == ARTICLE_HINT),
         "in_main": forest.above(is_a["main"]),
         "in_the_article": in_the_article,
@@ -100,7 +101,9 @@ def page_graph(pages: list[Page]) -> Graph:
     return Graph(forest, np.array([*flags.values(), *amounts]).T, kinds)
 
 
-def _paragraph_mass(forest: Forest, own_prose: np.ndarray, length: np.ndarray, is_a: dict[str, np.ndarray]) -> np.ndarray:
+def _paragraph_mass(
+    forest: Forest, own_prose: np.ndarray, length: np.ndarray, is_a: dict[str, np.ndarray]
+) -> np.ndarray:
     """For each element, the prose of the blocks that it is the first to gather, lists and mere wrappers aside.
 
     Beyond a long paragraph, length counts less, so that several paragraphs outweigh one run of text.

@@ -71,7 +71,7 @@ class PieceModel:
             raise ValueError("Only unigram and BPE models are supported")
 
     def merge(self, text: str) -> list[str]:
-        """BPE's pieces for a short text: join the best-ranked pair of neighbours, leftmost first, while there is one."""
+        """BPE's pieces for a short text: keep joining the best-ranked pair of neighbours, leftmost first."""
         parts, rank = list(text), self.scores.get
         while (ranks := [rank(left + right, -inf) for left, right in pairwise(parts)]) and (best := max(ranks)) > -inf:
             at = ranks.index(best)

@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equity_engine.llm import embedding_dedup, jaccard, licenses, line_dedup, mixing, pieces, secret_scan, top_k, toxicity
+from equity_engine.llm import (
+    embedding_dedup,
+    jaccard,
+    licenses,
+    line_dedup,
+    mixing,
+    pieces,
+    secret_scan,
+    top_k,
+    toxicity,
+)
 from equity_engine.sources.tables import read_table
 from equity_engine.workspace import materialize, use_all_cores
 
@@ -83,7 +93,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group and links, where documents link at a Jaccard similarity of 0.85 over four-word shingles."""
+    """Every document's group and links, at a Jaccard similarity of 0.85 over four-word shingles."""
     return jaccard.similar_documents(_documents(spark, data_dir), shingle_words=4, threshold=0.85)
 
 

@@ -29,7 +29,7 @@ _SENSITIVE_ENDINGS = {
     0.6: "pass auth",
 }
 # Words after such an ending that leave its meaning alone.
-_NEUTRAL_WORDS = {"value", "str", "string", "raw", "plain", "hex", "b", "base", "prod", "dev", "test", "live", "old", "new"}
+_NEUTRAL_WORDS = set("value str string raw plain hex b base prod dev test live old new".split())
 _PLACEHOLDER = re.compile(
     r"(?i)<.*>|\{\{.*\}\}|\$[A-Z_]+|(.)\1*|(?:your|my|insert|enter)[-_ ].*|null|none|nil|true|false|undefined|required"
     r"|changeme|redacted|example|placeholder|todo|password|secret|token"

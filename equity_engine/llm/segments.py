@@ -48,11 +48,12 @@ class Partitioning:
         return _structs(n_shingles=[len(members) for members in sets], bands=pa.ListArray.from_arrays(starts, bands))
 
     def segments(self, texts: pa.Array) -> pa.Array:
-        """Per text, a ``SEGMENTS_TYPE``. A partner that is no larger differs from it in fewer than ``quota`` shingles."""
+        """Per text, a ``SEGMENTS_TYPE``. A partner that is no larger differs in fewer than ``quota`` shingles."""
         cuts, starts = self._cut_all(hashed_shingles(texts, self.shingle_words))
-        signatures, lengths = _lists([cut.signatures for cut in cuts]), _lists([cut.lengths for cut in cuts]).values
-        shingles = pa.ListArray.from_arrays(offsets_of(lengths.to_numpy()), _lists([cut.shingles for cut in cuts]).values)
-        segments = pa.ListArray.from_arrays(signatures.offsets, _structs(signature=signatures.values, shingles=shingles))
+        signatures = _lists([cut.signatures for cut in cuts])
+        borders = offsets_of(_lists([cut.lengths for cut in cuts]).values.to_numpy())
+        subsets = pa.ListArray.from_arrays(borders, _lists([cut.shingles for cut in cuts]).values)
+        segments = pa.ListArray.from_arrays(signatures.offsets, _structs(signature=signatures.values, shingles=subsets))
         bands = _structs(resident=[cut.resident for cut in cuts], quota=[cut.quota for cut in cuts], segments=segments)
         return pa.ListArray.from_arrays(starts, bands)
 
@@ -69,8 +70,8 @@ class Partitioning:
         sizes, tops = [len(members) for members in sets], [0]
         while tops[-1] < max(sizes):
             tops.append(max(self.largest_partner(tops[-1] + 1), tops[-1] * 3 // 2))
-        bands = np.searchsorted(tops, sizes).tolist()
-        cuts = [list(self._cut(members, tops[band - 1 : band + 1] if band else [])) for members, band in zip(sets, bands)]
+        nearby_tops = (tops[band - 1 : band + 1] if band else [] for band in np.searchsorted(tops, sizes).tolist())
+        cuts = [list(own) for own in map(self._cut, sets, nearby_tops)]
         return [cut for own in cuts for cut in own], offsets_of([len(own) for own in cuts])
 
     def _cut(self, shingles: np.ndarray, band_tops: list[int]) -> Iterator[_Cut]:

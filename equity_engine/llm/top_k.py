@@ -55,7 +55,8 @@ def search(
             F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other),
         )
 
-    cells = deal(candidates, "shard", shards, "block", blocks).unionByName(deal(queries, "block", blocks, "shard", shards))
+    indexed = deal(candidates, "shard", shards, "block", blocks)
+    cells = indexed.unionByName(deal(queries, "block", blocks, "shard", shards))
     hits = cells.groupBy("shard", "block").applyInArrow(lambda cell: _search_cell(cell, k), _HIT_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -45,7 +45,8 @@ def fit_toxicity(
     Only the text is an input. Labels that are null or have no document are ignored, equal texts count
     once, and of conflicting labels toxic wins. Without labels every score is 0.
     """
-    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
+    is_toxic = F.max(F.col("toxic").cast("int") > 0).alias("toxic")
+    known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(is_toxic)
     with working_copies("toxicity") as keep:
         chosen = keep(known.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_rows))
         texts = filter_by_ids(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), chosen, keep=True)
@@ -56,11 +57,12 @@ def fit_toxicity(
         schema = "lot long, toxic boolean, fold long, features array<double>"
         rows = examples.mapInArrow(partial(_out_of_fold_features, without_fold), schema).toArrow().sort_by("lot")
     features = pc.list_flatten(rows["features"]).to_numpy().reshape(-1, len(FEATURES))
-    return ToxicityModel(lexicon, CalibratedTrees(features, rows["toxic"].to_numpy().astype(float), rows["fold"].to_numpy()))
+    trees = CalibratedTrees(features, rows["toxic"].to_numpy().astype(float), rows["fold"].to_numpy())
+    return ToxicityModel(lexicon, trees)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose score is below ``threshold``. Rows are independent; nothing is shuffled."""
+    """The rows of ``docs``, unchanged, whose score is below ``threshold``. Each row is judged on its own."""
     return docs.where(model.score(F.col("text")) < threshold)
 
 
@@ -69,7 +71,9 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
 
     def grade(left_out: int) -> Column:
         toxic, seen = (F.sum(F.when(F.col("fold") != left_out, F.col(name))) for name in ("toxic", "seen"))
-        earned = (F.when((toxic >= least) & (toxic >= share * seen), value) for value, (least, share) in _GRADES.items())
+        earned = (
+            F.when((toxic >= least) & (toxic >= share * seen), value) for value, (least, share) in _GRADES.items()
+        )
         return F.coalesce(*earned, F.lit(0))
 
     terms = (
@@ -102,7 +106,9 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs = np.sort(words.owners * n_terms + coded.indices.to_numpy()[words.codes])
             owners, codes = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(n_terms, 1))
             counts = {"toxic": np.bincount(codes[is_toxic[owners]], minlength=n_terms), "seen": np.bincount(codes)}
-            batch = pa.record_batch({"term": coded.dictionary.cast(pa.string()), "fold": np.full(n_terms, fold), **counts})
+            batch = pa.record_batch(
+                {"term": coded.dictionary.cast(pa.string()), "fold": np.full(n_terms, fold), **counts}
+            )
             yield batch.filter(pc.not_equal(batch["term"], ""))
 
 

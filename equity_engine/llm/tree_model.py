@@ -89,7 +89,9 @@ class TreeModel(NamedTuple):
         return TreeModel((states - chances) @ graph.features, couplings)
 
     @classmethod
-    def fit(cls, graph: Graph, states: np.ndarray, n_kinds: int, *, steps: int = 150, ridge: float = 0.3) -> "TreeModel":
+    def fit(
+        cls, graph: Graph, states: np.ndarray, n_kinds: int, *, steps: int = 150, ridge: float = 0.3
+    ) -> "TreeModel":
         """Climb the ridge-penalised likelihood with resilient propagation: a step grows while its sign holds."""
         n_features = graph.features.shape[1]
 

@@ -21,7 +21,9 @@ def test_a_tally_counts_links_and_joins_their_ends():
 def test_a_long_shuffled_chain_and_a_hub_each_become_one_component(spark):
     chain = np.random.default_rng(0).permutation(200).tolist()
     edges = [*zip(chain, chain[1:]), *((spoke, 9_999) for spoke in range(1_000, 1_500))]
-    tallies = small_frame(spark, (row for one, other in edges for row in [(one, 1, other), (other, 1, other)]), TALLY_SCHEMA)
+    tallies = small_frame(
+        spark, (row for one, other in edges for row in [(one, 1, other), (other, 1, other)]), TALLY_SCHEMA
+    )
     assert tuples(combine_tallies(tallies)) == [
         *((node, 1 if node in (chain[0], chain[-1]) else 2, 0) for node in range(200)),
         *((spoke, 1, 1_000) for spoke in range(1_000, 1_500)),

@@ -33,7 +33,9 @@ def test_the_budgets_admit_every_close_pair_and_few_others():
 
     def admitted(ones, others):
         squares = np.square(layout.points(ones).astype(int) - layout.points(others))
-        return np.any([squares[:, block].sum(axis=1) <= budget for block, budget in zip(layout.blocks, layout.budgets)], 0)
+        return np.any(
+            [squares[:, block].sum(axis=1) <= budget for block, budget in zip(layout.blocks, layout.budgets)], 0
+        )
 
     # The hardest pairs lie exactly at the threshold, with their distance spread evenly over the blocks.
     signs = rng.choice([-1.0, 1.0], (5_000, 64))

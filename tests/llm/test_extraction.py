@@ -18,6 +18,7 @@ from tests.comparison import tuples
 from tests.llm.corpora import made_up_words, with_clutter
 
 PAGES = "html string, main_text string"
+SOUP = '<p> </p> <li> <td> <tr> </tr> <a> </a> <b> </b> <div> </div> <a\tid=ad> <br> x < > & " ='.split(" ")
 
 
 def page(seed: int, *, marked: bool) -> tuple[str, str]:
@@ -32,8 +33,12 @@ def page(seed: int, *, marked: bool) -> tuple[str, str]:
     blocks = [prose(3, 8), prose(40, 90), *(prose(1, 80) for _ in range(random.randint(1, 8)))]
     links = "<ul>" + "".join(f"<li><a href=/>{prose(1, 2)}</a>" for _ in range(5)) + "</ul>"
     story = f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{block}" for block in blocks[1:]) + part("div", links, "share")
-    replies = "".join(f"<div><a href=/>{prose(1, 1)}</a><p>{prose(5, 40)}</p></div>" for _ in range(random.randint(0, 4)))
-    parts = [part("nav", links), part("div", prose(4, 20), "ad"), part("article", story), part("div", replies, "comments")]
+    replies = "".join(
+        f"<div><a href=/>{prose(1, 1)}</a><p>{prose(5, 40)}</p></div>" for _ in range(random.randint(0, 4))
+    )
+    parts = [
+        part("nav", links), part("div", prose(4, 20), "ad"), part("article", story), part("div", replies, "comments")
+    ]
     return "".join(parts) + part("footer", prose(5, 30)), "\n\n".join(blocks)
 
 
@@ -65,7 +70,7 @@ def test_blocks_of_text(html, blocks):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> </tr> <a> </a> <b> </b> <div> </div> <a\tid=ad> <br> x < > & \" =".split(" "))))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_gives_a_tree_with_finite_features(parts):
     graph = page_graph([parse_page("".join(parts)), parse_page(None)])
     assert np.isfinite(graph.features).all() and (graph.forest.parents <= np.arange(len(graph.kinds))).all()
@@ -103,9 +108,13 @@ def test_held_out_pages_with_and_without_telling_markup(spark, model, marked, le
 
 
 def test_odd_rows(spark, model):
-    long_text = "\n\n".join(["Title", *(f"Paragraph number {number} of a very long story." for number in range(20_000))])
+    long_text = "\n\n".join(
+        ["Title", *(f"Paragraph number {number} of a very long story." for number in range(20_000))]
+    )
     long_page = "<article><h1>" + long_text.replace("\n\n", "</h1><p>", 1).replace("\n\n", "<p>")
-    rows = [(None, ""), ("", ""), ("<nav><a href=/>home</a></nav>", ""), (long_page, long_text), *[page(0, marked=True)] * 2]
+    rows = [
+        (None, ""), ("", ""), ("<nav><a href=/>home</a></nav>", ""), (long_page, long_text), *[page(0, marked=True)] * 2
+    ]
     pages = with_clutter(small_frame(spark, rows, PAGES), "text")
     assert extract_main_text(pages, model).where("text = main_text").count() == len(rows)
     assert extract_main_text(pages.limit(0), fit_content_model(label_by_markup(pages.limit(0)))).collect() == []

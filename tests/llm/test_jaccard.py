@@ -38,15 +38,20 @@ def corpus() -> list[str | None]:
 def test_no_link_is_lost_or_repeated(spark, width, percent, block_shingles):
     texts = corpus()
     sets = {number: shingle_set(text, width) for number, text in enumerate(texts)}
-    expected = groups_by_brute_force(sets, lambda one, other: one and 100 * len(one & other) >= percent * len(one | other))
-    found = similar_documents(documents(spark, texts).repartition(3), width, percent / 100, block_shingles=block_shingles)
+    expected = groups_by_brute_force(
+        sets, lambda one, other: one and 100 * len(one & other) >= percent * len(one | other)
+    )
+    found = similar_documents(
+        documents(spark, texts).repartition(3), width, percent / 100, block_shingles=block_shingles
+    )
     assert tuples(found) == [(number, len(sets[number]), *group) for number, group in expected.items()]
 
 
 @pytest.mark.parametrize("shingles", [hashed_shingles, numbered_shingles])
 def test_shingles_stay_within_their_text(shingles):
     texts = corpus()[:120]
-    found, expected = [set(row.tolist()) for row in shingles(pa.array(texts), 5)], [shingle_set(text, 5) for text in texts]
+    found = [set(row.tolist()) for row in shingles(pa.array(texts), 5)]
+    expected = [shingle_set(text, 5) for text in texts]
     assert [len(one & other) for one in found for other in found] == [len(a & b) for a in expected for b in expected]
 
 
@@ -65,8 +70,12 @@ def test_every_possible_partner_shares_a_band_with_enough_segments(threshold):
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = " ".join(made_up_words(Random(1), 50))
-    rows = [(-3, f"{text} more"), (1, text), (1, text), *[(2, "twice")] * 2, (4, None), (5, None), (6, ""), (None, text)]
-    docs = with_clutter(small_frame(spark, rows, "doc_id long, text string"), "digest", "node", "component_id", "_listed")
+    rows = [
+        (-3, f"{text} more"), (1, text), (1, text), *[(2, "twice")] * 2, (4, None), (5, None), (6, ""), (None, text)
+    ]
+    docs = with_clutter(
+        small_frame(spark, rows, "doc_id long, text string"), "digest", "node", "component_id", "_listed"
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert [key for (key,) in tuples(kept.select("doc_id"))] == [None, -3, 2, 2, 4, 5, 6]

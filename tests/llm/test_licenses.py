@@ -25,7 +25,9 @@ def test_the_filters_lose_no_block(spark, percent):
 
     def matches(number: int, block: list[str]) -> list[tuple]:
         shared = {label: template.intersection(block) for label, template in templates.items()}
-        met = {label: common for label, common in shared.items() if 100 * len(common) >= percent * len(templates[label])}
+        met = {
+            label: common for label, common in shared.items() if 100 * len(common) >= percent * len(templates[label])
+        }
         best = (label for label, common in met.items() if not any(common < other for other in met.values()))
         return sorted((number, label, len(met[label]) / len(templates[label])) for label in best)
 

@@ -25,7 +25,9 @@ def serially(texts: list[str], width: int):
 def test_random_corpora_with_a_hot_passage_and_a_very_long_text(spark):
     random = Random(0)
     lines = ["a", "b", " b\r", "c", "A", "ab", "é", "", "  "]
-    texts = ["\n".join(random.choices(lines, k=random.randint(0, 12)) + ["x", "y", "z"] * (n % 3 == 0)) for n in range(200)]
+    texts = [
+        "\n".join(random.choices(lines, k=random.randint(0, 12)) + ["x", "y", "z"] * (n % 3 == 0)) for n in range(200)
+    ]
     texts.append("\n".join(str(number % 30_000) for number in range(50_000)))
     for width in (3, 1):
         cleaned = remove_repeated_lines(documents(spark, texts).repartition(4), width)
@@ -34,7 +36,9 @@ def test_random_corpora_with_a_hot_passage_and_a_very_long_text(spark):
 
 def test_odd_rows(spark):
     passage = "one\ntwo\nthree"
-    rows = [(5, None), (6, ""), (7, "one\ntwo"), (9, passage), *[(8, passage)] * 2, (None, "a\nb\nc"), (1, "a\nb\nc\nd")]
+    rows = [
+        (5, None), (6, ""), (7, "one\ntwo"), (9, passage), *[(8, passage)] * 2, (None, "a\nb\nc"), (1, "a\nb\nc\nd")
+    ]
     docs = with_clutter(small_frame(spark, rows, "doc_id long, text string"), "n_lines", "text_hash", "lines")
     cleaned = remove_repeated_lines(docs)
     assert cleaned.columns == [*docs.columns, "removed_lines"]

@@ -57,7 +57,7 @@ def test_every_source_comes_within_half_a_document_of_its_target(plan, docs, wei
     targets = targets_by_resharing(sizes, dict(weights.collect()))
     assert len(rows) == docs.count() and {row.copies for row in rows} == {0, 1, 2}
     for source, own in by_source.items():
-        assert [(row.source_size, row.target) for row in own] == [(sizes[source], pytest.approx(targets[source]))] * len(own)
+        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(targets[source])) for row in own)
         assert abs(sum(row.taken for row in own) - targets[source]) <= max(row.size for row in own) / 2 + 1e-6
         assert all(abs(row.copies - row.target / row.source_size) < 1 for row in own if row.size)
 
@@ -68,7 +68,9 @@ def test_the_draw_depends_on_the_seed_and_not_on_the_layout(plan, docs, weights)
 
 def test_long_and_short_documents_have_the_same_chance(spark, plans_of):
     docs = spark.range(8_000).select(
-        F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.repeat(F.lit("w "), 1 + F.col("id") % 2 * 49).alias("text")
+        F.col("id").alias("doc_id"),
+        F.lit("s").alias("source"),
+        F.repeat(F.lit("w "), 1 + F.col("id") % 2 * 49).alias("text"),
     )
     weights, drawn = small_frame(spark, [("s", 1.0)], WEIGHTS), []
 
@@ -78,7 +80,9 @@ def test_long_and_short_documents_have_the_same_chance(spark, plans_of):
 
     assert not re.search("Python|Arrow|Cartesian", plans_of(lambda: draw(0)))
     draw(1)
-    assert [share for _, share in tuples(drawn[0].groupBy("size").avg("copies"))] == pytest.approx([0.3, 0.3], abs=0.025)
+    assert [share for _, share in tuples(drawn[0].groupBy("size").avg("copies"))] == pytest.approx(
+        [0.3, 0.3], abs=0.025
+    )
     assert tuples(drawn[0]) != tuples(drawn[1])
 
 

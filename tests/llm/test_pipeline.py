@@ -56,7 +56,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder, monk
     assert abs(words_after - 1.5 * words_before) <= 3 * 45 and mixed.doc_id.value_counts().max() == 2
 
     library = SentencePieceProcessor(model_proto=PieceModel().serialized)
-    assert sorted((row.doc_id, library.decode(row.token_ids)) for row in tokens) == sorted(zip(mixed.doc_id, mixed.text))
+    assert sorted((row.doc_id, library.decode(row.token_ids)) for row in tokens) == sorted(
+        zip(mixed.doc_id, mixed.text)
+    )
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in tokens)
     assert len(set(shared.iterdir()) - before) == 1
 

@@ -19,7 +19,9 @@ HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "MADEUP00" * 2
 def pattern_spans(text: str) -> list[tuple]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
-    spans = [(kind, *m.span()) for kind, rule, part, least in rules for m in re.finditer(rule, text) if len(m[part]) >= least]
+    spans = [
+        (kind, *m.span()) for kind, rule, part, least in rules for m in re.finditer(rule, text) if len(m[part]) >= least
+    ]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -55,7 +57,13 @@ def test_a_literal_is_found_in_any_syntax(statement, name):
 
 
 @pytest.mark.parametrize(
-    "use", ["whole = left + right\ndb_pwd = whole", 'db_pwd = f"{left}{right}"', "db_pwd=${left}$right", "db_pwd = left\ndb_pwd += right"]
+    "use",
+    [
+        "whole = left + right\ndb_pwd = whole",
+        'db_pwd = f"{left}{right}"',
+        "db_pwd=${left}$right",
+        "db_pwd = left\ndb_pwd += right",
+    ],
 )
 def test_constants_are_followed_to_a_sensitive_name(use):
     text = f"left = 'x9!ma'\nright = 'de#Up7q'\nunused = 'k3!other#99'\n{use}"
@@ -84,7 +92,11 @@ def test_harmless_code_and_prose_are_left_alone(text):
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"=: \"'\n+<>/$({})\\é`", "ToKen", "api_key", "ſecret", "abcd", "pwd", HEX, ACCESS, "AKIA"])))
+@given(
+    st.lists(
+        st.sampled_from([*"=: \"'\n+<>/$({})\\é`", "ToKen", "api_key", "ſecret", "abcd", "pwd", HEX, ACCESS, "AKIA"])
+    )
+)
 def test_the_fixed_patterns_hold_whatever_surrounds_them(parts):
     text = "".join(parts)
     found = find_secrets(text)
@@ -92,7 +104,9 @@ def test_the_fixed_patterns_hold_whatever_surrounds_them(parts):
     assert all(0 <= span.start < span.end <= len(text) and 0.5 <= span.score <= 1 for span in found)
 
 
-@pytest.mark.parametrize("unit", ["a = a + a\npwd = a\n", '\\"', "x=", "a.", "pwd=(", "<a>", "x=y[", "'a'+", "x=a+", "pwd=a9:"])
+@pytest.mark.parametrize(
+    "unit", ["a = a + a\npwd = a\n", '\\"', "x=", "a.", "pwd=(", "<a>", "x=y[", "'a'+", "x=a+", "pwd=a9:"]
+)
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     find_secrets("a = 'x9!made#Up7q'\n" + unit * 30_000 + "(")

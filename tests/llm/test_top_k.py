@@ -48,7 +48,11 @@ def test_shards_and_blocks_lose_nothing(spark):
 
 def test_odd_rows(spark):
     unusable = [None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1e30, 1.0]]
-    rows = [(0, [1.0, -0.001]), *[(1, [-1.0, 0.0])] * 2, (2, []), (3, [0.5]), (None, [1.0, 1.0]), *enumerate(unusable, 4)]
+    rows = [
+        (0, [1.0, -0.001]), *[(1, [-1.0, 0.0])] * 2, (2, []), (3, [0.5]), (None, [1.0, 1.0]), *enumerate(unusable, 4)
+    ]
     whole = integer_vectors(with_clutter(vectors(spark, rows), "vector", "score", "shard"))
-    assert tuples(search(whole.where("vec_id IN (0, 4, 5)"), whole)) == [(0, 1, 3, 32768), (0, 2, 2, 0), (0, 3, 1, -65536)]
+    assert tuples(search(whole.where("vec_id IN (0, 4, 5)"), whole)) == [
+        (0, 1, 3, 32768), (0, 2, 2, 0), (0, 3, 1, -65536)
+    ]
     assert search(whole, whole.limit(0)).collect() == search(whole.limit(0), whole).collect() == []

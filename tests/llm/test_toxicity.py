@@ -26,7 +26,9 @@ def features_of(*texts: str | None) -> list[dict]:
 
 
 def test_features_by_hand():
-    addressed, before, after, learnt, empty = features_of("YOU are a m0r0n!!", "it is you", "idiot", "Zorb, grixing", None)
+    addressed, before, after, learnt, empty = features_of(
+        "YOU are a m0r0n!!", "it is you", "idiot", "Zorb, grixing", None
+    )
     assert (addressed["insults_density"], addressed["insults_near_second_person"]) == (0.25, 1)
     assert (addressed["second_person_proximity"], addressed["capital_share"]) == (1 / 3, 3 / 14)
     assert (addressed["obfuscation_rate"], addressed["obfuscated_insults"]) == (0.25, 1)
@@ -73,9 +75,12 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     assert unseen.predicted[unseen.toxic == 1].mean() >= 0.6 and unseen.predicted[unseen.toxic == 0].mean() <= 0.02
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 0), ([(0, 1), (1, 1), (2, 1), (2, 0), (4, None), (None, 0), (99, 0)], 1)])
+@pytest.mark.parametrize(
+    ("labels", "score"), [([], 0), ([(0, 1), (1, 1), (2, 1), (2, 0), (4, None), (None, 0), (99, 0)], 1)]
+)
 def test_odd_rows_with_nothing_to_learn(spark, labels, score):
     docs = with_clutter(documents(spark, [None, "", "same", "same", "long " * 300_000]), "toxic", "score", "fold")
     model = fit_toxicity(docs, small_frame(spark, labels, LABELS))
     assert tuples(docs.select(model.score(F.col("text")))) == [(score,)] * 5
-    assert drop_toxic(docs, model).count() == 5 * (1 - score) and drop_toxic(docs.limit(0), model).columns == docs.columns
+    assert drop_toxic(docs, model).count() == 5 * (1 - score)
+    assert drop_toxic(docs.limit(0), model).columns == docs.columns
