@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructT
 from equity_engine.functions.columns import evaluate_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+_MARKED_NUMBER = r"\A-?([0-9]++)\.?([0-9]*+)[eE]?([^|]*+)"
 
 
 def parse_document(text: Column, schema: DataType) -> Column:
@@ -14,9 +15,9 @@ def parse_document(text: Column, schema: DataType) -> Column:
 
     A scalar of the wrong type, such as "n/a" for a number, becomes null and leaves the rest intact.
     Spark reports that the same way as broken syntax, so a document with any complaint is read a
-    second time for its nesting alone. Clean documents are read once.
+    second time for its nesting alone.
     """
-    # from_json ignores whatever follows the first value; an end mark behind the text exposes it.
+    # The frame gives complaints a column, and its end mark shows that the decoder kept its place.
     framed = F.concat(F.lit('{"values":['), text, F.lit('],"end":true}'))
 
     def decode(value_type: DataType) -> Column:
@@ -25,9 +26,20 @@ def parse_document(text: Column, schema: DataType) -> Column:
 
     def checked(frame: Column) -> Column:
         well_formed = frame["error"].isNull() | decode(_nesting(schema))["error"].isNull()
-        return F.when(frame["end"] & (F.size(frame["values"]) == 1) & well_formed, frame["values"][0])
+        return F.when(frame["end"] & well_formed, F.get(frame["values"], 0))
 
-    return evaluate_once(decode(schema), checked)
+    return F.when(_is_one_value(text), evaluate_once(decode(schema), checked))
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether the text's own digest, put behind it in an array, turns out to be that array's second element.
+
+    A text that closes the array ends the reading there, and cannot supply its own digest instead.
+    """
+    return evaluate_once(
+        F.sha2(text, 256),
+        lambda seal: F.get_json_object(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "$[1]") == seal,
+    )
 
 
 def _nesting(schema: DataType) -> DataType:
@@ -45,15 +57,25 @@ def string_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def value_class(value: Column, type_name: Column) -> Column:
-    """Whether a variant of this ``schema_of_variant`` is 'null', 'whole', 'fractional' or 'other'.
+def with_scalars_marked(text: Column) -> Column:
+    """Well-formed JSON with each number ``n`` rewritten as ``"n|"`` and each string or key ``"s"`` as ``"|s"``.
+
+    Every value of the result decodes as text, whatever is nested in it, and still shows what it was.
+    """
+    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)', '"$2|$1"')
+
+
+def value_class(marked: Column) -> Column:
+    """Whether a value of ``with_scalars_marked`` was 'null', 'whole', 'fractional' or 'other'.
 
-    A number is whole however it is written: 2, 2.0 or 2e0.
+    A number is whole however it is written: 2, 2.0 or 20e-1.
     """
+    digits, decimals, exponent = (F.regexp_extract(marked, _MARKED_NUMBER, group) for group in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(digits, decimals), F.lit("0")))
+    before_point = F.length(digits) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    is_whole = significant <= F.greatest(before_point, F.lit(0))
     return (
-        F.when(type_name == "VOID", "null")
-        .when(type_name == "BIGINT", "whole")
-        .when(type_name.startswith("DECIMAL"), F.when(type_name.endswith(",0)"), "whole").otherwise("fractional"))
-        .when(type_name == "DOUBLE", F.when(value.try_cast("double") % 1 == 0, "whole").otherwise("fractional"))
-        .otherwise("other")
+        F.when(marked.isNull(), "null")
+        .when(~marked.rlike(_MARKED_NUMBER), "other")
+        .otherwise(F.when(is_whole, "whole").otherwise("fractional"))
     )

@@ -35,7 +35,7 @@ def split_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _delivered(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     runs, responses = runs_and_responses(spark, data_dir)
-    return LoggedProvider(responses).deliver(runs, RAW_SCHEMAS).rows[kind]
+    return LoggedProvider(responses).deliver(runs, {kind: RAW_SCHEMAS[kind]}).rows[kind]
 
 
 def source_balance_sheet(spark: SparkSession, data_dir: str) -> DataFrame:

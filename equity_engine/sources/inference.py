@@ -5,10 +5,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from equity_engine.functions.documents import value_class
-from equity_engine.sources.payloads import PAYLOAD_FIELD, any_records, payload_field
+from equity_engine.functions.documents import value_class, with_scalars_marked
+from equity_engine.schemas import STOCK
+from equity_engine.sources.payloads import PAYLOAD_FIELD, is_readable, payload_field
 
 # More field names than this means that a provider sends data as keys; widening is then refused.
 MAX_FIELDS = 10_000
@@ -16,12 +17,14 @@ MAX_FIELDS = 10_000
 
 def profile_fields(responses: DataFrame) -> DataFrame:
     """Per kind and field: how often it holds which sort of value, the type that fits all, and its first sighting."""
+    marked, as_texts = with_scalars_marked(F.col("payload")), ArrayType(MapType(StringType(), StringType()))
+    bars = F.from_json(marked, StructType().add("|historical", as_texts))["|historical"]
+    records = F.when(F.col("kind") == STOCK, bars).otherwise(F.from_json(marked, as_texts))
     values = (
-        responses.select("kind", "fetched_at", F.explode(any_records(MapType(StringType(), VariantType()))))
+        responses.select("kind", "fetched_at", F.explode(F.when(is_readable(), records)))
         .withColumn("record", _last_of_each_key(F.col("col")))
-        .select("kind", "fetched_at", F.explode("record").alias("field_name", "value"))
-        .withColumn("type_name", F.schema_of_variant("value"))
-        .withColumn("sort", value_class(F.col("value"), F.col("type_name")))
+        .select("kind", "fetched_at", F.explode("record"))
+        .withColumns({"field_name": F.substr("key", F.lit(2)), "sort": value_class(F.col("value"))})
     )
     counts = {sort: F.count_if(F.col("sort") == sort) for sort in ("null", "whole", "fractional", "other")}
     inferred_type = (

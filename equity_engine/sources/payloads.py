@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType, Vari
 
 from equity_engine.functions.columns import evaluate_once
 from equity_engine.functions.documents import parse_document, string_value
-from equity_engine.schemas import STOCK
+from equity_engine.schemas import KINDS, STOCK
 from equity_engine.workspace import materialize
 
 # Key of the column metadata that names a column's payload field, where the two names differ.
@@ -66,12 +66,15 @@ def is_wanted(kinds: Iterable[str], period: str | None = "annual") -> Column:
 
 
 def successful_responses(responses: DataFrame, kinds: Iterable[str], period: str | None = "annual") -> DataFrame:
-    """Each wanted response once."""
-    return responses.where(is_wanted(kinds, period)).distinct()
+    """Each wanted response once; rows with the same id are copies."""
+    return responses.where(is_wanted(kinds, period)).dropDuplicates(["response_id"])
 
 
 def decode_responses(responses: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
-    """Add ``readable`` and one column per kind with its decoded records; only unreadable payloads stay as text."""
+    """Add ``readable`` and one column per kind with its decoded records; only unreadable payloads stay as text.
+
+    Payloads of a kind without a schema are only judged.
+    """
 
     def decoded(kind: str) -> Column:
         fields = [field for field in schemas[kind] if kind != STOCK or field.name != "symbol"]
@@ -79,7 +82,8 @@ def decode_responses(responses: DataFrame, schemas: Mapping[str, StructType]) ->
         as_stored = StructType().add("symbol", "string").add("records", ArrayType(StructType(fields)))
         return F.when(F.col("kind") == kind, decode_payload(F.col("payload"), kind == STOCK, as_sent).cast(as_stored))
 
-    readable = F.coalesce(*(F.when(F.col(kind).isNotNull(), True) for kind in schemas), F.lit(False))
+    others = F.lit(False) if set(KINDS) <= set(schemas) else ~F.col("kind").isin(*schemas) & is_readable()
+    readable = F.coalesce(*(F.when(F.col(kind).isNotNull(), True) for kind in schemas), others)
     return responses.withColumns({kind: decoded(kind) for kind in schemas}).withColumns(
         {"readable": readable, "payload": F.when(~readable, F.col("payload"))}
     )

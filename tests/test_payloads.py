@@ -3,6 +3,9 @@
 import json
 from datetime import date
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from equity_engine.plans.backfill import QUARANTINE, extract_periods, extract_records, merge_responses
 from equity_engine.sources.inference import profile_fields
 from equity_engine.sources.payloads import is_readable, payload_field
@@ -20,13 +23,14 @@ UNREADABLE = {
         *[None, "", "null", "{}", "<html></html>", '[{"eps": 1},', '[{"eps": "n/a"}, {"eps":'],
         *["[null]", "[1]", '[""]', "[[]]", '[{"eps": 1}, 3]'],
         *["[] x", "[]]", "[]}", "[],[]", '[],"values":[]', "[{'eps': 1}]", '[{"eps": NaN}]', '[{"eps": 01}]'],
+        *['[{"eps":1}]],"x":[1', '[{"eps":1}]],"end":true} <html>', '1],"values":[[{"eps":1}]', '[],"0"]'],
         *['[{"eps": 1,}]', '[{"x": "a\tb"}]', '[{"x": "\\q"}]'],
     ],
     "stock": [
         *["{}", '{"symbol": "A"}', '{"historical": []}', '[{"symbol": "A", "historical": []}]'],
         *['{"symbol": 1, "historical": []}', '{"symbol": null, "historical": []}'],
         *['{"symbol": "A", "historical": {}}', '{"symbol": "A", "historical": [null]}'],
-        '{"Symbol": "A", "historical": []}',
+        *['{"Symbol": "A", "historical": []}', '{"symbol": "A", "historical": []}],"x":[1'],
     ],
 }
 
@@ -37,6 +41,40 @@ def test_only_well_formed_payloads_of_the_right_shape_are_readable(spark):
         assert tuples(rows.where(is_readable() != expected).select("payload")) == []
 
 
+FRAGMENTS = [*'[]{},:" 1', "null", '"x"', '"values":', '"end":true', '{"eps":1}', '],"x":[', "'", "\\"]
+
+
+@settings(max_examples=4, deadline=None, database=None)
+@given(st.randoms(use_true_random=True))
+def test_cut_and_extended_payloads_are_judged_as_a_strict_parser_does(spark, random):
+    def damaged(whole: str) -> str:
+        cut = random.choice([len(whole), random.randrange(len(whole))])
+        inserted = "".join(random.choices(FRAGMENTS, k=random.randint(0, 3)))
+        return whole[:cut] + inserted + random.choice(["", whole[cut:]])
+
+    def is_well_shaped(kind: str, text: str) -> bool:
+        try:
+            records = json.loads(text)
+        except ValueError:
+            return False
+        if kind == "stock":
+            records = isinstance(records, dict) and isinstance(records.get("symbol"), str) and records.get("historical")
+        return isinstance(records, list) and all(isinstance(record, dict) for record in records)
+
+    cases = [(kind, damaged(whole)) for kind in READABLE for whole in READABLE[kind] for _ in range(400)]
+    rows = table(spark, "api_responses", [response(int(is_well_shaped(*case)), *case) for case in cases])
+    assert tuples(rows.where(is_readable().cast("long") != rows.response_id).select("payload")) == []
+
+
+def test_a_key_repeated_inside_a_nested_value_hides_no_field(spark, folder):
+    responses = table(spark, "api_responses", [response(1, "income", '[{"k": {"a": 1, "a": 2}, "m": 1, "q": "\\"2"}]')])
+    assert tuples(profile_fields(responses)["field_name", "inferred_type"]) == [
+        ("k", "string"), ("m", "bigint"), ("q", "string")
+    ]
+    added = merge_responses(responses, {"income": table(spark, "income", [])}, folder, widen=True)["income"]
+    assert tuples(added["k", "m"]) == [('{"a":1,"a":2}', 1)]
+
+
 def test_a_bad_value_spoils_only_its_own_field(spark, folder):
     bars = [bar(close=close, volume=7) for close in (1, 1.5, "n/a", "12", "NaN", True, None, [1], {"a": 1})]
     responses = [response(1, "stock", {"symbol": "B", "historical": bars}), response(2, "stock", "{}", symbol="C")]
@@ -53,13 +91,15 @@ def test_a_bad_value_spoils_only_its_own_field(spark, folder):
 
 def test_numbers_are_whole_however_they_are_written(spark):
     payload = """[{"a": 1, "b": "1", "c": null, "d": "x", "d": 1e-1},
-                  {"a": 1.0}, {"a": 1e3}, {"a": 12345678901234567890123}]"""
+                  {"a": 1.0}, {"a": 1e3}, {"a": 12345678901234567890123}, {"a": -250e-1}, {"a": 0.0e-9},
+                  {"e": 1.0000000000000000000001}]"""
     fields = profile_fields(table(spark, "api_responses", [response(1, "income", payload)]))
     assert tuples(fields["field_name", "inferred_type", "n_present"]) == [
-        ("a", "bigint", 4),
+        ("a", "bigint", 6),
         ("b", "string", 1),
         ("c", "void", 1),
         ("d", "double", 1),
+        ("e", "double", 1),
     ]
 
 
@@ -90,7 +130,10 @@ def test_requests_get_the_first_reason_that_applies(spark):
     good = request(0, " ä ", "2023-10-09", "2023-12-25")["payload"]
     fields = json.loads(good)
     payloads = {
-        "malformed": [None, "", "null", "7", f"[{good}]", good[:-1], f"{good} x", f"{good}}}", good.replace('"', "'")],
+        "malformed": [
+            *[None, "", "null", "7", f"[{good}]", good[:-1], good.replace('"', "'")],
+            *(good + tail for tail in (" x", "}", '],"x":[1', '],"end":true} <html>')),
+        ],
         "wrong_keys": ["{}", good.replace("symbol", "Symbol"), json.dumps({**fields, "more": None, "symbol": 1})],
         "bad_value": [
             *(json.dumps({**fields, "symbol": symbol}) for symbol in (1, None, ["A"], {"a": 1}, True)),
