@@ -2,7 +2,7 @@
 
 A market day is one on which any symbol traded. Traded days cross the shuffle as 64-day bitmaps, and
 only the two ends of each unbroken stretch reach the window that finds the gaps between them. The
-calendar, at under four million days, bounds both that window and the broadcast list of market days.
+calendar, at under four million days, bounds both that window and the list of market days.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +22,7 @@ def find_gaps(stock: DataFrame) -> DataFrame:
         .groupBy("symbol", (day - offset).alias("base"))
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), offset)).alias("bits"))
     )
-    traded = _days_of(bitmaps).join(F.broadcast(_market_days(bitmaps)), "day")
+    traded = _days_of(bitmaps).join(_market_days(bitmaps), "day")
     ends = traded.where(~(_in_bitmap(F.col("day_before")) & _in_bitmap(F.col("day_after"))))
     history = Window.partitionBy("symbol").orderBy("day_no")
     skipped = F.col("day_no") - F.lag("day_no").over(history) - 1

@@ -1,11 +1,16 @@
 """Joins and unions that hold up when one key has a large share of the rows."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from equity_engine.functions.columns import column
+
+MAX_LISTED_KEYS = 200
+MAX_BROADCAST_KEYS = 1_000_000
+
 _KEY_HASH = "_key_hash"
 
 
@@ -16,12 +21,32 @@ def join_hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str
     afterwards relies on the join's partitioning. Next to an aggregate, a window or another join on
     the same key it would silently keep the hot key in one task. Joining on a hash of the key as
     well gives the join a partitioning of its own, and makes its sort compare numbers first.
+    Keys of different types are hashed in the type that Spark widens both to.
     """
-    key_hash = F.xxhash64(*on)
-    hashed_left, hashed_right = (side.withColumn(_KEY_HASH, key_hash) for side in (left, right))
+    left_keys, right_keys = ([side.schema[name].dataType for name in on] for side in (left, right))
+    keys = list(map(column, on))
+    if left_keys != right_keys:
+        common = left.select(*keys).union(right.select(*keys)).schema
+        keys = [key.cast(field.dataType) for key, field in zip(keys, common)]
+    hashed_left, hashed_right = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (left, right))
     return hashed_left.join(hashed_right, [_KEY_HASH, *on], how).drop(_KEY_HASH)
 
 
+def key_filter(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts any table down to the values of ``key`` in ``rows``, a stored table. Null is no value.
+
+    A few values become a condition that reaches the scan, and up to ``MAX_BROADCAST_KEYS`` a broadcast.
+    Only beyond that is the table shuffled.
+    """
+    keys = rows.select(key).dropna().distinct()
+    listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        is_wanted = F.col(key).isin(listed)
+        return lambda table: table.where(is_wanted)
+    keys = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    return lambda table: join_hot_keys(table, keys, [key], "left_semi").select(*map(column, table.columns))
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -1,6 +1,6 @@
 """Two ways to bring fetched rows into a table: keep every version, or keep one per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from equity_engine.functions.columns import all_of, column
 from equity_engine.functions.numbers import nan_to_null
 from equity_engine.operators.ranking import top_rows
+from equity_engine.schemas import BAR_KEY
 from equity_engine.sources.tables import BOOKKEEPING, Table, without_bookkeeping
 from equity_engine.workspace import source_bytes, working_copy
 
@@ -22,20 +23,26 @@ MAX_BROADCAST_HASHES = 8_000_000
 
 
 def merge_rows(
-    table: Table, rows: DataFrame, tag: str | None = None, *, large_table_bytes: int = LARGE_TABLE_BYTES
+    table: Table,
+    rows: DataFrame,
+    tag: str | None = None,
+    *,
+    within: Callable[[DataFrame], DataFrame] | None = None,
+    large_table_bytes: int = LARGE_TABLE_BYTES,
 ) -> DataFrame:
     """Append the distinct ``rows`` that the table lacks, creating it if need be, and return those.
 
     Columns match by name and new ones widen the table. Null equals null and NaN equals NaN, so
     merging twice changes nothing, while a corrected row stays beside the old one. Stored rows are
-    never rewritten, and bookkeeping columns are written but not compared.
+    rewritten only to widen them, and bookkeeping columns are written but not compared. ``within``, a
+    filter that all of ``rows`` pass, spares the rest of the table the comparison.
     """
     if (earlier := table.written(tag)) is not None:
         return earlier
     fresh = rows.distinct()
     if not table.exists():
         return table.append(fresh, tag)
-    stored, fresh = align_columns(table.read(), fresh)
+    stored, fresh = align_columns(within(table.read()) if within else table.read(), fresh)
     stored = without_bookkeeping(stored)
     if source_bytes(stored) <= large_table_bytes:
         return table.append(_lacking(stored, fresh), tag)
@@ -63,10 +70,15 @@ def align_columns(stored: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataF
 def possible_matches(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """A superset of the stored rows that equal a fresh one.
 
-    A load is usually tiny next to its table. Its row hashes are then broadcast, and the table is
-    filtered as it is scanned instead of being shuffled. A larger load gets the whole table.
+    The load's range of symbols and days goes to the scan, which skips the files outside it. A load is
+    usually tiny next to its table; its row hashes are then broadcast, and the table is filtered as it
+    is scanned instead of being shuffled.
     """
-    if fresh.count() > MAX_BROADCAST_HASHES:
+    ranged = [name for name in BAR_KEY if name in stored.columns]
+    count, *ranges = fresh.agg(F.count("*"), *(F.struct(F.min(name), F.max(name)) for name in ranged)).first()
+    for name, ends in zip(ranged, ranges):
+        stored = stored.where(F.col(name).isNull() | F.col(name).between(*ends))
+    if count > MAX_BROADCAST_HASHES:
         return stored
     row_hash = F.xxhash64(*map(column, stored.columns))
     hashes = fresh.select(row_hash.alias("_row_hash"))

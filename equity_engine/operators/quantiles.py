@@ -8,6 +8,8 @@ the answer depends on the values alone, so it is the same for every layout and c
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -23,6 +25,7 @@ QUARTILES = (Fraction(1, 4), Fraction(3, 4))
 MAX_BRACKETS = 500_000
 PARTS_PER_PASS = 65_536
 
+_MAX_SPELLED_OUT = 64
 _BUCKETS_PER_LOG_UNIT = 64
 _LOG_OF_SMALLEST_DOUBLE = -746
 _TARGET = ["grp", "col", "target"]
@@ -56,19 +59,26 @@ def select_quantiles(
     stops at a value within tolerance * n positions, which can save a pass. Columns without values
     are left out. ``rows`` is read once per pass, so it should be a stored table.
     """
-    numbers = F.array(*(column(name).cast("double") for name in columns))
-    values = rows.select(
-        (F.lit(0) if by is None else by).alias("grp"), F.posexplode(numbers).alias("col", "value")
-    ).where(is_present(F.col("value")))
+    numbers = [column(name).cast("double") for name in columns]
+
+    def values_of(wanted: DataFrame) -> DataFrame:
+        group, values = F.lit(0) if by is None else by, F.posexplode(F.array(*numbers))
+        return wanted.select(group.alias("grp"), values.alias("col", "value")).where(is_present(F.col("value")))
+
+    def touching(brackets: list[Row]) -> DataFrame:
+        """Spare the rows that lie in no bracket from being taken apart."""
+        if len(brackets) > _MAX_SPELLED_OUT:
+            return rows
+        return rows.where(reduce(or_, (numbers[found.col].between(found.low, found.high) for found in brackets)))
 
     def is_settled(bracket: Row) -> bool:
         return bracket.low == bracket.high or bracket.rank - bracket.below <= tolerance * bracket.n
 
-    brackets = _first_brackets(values, fractions).take(MAX_BRACKETS + 1)
+    brackets = _first_brackets(values_of(rows), fractions).take(MAX_BRACKETS + 1)
     if len(brackets) > MAX_BRACKETS:
         raise ValueError(f"Cannot select more than {MAX_BRACKETS} quantiles at once")
     while unsettled := [bracket for bracket in brackets if not is_settled(bracket)]:
-        brackets = [*filter(is_settled, brackets), *_narrow(values, unsettled, parts).collect()]
+        brackets = [*filter(is_settled, brackets), *_narrow(values_of(touching(unsettled)), unsettled, parts).collect()]
     return [
         Quantile(found.grp, columns[found.col], fractions[found.target], found.low, found.n, found.below, found.size)
         for found in sorted(brackets)

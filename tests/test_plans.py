@@ -5,14 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from equity_engine.operators import joins
 from equity_engine.operators.features import FeatureSpec, feature_rows
-from equity_engine.operators.joins import join_hot_keys
+from equity_engine.operators.joins import join_hot_keys, key_filter
 from equity_engine.operators.merging import possible_matches
 from equity_engine.operators.point_in_time import as_of_features
 from equity_engine.plans import audits, datasets, evaluation, forecasting, ingestion, preparation
 from equity_engine.sources.calls import plan_calls, settle_calls
 from equity_engine.sources.tables import read_table
-from tests.builders import raw_tables, statement
+from tests.builders import bar, raw_tables, statement
 
 # Under these settings a few thousand rows are planned as if they were terabytes.
 AS_IF_HUGE = {
@@ -74,7 +75,28 @@ def test_calls_are_settled_without_payloads_and_cut_short_before_the_shuffle(spa
 
 def test_a_small_load_does_not_shuffle_its_table(spark, odd_dir, plan_of):
     stock = read_table(spark, odd_dir, "stock")
-    assert "hashpartitioning" not in plan_of(possible_matches(stock, stock.where("symbol = 'ODD'")))
+    plan = plan_of(possible_matches(stock, stock.where("symbol = 'ODD'")))
+    assert "hashpartitioning" not in plan and "GreaterThanOrEqual(symbol,ODD)" in plan
+
+
+@pytest.mark.parametrize(
+    ("listed", "broadcast", "sign"), [(9, 9, " IN "), (1, 9, "Broadcast"), (1, 1, "SortMergeJoin")]
+)
+def test_a_key_filter_keeps_the_same_rows_by_every_route(spark, monkeypatch, plan_of, listed, broadcast, sign):
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", listed)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast)
+    kept = key_filter(spark.range(3).selectExpr("nullif(id, 0) AS id"), "id")(
+        spark.range(9).selectExpr("-id AS other", "id")
+    )
+    assert sign in plan_of(kept) and sorted(map(tuple, kept.collect())) == [(-2, 2), (-1, 1)]
+
+
+def test_keys_of_different_types_match_as_in_a_plain_join(spark):
+    assert join_hot_keys(spark.range(5).select(F.col("id").cast("int")), spark.range(9), ["id"]).count() == 5
+    tables = raw_tables(spark, [bar(), bar(day="2021-06-01")], [statement()])
+    for kind in ("balance_sheet", "income"):
+        tables[kind] = tables[kind].withColumn("calendar_year", F.col("calendar_year").cast("int"))
+    assert feature_rows(tables).count() == 1
 
 
 def test_rows_are_scored_once_however_many_losses_read_the_score(spark, odd_dir, plan_of):
