@@ -14,6 +14,8 @@ from equity_engine.workspace import small_frame
 # By default a quartile may lie this share of the rows away from its exact position.
 DEFAULT_TOLERANCE = 1e-4
 
+_NOTE = "quartiles"
+
 
 @dataclass(frozen=True)
 class Quartiles:
@@ -41,12 +43,15 @@ class Quartiles:
         return F.array(*map(self.scaled, self.features))
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Replace every feature by its scaled value, in single precision where it had that."""
+        """Replace every feature by its scaled value, in single precision where it had that, noting its quartiles."""
         self.require_features(rows)
         single = {name for name, data_type in rows.dtypes if data_type == "float"}
-        return rows.withColumns(
-            {name: self.scaled(name).cast("float" if name in single else "double") for name in self.features}
-        )
+        notes = {name: {_NOTE: [q1, q3]} for name, q1, q3 in zip(self.features, self.q1, self.q3)}
+
+        def scaled(name: str) -> Column:
+            return self.scaled(name).cast("float" if name in single else "double").alias(name, metadata=notes[name])
+
+        return rows.select(*(scaled(name) if name in notes else column(name) for name in rows.columns))
 
     def require_features(self, rows: DataFrame) -> None:
         """Fail, naming them, if ``rows`` lacks any of the features."""
@@ -59,10 +64,12 @@ class Quartiles:
         return small_frame(spark, records, "feature_no int, feature string, q1 double, q3 double")
 
     @classmethod
-    def from_frame(cls, saved: DataFrame) -> "Quartiles":
-        """The inverse of ``to_frame``."""
-        _, features, q1, q3 = zip(*sorted(saved.select("feature_no", "feature", "q1", "q3").collect()))
-        return cls(features, q1, q3)
+    def of_scaled(cls, rows: DataFrame) -> "Quartiles":
+        """The quartiles that ``apply`` noted in these rows' column metadata."""
+        noted = [(field.name, *field.metadata[_NOTE]) for field in rows.schema if _NOTE in field.metadata]
+        if not noted:
+            raise ValueError("No column carries the quartiles that it was scaled with")
+        return cls(*zip(*noted))
 
 
 def fit_quartiles(rows: DataFrame, features: Sequence[str], tolerance: float = DEFAULT_TOLERANCE) -> Quartiles:

@@ -34,7 +34,7 @@ from equity_engine.sources.payloads import (
 )
 from equity_engine.sources.providers import Schemas
 from equity_engine.sources.tables import Table, read_raw_tables, read_table
-from equity_engine.workspace import concurrently, new_folder
+from equity_engine.workspace import concurrently, new_folder, scratch_space
 
 QUARANTINE = "unreadable_payloads"
 
@@ -47,21 +47,28 @@ def _declared(kinds: Iterable[str]) -> Schemas:
 
 
 def _write_kinds(
-    decoded: DataFrame, kinds: Iterable[str], folder: str, write: Callable[[str], DataFrame]
+    responses: DataFrame,
+    schemas: Schemas,
+    folder: str,
+    write: Callable[[DataFrame, str], DataFrame],
+    period: str = "annual",
+    meanwhile: Iterable[Callable] = (),
 ) -> dict[str, DataFrame]:
-    """``write(kind)`` for each kind, while the unreadable payloads go to the folder's quarantine."""
-    spark = decoded.sparkSession
-    quarantine = partial(merge_rows, Table(spark, folder, QUARANTINE), unreadable_responses(decoded))
-    return dict(zip(kinds, concurrently(spark, *(partial(write, kind) for kind in kinds), quarantine)))
+    """Decode the responses once and ``write(decoded, kind)`` for each kind, quarantining what is unreadable."""
+    spark = responses.sparkSession
+    with scratch_space(spark):
+        decoded, *_ = concurrently(spark, partial(land_responses, responses, schemas, period), *meanwhile)
+        quarantine = partial(merge_rows, Table(spark, folder, QUARANTINE), unreadable_responses(decoded))
+        return dict(zip(schemas, concurrently(spark, *(partial(write, decoded, kind) for kind in schemas), quarantine)))
 
 
 def extract_records(responses: DataFrame, kinds: Sequence[str], folder: str) -> dict[str, DataFrame]:
     """Write one table per kind with every yearly statement or bar, by ``response_id`` and ``position``."""
-    decoded = land_responses(responses, _declared(kinds))
-    tables = open_tables(responses.sparkSession, folder, kinds)
-    return _write_kinds(
-        decoded, kinds, folder, lambda kind: tables[kind].replace(records_of(decoded, kind, "response_id", "position"))
-    )
+
+    def write(decoded: DataFrame, kind: str) -> DataFrame:
+        return Table(responses.sparkSession, folder, kind).replace(records_of(decoded, kind, "response_id", "position"))
+
+    return _write_kinds(responses, _declared(kinds), folder, write)
 
 
 def load_price_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,13 +89,12 @@ def extract_periods(
     responses: DataFrame, folder: str, period: str = "quarter", labels: Sequence[str] = QUARTER_LABELS, limit: int = 4
 ) -> dict[str, DataFrame]:
     """Write each symbol's newest statements of a reporting period to the tables ``<kind>_<period>``."""
-    decoded = land_responses(responses, _declared(STATEMENT_KINDS), period)
 
-    def write(kind: str) -> DataFrame:
+    def write(decoded: DataFrame, kind: str) -> DataFrame:
         recent = recent_periods(records_of(decoded, kind, *FETCH_COLUMNS), labels, limit).drop(*FETCH_COLUMNS)
         return Table(responses.sparkSession, folder, f"{kind}_{period}").replace(recent)
 
-    return _write_kinds(decoded, STATEMENT_KINDS, folder, write)
+    return _write_kinds(responses, _declared(STATEMENT_KINDS), folder, write, period)
 
 
 def load_recent_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,16 +117,16 @@ def merge_responses(
 
     With ``widen``, fields that a table lacks become new columns; otherwise they are ignored.
     """
-    spark = responses.sparkSession
-    tables = open_tables(spark, folder, stored)
+    tables = open_tables(responses.sparkSession, folder, stored)
     schemas = {kind: (table.read() if table.exists() else stored[kind]).schema for kind, table in tables.items()}
+    if widen:
+        schemas = widen_schemas(schemas, successful_responses(responses, schemas))
 
-    def land() -> DataFrame:
-        wanted = widen_schemas(schemas, successful_responses(responses, schemas)) if widen else schemas
-        return land_responses(responses, wanted)
+    def write(decoded: DataFrame, kind: str) -> DataFrame:
+        return merge_rows(tables[kind], records_of(decoded, kind))
 
-    decoded, *_ = concurrently(spark, land, *(partial(adopt, tables[kind], rows) for kind, rows in stored.items()))
-    return _write_kinds(decoded, stored, folder, lambda kind: merge_rows(tables[kind], records_of(decoded, kind)))
+    adoptions = (partial(adopt, tables[kind], rows) for kind, rows in stored.items())
+    return _write_kinds(responses, schemas, folder, write, meanwhile=adoptions)
 
 
 def merge_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,20 +172,14 @@ def upsert_responses(responses: DataFrame, stored: RawTables, folder: str) -> di
     Rows that have no usable key go to ``<kind>_set_aside``. ``stored`` may be the folder's own tables.
     """
     spark = responses.sparkSession
-    decoded = land_responses(responses, {kind: rows.schema for kind, rows in stored.items()})
 
-    def write(kind: str) -> DataFrame:
+    def write(decoded: DataFrame, kind: str) -> DataFrame:
         key, eligible, significant = _upsert_rule(kind, stored[kind])
         sides = stored[kind], records_of(decoded, kind, *FETCH_COLUMNS)
-        current = upsert(*(rows.where(eligible) for rows in sides), key, significant)
-        set_aside = union_by_name(rows.where(~eligible) for rows in sides)
-        return concurrently(
-            spark,
-            partial(Table(spark, folder, kind).replace, current),
-            partial(merge_rows, Table(spark, folder, f"{kind}_set_aside"), set_aside),
-        )[0]
-
-    written = _write_kinds(decoded, stored, folder, write)
+        merge_rows(Table(spark, folder, f"{kind}_set_aside"), union_by_name(rows.where(~eligible) for rows in sides))
+        return Table(spark, folder, kind).replace(upsert(*(rows.where(eligible) for rows in sides), key, significant))
+
+    written = _write_kinds(responses, {kind: rows.schema for kind, rows in stored.items()}, folder, write)
     return {kind: rows.withColumnRenamed(ACTION, "action") for kind, rows in written.items()}
 
 

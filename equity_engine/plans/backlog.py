@@ -17,11 +17,12 @@ from equity_engine.functions.columns import column
 from equity_engine.operators.features import RawTables
 from equity_engine.operators.joins import join_hot_keys, stack_kinds
 from equity_engine.operators.merging import merge_rows
+from equity_engine.operators.ranking import POSITION, number_in_order
 from equity_engine.plans.ingestion import adopt, open_tables, runs_and_responses
 from equity_engine.schemas import KINDS, RAW_SCHEMAS, STATEMENT_KINDS, STOCK
 from equity_engine.sources.providers import check_calls, loadable_records, run_failures
 from equity_engine.sources.tables import BOOKKEEPING, Table, read_raw_tables
-from equity_engine.workspace import for_each, new_folder, small_frame
+from equity_engine.workspace import for_each, new_folder, scratch_space, small_frame
 
 RUNS_PER_WAVE = 1_000_000
 
@@ -64,8 +65,10 @@ class Backlog:
                 pending = runs.join(self.finished_runs(), "run_id", "left_anti")
                 if pending.isEmpty():
                     return
-                oldest = pending.select("started_at", "run_id").orderBy("started_at", "run_id").limit(runs_per_wave)
-                wave = self.waves.append(runs.join(oldest, "run_id", "left_semi"), tag)
+                with scratch_space(self.spark):
+                    queue = number_in_order(pending.select("started_at", "run_id"), [], ["started_at", "run_id"])
+                    oldest = queue.where(F.col(POSITION) < runs_per_wave)
+                    wave = self.waves.replace(runs.join(oldest, "run_id", "left_semi"), tag)
                 yield f"{tag}: runs chosen"
             yield from self._load(wave, responses, tag)
 
@@ -77,7 +80,7 @@ class Backlog:
         checked = self.calls.written(tag)
         if checked is None:
             nearby = responses.where(F.col("run_id").between(*wave.agg(F.min("run_id"), F.max("run_id")).first()))
-            checked = self.calls.append(check_calls(wave, nearby, schemas), tag)
+            checked = self.calls.replace(check_calls(wave, nearby, schemas), tag)
             yield f"{tag}: calls checked"
 
         # With the wave in them, all failures come back as new, even those that a plain ingest has recorded.
@@ -90,7 +93,7 @@ class Backlog:
             merge_rows(self.tables[kind], dated.groupBy(*map(column, schemas[kind].names)).agg(earliest), tag)
 
         for step, kinds in (("statements", STATEMENT_KINDS), ("prices", [STOCK])):
-            if unwritten := [kind for kind in kinds if tag not in self.tables[kind].tags()]:
+            if unwritten := [kind for kind in kinds if not self.tables[kind].has(tag)]:
                 for_each(self.spark, add, unwritten)
                 yield f"{tag}: {step} merged"
 

@@ -14,9 +14,9 @@ from equity_engine.schemas import BALANCE_SHEET, CASH_FLOW, INCOME, KINDS, RAW_S
 from equity_engine.sources.calls import CALL_KEY, attach_payloads, plan_calls, settle_calls
 from equity_engine.sources.payloads import any_records, is_readable
 from equity_engine.sources.providers import ExportProvider, LoggedProvider, Provider
-from equity_engine.sources.service import RemoteService
+from equity_engine.sources.service import RemoteService, fetch
 from equity_engine.sources.tables import Table, read_raw_tables, read_table
-from equity_engine.workspace import concurrently, materialize, new_folder, small_frame
+from equity_engine.workspace import concurrently, materialize, new_folder, scratch_space, small_frame
 
 ADOPTED = "adopted"
 
@@ -34,9 +34,11 @@ def open_tables(spark: SparkSession, folder: str, kinds: Iterable[str] = KINDS)
     return {kind: Table(spark, folder, kind) for kind in kinds}
 
 
-def adopt(table: Table, stored: DataFrame) -> None:
-    """Start a table that does not exist yet with the distinct rows of one that is kept elsewhere."""
-    if not table.exists():
+def adopt(table: Table, stored: DataFrame | None) -> None:
+    """Rid another tool's table of its repeats, or start one that is absent with the distinct rows of ``stored``."""
+    if table.is_foreign():
+        table.replace(table.read().distinct(), ADOPTED)
+    elif stored is not None and not table.exists():
         table.replace(stored.distinct(), ADOPTED)
 
 
@@ -56,8 +58,9 @@ def ingest(
 ) -> dict[str, DataFrame]:
     """Merge what the provider delivers for the runs into the tables in ``table_folder``; return the added rows.
 
-    Tables that do not exist yet begin with the rows of ``start_from``, or empty. What the provider
-    rejects, such as every bad call of a failed run, is recorded in the table ``rejected``.
+    Parquet folders that another tool wrote are merged into in place. Tables that do not exist yet begin
+    with the rows of ``start_from``, or empty. What the provider rejects, such as every bad call of a
+    failed run, is recorded in the table ``rejected``.
     """
     tables, stored = open_tables(spark, table_folder), start_from or {}
     schemas = {
@@ -65,12 +68,13 @@ def ingest(
         **{kind: rows.schema for kind, rows in stored.items()},
         **{kind: table.read().schema for kind, table in tables.items() if table.exists()},
     }
-    adoptions = (partial(adopt, tables[kind], rows) for kind, rows in stored.items())
-    delivery, *_ = concurrently(spark, partial(provider.deliver, runs, schemas), *adoptions)
+    with scratch_space(spark):
+        adoptions = (partial(adopt, table, stored.get(kind)) for kind, table in tables.items())
+        delivery, *_ = concurrently(spark, partial(provider.deliver, runs, schemas), *adoptions)
 
-    merges = (partial(merge_rows, tables[kind], rows, tag) for kind, rows in delivery.rows.items())
-    record = partial(merge_rows, Table(spark, table_folder, "rejected"), delivery.rejected, tag)
-    return dict(zip(delivery.rows, concurrently(spark, *merges, record)))
+        merges = (partial(merge_rows, tables[kind], rows, tag) for kind, rows in delivery.rows.items())
+        record = partial(merge_rows, Table(spark, table_folder, "rejected"), delivery.rejected, tag)
+        return dict(zip(delivery.rows, concurrently(spark, *merges, record)))
 
 
 def runs_and_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -126,7 +130,8 @@ def fetch_and_log(calls: DataFrame, service: RemoteService, log: Table) -> DataF
 
     Returns each call's outcome, and how many records its payload holds; null if it is unreadable.
     """
-    responses = log.append(service.fetch(calls))
+    with scratch_space(log.spark):
+        responses = log.append(fetch(service, calls))
     settled = attach_payloads(settle_calls(calls.select(*CALL_KEY), responses, service.period), responses)
     n_records = F.when(F.col("outcome") == "ok", F.array_size(any_records(StructType())))
     return settled.withColumn("n_records", n_records).drop("response_id", "payload")

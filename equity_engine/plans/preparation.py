@@ -1,6 +1,5 @@
 """Preparation: from the raw tables to feature rows, and on to the scaled table that training reads."""
 
-import uuid
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from functools import partial
@@ -26,9 +25,11 @@ from equity_engine.operators.samples import Split, random_split
 from equity_engine.operators.scaling import DEFAULT_TOLERANCE, Quartiles, fit_quartiles
 from equity_engine.plans.ingestion import ingest_logged_runs
 from equity_engine.schemas import STATEMENT_KINDS
-from equity_engine.sources.tables import Table, read_raw_tables
+from equity_engine.sources.tables import Table, read_raw_tables, read_table
 from equity_engine.workspace import concurrently, materialize, new_folder, use_all_cores, working_copy
 
+CLEAN = "clean"
+
 # The optional struct column in which a clean table keeps some values as they were before scaling.
 UNSCALED = "unscaled"
 
@@ -75,35 +76,31 @@ def scale_features(
 
 def prepare(
     spark: SparkSession,
-    raw_folder: str,
+    raw: str | RawTables,
     clean_folder: str,
     spec: FeatureSpec = DEFAULT_SPEC,
     *,
     tolerance: float = DEFAULT_TOLERANCE,
     keep_unscaled: Sequence[str] = (),
 ) -> CleanTable:
-    """Replace the tables ``clean`` and ``quartiles`` in ``clean_folder`` from the raw tables."""
-    clean, saved_quartiles = (Table(spark, clean_folder, name) for name in ("clean", "quartiles"))
-    tag = f"fit-{uuid.uuid4().hex[:12]}"
-    with working_feature_rows(spark, raw_folder, spec) as unscaled:
+    """Replace ``<clean_folder>/clean`` and ``<clean_folder>/quartiles`` from the raw tables, or a folder of them.
+
+    Each scaled column also carries its quartiles as metadata, so the two can never be found out of step.
+    """
+    tables = read_raw_tables(spark, raw) if isinstance(raw, str) else raw
+    clean, saved_quartiles = (Table(spark, clean_folder, name) for name in (CLEAN, "quartiles"))
+    with working_copy(use_all_cores(feature_rows(tables, spec)), "features") as unscaled:
         rows, quartiles = scale_features(unscaled, spec, tolerance, keep_unscaled)
         written, _ = concurrently(
-            spark, partial(clean.replace, rows, tag), lambda: saved_quartiles.replace(quartiles.to_frame(spark), tag)
+            spark, partial(clean.replace, rows), lambda: saved_quartiles.replace(quartiles.to_frame(spark))
         )
     return CleanTable(written, quartiles)
 
 
 def read_clean_table(spark: SparkSession, clean_folder: str) -> CleanTable:
-    """What ``prepare`` last wrote in full. A shared tag pairs the rows with their own quartiles."""
-    clean, saved_quartiles = (Table(spark, clean_folder, name) for name in ("clean", "quartiles"))
-    fitted = set(saved_quartiles.tags())
-    tag = next((tag for tag in reversed(clean.tags()) if tag in fitted), None)
-    if tag is None:
-        raise FileNotFoundError(f"No clean table in {clean_folder}")
-    rows, quartiles = concurrently(
-        spark, partial(clean.written, tag), lambda: Quartiles.from_frame(saved_quartiles.written(tag))
-    )
-    return CleanTable(rows, quartiles)
+    """What ``prepare`` last wrote."""
+    rows = read_table(spark, clean_folder, CLEAN)
+    return CleanTable(rows, Quartiles.of_scaled(rows))
 
 
 def extend_features(table: Table, tables: RawTables, added: RawTables, tag: str | None = None) -> DataFrame:

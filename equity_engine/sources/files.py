@@ -1,7 +1,9 @@
-"""Listing folders and keeping tiny marker files on any file system that Spark can reach."""
+"""Listing, moving and keeping tiny marker files on any file system that Spark can reach."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from posixpath import join, split
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system for a path, and the path as Hadoop takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,16 +21,36 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file is there, as opposed to a folder or nothing."""
+    system, location = locate(spark, path)
+    return system.isFile(location)
+
+
+def hidden_sibling(path: str, suffix: str) -> str:
+    """A path beside this one that readers of their common folder skip."""
+    folder, name = split(path.rstrip("/"))
+    return join(folder, f".{name}.{suffix}")
+
+
 @contextmanager
-def own_folder(spark: SparkSession, path: str) -> Iterator[str]:
+def own_folder(spark: SparkSession, path: str, *, keep_on_success: bool = False) -> Iterator[str]:
     """A path at which nothing exists yet; whatever the block puts there is removed when it ends."""
-    system, location = locate(spark, path)
-    if system.exists(location):
+    if exists(spark, path):
         raise FileExistsError(f"{path} is already there")
+    is_kept = False
     try:
         yield path
+        is_kept = keep_on_success
     finally:
-        system.delete(location, True)
+        if not is_kept:
+            remove_own(spark, path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Only for one that this process has both named and filled."""
+    system, location = locate(spark, path)
+    system.delete(location, True)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -39,19 +61,40 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def data_names(spark: SparkSession, folder: str) -> list[str]:
+    """Those of a folder's entries that readers of a table do not skip."""
+    return [name for name in list_names(spark, folder) if not name.startswith((".", "_"))]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder in one step. A file replaces the one at ``target``."""
+    (system, origin), (_, destination) = locate(spark, source), locate(spark, target)
+    if not system.rename(origin, destination):
+        # Unlike a local disk, most stores replace a file only when asked to.
+        option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context = spark._jvm.org.apache.hadoop.fs.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(origin, destination, options)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file."""
-    system, location = locate(spark, path)
+    """Publish a small UTF-8 file, so that a reader finds the old text or the new but never a part."""
+    draft = hidden_sibling(path, uuid.uuid4().hex[:12])
+    system, location = locate(spark, draft)
     stream = system.create(location)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    move(spark, draft, path)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small UTF-8 file."""
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small UTF-8 file's text; None if it is absent."""
     system, location = locate(spark, path)
+    if not system.exists(location):
+        return None
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

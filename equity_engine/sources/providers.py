@@ -23,7 +23,7 @@ from equity_engine.sources.payloads import (
     successful_responses,
     unreadable_error,
 )
-from equity_engine.sources.service import RemoteService
+from equity_engine.sources.service import RemoteService, fetch
 from equity_engine.workspace import materialize
 
 Schemas = Mapping[str, StructType]
@@ -114,13 +114,14 @@ class LoggedProvider:
 
 @dataclass(frozen=True)
 class LiveProvider:
-    """Calls the remote service, and keeps every field that it sends."""
+    """Calls the remote service, and keeps every field that it sends. A ``landing_folder`` makes that resumable."""
 
     service: RemoteService
+    landing_folder: str | None = None
 
     def fetch(self, calls: DataFrame) -> LoggedProvider:
         """Make the calls once; the result answers from their responses."""
-        responses = self.service.fetch(calls)
+        responses = fetch(self.service, calls, self.landing_folder)
         return LoggedProvider(responses, self.service.period, widen=True, camel_case=self.service.camel_case)
 
     def deliver(self, runs: DataFrame, schemas: Schemas) -> Delivery:

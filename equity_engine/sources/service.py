@@ -1,11 +1,11 @@
 """Calling the remote market data service from the executors, within a quota."""
 
+import math
 import os
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from equity_engine.schemas import BALANCE_SHEET, CASH_FLOW, INCOME, STOCK
 from equity_engine.sources.calls import CALL_KEY, MAX_ATTEMPTS, RETRY_WAIT_SECONDS
 from equity_engine.sources.payloads import succeeded
-from equity_engine.workspace import materialize
+from equity_engine.sources.tables import Table
+from equity_engine.workspace import new_folder
 
 KEY_VARIABLE = "MARKET_DATA_API_KEY"
 TIMEOUT_SECONDS = 300
@@ -69,6 +70,7 @@ class RemoteService:
     limit: int = 0
     calls_per_minute: float = 300
     connections: int = 8
+    calls_per_portion: int = 3_000
     camel_case: bool = True
     api_key: Callable[[], str] = key_from_environment
     transport: Transport = http_get
@@ -90,24 +92,8 @@ class RemoteService:
         sent = urlencode({name: value for name, value in query.items() if value})
         return f"{self.base_url.rstrip('/')}{ENDPOINTS[kind]}{quote(symbol, safe='')}?{sent}"
 
-    def fetch(self, calls: DataFrame) -> DataFrame:
-        """Make the calls and return one response row per attempt.
-
-        Each attempt is one pass over the calls still refused, written to the shared folder before
-        anything reads it. Later jobs thus never call again, and no executor idles through a wait.
-        """
-        passes = []
-        pending = calls
-        for attempt_no in range(1, MAX_ATTEMPTS + 1):
-            passes.append(materialize(self._attempt(pending, attempt_no), "responses"))
-            refused = passes[-1].where(~succeeded()).select(*CALL_KEY)
-            if attempt_no == MAX_ATTEMPTS or refused.isEmpty():
-                break
-            pending = calls.join(refused, CALL_KEY, "left_semi")
-            self.sleep(RETRY_WAIT_SECONDS)
-        return reduce(DataFrame.unionByName, passes)
-
-    def _attempt(self, calls: DataFrame, attempt_no: int) -> DataFrame:
+    def attempt(self, calls: DataFrame, attempt_no: int) -> DataFrame:
+        """One response row per call. Every action on the result calls again, so use ``fetch``, which writes it down."""
         attempt = F.lit(attempt_no).alias("attempt_no")
         answers = calls.select("*", attempt).repartition(self.connections).mapInArrow(self._call_all, _ANSWER_DDL)
         return answers.select(
@@ -137,3 +123,31 @@ class RemoteService:
         turn_seconds = 60 * self.connections / self.calls_per_minute
         self.sleep(max(0.0, turn_seconds - (time.monotonic() - started)))
         return answer
+
+
+def fetch(service: RemoteService, calls: DataFrame, landing_folder: str | None = None) -> DataFrame:
+    """Make the calls and return one response row per attempt.
+
+    Each attempt is a pass over the calls still refused, in portions of about ``calls_per_portion``
+    that are written before the next begins. Later jobs thus never call again, and no executor idles
+    through a wait. A fetch that was cut off continues after its last whole portion if it is repeated
+    with the same ``landing_folder``, which serves this one set of calls.
+    """
+    landed = Table(calls.sparkSession, landing_folder or new_folder(calls.sparkSession, "responses"))
+    pending, lot = calls, F.xxhash64(*CALL_KEY)
+    for attempt_no in range(1, MAX_ATTEMPTS + 1):
+        count, fingerprint = pending.agg(F.count("*"), F.hex(F.bit_xor(lot))).first()
+        if not count and attempt_no > 1:
+            break
+        portions = max(1, math.ceil(count / service.calls_per_portion))
+        tags = [f"attempt-{attempt_no}-{fingerprint}-{number}-of-{portions}" for number in range(portions)]
+        if not landed.has(tags[0]):
+            if attempt_no > 1:
+                service.sleep(RETRY_WAIT_SECONDS)
+            elif landed.exists():
+                raise FileExistsError(f"{landed.path} holds the responses to other calls")
+        for number, tag in enumerate(tags):
+            landed.append(service.attempt(pending.where(F.pmod(lot, portions) == number), attempt_no), tag)
+        refused = landed.read().where((F.col("attempt_no") == attempt_no) & ~succeeded())
+        pending = calls.join(refused.select(*CALL_KEY), CALL_KEY, "left_semi")
+    return landed.read()

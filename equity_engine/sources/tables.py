@@ -1,131 +1,196 @@
-"""Tables as folders of Parquet that a failed or repeated write cannot damage.
+"""Tables as folders of plain Parquet, which any tool can read and a failed or repeated write cannot damage.
 
-Every write goes to a new subfolder and counts only once Spark has put ``_SUCCESS`` into it::
+Spark writes beside the table first, so a job may replace a table that it is reading. A note then
+commits the write, and its files are moved in, or its folder takes the table's place. Whoever next
+opens a table finishes a move that was cut off. A write can carry a tag, and a tag that is already there
+turns the write into a no-op; that is what makes restarted jobs and replayed micro-batches exactly-once.
+No step lists the table, so a write costs the same however many came before. A table has one writer at a time.
 
-    stock/000001.full.adopted/    the whole table
-    stock/000002.add.batch-0/     rows added since
-
-Nothing is overwritten or deleted, so a job may replace a table that it is reading. A write can
-carry a tag, and a tag that is already there turns the write into a no-op; that is what makes
-restarted jobs and replayed micro-batches exactly-once. A table has one writer at a time.
+Replaced contents are removed if this process made all of them. Anything else is never deleted, but set
+aside as ``.<table>.superseded-*`` for the owner's retention policy.
 """
 
+import json
 import re
+import threading
 import uuid
 from collections.abc import Iterable
 from posixpath import join
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from equity_engine.schemas import KINDS, LOG_SCHEMAS, RAW_SCHEMAS, service_name
 from equity_engine.sources import files
-from equity_engine.workspace import for_each
+from equity_engine.workspace import RUN_ID, for_each, is_own_folder
 
 # Columns with this prefix record how a row was loaded. They are stored, but are not table contents.
 BOOKKEEPING = "_load_"
 
-_WRITE_NAME = re.compile(r"(\d+)\.(full|add)\.([\w-]+)")
+_LAST_WRITE = "_last_write"
+_TAGS = "_tags"
+
+# Keeps a thread from taking a move that another has under way for one that was cut off.
+_MOVING = threading.Lock()
 
 
 class _Write(NamedTuple):
+    """A write's note. ``base`` numbers the last full write, and ``maker`` is the run that wrote all files since."""
+
     number: int
-    mode: str
-    tag: str
-    path: str
+    base: int
+    tag: str | None
+    draft: str
+    schema: dict
+    maker: str | None
+    n_files: int
 
 
 class Table:
-    """One table folder."""
+    """One table: the folder ``<path>``, or ``<path>.parquet`` if that exists."""
 
     def __init__(self, spark: SparkSession, *path: str, file_format: str = "parquet"):
         self.spark = spark
-        self.path = join(*path)
+        self.path = join(*path).rstrip("/")
+        if files.exists(spark, f"{self.path}.parquet"):
+            self.path += ".parquet"
         self.file_format = file_format
-        self._schemas: dict[str, StructType] = {}
-        self._finished: set[str] = set()
+        self._pending = files.hidden_sibling(self.path, "pending")
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self._writes())
+        """Whether this library or another tool has written the table."""
+        return self._last_write() is not None or bool(files.data_names(self.spark, self.path))
+
+    def is_foreign(self) -> bool:
+        """Whether the table exists as another tool left it."""
+        return self._last_write() is None and self.exists()
+
+    def has(self, tag: str | None) -> bool:
+        """Whether a write with this tag has ever finished."""
+        if tag is not None and not re.fullmatch(r"[\w-]+", tag):
+            raise ValueError(f"A tag may hold only letters, digits, '_' and '-', not {tag!r}")
+        return tag is not None and self._last_write() is not None and files.exists(self.spark, self._receipt(tag))
 
     def tags(self) -> list[str]:
-        """The tags of all finished writes, oldest first."""
-        return [write.tag for write in self._writes()]
+        """The tags of all finished writes."""
+        names = files.list_names(self.spark, join(self.path, _TAGS)) if self._last_write() else []
+        return [name for name in names if not name.startswith(".")]
+
+    def next_number(self) -> int:
+        """The number that the next write will get."""
+        return last.number + 1 if (last := self._last_write()) else 1
 
     def read(self, *, bookkeeping: bool = False) -> DataFrame:
-        """The current rows. Columns added by later writes are null in the rows of earlier ones."""
-        paths = self._current_paths()
-        if not paths:
+        """The current rows. Later appends do not change the result, and a later replacement voids it."""
+        last = self._last_write()
+        if last is None and not self.exists():
             raise FileNotFoundError(f"No table at {self.path}")
-        rows = self._load(paths)
+        rows = self.spark.read.load(self.path, self.file_format, last and StructType.fromJson(last.schema))
         return rows if bookkeeping else without_bookkeeping(rows)
 
     def written(self, tag: str | None) -> DataFrame | None:
         """The rows of the finished write with this tag, if there is one."""
-        return next((self._load([write.path]) for write in self._writes() if write.tag == tag), None)
+        if not self.has(tag):
+            return None
+        number, names, schema = json.loads(files.read_text(self.spark, self._receipt(tag)))
+        if number < self._last_write().base:
+            raise LookupError(f"The rows written to {self.path} as {tag!r} have since been replaced")
+        return self._load(names, StructType.fromJson(schema))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        return self._write(rows, "full", tag)
+        if self.has(tag):
+            return self.written(tag)
+        self._commit(*self._draft(rows), rows.schema, tag, is_full=True)
+        return self.spark.read.load(self.path, self.file_format, rows.schema)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add ``rows``, which must have all of the table's columns, and return them as written."""
-        return self._write(rows, "add", tag)
+        """Add ``rows``, which must have all of the table's columns, and return them as written.
+
+        If they have more, or another tool wrote the table, it is first rewritten so that all its files agree.
+        """
+        if self.has(tag):
+            return self.written(tag)
+        last = self._last_write()
+        if last is None and not self.exists():
+            return self.replace(rows, tag)
+        stored = StructType.fromJson(last.schema).names if last else self.read().columns
+        if lacking := [name for name in stored if name not in rows.columns and not name.startswith(BOOKKEEPING)]:
+            raise ValueError(f"The rows to append to {self.path} lack its columns {lacking}")
+        draft, names = self._draft(rows)
+        new = [field for field in rows.schema if field.name not in stored and not field.name.startswith(BOOKKEEPING)]
+        if new or last is None:
+            blanks = (F.lit(None).cast(field.dataType).alias(field.name, metadata=field.metadata) for field in new)
+            self.replace(self.read().select("*", *blanks))
+        self._commit(draft, names, rows.schema, tag, is_full=False)
+        return self._load(names, rows.schema)
 
     def compact(self) -> None:
-        """Fold many small appends into one write."""
+        """Fold many small appends into few files."""
         self.replace(self.read().hint("rebalance"))
 
-    def _write(self, rows: DataFrame, mode: str, tag: str | None) -> DataFrame:
-        if tag is not None and (earlier := self.written(tag)) is not None:
-            return earlier
-        name = f"{self.next_number():06d}.{mode}.{tag or uuid.uuid4().hex[:12]}"
-        if not _WRITE_NAME.fullmatch(name):
-            raise ValueError(f"A tag may hold only letters, digits, '_' and '-', not {tag!r}")
-        self._check_nothing_gets_hidden(rows, mode)
-        path = join(self.path, name)
-        rows.write.format(self.file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
-        self._schemas[path] = rows.schema
-        return self._load([path])
-
-    def _check_nothing_gets_hidden(self, rows: DataFrame, mode: str) -> None:
-        entries = files.list_names(self.spark, self.path)
-        has_others = any(not _WRITE_NAME.fullmatch(entry) and not entry.startswith(".") for entry in entries)
-        if has_others or files.exists(self.spark, f"{self.path}.parquet"):
+    def _draft(self, rows: DataFrame) -> tuple[str, list[str]]:
+        """Write the rows beside the table, and return the draft's name and those of its files."""
+        if files.is_file(self.spark, self.path) or files.exists(self.spark, join(self.path, "_delta_log")):
             raise FileExistsError(f"{self.path} is a table of another layout; read from it, but write elsewhere")
-        if mode == "add" and (paths := self._current_paths()):
-            kept = {name for name in self._schema_of(paths[-1]).names if not name.startswith(BOOKKEEPING)}
-            if lacking := sorted(kept.difference(rows.columns)):
-                raise ValueError(f"The rows to append to {self.path} lack its columns {lacking}")
-
-    def next_number(self) -> int:
-        """The number that the next write will get; failed writes use one up too."""
-        return max((write.number for write in self._attempts()), default=0) + 1
-
-    def _attempts(self) -> list[_Write]:
-        matches = filter(None, map(_WRITE_NAME.fullmatch, files.list_names(self.spark, self.path)))
-        return sorted(_Write(int(match[1]), match[2], match[3], join(self.path, match[0])) for match in matches)
-
-    def _writes(self) -> list[_Write]:
-        attempts = self._attempts()
-        unseen = {write.path for write in attempts} - self._finished
-        self._finished |= {path for path in unseen if files.exists(self.spark, join(path, "_SUCCESS"))}
-        return [write for write in attempts if write.path in self._finished]
-
-    def _current_paths(self) -> list[str]:
-        writes = self._writes()
-        start = max((write.number for write in writes if write.mode == "full"), default=0)
-        return [write.path for write in writes if write.number >= start]
-
-    def _schema_of(self, path: str) -> StructType:
-        if path not in self._schemas:
-            self._schemas[path] = self.spark.read.load(path, self.file_format).schema
-        return self._schemas[path]
-
-    def _load(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.load(paths, self.file_format, self._schema_of(paths[-1]))
+        draft = uuid.uuid4().hex[:12]
+        with files.own_folder(self.spark, self._beside("draft", draft), keep_on_success=True) as folder:
+            rows.write.format(self.file_format).save(folder)
+            return draft, files.data_names(self.spark, folder)
+
+    def _commit(self, draft: str, names: list[str], schema: StructType, tag: str | None, *, is_full: bool) -> None:
+        last = self._last_write()
+        number = last.number + 1 if last else 1
+        write = _Write(number, number, tag, draft, schema.jsonValue(), RUN_ID, len(names))
+        if not is_full:
+            maker = RUN_ID if last.maker == RUN_ID else None
+            write = write._replace(base=last.base, maker=maker, n_files=last.n_files + len(names))
+        replaces_own = is_full and (is_own_folder(self.path) or last is not None and self._made_all(last))
+        with _MOVING:
+            files.write_text(self.spark, self._pending, json.dumps(write._asdict()))
+            self._move_in(write, names)
+        files.remove_own(self.spark, self._beside("superseded" if replaces_own else "draft", draft))
+
+    def _made_all(self, last: _Write) -> bool:
+        return last.maker == RUN_ID and len(files.data_names(self.spark, self.path)) == last.n_files
+
+    def _move_in(self, write: _Write, names: list[str]) -> None:
+        """Carry out a committed write whose draft still holds these files. Any step can be cut off and repeated."""
+        spark, draft, is_full = self.spark, self._beside("draft", write.draft), write.base == write.number
+        tags, home = join(self.path, _TAGS), draft if is_full else self.path
+        if files.exists(spark, draft):
+            if is_full and files.exists(spark, tags):
+                files.move(spark, tags, join(draft, _TAGS))
+            if write.tag and not files.exists(spark, receipt := join(home, _TAGS, write.tag)):
+                files.write_text(spark, receipt, json.dumps([write.number, names, write.schema]))
+            if is_full:
+                if files.exists(spark, self.path):
+                    files.move(spark, self.path, self._beside("superseded", write.draft))
+                files.move(spark, draft, self.path)
+            else:
+                for name in names:
+                    files.move(spark, join(draft, name), join(self.path, name))
+        files.move(spark, self._pending, join(self.path, _LAST_WRITE))
+
+    def _last_write(self) -> _Write | None:
+        if files.exists(self.spark, self._pending):
+            with _MOVING:
+                if note := files.read_text(self.spark, self._pending):
+                    write = _Write(**json.loads(note))
+                    self._move_in(write, files.data_names(self.spark, self._beside("draft", write.draft)))
+        note = files.read_text(self.spark, join(self.path, _LAST_WRITE))
+        return _Write(**json.loads(note)) if note else None
+
+    def _beside(self, role: str, draft: str) -> str:
+        return files.hidden_sibling(self.path, f"{role}-{draft}")
+
+    def _receipt(self, tag: str) -> str:
+        return join(self.path, _TAGS, tag)
+
+    def _load(self, names: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.load([join(self.path, name) for name in names], self.file_format, schema)
 
 
 def without_bookkeeping(rows: DataFrame) -> DataFrame:
@@ -134,19 +199,18 @@ def without_bookkeeping(rows: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet`` or ``<name>`` in ``folder``: plain Parquet, a ``Table``, or Delta where installed.
+    """Read ``<name>.parquet`` or ``<name>`` in ``folder``: plain Parquet, or Delta where installed.
 
-    Logs are read with their declared schemas. Raw tables keep whatever columns they have.
+    Logs that other tools wrote are read with their declared schemas. Raw tables keep whatever columns they have.
     """
-    for path in (join(folder, f"{name}.parquet"), join(folder, name)):
-        if not files.exists(spark, path):
-            continue
-        if files.exists(spark, join(path, "_delta_log")):
-            return spark.read.load(path, "delta")
-        if not path.endswith(".parquet") and (table := Table(spark, path)).exists():
-            return table.read()
-        return spark.read.load(path, "parquet", LOG_SCHEMAS.get(name))
-    raise FileNotFoundError(f"No table {name!r} in {folder}")
+    table = Table(spark, folder, name)
+    if table.next_number() > 1:
+        return table.read()
+    if not files.exists(spark, table.path):
+        raise FileNotFoundError(f"No table {name!r} in {folder}")
+    if files.exists(spark, join(table.path, "_delta_log")):
+        return spark.read.load(table.path, "delta")
+    return spark.read.load(table.path, "parquet", LOG_SCHEMAS.get(name))
 
 
 def read_raw_tables(spark: SparkSession, folder: str, kinds: Iterable[str] = KINDS) -> dict[str, DataFrame]:

@@ -1,9 +1,10 @@
 """Keeping prices, fundamentals and feature rows current as the provider's responses arrive.
 
-These jobs keep their memory in tables, not in the state store. Each micro-batch is decoded once and
-then meets those tables in ordinary batch joins, with pushdown and skew handling.
+These jobs keep their memory in flat tables of distinct rows, not in the state store. A payload is decoded
+once, in its own micro-batch, which then meets only its own symbols' rows in ordinary batch joins.
 """
 
+from collections.abc import Callable, Mapping
 from functools import partial
 from posixpath import join
 
@@ -12,10 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from equity_engine.operators.features import RawTables
 from equity_engine.operators.fundamentals import current_fundamentals
-from equity_engine.operators.joins import join_hot_keys, union_by_name
+from equity_engine.operators.joins import key_filter, union_by_name
 from equity_engine.operators.merging import merge_rows
 from equity_engine.plans.backfill import QUARANTINE
-from equity_engine.plans.ingestion import ADOPTED, adopt
+from equity_engine.plans.ingestion import ADOPTED, adopt, open_tables
 from equity_engine.plans.preparation import extend_features
 from equity_engine.schemas import RAW_SCHEMAS, STATEMENT_KINDS, STOCK
 from equity_engine.sources.payloads import decode_responses, is_wanted, records_of, unreadable_responses
@@ -23,7 +24,7 @@ from equity_engine.sources.providers import Schemas
 from equity_engine.sources.tables import Table, read_raw_tables, read_table
 from equity_engine.streaming.replay import replay
 from equity_engine.streaming.sinks import CurrentTable, each_batch
-from equity_engine.workspace import concurrently, new_folder
+from equity_engine.workspace import concurrently, for_each, materialize, new_folder
 
 
 def _decoded(responses: DataFrame, schemas: Schemas) -> DataFrame:
@@ -31,23 +32,25 @@ def _decoded(responses: DataFrame, schemas: Schemas) -> DataFrame:
     return decode_responses(responses.where(is_wanted(schemas)), schemas)
 
 
-def _records(decoded: DataFrame, schemas: Schemas) -> RawTables:
-    return {kind: records_of(decoded, kind) for kind in schemas}
+def _take_in(batch: DataFrame, tables: Mapping[str, Table]) -> tuple[RawTables, Callable[[DataFrame], DataFrame]]:
+    """Merge a decoded batch into the tables of all that has arrived; return its records and its symbols' filter."""
+    decoded = materialize(batch, "batch")
+    arrived = {kind: records_of(decoded, kind).dropna(subset="symbol") for kind in tables}
+    of_its_symbols = key_filter(union_by_name(rows.select("symbol") for rows in arrived.values()), "symbol")
+    for_each(batch.sparkSession, lambda kind: merge_rows(tables[kind], arrived[kind], within=of_its_symbols), tables)
+    return arrived, of_its_symbols
 
 
 def merge_arriving_prices(responses: DataFrame, table_folder: str) -> DataStreamWriter:
     """Append each bar that the folder's ``stock`` table lacks, and quarantine unreadable payloads."""
     spark = responses.sparkSession
-    received, prices, quarantine = (Table(spark, table_folder, name) for name in ("received", STOCK, QUARANTINE))
+    prices, quarantine = (Table(spark, table_folder, name) for name in (STOCK, QUARANTINE))
     schemas = {STOCK: prices.read().schema if prices.exists() else RAW_SCHEMAS[STOCK]}
 
     def write(batch: DataFrame, tag: str) -> None:
-        decoded = received.append(batch, tag)
-        concurrently(
-            spark,
-            partial(merge_rows, prices, records_of(decoded, STOCK), tag),
-            partial(merge_rows, quarantine, unreadable_responses(decoded), tag),
-        )
+        decoded = materialize(batch, "batch")
+        loads = {prices: records_of(decoded, STOCK), quarantine: unreadable_responses(decoded)}
+        concurrently(spark, *(partial(merge_rows, table, loads[table], tag) for table in loads if not table.has(tag)))
 
     return each_batch(_decoded(responses, schemas), write)
 
@@ -69,18 +72,14 @@ def fundamentals_table(spark: SparkSession, folder: str) -> CurrentTable:
 def track_fundamentals(responses: DataFrame, stored: RawTables, folder: str) -> DataStreamWriter:
     """Keep one row of forecast inputs per symbol, recomputing only the symbols that a batch has news for."""
     spark = responses.sparkSession
-    received, current = Table(spark, folder, "received"), fundamentals_table(spark, folder)
+    received, current = open_tables(spark, join(folder, "received"), stored), fundamentals_table(spark, folder)
     schemas = {kind: rows.schema for kind, rows in stored.items()}
     if not current.exists():
         current.update(current_fundamentals(stored), ADOPTED)
 
     def write(batch: DataFrame, tag: str) -> None:
-        arrived = _records(received.append(batch, tag), schemas)
-        symbols = union_by_name(rows.select("symbol") for rows in arrived.values()).distinct()
-        theirs = {
-            kind: join_hot_keys(stored[kind].unionByName(streamed), symbols, ["symbol"], "left_semi")
-            for kind, streamed in _records(received.read(), schemas).items()
-        }
+        _, of_its_symbols = _take_in(batch, received)
+        theirs = {kind: of_its_symbols(stored[kind].unionByName(table.read())) for kind, table in received.items()}
         current.update(current_fundamentals(theirs), tag)
 
     return each_batch(_decoded(responses, schemas), write)
@@ -95,11 +94,14 @@ def stream_latest_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def produce_feature_rows(responses: DataFrame, folder: str) -> DataStreamWriter:
     """Append each feature row to ``features`` as soon as its bar and all three of its statements have come."""
-    received, features = (Table(responses.sparkSession, folder, name) for name in ("received", "features"))
+    spark = responses.sparkSession
+    received, features = open_tables(spark, join(folder, "received")), Table(spark, folder, "features")
 
     def write(batch: DataFrame, tag: str) -> None:
-        arrived = _records(received.append(batch, tag), RAW_SCHEMAS)
-        extend_features(features, _records(received.read(), RAW_SCHEMAS), arrived, tag)
+        if not features.has(tag):
+            arrived, of_its_symbols = _take_in(batch, received)
+            theirs = {kind: of_its_symbols(table.read()) for kind, table in received.items()}
+            extend_features(features, theirs, arrived, tag)
 
     return each_batch(_decoded(responses, RAW_SCHEMAS), write)
 

@@ -11,12 +11,13 @@ from equity_engine.functions.dates import month_text
 from equity_engine.model.price_model import PriceModel
 from equity_engine.model.registry import load_served_model
 from equity_engine.operators.features import KEYED_SPEC, complete_statements, pair_bars, usable_bars
+from equity_engine.operators.joins import key_filter
 from equity_engine.operators.metrics import LOG_KEY, absolute_loss, logged_metrics
 from equity_engine.schemas import LABEL, STOCK
 from equity_engine.sources.payloads import is_readable, succeeded
-from equity_engine.sources.tables import Table, read_raw_tables, read_table
+from equity_engine.sources.tables import read_raw_tables, read_table
 from equity_engine.streaming.replay import replay
-from equity_engine.streaming.sinks import CurrentTable, each_batch, land_batch
+from equity_engine.streaming.sinks import CurrentTable, each_batch, is_replay
 from equity_engine.workspace import concurrently, materialize, new_folder, use_all_cores
 
 HEALTH_KEY = ("hour_start", "kind")
@@ -81,17 +82,18 @@ def watch_model(stock: DataFrame, statements: DataFrame, model: PriceModel, fold
     """Score each distinct arriving bar against the distinct complete ``statements``, and keep its month's error.
 
     Only the recognition of repeats is streaming state. Pairing and scoring run as a batch over the
-    new bars, where a hot symbol can be split, and their sums are added to the stored months. The
+    new bars and their own symbols' statements, and their sums are added to the stored months. The
     days seen in a month are the bits of ``day_bits``.
     """
-    spark = stock.sparkSession
-    seen, monthly = Table(spark, folder, "bars"), model_error_table(spark, folder)
+    monthly = model_error_table(stock.sparkSession, folder)
 
     def write(batch: DataFrame, tag: str) -> None:
-        bars, day = land_batch(seen, batch, tag), F.col("trade_date")
-        month = month_text(day).alias("trade_month")
+        if is_replay(monthly, batch, tag):
+            return
+        bars, day = materialize(batch, "bars"), F.col("trade_date")
+        of_their_symbols, month = key_filter(bars, "symbol"), month_text(day).alias("trade_month")
         error = absolute_loss(F.col("prediction"), F.col(LABEL))
-        parts = model.score(use_all_cores(pair_bars(bars, statements, KEYED_SPEC))).select(
+        parts = model.score(use_all_cores(pair_bars(bars, of_their_symbols(statements), KEYED_SPEC))).select(
             "symbol",
             month,
             F.lit(1).alias("n_rows"),
@@ -100,7 +102,10 @@ def watch_model(stock: DataFrame, statements: DataFrame, model: PriceModel, fold
             F.call_function("shiftleft", F.lit(1), F.dayofmonth(day.cast("date")) - 1).alias("day_bits"),
         )
         if monthly.exists():
-            parts = parts.unionByName(monthly.read(keys=bars.select("symbol", month).distinct()).drop("n_days"))
+            earlier = monthly.read(of_their_symbols).drop("n_days")
+            parts = parts.unionByName(
+                earlier.join(bars.select("symbol", month).distinct(), list(ERROR_KEY), "left_semi")
+            )
         months = parts.groupBy(*ERROR_KEY).agg(
             F.sum("n_rows").alias("n_rows"),
             F.bit_count(F.bit_or("day_bits")).cast("long").alias("n_days"),

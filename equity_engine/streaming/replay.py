@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from functools import partial
 from itertools import count, islice
 from posixpath import join
 
@@ -29,13 +30,14 @@ def replay(history: DataFrame, job: StreamingJob, batches_per_start: tuple[int,
     spark, folder = history.sparkSession, new_folder(history.sparkSession, "replay")
     turn = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), sum(batches_per_start))
 
-    def deliver(number: int) -> int:
-        path = join(folder, "inbox", str(number))
+    def deliver(inbox: str, number: int) -> int:
+        path = join(inbox, str(number))
         history.where(turn == number).write.parquet(path)
-        return sum(name.endswith(".parquet") for name in files.list_names(spark, path))
+        return len(files.data_names(spark, path))
 
     turns = count()
-    for batches in batches_per_start:
-        n_files = sum(for_each(spark, deliver, islice(turns, batches)).values())
-        reader = spark.readStream.schema(history.schema).option("maxFilesPerTrigger", math.ceil(n_files / batches))
-        catch_up(reader.parquet(join(folder, "inbox", "*")), job, join(folder, "checkpoint"))
+    with files.own_folder(spark, join(folder, "inbox")) as inbox:
+        for batches in batches_per_start:
+            n_files = sum(for_each(spark, partial(deliver, inbox), islice(turns, batches)).values())
+            reader = spark.readStream.schema(history.schema).option("maxFilesPerTrigger", math.ceil(n_files / batches))
+            catch_up(reader.parquet(join(inbox, "*")), job, join(folder, "checkpoint"))

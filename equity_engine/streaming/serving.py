@@ -13,7 +13,7 @@ from equity_engine.plans.preparation import latest_fundamentals
 from equity_engine.sources.requests import decode_requests
 from equity_engine.sources.tables import Table, read_table
 from equity_engine.streaming.replay import replay
-from equity_engine.streaming.sinks import each_batch, land_batch
+from equity_engine.streaming.sinks import each_batch, is_replay
 from equity_engine.workspace import concurrently, materialize, new_folder
 
 
@@ -22,7 +22,8 @@ def serve_requests(requests: DataFrame, fundamentals: DataFrame, model: PriceMod
     log, responses = (Table(requests.sparkSession, folder, name) for name in ("requests", "responses"))
 
     def write(batch: DataFrame, tag: str) -> None:
-        responses.append(response_documents(answer_requests(land_batch(log, batch, tag), fundamentals, model)), tag)
+        if not is_replay(log, batch, tag) or not responses.has(tag):
+            responses.append(response_documents(answer_requests(log.append(batch, tag), fundamentals, model)), tag)
 
     return each_batch(decode_requests(requests.dropDuplicates(["request_id"])), write)
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from equity_engine.operators.ranking import top_rows
 from equity_engine.sources.tables import BOOKKEEPING, Table, without_bookkeeping
+from equity_engine.workspace import scratch_space
 
 _REVISION = f"{BOOKKEEPING}revision"
 
@@ -16,25 +17,25 @@ def each_batch(stream: DataFrame, write: Callable[[DataFrame, str], object], mod
     """Hand every micro-batch to ``write``, with the tag that makes its writes happen only once.
 
     The tag names the stream by the id kept in its checkpoint, so that a stream begun anew, which
-    counts from 0 again, is not taken for a replay.
+    counts from 0 again, is not taken for a replay. A batch's intermediate tables are removed after it.
     """
 
     def write_tagged(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"batch-{number}-{stream_id}")
+        with scratch_space(batch.sparkSession):
+            write(batch, f"batch-{number}-{stream_id}")
 
     return stream.writeStream.outputMode(mode).foreachBatch(write_tagged)
 
 
-def land_batch(table: Table, batch: DataFrame, tag: str) -> DataFrame:
-    """Append a micro-batch once, and return it as written.
+def is_replay(target: "Table | CurrentTable", batch: DataFrame, tag: str) -> bool:
+    """Whether ``target`` already has this micro-batch.
 
-    A replayed batch is not written again, but it still has to be computed: that is when the
-    stream's stateful operators commit their state.
+    Such a batch is computed here all the same: that is when the stream's stateful operators commit their state.
     """
-    if tag in table.tags():
+    if is_there := target.has(tag):
         batch.write.format("noop").mode("append").save()
-    return table.append(batch, tag)
+    return is_there
 
 
 class CurrentTable:
@@ -53,18 +54,23 @@ class CurrentTable:
         """Whether any update has finished."""
         return self._changes.exists()
 
+    def has(self, tag: str) -> bool:
+        """Whether the update with this tag has finished."""
+        return self._changes.has(tag)
+
     def update(self, rows: DataFrame, tag: str) -> None:
         """Make ``rows`` the current rows of their keys."""
+        if is_replay(self, rows, tag):
+            return
         revision = self._changes.next_number()
-        land_batch(self._changes, rows.withColumn(_REVISION, F.lit(revision)), tag)
+        self._changes.append(rows.withColumn(_REVISION, F.lit(revision)), tag)
         if revision % (self.compact_every + 1) == self.compact_every:
             self._changes.replace(self._latest())
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``keys``, only theirs."""
-        return without_bookkeeping(self._latest(keys))
+    def read(self, within: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, or those that pass a filter on the key, which is applied before any shuffle."""
+        return without_bookkeeping(self._latest(within))
 
-    def _latest(self, keys: DataFrame | None = None) -> DataFrame:
+    def _latest(self, within: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         changes = self._changes.read(bookkeeping=True)
-        wanted = changes if keys is None else changes.join(keys, list(self.key), "left_semi")
-        return top_rows(wanted, self.key, [F.desc(_REVISION)])
+        return top_rows(within(changes) if within else changes, self.key, [F.desc(_REVISION)])

@@ -8,8 +8,8 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial
-from posixpath import join
+from functools import cache, partial
+from posixpath import join, normpath
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -21,6 +21,7 @@ from equity_engine.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+RUN_ID = uuid.uuid4().hex[:12]
 
 _BYTES_TO_BUSY_A_CORE = 3 << 20
 _BYTES_PER_LOCAL_TASK = 16 << 20
@@ -37,17 +38,26 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="equity-engine-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder; inside a ``scratch_space``, one that goes with it."""
-    return join(_SCRATCH.get() or shared_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return join(_SCRATCH.get() or shared_folder(spark), f"{purpose}-{RUN_ID}-{uuid.uuid4().hex[:12]}")
+
+
+def is_own_folder(path: str) -> bool:
+    """Whether a path lies in a ``new_folder`` of this process, so that all it holds comes from this run."""
+    return f"-{RUN_ID}-" in normpath(path)
 
 
 @contextmanager

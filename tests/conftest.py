@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the folders of sample tables."""
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -35,20 +36,34 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     """The smallest sample tables, with awkward rows mixed in."""
     target = tmp_path_factory.mktemp("odd")
-    write_with_odd_rows(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), target)
+    write_with_odd_rows(_sample_tables("sf0.001"), target)
     return str(target)
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
     """Sample tables that are large enough to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture
+def left_behind(spark):
+    """A function that lists what the test has so far added to the shared folder."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    return lambda: sorted(set(shared.iterdir()) - before)

@@ -8,8 +8,10 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
+from equity_engine.plans import upkeep
 from equity_engine.plans.backlog import Backlog
 from equity_engine.plans.ingestion import fetch_and_log, ingest, land_calls, symbol_lists
+from equity_engine.plans.ingestion_sql import ROWS_PER_SYMBOL
 from equity_engine.schemas import KINDS
 from equity_engine.sources import service
 from equity_engine.sources.calls import plan_calls
@@ -18,7 +20,7 @@ from equity_engine.sources.service import RemoteService
 from equity_engine.sources.tables import Table, read_raw_tables
 from equity_engine.workspace import small_frame
 from tests.builders import bar, full_answers, ingest_run, response, statement, table
-from tests.comparison import tuples
+from tests.comparison import assert_same_rows, run_sql, tuples
 
 # The address and the key are made up for the tests.
 ADDRESS, KEY = "https://data.invalid/", "test-key"
@@ -101,6 +103,29 @@ def test_live_calls_are_retried_paced_and_made_only_once(spark, folder):
     assert KEY not in str(Table(spark, folder, "log").read().collect())
 
 
+def test_a_fetch_that_is_cut_off_repeats_at_most_one_portion(spark, folder):
+    notes, outage = Path(folder, "calls"), Path(folder, "outage")
+
+    def transport(url, call):
+        with open(notes, "a") as made:
+            made.write(f"{url}\n")
+        if outage.read_text() and len(notes.read_text().split()) > 25:
+            raise RuntimeError("executor lost")
+        return 200, "[]"
+
+    calls = plan_calls(symbol_lists(spark, ",".join("ABCDEFGHIJ")))
+    remote, landing = offline_service(transport, connections=1, calls_per_portion=10), f"{folder}/landing"
+    outage.write_text("yes")
+    with pytest.raises(Exception, match="executor lost"):
+        service.fetch(remote, calls, landing)
+    landed = Table(spark, landing).read().count()
+    outage.write_text("")
+    assert service.fetch(remote, calls, landing).count() == 40
+    assert landed >= 10 and len(notes.read_text().split()) == 26 + 40 - landed
+    with pytest.raises(FileExistsError, match="other calls"):
+        service.fetch(remote, calls.limit(1), landing)
+
+
 def test_live_ingest_maps_the_services_names_and_keeps_its_other_fields(spark, folder):
     def transport(url, call):
         if call["kind"] == "stock":
@@ -152,3 +177,20 @@ def test_a_backlog_ends_the_same_wherever_it_is_stopped(spark, folder, runs_per_
         (4, "failed", 4, 4, 0, 0),
     ]
     assert tuples(read_raw_tables(spark, folder)["stock"]) == tuples(table(spark, "stock", [one, two, three]))
+
+
+def test_tables_kept_in_place_read_as_plain_parquet_and_leave_no_copies(spark, odd_dir, monkeypatch, left_behind):
+    run_cycle, entries = upkeep.run_cycle, []
+
+    def watched(runs, provider, folder):
+        run_cycle(runs, provider, folder)
+        entries.append({path.name for path in Path(folder).iterdir()})
+
+    monkeypatch.setattr(upkeep, "run_cycle", watched)
+    report = upkeep.ingest_in_place(spark, odd_dir, second_cycle_from="2000-01-01").toPandas()
+    assert entries == [{*KINDS, "clean", "quartiles", "rejected"}] * 3 and not left_behind()
+    first, second, third = (cycle.drop(columns="cycle_no") for _, cycle in report.groupby("cycle_no"))
+    assert_same_rows(second, third)
+    merged = run_sql(odd_dir, ROWS_PER_SYMBOL).to_pandas().groupby("kind")[["total_rows", "added_rows"]].sum()
+    for cycle, expected in ((first, merged.total_rows - merged.added_rows), (second, merged.total_rows)):
+        assert cycle.set_index("table_name").total_rows.drop("clean").to_dict() == expected.to_dict()

@@ -1,5 +1,6 @@
 """Streams count every row once, although it may come again much later and batches may be replayed."""
 
+import re
 from functools import partial
 from pathlib import Path
 
@@ -61,6 +62,32 @@ def test_a_new_balance_sheet_finds_the_income_that_came_before_it(spark, folder)
     assert tuples(current["symbol", "operating_cash_flow", "eps"]) == [("A", 0, 5), ("B", 1, 1)]
 
 
+def test_a_batch_about_one_symbol_reads_only_that_symbols_rows(spark, folder, monkeypatch, left_behind):
+    def watch(name: str, tables_at: int) -> None:
+        original = getattr(market_data, name)
+
+        def watched(*arguments):
+            tables = arguments[tables_at].values()
+            plans = "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in tables)
+            symbols = {row.symbol for rows in tables for row in rows.collect()}
+            seen[name] = symbols, re.findall("Generate|Exchange", plans)
+            return original(*arguments)
+
+        monkeypatch.setattr(market_data, name, watched)
+
+    seen, stored = {}, {kind: table(spark, kind, [statement("C")]) for kind in STATEMENT_KINDS}
+    watch("extend_features", 1)
+    watch("current_fundamentals", 0)
+    deliveries = (full_answers(4 * n, n, symbol, [statement(symbol)], [bar()]) for n, symbol in enumerate("AB"))
+    jobs = partial(market_data.produce_feature_rows), partial(market_data.track_fundamentals, stored=stored)
+    for records in deliveries:
+        table(spark, "api_responses", records).write.mode("append").parquet(f"{folder}/inbox")
+        for number, job in enumerate(jobs):
+            stream = spark.readStream.schema(schema_of("api_responses")).parquet(f"{folder}/inbox")
+            catch_up(stream, partial(job, folder=f"{folder}/{number}"), f"{folder}/{number}/checkpoint")
+    assert list(seen.values()) == [({"B"}, [])] * 2 and not left_behind()
+
+
 def test_late_and_repeated_responses_count_once_in_their_own_hour(spark, folder):
     hourly = CurrentTable(spark, f"{folder}/hourly", monitoring.HEALTH_KEY)
     first = [response(1, "income", []), response(100_000, "income", "{")]

@@ -1,8 +1,12 @@
 """Writing tables safely, merging rows into them, and the shared folder."""
 
+import os
+from contextlib import suppress
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -11,6 +15,7 @@ from equity_engine.operators import merging
 from equity_engine.operators.merging import merge_rows
 from equity_engine.plans.backfill import upsert_responses
 from equity_engine.schemas import service_name
+from equity_engine.sources import files, tables
 from equity_engine.sources.tables import Table, read_raw_tables, read_table
 from equity_engine.workspace import materialize, shared_folder, small_frame
 from tests.builders import NAN, bar, response, table
@@ -26,38 +31,88 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, folder):
     assert tuples(read_table(spark, folder, "numbers")) == [(2,), (3,)]
 
 
-def test_a_failed_or_half_finished_write_changes_nothing(spark, folder):
-    numbers = Table(spark, folder)
+def plainly(spark, *path: str) -> list[tuple]:
+    return tuples(spark.read.parquet(str(Path(*path))))
+
+
+def test_a_failed_write_changes_nothing_and_leaves_nothing(spark, folder):
+    numbers = Table(spark, folder, "numbers")
     numbers.replace(spark.range(2))
     with pytest.raises(SparkRuntimeException, match="disk full"):
         numbers.replace(spark.range(100).where(F.assert_true(F.col("id") < 90, "disk full").isNull()))
-    cut_off = Path(folder, "000007.full.crashed")
-    spark.range(50).write.parquet(str(cut_off))
-    (cut_off / "_SUCCESS").unlink()
+    assert plainly(spark, folder, "numbers") == [(0,), (1,)] and os.listdir(folder) == ["numbers"]
+
 
-    assert tuples(Table(spark, folder).read()) == [(0,), (1,)]
-    numbers.append(spark.range(2, 3), "crashed")
-    assert numbers.read().count() == 3
+@pytest.mark.parametrize(("write", "after"), [(Table.replace, [(1,), (2,)]), (Table.append, [(0,), (1,), (2,)])])
+def test_a_write_cut_off_at_any_move_happens_whole_or_not_at_all(spark, folder, monkeypatch, write, after):
+    move, rows = files.move, spark.range(1, 3, numPartitions=2)
+    for cut_at in range(6):
+        Table(spark, folder, str(cut_at)).replace(spark.range(1, numPartitions=1), "first")
+        turns = count()
+
+        def unreliable(*arguments):
+            if next(turns) == cut_at:
+                raise OSError("power cut")
+            move(*arguments)
+
+        with monkeypatch.context() as patched, suppress(OSError):
+            patched.setattr(files, "move", unreliable)
+            write(Table(spark, folder, str(cut_at)), rows, "second")
+        reopened = Table(spark, folder, str(cut_at))
+        assert tuples(reopened.read()) == (after if cut_at else [(0,)])
+        assert tuples(write(reopened, rows, "second")) == [(1,), (2,)]
+        assert plainly(spark, reopened.path) == after and reopened.tags() == ["first", "second"]
+
+
+def test_only_contents_made_in_this_run_are_ever_removed(spark, folder, monkeypatch):
+    def set_aside() -> list[list[int]]:
+        return sorted(sorted(pd.read_parquet(path).id) for path in Path(folder).glob(".numbers.*"))
+
+    numbers = Table(spark, folder, "numbers")
+    spark.range(1).write.parquet(numbers.path)
+    for size in (2, 3):
+        numbers.replace(spark.range(size))
+    assert set_aside() == [[0]]
+
+    spark.range(3, 4).write.mode("append").parquet(numbers.path)
+    numbers.replace(spark.range(5))
+    monkeypatch.setattr(tables, "RUN_ID", "a-later-run")
+    numbers.replace(spark.range(6))
+    assert list(map(len, set_aside())) == [1, 4, 5] and len(plainly(spark, numbers.path)) == 6
+
+
+def test_an_append_never_lists_what_was_written_before(spark, folder, monkeypatch):
+    numbers, listed, list_names = Table(spark, folder, "numbers"), [], files.list_names
+    numbers.append(spark.range(1), "batch-0")
+    monkeypatch.setattr(files, "list_names", lambda spark, path: listed.append(path) or list_names(spark, path))
+    Table(spark, folder, "numbers").append(spark.range(1), "batch-1")
+    assert listed and not any(path.startswith(numbers.path) for path in listed)
 
 
 def test_a_tagged_write_happens_once(spark, folder):
-    for count in (2, 5):
-        assert Table(spark, folder).append(spark.range(count), "load-1").count() == 2
+    for size in (2, 5):
+        assert Table(spark, folder).append(spark.range(size), "load-1").count() == 2
     assert Table(spark, folder).read().count() == 2
     with pytest.raises(ValueError, match="tag"):
         Table(spark, folder).append(spark.range(1), "../elsewhere")
 
 
 def test_a_write_that_would_hide_stored_rows_or_columns_is_refused(spark, folder):
-    for name, path in (("one", "one"), ("two", "two.parquet")):
-        spark.range(1).write.parquet(f"{folder}/{path}")
-        with pytest.raises(FileExistsError, match="another layout"):
-            Table(spark, folder, name).append(spark.range(1))
+    pd.DataFrame({"id": [0]}).to_parquet(f"{folder}/single.parquet")
+    with pytest.raises(FileExistsError, match="another layout"):
+        Table(spark, folder, "single").append(spark.range(1))
     Table(spark, folder, "wide").append(spark.range(1).withColumn("more", F.lit(1)))
     with pytest.raises(ValueError, match="more"):
         Table(spark, folder, "wide").append(spark.range(1))
 
 
+def test_another_tools_table_is_merged_into_and_widened_in_place(spark, folder):
+    spark.range(2).withColumn("year", F.lit(2020)).write.partitionBy("year").parquet(f"{folder}/numbers.parquet")
+    wider = small_frame(spark, [(1, 2020, None), (2, 2021, "x")], "id long, year int, note string")
+    merge_rows(Table(spark, folder, "numbers"), wider)
+    assert plainly(spark, folder, "numbers.parquet") == [(0, 2020, None), (1, 2020, None), (2, 2021, "x")]
+
+
 def test_an_absent_table_is_named(spark, folder):
     with pytest.raises(FileNotFoundError, match="stock"):
         read_raw_tables(spark, folder, ["stock"])
@@ -93,7 +148,7 @@ def test_upserting_again_changes_no_bar(spark, folder):
     fetched = {"symbol": "A", "historical": [bar(close=12.0, vwap=3.0), bar(day="2020-06-02")]}
     responses = table(spark, "api_responses", [response(1, "stock", fetched)])
 
-    first = upsert_responses(responses, stored, folder)["stock"]
+    first = materialize(upsert_responses(responses, stored, folder)["stock"], "first")
     second = upsert_responses(responses, read_raw_tables(spark, folder, ["stock"]), folder)["stock"]
     assert tuples(first["close_price", "vwap", "action"]) == [(10.0, None, "inserted"), (12.0, 3.0, "updated")]
     assert_same_rows(second, first.withColumn("action", F.lit("kept")))
