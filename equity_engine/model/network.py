@@ -161,13 +161,13 @@ class RowNetwork:
         return restored
 
     def predict(self, parameters: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-        """One row of predictions per row of inputs, without dropout.
+        """One row of predictions per row of inputs, in the parameters' precision and without dropout.
 
         The last chunk is filled up, because a matrix product of another shape can differ in its last digit.
         """
         weights, n_chunks = self.views(parameters), max(1, math.ceil(len(inputs) / ROWS_PER_CHUNK))
-        chunks = np.resize(inputs, (n_chunks, ROWS_PER_CHUNK, self.n_features))
-        return np.concatenate([self.trace(weights, chunk)[0] for chunk in chunks])[: len(inputs)]
+        chunks = np.resize(inputs.astype(parameters.dtype, copy=False), (n_chunks, ROWS_PER_CHUNK, self.n_features))
+        return np.concatenate([self.trace(weights, chunk)[0] for chunk in chunks], dtype=np.float64)[: len(inputs)]
 
     def trace(
         self, weights: Weights, values: np.ndarray, dropout: float = 0.0, rng: np.random.Generator | None = None

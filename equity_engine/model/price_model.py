@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +51,15 @@ class PriceModel:
         """The number of all weights and biases."""
         return sum(tensor.size for tensor in self.weights.values())
 
+    @property
+    def precision(self) -> str:
+        """The precision that the model was trained in, and predicts in."""
+        return self.training.get("precision", "float64")
+
+    def shared_parameters(self, spark: SparkSession, network: RowNetwork) -> Broadcast:
+        """The weights that one of the model's networks needs, on the executors."""
+        return share(spark, network.flatten(self.weights).astype(self.precision, copy=False))
+
     def row_network(self) -> RowNetwork:
         """The network for rows that are scored on their own."""
         return RowNetwork(len(self.features), len(self.labels), self.lstm_layers)
@@ -72,7 +82,7 @@ class PriceModel:
     def predictor(self, spark: SparkSession) -> ArrayFunction:
         """A vectorised UDF from an input array to an array with one prediction per label."""
         network = self.row_network()
-        parameters = share(spark, network.flatten(self.weights))
+        parameters = self.shared_parameters(spark, network)
 
         @F.arrow_udf("array<double>")
         def predict(inputs: pa.Array) -> pa.Array:
@@ -89,9 +99,9 @@ class PriceModel:
         return rows.withColumn("prediction", self.prediction(rows, scale=scale))
 
     def price_path(self, first_days: DataFrame, n_days: Column, *, scale: bool = True) -> Column:
-        """For each row, the prices of ``n_days`` consecutive days from the row's own, as one sequence."""
+        """For each row, the prices of a few consecutive days from the row's own, as one sequence."""
         network = self.sequence_network(scale=scale)
-        parameters = share(first_days.sparkSession, network.flatten(self.weights))
+        parameters = self.shared_parameters(first_days.sparkSession, network)
 
         @F.arrow_udf("array<double>")
         def unroll(inputs: pa.Array, day_counts: pa.Array) -> pa.Array:

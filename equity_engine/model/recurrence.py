@@ -6,6 +6,8 @@ therefore given by its first day's inputs and a ``drift`` that is added for ever
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 
@@ -25,6 +27,16 @@ from equity_engine.model.network import (
 # Up to this many sequences, separate matrix-vector products beat one matrix product.
 _FEW_SEQUENCES = 5
 _SEQUENCES_IN_LOCKSTEP = 192
+_DAYS_AT_ONCE = 512
+
+
+class Stretch(NamedTuple):
+    """For the ``sequences`` at these positions, ``lengths`` predictions each from ``first_day`` on, end to end."""
+
+    sequences: np.ndarray
+    first_day: int
+    lengths: np.ndarray
+    predictions: np.ndarray
 
 
 def _advance(recurrent: np.ndarray, sums: np.ndarray, output: np.ndarray, cell: np.ndarray) -> tuple:
@@ -47,23 +59,39 @@ class SequenceNetwork(RowNetwork):
         return list(range(GATES))
 
     def unroll(self, parameters: np.ndarray, first_inputs: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The daily predictions of sequences of any lengths, one sequence after the other.
+        """The daily predictions of short sequences, one sequence after the other."""
+        starts, predictions = np.cumsum(lengths) - lengths, np.empty((lengths.sum(), self.n_labels))
+        for sequences, first_day, counts, values in self.stretches(parameters, first_inputs, lengths, _DAYS_AT_ONCE):
+            shifts = starts[sequences] + first_day - (np.cumsum(counts) - counts)
+            predictions[np.repeat(shifts, counts) + np.arange(len(values))] = values
+        return predictions
+
+    def stretches(
+        self, parameters: np.ndarray, first_inputs: np.ndarray, lengths: np.ndarray, days: int
+    ) -> Iterator[Stretch]:
+        """The predictions of sequences of any lengths, at most ``days`` of each at a time; an empty one comes once.
 
         Sequences of similar length advance in lockstep, so that each of their days costs one matrix product.
         """
-        weights, starts = self.views(parameters), np.cumsum(lengths) - lengths
-        predictions = np.empty((lengths.sum(), self.n_labels))
+        weights = self.views(parameters)
         for group in np.array_split(np.argsort(-lengths), len(lengths) // _SEQUENCES_IN_LOCKSTEP + 1):
-            for day, values in enumerate(self._lockstep(weights, first_inputs[group], lengths[group])):
-                predictions[starts[group[: len(values)]] + day] = values
-        return predictions
+            daily = self._lockstep(weights, first_inputs[group], lengths[group])
+            for first_day in range(0, lengths[group].max(initial=1), days):
+                sequences = group[np.maximum(lengths[group], 1) > first_day]
+                counts = np.minimum(lengths[sequences] - first_day, days)
+                block = np.empty((len(sequences), counts.max(initial=0), self.n_labels))
+                for day, values in enumerate(islice(daily, days)):
+                    block[: len(values), day] = values
+                yield Stretch(sequences, first_day, counts, block[np.arange(block.shape[1]) < counts[:, None]])
 
     def _lockstep(self, weights: Weights, first_inputs: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
         """Each day's predictions for the sequences that are still running; they must come longest first."""
-        zeros, drift = np.zeros((len(lengths), HIDDEN_PER_FEATURE * self.n_features)), np.array(self.drift)
+        precision, drift = weights["dense1_w"].dtype, np.array(self.drift)
+        zeros = np.zeros((len(lengths), HIDDEN_PER_FEATURE * self.n_features), precision)
         states = dict.fromkeys(range(1, self.lstm_layers + 1), (zeros, zeros))
-        for day, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))):
-            values = first_inputs[:running] + day * drift
+        for day in range(lengths.max(initial=0)):
+            running = np.count_nonzero(lengths > day)
+            values = (first_inputs[:running] + day * drift).astype(precision, copy=False)
             for layer, (output, cell) in states.items():
                 sums = input_sums(weights, layer, values)
                 values, cell, _ = _advance(weights[f"lstm{layer}_wh"], sums, output[:running], cell[:running])

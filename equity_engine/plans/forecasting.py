@@ -1,15 +1,23 @@
 """Forecasting: answering tables of requests, forecasting every symbol, and checking forecasts against closes."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equity_engine.functions.dates import day_text, parse_day
-from equity_engine.model.forecasts import answer_requests, daily_prices, forecast_days, response_documents
+from equity_engine.model.forecasts import (
+    SCALED,
+    Outputs,
+    answer_requests,
+    daily_prices,
+    forecast_days,
+    independent_prices,
+    response_documents,
+)
 from equity_engine.model.price_model import PriceModel
 from equity_engine.model.registry import load_served_model
+from equity_engine.operators.features import DEFAULT_SPEC, FeatureSpec
 from equity_engine.operators.fundamentals import current_fundamentals
 from equity_engine.operators.joins import join_hot_keys
 from equity_engine.operators.merging import merge_rows
@@ -22,12 +30,14 @@ from equity_engine.sources.payloads import land_responses, records_of
 from equity_engine.sources.providers import LiveProvider, Schemas
 from equity_engine.sources.requests import parse_requests, rejected_requests
 from equity_engine.sources.service import RemoteService
-from equity_engine.sources.tables import Table, read_table
-from equity_engine.workspace import concurrently, materialize, new_folder
+from equity_engine.sources.tables import Table, read_raw_tables, read_table
+from equity_engine.workspace import concurrently, materialize, new_folder, scratch_space
 
 HORIZON_DAYS = 78
 TOP_GAINS = 20
 
+_AUTHOR = ("model_name", "model_version")
+
 
 def validate_requests(requests: DataFrame, output_folder: str) -> DataFrame:
     """Decode the requests once, and set the bad ones aside in the table ``rejected_requests``."""
@@ -36,24 +46,30 @@ def validate_requests(requests: DataFrame, output_folder: str) -> DataFrame:
     return parsed.drop("payload")
 
 
-def answer(
+def _inputs(
     requests: DataFrame,
     raw_folder: str,
     model_folder: str,
     output_folder: str,
-    *,
-    outputs: Mapping[str, bool] | None = None,
-    stateful: bool = True,
-) -> DataFrame:
-    """Validate the requests, and answer them from the latest statements with the served model."""
+    name: str | None = None,
+    spec: FeatureSpec = DEFAULT_SPEC,
+) -> tuple[DataFrame, DataFrame, PriceModel]:
+    """The validated requests, the latest statements and the model."""
     spark = requests.sparkSession
     model, parsed, fundamentals = concurrently(
         spark,
-        partial(load_served_model, spark, model_folder),
+        partial(load_served_model, spark, model_folder, name),
         partial(validate_requests, requests, output_folder),
-        partial(latest_fundamentals, spark, raw_folder),
+        lambda: current_fundamentals(read_raw_tables(spark, raw_folder, STATEMENT_KINDS), spec),
     )
-    return answer_requests(parsed, fundamentals, model, outputs=outputs, stateful=stateful)
+    return parsed, fundamentals, model
+
+
+def answer(
+    requests: DataFrame, raw_folder: str, model_folder: str, output_folder: str, outputs: Outputs = SCALED
+) -> DataFrame:
+    """Validate the requests, and answer them from the latest statements with the served model."""
+    return answer_requests(*_inputs(requests, raw_folder, model_folder, output_folder), outputs)
 
 
 def forecast(
@@ -62,22 +78,43 @@ def forecast(
     model_folder: str,
     output_folder: str,
     *,
+    name: str | None = None,
+    spec: FeatureSpec = DEFAULT_SPEC,
     scale: bool = True,
     stateful: bool = True,
 ) -> DataFrame:
-    """Replace the table ``forecasts`` with one price per valid request and calendar day."""
-    answers = answer(requests, raw_folder, model_folder, output_folder, outputs={"price": scale}, stateful=stateful)
-    return _write_forecasts(answers, output_folder)
+    """Replace the table ``forecasts`` with one price per valid request and calendar day, and the model that gave it.
 
+    That is the highest version of ``name``, or else the served model. A request's days form one sequence,
+    or with ``stateful=False`` are each scored on their own.
+    """
+    with scratch_space(requests.sparkSession):
+        inputs = _inputs(requests, raw_folder, model_folder, output_folder, name, spec)
+        return _write_forecasts(*inputs, output_folder, scale=scale, stateful=stateful)
 
-def _write_forecasts(answers: DataFrame, output_folder: str) -> DataFrame:
-    return Table(answers.sparkSession, output_folder, "forecasts").replace(daily_prices(answers).drop("day_no"))
+
+def _write_forecasts(
+    parsed: DataFrame,
+    fundamentals: DataFrame,
+    model: PriceModel,
+    folder: str,
+    *,
+    scale: bool = True,
+    stateful: bool = True,
+) -> DataFrame:
+    if stateful:
+        prices = daily_prices(answer_requests(parsed, fundamentals, model, {"price": scale})).drop("day_no")
+    else:
+        prices = independent_prices(parsed, fundamentals, model, scale=scale)
+    author = F.lit(model.name).alias("model_name"), F.lit(model.version).cast("long").alias("model_version")
+    return Table(parsed.sparkSession, folder, "forecasts").replace(prices.select(*author, "*"))
 
 
 def respond(requests: DataFrame, raw_folder: str, model_folder: str, output_folder: str) -> DataFrame:
     """Replace the table ``responses`` with one line of JSON per request: its prices by date, or why it has none."""
-    documents = response_documents(answer(requests, raw_folder, model_folder, output_folder))
-    return Table(requests.sparkSession, output_folder, "responses", file_format="json").replace(documents)
+    with scratch_space(requests.sparkSession):
+        documents = response_documents(answer(requests, raw_folder, model_folder, output_folder))
+        return Table(requests.sparkSession, output_folder, "responses", file_format="json").replace(documents)
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +128,7 @@ def parse_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One price per valid request and calendar day, from the newest model."""
-    return forecast(_requests(spark, data_dir), data_dir, data_dir, new_folder(spark, "forecasts"))
+    return forecast(_requests(spark, data_dir), data_dir, data_dir, new_folder(spark, "forecasts")).drop(*_AUTHOR)
 
 
 def answer_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,16 +139,19 @@ def answer_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_prices_unscaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast beside what the model says when it is fed unscaled features, to size up that mistake."""
     outputs = {"unscaled_price": False, "scaled_price": True}
-    answers = answer(_requests(spark, data_dir), data_dir, data_dir, new_folder(spark, "forecasts"), outputs=outputs)
+    answers = answer(_requests(spark, data_dir), data_dir, data_dir, new_folder(spark, "forecasts"), outputs)
     return daily_prices(answers, *outputs).drop("day_no")
 
 
 def forecast_prices_stateless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts in which each day is scored on its own, so that its price does not depend on the start date."""
-    return forecast(_requests(spark, data_dir), data_dir, data_dir, new_folder(spark, "forecasts"), stateful=False)
+    folder = new_folder(spark, "forecasts")
+    return forecast(_requests(spark, data_dir), data_dir, data_dir, folder, stateful=False).drop(*_AUTHOR)
 
 
-def fetched_fundamentals(responses: DataFrame, schemas: Schemas, period: str = "annual") -> DataFrame:
+def fetched_fundamentals(
+    responses: DataFrame, schemas: Schemas, period: str = "annual", spec: FeatureSpec = DEFAULT_SPEC
+) -> DataFrame:
     """Forecast inputs from the last readable response for each asked symbol and kind of statement."""
     decoded = land_responses(responses, {kind: schemas[kind] for kind in STATEMENT_KINDS}, period)
 
@@ -120,18 +160,29 @@ def fetched_fundamentals(responses: DataFrame, schemas: Schemas, period: str = "
         last = top_rows(readable, ["asked"], [F.desc("fetched_at"), F.desc("response_id")])
         return records_of(last, kind, "asked").withColumn("symbol", F.col("asked")).drop("asked")
 
-    return current_fundamentals({kind: statements(kind) for kind in STATEMENT_KINDS})
+    return current_fundamentals({kind: statements(kind) for kind in STATEMENT_KINDS}, spec)
 
 
-def forecast_live(requests: DataFrame, service: RemoteService, model_folder: str, output_folder: str) -> DataFrame:
+def forecast_live(
+    requests: DataFrame,
+    service: RemoteService,
+    model_folder: str,
+    output_folder: str,
+    *,
+    name: str | None = None,
+    spec: FeatureSpec = DEFAULT_SPEC,
+    stateful: bool = True,
+) -> DataFrame:
     """Like ``forecast``, but with statements fetched now, once for each symbol that is asked about."""
-    model = load_served_model(requests.sparkSession, model_folder)
-    parsed = validate_requests(requests, output_folder)
-    symbols = parsed.where(F.col("status") == "ok").select("symbol").distinct()
-    kinds = F.explode(F.lit(list(STATEMENT_KINDS))).alias("kind")
-    fetched = LiveProvider(service).fetch(symbols.select(F.lit(0).cast("long").alias("run_id"), "symbol", kinds))
-    fundamentals = fetched_fundamentals(fetched.responses, fetched.payload_schemas(RAW_SCHEMAS), service.period)
-    return _write_forecasts(answer_requests(parsed, fundamentals, model), output_folder)
+    model = load_served_model(requests.sparkSession, model_folder, name)
+    with scratch_space(requests.sparkSession):
+        parsed = validate_requests(requests, output_folder)
+        symbols = parsed.where(F.col("status") == "ok").select("symbol").distinct()
+        kinds = F.explode(F.lit(list(STATEMENT_KINDS))).alias("kind")
+        fetched = LiveProvider(service).fetch(symbols.select(F.lit(0).cast("long").alias("run_id"), "symbol", kinds))
+        schemas = fetched.payload_schemas(RAW_SCHEMAS)
+        fundamentals = fetched_fundamentals(fetched.responses, schemas, service.period, spec)
+        return _write_forecasts(parsed, fundamentals, model, output_folder, stateful=stateful)
 
 
 def forecast_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +194,7 @@ def forecast_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(fetched_fundamentals, read_table(spark, data_dir, "api_responses"), RAW_SCHEMAS),
         partial(load_served_model, spark, data_dir),
     )
-    return _write_forecasts(answer_requests(parsed, fundamentals, model), folder)
+    return _write_forecasts(parsed, fundamentals, model, folder).drop(*_AUTHOR)
 
 
 def compare_with_closes(forecasts: DataFrame, stock: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Forecasts, against the textbook network run on each request in turn."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
+from equity_engine import cli
+from equity_engine.model.forecasts import DAYS_PER_STRETCH, daily_prices, response_documents
 from equity_engine.plans import forecasting
 from equity_engine.plans.forecasting_sql import PARSED_REQUESTS
 from equity_engine.plans.preparation_sql import LATEST_FUNDAMENTALS
@@ -14,6 +17,7 @@ from equity_engine.schemas import RAW_SCHEMAS, service_name
 from equity_engine.sources.service import RemoteService
 from equity_engine.sources.tables import Table, read_table
 from equity_engine.streaming.serving import stream_forecasts
+from equity_engine.workspace import materialize
 from tests.builders import request, response, statement, table
 from tests.comparison import assert_same_rows, run_sql, run_together, tuples
 from tests.textbook import TextbookModel
@@ -80,7 +84,7 @@ def test_stateless_prices(result_of, model, forecasts):
 def test_every_request_gets_one_json_response(spark, odd_dir, folder, forecasts, statuses):
     answers = forecasting.respond(read_table(spark, odd_dir, "forecast_requests"), odd_dir, odd_dir, folder)
     assert_same_rows(answers.drop("prices"), statuses)
-    lines = [line for path in Path(folder).glob("responses/*/*.json") for line in path.read_text().splitlines()]
+    lines = [line for path in Path(folder).glob("responses/*.json") for line in path.read_text().splitlines()]
     assert len(lines) == len(statuses)
     for document in map(json.loads, lines):
         expected = forecasts[forecasts.request_id == document["request_id"]]
@@ -129,6 +133,26 @@ def test_the_outlook_and_its_top_gains(spark, sample_dir):
     assert_same_rows(forecasting.top_forecast_gains(spark, sample_dir), expected)
 
 
+def test_a_very_long_range_is_complete_in_rows_of_bounded_size(spark, odd_dir, folder, model):
+    days = pd.date_range("2020-01-01", periods=10 * DAYS_PER_STRETCH)
+    lengths = len(days), DAYS_PER_STRETCH, DAYS_PER_STRETCH + 1
+    asked = [request(n_days, "ODD", "2020-01-01", f"{days[n_days - 1]:%Y-%m-%d}") for n_days in lengths]
+    asked.append(request(1, "NOBODY", "0001-01-01", "9999-12-31"))
+    answers = materialize(
+        forecasting.answer(table(spark, "forecast_requests", asked), odd_dir, odd_dir, folder), "answers"
+    )
+    assert answers.selectExpr("max(size(price))").first()[0] == DAYS_PER_STRETCH
+
+    latest = run_sql(odd_dir, LATEST_FUNDAMENTALS).to_pandas().query("symbol == 'ODD'").iloc[0]
+    prices = model.forecast(pd.DataFrame({**latest, "epoch_seconds": [day.timestamp() for day in days]}))
+    whole = pd.DataFrame({"forecast_date": days.strftime("%Y-%m-%d"), "price": prices})
+    expected = pd.concat(whole[:n_days].assign(request_id=n_days) for n_days in lengths)
+    assert_same_rows(daily_prices(answers).drop("symbol", "day_no"), expected)
+    assert tuples(response_documents(answers)["request_id", "n_days"]) == [
+        (1, None), *((n, n) for n in sorted(lengths))
+    ]
+
+
 def test_a_missing_model_is_reported(spark, odd_dir, folder):
     with pytest.raises(FileNotFoundError, match="No saved model"):
         forecasting.forecast(table(spark, "forecast_requests", [request(1)]), odd_dir, f"{folder}/models", folder)
@@ -153,19 +177,23 @@ def test_forecasts_from_logged_responses(result_of, spark, odd_dir, model):
     assert_same_rows(result_of(forecasting.forecast_from_responses), expected)
 
 
-def test_forecasts_from_statements_fetched_now(spark, odd_dir, folder, model):
+def test_forecasts_from_statements_fetched_now(spark, odd_dir, folder, model, monkeypatch, left_behind):
     sent = statement(eps=2.5)
     payloads = {
         kind: json.dumps([{service_name(name): sent.get(name) for name in schema.names}])
         for kind, schema in RAW_SCHEMAS.items()
     }
     # The address and the key are made up for the test.
-    service = RemoteService(
-        "https://data.invalid",
+    offline = partial(
+        RemoteService,
         api_key=lambda: "test-key",
         transport=lambda _, call: (200, payloads[call["kind"]]),
         sleep=lambda _: None,
     )
-    prices = forecasting.forecast_live(table(spark, "forecast_requests", [request(1)]), service, odd_dir, folder)
+    monkeypatch.setattr(cli, "_service", lambda options: offline(options.service_url))
+    table(spark, "forecast_requests", [request(1)]).write.parquet(f"{folder}/forecast_requests")
+    options = cli.build_parser().parse_args(["live", folder, odd_dir, folder, "--service-url", "https://data.invalid"])
+    assert options.job(spark, options) == "Wrote 3 prices" and not left_behind()
+    prices = spark.read.parquet(f"{folder}/forecasts")
     days = pd.DataFrame({**sent, "epoch_seconds": 1609459200 + 86_400 * day} for day in range(3))
     assert [row[-1] for row in tuples(prices)] == pytest.approx(list(model.forecast(days)))
