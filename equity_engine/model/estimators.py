@@ -83,7 +83,7 @@ class PriceRegressor(
         features = tuple(self.getInputCols())
         as_they_are = Quartiles(features, (0.0,) * len(features), (1.0,) * len(features))
         start = untrained_model(as_they_are, settings, [self.getLabelCol()])
-        with shard_samples(dataset, start, dataset.count()) as shards:
+        with shard_samples(dataset, start, dataset.count(), settings) as shards:
             return self._copyValues(PriceRegressorModel(train(shards, start, settings)))
 
 

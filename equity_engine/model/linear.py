@@ -41,11 +41,11 @@ def fit_least_absolute(
         stalled = stalled + 1 if best and abs(best.loss - fit.loss) <= tolerance * fit.loss else 0
         best = fit if best is None or fit.loss < best.loss else best
         if stalled == 2 or best.loss == 0:
-            break
+            return best
         equations = sums[chosen, 2:].reshape(size, size + 1)
         candidates = fit.coefficients + np.outer(_STEP_LENGTHS, _solve(equations[:, :-1], equations[:, -1]))
         floor = _RESIDUAL_FLOOR * best.loss
-    return best
+    raise ArithmeticError(f"The linear fit has not converged in {max_passes} passes")
 
 
 def _weighted_sums(candidates: np.ndarray, shard: Shard, floor: float | None) -> np.ndarray:

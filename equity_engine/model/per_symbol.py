@@ -1,29 +1,35 @@
-"""One model per symbol, each adapted from a shared model.
+"""One model per symbol, each adapted from a shared model by plain serial descent.
 
-A symbol normally trains all its epochs in one task. One with more rows than ``ROWS_PER_SHARD`` is
-cut into random shards that train side by side from the same weights and are then averaged
-(Zinkevich et al., 2010), so no group is larger than a shard.
+A symbol's rows are visited once per epoch, in the order of a seeded hash. Its steps are cut into
+segments of bounded size, and each segment starts from the weights that the one before left. Most
+symbols need one segment; how many it takes changes no weight.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from equity_engine.model.price_model import PriceModel
-from equity_engine.model.shards import Shard
-from equity_engine.model.training import TrainingSettings, descend
-from equity_engine.model.transport import share, to_arrays, to_matrix
+from equity_engine.model.training import TrainingSettings, take_steps
+from equity_engine.model.transport import share, to_matrix
+from equity_engine.operators.joins import join_hot_keys
+from equity_engine.operators.ranking import POSITION, number_rows
+from equity_engine.operators.samples import random_key
+from equity_engine.workspace import materialize, small_frame
 
-# More than thirty years of daily bars.
-ROWS_PER_SHARD = 8_192
+# Ten epochs of this many rows, some fifty years of daily bars, make one segment.
+ROWS_PER_SHARD = 12_800
 
 _SHARD_KEY = ["symbol", "shard"]
 _ROWS_PER_TASK = 200_000
+_OWN_MODELS = "symbol string, shards bigint, parameters binary"
 
 
 def task_count(samples: DataFrame, n_rows: int) -> int:
@@ -31,48 +37,74 @@ def task_count(samples: DataFrame, n_rows: int) -> int:
     return max(3 * samples.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / _ROWS_PER_TASK))
 
 
-def train_shards(samples: DataFrame, model: PriceModel, settings: TrainingSettings, tasks: int) -> DataFrame:
-    """One row of trained ``parameters`` per symbol and shard of ``samples``."""
-    network = model.row_network()
-    start = share(samples.sparkSession, network.flatten(model.weights))
-    settings = replace(settings, lstm_dropout=model.lstm_dropout)
-
-    def train_one(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("key")
-        shard = Shard(abs(rows["key"][0].as_py()), to_matrix(rows["features"]), to_matrix(rows["labels"]))
-        parameters = start.value
-        for epoch_no in range(settings.epochs):
-            parameters = descend(network, parameters, shard, settings, epoch_no)[0]
-        trained = {"n_rows": [len(rows)], "parameters": [parameters.tobytes()]}
-        return pa.table({"symbol": rows["symbol"][:1], "shards": rows["shards"][:1], **trained})
+def visits(settings: TrainingSettings) -> Column:
+    """For a sample, each ``epoch_no`` with the ``turn`` from 0 to 1 at which it comes up."""
 
-    keyed = samples.select(*_SHARD_KEY, "shards", "features", "labels", F.xxhash64("features", "labels").alias("key"))
-    groups = keyed.repartition(tasks, *_SHARD_KEY).groupBy(*_SHARD_KEY)
-    return groups.applyInArrow(train_one, "symbol string, shards bigint, n_rows bigint, parameters binary")
+    def visit(epoch_no: Column) -> Column:
+        turn = random_key(["features", "labels"], "order", settings.seed, epoch_no if settings.shuffle else 0)
+        return F.struct(epoch_no.alias("epoch_no"), turn.alias("turn"))
 
+    return F.transform(F.sequence(F.lit(0), F.lit(settings.epochs - 1)), visit)
 
-def average_shards(trained: DataFrame, precision: str) -> DataFrame:
-    """One row per symbol, with its shards' parameters averaged by row count.
 
-    The sum runs parameter by parameter, so it is combined before the shuffle however many shards there are.
-    """
+def train_small_symbols(samples: DataFrame, model: PriceModel, settings: TrainingSettings, tasks: int) -> DataFrame:
+    """``symbol, shards, parameters`` for the symbols of one shard, whose rows travel once with all their visits."""
+    run_segment = _segment_trainer(samples, model, settings)
+    rows = samples.where(F.col("shards") == 1).select("symbol", "shards", "features", "labels")
+    groups = rows.repartition(tasks, "symbol").withColumn("visits", visits(settings)).groupBy("symbol")
+    return groups.applyInArrow(lambda segment: run_segment(segment, None), _OWN_MODELS)
 
-    @F.arrow_udf("array<double>")
-    def unpack(blobs: pa.Array) -> pa.Array:
-        return to_arrays(np.array([np.frombuffer(blob, precision) for blob in blobs.to_pylist()], np.float64))
 
-    @F.arrow_udf("binary")
-    def repack(vectors: pa.Array) -> pa.Array:
-        return pa.array([vector.tobytes() for vector in to_matrix(vectors).astype(precision)], pa.binary())
+def train_large_symbols(
+    samples: DataFrame, model: PriceModel, settings: TrainingSettings, rows_per_shard: int
+) -> DataFrame | None:
+    """The same for the other symbols, if any. Their visits are numbered in parallel, and segments follow in turn."""
+    rows = samples.where(F.col("shards") > 1).select("symbol", "shards", "features", "labels")
+    sizes = rows.groupBy("symbol").agg(F.ceil(F.count("*") / settings.batch_size).alias("steps_per_epoch"))
+    most_steps = sizes.agg(F.max("steps_per_epoch") * settings.epochs).first()[0]
+    if most_steps is None:
+        return None
 
-    mean = F.sum(F.col("value") * F.col("n_rows")) / F.sum("n_rows")
-    means = (
-        trained.select("symbol", "shards", "n_rows", F.posexplode(unpack("parameters")).alias("place", "value"))
-        .groupBy("symbol", "shards", "place")
-        .agg(F.sum("n_rows").alias("n_rows"), mean.alias("value"))
+    steps_per_segment = math.ceil(rows_per_shard / settings.batch_size) * settings.epochs
+    visited = rows.select("*", F.inline(visits(settings))).withColumn("piece", F.floor(F.col("turn") * F.col("shards")))
+    numbered = join_hot_keys(number_rows(visited, ["symbol", "epoch_no"], "piece", ["turn"]), sizes, ["symbol"])
+    step_no = F.col("epoch_no") * F.col("steps_per_epoch") + F.floor(F.col(POSITION) / settings.batch_size)
+    schedule = numbered.select(
+        *rows.columns,
+        F.array(F.struct("epoch_no", "turn")).alias("visits"),
+        F.floor(step_no / steps_per_segment).alias("segment"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
-    return means.groupBy("symbol", "shards", "n_rows").agg(repack(in_order).alias("parameters"))
+    schedule = materialize(schedule.repartition("segment", "symbol").sortWithinPartitions("segment"), "schedule")
+
+    run_segment, trained = _segment_trainer(samples, model, settings), small_frame(rows.sparkSession, [], _OWN_MODELS)
+    for number in range(math.ceil(most_steps / steps_per_segment)):
+        segments = schedule.where(F.col("segment") == number).groupBy("symbol").cogroup(trained.groupBy("symbol"))
+        trained = materialize(segments.applyInArrow(run_segment, _OWN_MODELS), "segment")
+    return trained
+
+
+def _segment_trainer(
+    samples: DataFrame, model: PriceModel, settings: TrainingSettings
+) -> Callable[[pa.Table, pa.Table | None], pa.Table]:
+    """A function from one symbol's visits and its model so far, if it has one, to its model after them."""
+    network = model.row_network()
+    start = share(samples.sparkSession, network.flatten(model.weights))
+    settings = replace(settings, lstm_dropout=model.lstm_dropout)
+
+    def run_segment(rows: pa.Table, so_far: pa.Table | None) -> pa.Table:
+        if not len(rows):
+            return so_far
+        parameters = np.frombuffer(so_far["parameters"][0].as_py(), settings.precision) if so_far else start.value
+        features, labels = to_matrix(rows["features"]), to_matrix(rows["labels"])
+        visitors = pc.list_parent_indices(rows["visits"]).to_numpy()
+        epochs, turns = (values.to_numpy() for values in pc.list_flatten(rows["visits"]).flatten())
+        rng = np.random.default_rng([settings.seed, int(turns.min() * 2**53)])
+        for epoch_no in np.unique(epochs):
+            order = visitors[epochs == epoch_no][np.argsort(turns[epochs == epoch_no])]
+            parameters = take_steps(network, parameters, features[order], labels[order], settings, rng)[0]
+        return rows.select(["symbol", "shards"])[:1].append_column("parameters", pa.array([parameters.tobytes()]))
+
+    return run_segment
 
 
 def score_with_own_models(
@@ -89,9 +121,16 @@ def score_with_own_models(
             scored = scored.append_column(name, pa.array(network.predict(parameters, inputs)[:, 0]))
         return scored
 
-    each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    copies = own_models.select("symbol", each_shard, "parameters")
-    rows, models = (frame.repartition(tasks, *_SHARD_KEY).groupBy(*_SHARD_KEY) for frame in (samples, copies))
+    sides = samples, _copy_to_shards(own_models, tasks)
+    rows, models = (frame.repartition(tasks, *_SHARD_KEY).groupBy(*_SHARD_KEY) for frame in sides)
     schema = StructType(list(samples.drop("features").schema))
     schema.add("shared_prediction", "double").add("own_prediction", "double")
     return rows.cogroup(models).applyInArrow(score_one, schema)
+
+
+def _copy_to_shards(own_models: DataFrame, tasks: int) -> DataFrame:
+    """Each model once per shard, fanned out in two steps so that no task makes more than the root of its copies."""
+    lanes, last_shard = F.ceil(F.sqrt("shards")), F.col("shards") - 1
+    spread = own_models.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    shard = F.explode(F.sequence("lane", last_shard, lanes)).alias("shard")
+    return spread.repartition(tasks, "symbol", "lane").select("symbol", shard, "parameters")

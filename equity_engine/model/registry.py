@@ -14,7 +14,6 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from equity_engine.operators.scaling import Quartiles
 from equity_engine.schemas import LABEL, LOG_SCHEMAS
 from equity_engine.sources import files
 from equity_engine.sources.tables import Table, read_table
-from equity_engine.workspace import small_frame
+from equity_engine.workspace import for_each, small_frame
 
 METADATA_FILE = "model_metadata.json"
 
@@ -40,7 +39,7 @@ _SAVED = (
 
 def model_to_frame(spark: SparkSession, model: PriceModel) -> DataFrame:
     """The rows of a saved model."""
-    check_size(model.n_parameters)
+    check_size(spark, model.n_parameters)
     identity = model.version, model.name, model.registered_at
     hyperparameters = model.lstm_layers, model.lstm_dropout, model.learning_rate
     columns = model.features, model.quartiles.q1, model.quartiles.q3, model.labels
@@ -91,12 +90,10 @@ class Registry:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._tables: dict[tuple[str, int, str], Table] = {}
 
     def table(self, name: str, version: int, part: str = "model") -> Table:
         """A table that belongs to one version: the 'model' itself, its 'metrics' or its 'predictions'."""
-        table = Table(self.spark, self._name_folder(name), str(version), part)
-        return self._tables.setdefault((name, version, part), table)
+        return Table(self.spark, self._name_folder(name), str(version), part)
 
     def _name_folder(self, name: str) -> str:
         return join(self.folder, quote(name, safe="").replace(".", "%2E"))
@@ -112,7 +109,7 @@ class Registry:
 
     def version_tagged(self, name: str, tag: str | None) -> int | None:
         """The version that a run with this tag has already registered, if any."""
-        return next((version for version in self.versions(name) if tag in self.table(name, version).tags()), None)
+        return next((version for version in self.versions(name) if self.table(name, version).has(tag)), None)
 
     def register(self, model: PriceModel, version: int, tag: str | None = None) -> PriceModel:
         """Save a model as ``version``, and return it as loaded back."""
@@ -128,13 +125,13 @@ class Registry:
         return model_from_frame(self.table(name, version).read())
 
     def serve(self, model: PriceModel) -> None:
-        """Name a registered model in the metadata file, as ``[name, version]``."""
+        """Name a registered model in the metadata file, as ``[name, version]``, in one step."""
         files.write_text(self.spark, join(self.folder, METADATA_FILE), json.dumps([model.name, model.version]))
 
     def served(self) -> tuple[str, int] | None:
         """The name and version in the metadata file, if there is one."""
-        path = join(self.folder, METADATA_FILE)
-        return tuple(json.loads(files.read_text(self.spark, path))) if files.exists(self.spark, path) else None
+        text = files.read_text(self.spark, join(self.folder, METADATA_FILE))
+        return tuple(json.loads(text)) if text else None
 
 
 def highest_version(spark: SparkSession, catalog_folder: str) -> int:
@@ -153,19 +150,20 @@ def newest_quartiles(spark: SparkSession, catalog_folder: str) -> Quartiles:
 def load_catalog(spark: SparkSession, folder: str, newest: int | None = None) -> list[PriceModel]:
     """All of a catalog's models, or that many of the ``newest``, highest version first.
 
-    Their total size is checked from the descriptions before any weight is fetched.
+    Each one's size is checked from its description before any weight is fetched.
     """
     versions = read_table(spark, folder, "model_versions")
     rows = versions.collect() if newest is None else versions.orderBy(F.desc("model_version")).take(newest)
     if not rows:
         raise FileNotFoundError(f"No saved model in {folder}")
     descriptions = {row["model_version"]: row.asDict() for row in rows}
-    check_size(sum(map(_described_size, descriptions.values())))
-    tensors = read_table(spark, folder, "model_weights").where(F.col("model_version").isin(*descriptions)).toArrow()
-    return [
-        _assemble(descriptions[version], tensors.filter(pc.equal(tensors["model_version"], version)))
-        for version in sorted(descriptions, reverse=True)
-    ]
+    check_size(spark, max(map(_described_size, descriptions.values())))
+    tensors = read_table(spark, folder, "model_weights")
+
+    def load(version: int) -> PriceModel:
+        return _assemble(descriptions[version], tensors.where(F.col("model_version") == version).toArrow())
+
+    return list(for_each(spark, load, sorted(descriptions, reverse=True)).values())
 
 
 def _described_size(description: dict) -> int:
@@ -173,9 +171,13 @@ def _described_size(description: dict) -> int:
     return sum(rows * columns for rows, columns in shapes.values())
 
 
-def load_served_model(spark: SparkSession, folder: str) -> PriceModel:
-    """The model that a registry's metadata file names, or else the newest one of a catalog."""
+def load_served_model(spark: SparkSession, folder: str, name: str | None = None) -> PriceModel:
+    """A registry's highest version of ``name``; without one, what its metadata file names, or a catalog's newest."""
     registry = Registry(spark, folder)
+    if name is not None:
+        if not (versions := registry.versions(name)):
+            raise FileNotFoundError(f"No saved model named {name!r} in {folder}")
+        return registry.load(name, versions[-1])
     if served := registry.served():
         return registry.load(*served)
     try:

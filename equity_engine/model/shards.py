@@ -1,9 +1,9 @@
 """Samples packed into matrices on the executors, for algorithms that pass over them many times.
 
-Rows are shuffled once, by a hash of their values, so every shard is a random sample of the whole
-however skewed the symbols are. A pass is then a single stage: parameters go out by broadcast and
-one vector per task comes back through a tree of sums. Parameters never enter a plan, so the
-lineage does not grow, and a lost shard is rebuilt exactly as it was.
+Rows are numbered by a hash of their values and dealt out in whole batches, so every shard is a random
+sample of the whole however skewed the symbols are. A pass is then a single stage: parameters go out
+by broadcast and one vector per task comes back through a tree of sums. Parameters never enter a plan,
+so the lineage does not grow, and a lost shard is rebuilt exactly as it was.
 """
 
 import math
@@ -16,12 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equity_engine.model.transport import share, to_matrix
+from equity_engine.operators.ranking import POSITION, number_rows
+from equity_engine.operators.samples import BATCH_SIZE, random_key
 
-MIN_ROWS_PER_SHARD = 2_048
 MAX_SHARD_BYTES = 64 << 20
 
 # Descent at a constant rate keeps jittering; the mean of this many shards hardly does.
-_ENOUGH_TO_AVERAGE = 8
+DEFAULT_SHARDS = 8
+
+# An epoch moves the weights only as far as one shard's steps do, so a shard should have a few dozen batches.
+ROWS_PER_SHARD = 2_048
 
 _MAX_FAN_IN = 256
 _MAX_FAN_IN_BYTES = 256 << 20
@@ -30,7 +34,7 @@ _SUM_DDL = "shard bigint, total binary"
 
 
 class Shard(NamedTuple):
-    """Some of the rows, and a stable number from which to seed their random order."""
+    """Some of the rows, and the position of their first among all, which also seeds their random order."""
 
     number: int
     features: np.ndarray
@@ -40,22 +44,30 @@ class Shard(NamedTuple):
 Kernel = Callable[[np.ndarray, Shard], np.ndarray]
 
 
-def shard_count(samples: DataFrame, n_rows: int, row_width: int, min_rows: int = MIN_ROWS_PER_SHARD) -> int:
-    """About as many shards as there are cores; fewer if they would be tiny, and more if they would be large."""
-    wanted = max(samples.sparkSession.sparkContext.defaultParallelism, _ENOUGH_TO_AVERAGE)
-    return max(1, min(wanted, n_rows // min_rows), math.ceil(n_rows * row_width * 8 / (MAX_SHARD_BYTES / 2)))
+def shard_count(n_rows: int, row_width: int, wanted: int | None = None, rows_per_shard: int = ROWS_PER_SHARD) -> int:
+    """The ``wanted`` number of shards, or more if each would exceed half of ``MAX_SHARD_BYTES``.
+
+    The default is one shard per ``rows_per_shard``, up to ``DEFAULT_SHARDS``. The cluster has no say.
+    """
+    wanted = wanted or min(DEFAULT_SHARDS, math.ceil(n_rows / rows_per_shard))
+    return max(1, wanted, math.ceil(n_rows * (row_width + 2) * 8 / (MAX_SHARD_BYTES / 2)))
 
 
 class Shards:
-    """The ``features`` and ``labels`` arrays of ``samples`` in ``count`` partitions, cached until closed."""
+    """The ``features`` and ``labels`` arrays of stored ``samples`` in ``count`` partitions, cached until closed.
+
+    Batch ``b`` goes to shard ``b % count``, so of all shards' batches only the very last can be short.
+    """
 
-    def __init__(self, samples: DataFrame, count: int, fan_in: int = _MAX_FAN_IN):
+    def __init__(self, samples: DataFrame, count: int, batch_size: int = BATCH_SIZE, fan_in: int = _MAX_FAN_IN):
         self.spark = samples.sparkSession
         self.count = count
         self._fan_in = fan_in
-        key = F.shiftrightunsigned(F.xxhash64("features", "labels"), 1)
-        keyed = samples.select(key.alias("key"), "features", "labels")
-        spread = keyed.repartitionById(count, (F.col("key") % count).cast("int")).sortWithinPartitions("key")
+        keyed = samples.select(random_key(["features", "labels"]).alias("key"), "features", "labels")
+        pieces = keyed.withColumn("piece", F.floor(F.col("key") * count))
+        numbered = number_rows(pieces, [], "piece", keyed.columns).select(POSITION, "features", "labels")
+        shard_no = (F.floor(F.col(POSITION) / batch_size) % count).cast("int")
+        spread = numbered.repartitionById(count, shard_no).sortWithinPartitions(POSITION)
         self._packed = spread.mapInArrow(_pack, _SHARD_DDL).persist()
 
     def __enter__(self) -> "Shards":
@@ -85,6 +97,15 @@ class Shards:
             shared.destroy()
         return sum(vectors) if vectors else None
 
+    def rows(
+        self, kernel: Callable[[np.ndarray, Shard], pa.RecordBatch], parameters: np.ndarray, schema: str
+    ) -> DataFrame:
+        """The rows of ``kernel(parameters, shard)`` for all shards."""
+        shared = share(self.spark, parameters)
+        return self._packed.mapInArrow(
+            lambda batches: (kernel(shared.value, shard) for shard in _unpack(batches)), schema
+        )
+
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather a partition's rows into one shard, or several if it has grown beyond the bound."""
@@ -101,7 +122,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _as_shard(rows: pa.Table) -> pa.RecordBatch:
     matrices = {name: [to_matrix(rows[name]).tobytes()] for name in ("features", "labels")}
-    return pa.record_batch({"shard": [rows["key"][0].as_py()], "n_rows": pa.array([len(rows)], pa.int32()), **matrices})
+    header = {"shard": [rows[POSITION][0].as_py()], "n_rows": pa.array([len(rows)], pa.int32())}
+    return pa.record_batch(header | matrices)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:

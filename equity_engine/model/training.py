@@ -6,12 +6,14 @@ Spark stage thus does a whole epoch, and with a single shard this is ordinary se
 """
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from equity_engine.functions.numbers import precision_type
@@ -22,17 +24,23 @@ from equity_engine.model.shards import Shard, Shards, shard_count
 from equity_engine.operators.samples import BATCH_SIZE, pack
 from equity_engine.operators.scaling import Quartiles
 from equity_engine.schemas import LABEL
+from equity_engine.workspace import materialize
 
-# How often a random start is tried before constant predictions are accepted as the answer.
+# How often a random start may end in constant predictions before training gives up with an error.
 MAX_DRAWS = 5
 
+# Takes an epoch's number and a table of its steps.
+StepListener = Callable[[int, DataFrame], None]
+
+_STEPS = "step_no int, slot_no int, logged_at timestamp_ntz, predicted double, actual double"
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """Hyperparameters of a training run.
 
-    ``precision`` is that of the descent inside a task; averaging and scoring always use float64.
-    ``shards`` fixes the parallelism, which makes a run repeatable on a cluster of another size.
+    ``precision`` is that of the descent and of the resulting model's predictions. ``shards`` overrides
+    the rule of ``shard_count``; with or without it, a seed gives the same model on any cluster.
     """
 
     epochs: int = 100
@@ -43,7 +51,7 @@ class TrainingSettings:
     lstm_dropout: float = 0.0
     loss: Loss = ABSOLUTE_ERROR
     seed: int = 0
-    precision: str = "float32"
+    precision: str = "float64"
     shards: int | None = None
 
     def __post_init__(self):
@@ -56,6 +64,9 @@ class TrainingSettings:
         return {**vars(self), "loss": self.loss.name}
 
 
+FULL_RUN = TrainingSettings()
+
+
 class EpochMetrics(NamedTuple):
     """Means over an epoch's rows, each as predicted when its batch came up. Accuracy is a mean over batches."""
 
@@ -93,25 +104,38 @@ def successor_of(model: PriceModel) -> PriceModel:
 
 
 def shard_samples(
-    rows: DataFrame, model: PriceModel, n_rows: int, count: int | None = None, *, scale: bool = True
+    rows: DataFrame, model: PriceModel, n_rows: int, settings: TrainingSettings = FULL_RUN, *, scale: bool = True
 ) -> Shards:
     """The model's inputs and labels in ``rows``, packed for training."""
     samples = rows.select(model.inputs(rows, scale=scale).alias("features"), pack(model.labels).alias("labels"))
-    return Shards(samples, count or shard_count(samples, n_rows, len(model.features) + len(model.labels)))
+    count = shard_count(n_rows, len(model.features) + len(model.labels), settings.shards)
+    return Shards(samples, count, settings.batch_size)
 
 
 def descend(
     network: RowNetwork, parameters: np.ndarray, shard: Shard, settings: TrainingSettings, epoch_no: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One epoch over one shard: the new parameters, and the predictions and labels in the order visited.
+    """One epoch over one shard: the new parameters, and the predictions and labels in the order visited."""
+    rng = np.random.default_rng([settings.seed, epoch_no, shard.number])
+    order = rng.permutation(len(shard.labels)) if settings.shuffle else slice(None)
+    labels = shard.labels[order]
+    return *take_steps(network, parameters, shard.features[order], labels, settings, rng), labels
+
+
+def take_steps(
+    network: RowNetwork,
+    parameters: np.ndarray,
+    features: np.ndarray,
+    labels: np.ndarray,
+    settings: TrainingSettings,
+    rng: np.random.Generator,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Plain descent over the rows as they come: the new parameters, and each row's prediction before its step.
 
     A NaN label marks a day without trading in a sequence, and adds nothing to the loss.
     """
-    rng = np.random.default_rng([settings.seed, epoch_no, shard.number])
-    order = rng.permutation(len(shard.labels)) if settings.shuffle else slice(None)
-    features, labels = shard.features[order].astype(settings.precision), shard.labels[order]
-    parameters, predictions, known = parameters.astype(settings.precision), np.empty_like(labels), ~np.isnan(labels)
-    step = np.empty_like(parameters)
+    features, parameters = features.astype(settings.precision), parameters.astype(settings.precision)
+    step, predictions, known = np.empty_like(parameters), np.empty_like(labels), ~np.isnan(labels)
     weights, steps = network.views(parameters), network.views(step)
     for start in range(0, len(labels), settings.batch_size):
         batch = slice(start, start + settings.batch_size)
@@ -119,7 +143,7 @@ def descend(
         slope = np.where(known[batch], settings.loss.slope(predictions[batch], labels[batch]), 0)
         backward((slope * (settings.learning_rate / known[batch].sum())).astype(settings.precision), steps)
         parameters -= step
-    return parameters, predictions, labels
+    return parameters, predictions
 
 
 class _Tally(NamedTuple):
@@ -158,14 +182,41 @@ def _epoch_sums(
     return np.concatenate([_tally(predictions, labels, settings), len(labels) * trained.astype(np.float64)])
 
 
+def _epoch_steps(
+    network: RowNetwork, settings: TrainingSettings, epoch_no: int, parameters: np.ndarray, shard: Shard
+) -> pa.RecordBatch:
+    """The shard's epoch once more, row by row. Batches that ran side by side get consecutive numbers."""
+    _, predictions, labels = descend(network, parameters, shard, settings, epoch_no)
+    turns, slots = np.divmod(np.arange(len(labels), dtype=np.int32), settings.batch_size)
+    return pa.record_batch(
+        {
+            "step_no": turns * settings.shards + shard.number // settings.batch_size,
+            "slot_no": slots,
+            "logged_at": pa.repeat(datetime.now(UTC).replace(tzinfo=None), len(labels)),
+            "predicted": predictions[:, 0],
+            "actual": labels[:, 0],
+        }
+    )
+
+
 def run_epochs(
-    shards: Shards, model: PriceModel, settings: TrainingSettings, network: RowNetwork | None = None
+    shards: Shards,
+    model: PriceModel,
+    settings: TrainingSettings,
+    network: RowNetwork | None = None,
+    on_steps: StepListener | None = None,
 ) -> Iterator[PriceModel]:
-    """The model after each of the epochs that it still lacks. It carries its history, so it is its own checkpoint."""
+    """The model after each of the epochs that it still lacks. It carries its history, so it is its own checkpoint.
+
+    For ``on_steps`` each epoch is replayed in a pass of its own, which cannot change a weight.
+    """
     network = network or model.row_network()
     settings = replace(settings, lstm_layers=model.lstm_layers, lstm_dropout=model.lstm_dropout, shards=shards.count)
     for epoch_no in range(len(history_of(model)), settings.epochs):
         totals = shards.total(partial(_epoch_sums, network, settings, epoch_no), network.flatten(model.weights))
+        if on_steps:
+            replay = partial(_epoch_steps, network, settings, epoch_no)
+            on_steps(epoch_no, materialize(shards.rows(replay, network.flatten(model.weights), _STEPS), "steps"))
         weights, metrics = model.weights, EpochMetrics(epoch_no, 0)
         if totals is not None:
             if not np.isfinite(totals).all():
@@ -179,23 +230,32 @@ def run_epochs(
 
 
 def training_run(
-    shards: Shards, model: PriceModel, settings: TrainingSettings, network: RowNetwork | None = None
+    shards: Shards,
+    model: PriceModel,
+    settings: TrainingSettings,
+    network: RowNetwork | None = None,
+    on_steps: StepListener | None = None,
 ) -> Iterator[PriceModel]:
     """``run_epochs``, beginning again with new random weights if a random start ends in constant predictions."""
     while True:
-        for model in run_epochs(shards, model, settings, network):
+        for model in run_epochs(shards, model, settings, network, on_steps):
             yield model
-        next_draw = model.training.get("draw", MAX_DRAWS) + 1
-        if next_draw >= MAX_DRAWS or not has_collapsed(shards, model):
+        if "draw" not in model.training or not has_collapsed(shards, model):
             return
-        model = untrained_model(model.quartiles, settings, model.labels, model.name, next_draw)
+        if (draws := model.training["draw"] + 1) >= MAX_DRAWS:
+            raise ArithmeticError(f"{draws} random starts all ended in constant predictions; lower the learning rate")
+        model = untrained_model(model.quartiles, settings, model.labels, model.name, draws)
 
 
 def train(
-    shards: Shards, model: PriceModel, settings: TrainingSettings, network: RowNetwork | None = None
+    shards: Shards,
+    model: PriceModel,
+    settings: TrainingSettings,
+    network: RowNetwork | None = None,
+    on_steps: StepListener | None = None,
 ) -> PriceModel:
     """The final model of a ``training_run``."""
-    return deque(training_run(shards, model, settings, network), maxlen=1).pop()
+    return deque(training_run(shards, model, settings, network, on_steps), maxlen=1).pop()
 
 
 def has_collapsed(shards: Shards, model: PriceModel) -> bool:

@@ -5,20 +5,22 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-# A model's size follows from its number of features, never from the number of rows. This bound,
-# 512 MB of doubles or about 150 features, is checked before any model is collected or broadcast.
-MAX_PARAMETERS = 64 << 20
+# A model's size follows from its number of features, never from the number of rows. Each model is held
+# to this setting before it is collected or broadcast. The default is 2 GB of doubles, about 300 features.
+MAX_PARAMETERS_SETTING = "spark.equityEngine.maxModelParameters"
+DEFAULT_MAX_PARAMETERS = 256 << 20
 
 
-def check_size(n_parameters: int) -> None:
+def check_size(spark: SparkSession, n_parameters: int) -> None:
     """Refuse a model that is too large to hold in one process."""
-    if n_parameters > MAX_PARAMETERS:
-        raise ValueError(f"{n_parameters} parameters exceed the limit of {MAX_PARAMETERS}; drop some features")
+    limit = int(spark.conf.get(MAX_PARAMETERS_SETTING, str(DEFAULT_MAX_PARAMETERS)))
+    if n_parameters > limit:
+        raise ValueError(f"{n_parameters} parameters exceed the limit of {limit} in {MAX_PARAMETERS_SETTING}")
 
 
 def share(spark: SparkSession, parameters: np.ndarray) -> Broadcast:
     """Broadcast a parameter vector of checked size."""
-    check_size(parameters.size)
+    check_size(spark, parameters.size)
     return spark.sparkContext.broadcast(parameters)
 
 

@@ -10,21 +10,35 @@ from pyspark.sql import functions as F
 
 from equity_engine.model import per_symbol
 from equity_engine.model.price_model import PriceModel
-from equity_engine.model.registry import Registry, load_catalog, load_served_model, model_from_frame, model_to_frame
+from equity_engine.model.registry import (
+    Registry,
+    highest_version,
+    load_catalog,
+    load_served_model,
+    model_from_frame,
+    model_to_frame,
+)
 from equity_engine.model.training import TrainingSettings, descend_full_batch, shard_samples, successor_of, train
-from equity_engine.operators.features import DEFAULT_SPEC, KEYED_SPEC, FeatureSpec
+from equity_engine.operators.features import DEFAULT_SPEC, KEYED_SPEC, FeatureSpec, feature_rows
 from equity_engine.operators.metrics import Metrics
 from equity_engine.operators.samples import TEST, TRAIN, random_split, split_groups, with_samples
+from equity_engine.plans.backfill import merge_responses
 from equity_engine.plans.evaluation import HOLDOUT_METRICS, score_with_each
 from equity_engine.plans.ingestion import ingest_logged_runs
-from equity_engine.plans.preparation import spread_feature_rows, stored_feature_rows
-from equity_engine.schemas import BAR_KEY, CLOCK, LABEL
-from equity_engine.sources.tables import Table
-from equity_engine.workspace import concurrently, materialize, new_folder, small_frame
+from equity_engine.plans.preparation import prepare, spread_feature_rows, stored_feature_rows
+from equity_engine.plans.training import SHORT_RUN, report_card, train_model
+from equity_engine.schemas import BAR_KEY, CLOCK, LABEL, STATEMENT_KINDS
+from equity_engine.sources.tables import Table, read_raw_tables, read_table
+from equity_engine.workspace import concurrently, materialize, new_folder, scratch_space, small_frame
 
 ADAPTATION = TrainingSettings(epochs=10, learning_rate=0.001)
 CONTINUATION = TrainingSettings(epochs=3)
 
+_WIDER_FEATURES = (
+    "feature string, is_new boolean, q1 double, q3 double, "
+    "n_rows bigint, model_version bigint, test_loss double, baseline_loss double"
+)
+
 
 def _stored_rows_and_model(
     spark: SparkSession, raw_folder: str, model_folder: str, spec: FeatureSpec = DEFAULT_SPEC
@@ -70,19 +84,23 @@ def adapt_to_symbols(
         lambda: Table(spark, folder, "shared_model").replace(model_to_frame(spark, shared)),
     )
     samples = with_samples(split, model.quartiles)
-    trained = per_symbol.train_shards(samples.where(F.col("split") == TRAIN), model, settings, tasks)
-    trained = symbol_models.replace(trained.withColumn("is_final", F.col("shards") == 1))
-    averaged = per_symbol.average_shards(trained.where(~F.col("is_final")), settings.precision)
-    symbol_models.append(averaged.withColumn("is_final", F.lit(True)))
+    known = samples.where(F.col("split") == TRAIN)
+    with scratch_space(spark):
+        _, large = concurrently(
+            spark,
+            lambda: symbol_models.replace(per_symbol.train_small_symbols(known, model, settings, tasks)),
+            partial(per_symbol.train_large_symbols, known, model, settings, rows_per_shard),
+        )
+        if large is not None:
+            symbol_models.append(large)
 
     shown = samples.select(*BAR_KEY, LABEL, "split", "shard", "features")
-    own_models = symbol_models.read().where("is_final")
-    return per_symbol.score_with_own_models(shown, own_models, model, settings.precision, tasks).drop("shard")
+    return per_symbol.score_with_own_models(shown, symbol_models.read(), model, settings.precision, tasks).drop("shard")
 
 
 def load_symbol_model(spark: SparkSession, folder: str, symbol: str) -> PriceModel:
     """One of the models that ``adapt_to_symbols`` saved."""
-    found = Table(spark, folder, "symbol_models").read().where(F.col("is_final") & (F.col("symbol") == symbol)).first()
+    found = Table(spark, folder, "symbol_models").read().where(F.col("symbol") == symbol).first()
     if found is None:
         raise KeyError(f"No model for symbol {symbol!r} in {folder}")
     shared = model_from_frame(Table(spark, folder, "shared_model").read())
@@ -104,7 +122,7 @@ def challenge(
     Both models' test metrics are appended to the registry's table ``challenges``.
     """
     split = random_split(rows, settings.seed)
-    with shard_samples(split.side(TRAIN), served, split.train_rows, settings.shards) as shards:
+    with shard_samples(split.side(TRAIN), served, split.train_rows, settings) as shards:
         models = {"old_prediction": served, "new_prediction": train(shards, successor_of(served), settings)}
     predictions = (model.prediction(rows).alias(name) for name, model in models.items())
     scored = materialize(split.rows.select(CLOCK, "cik", LABEL, "split", *predictions), "challenge")
@@ -126,6 +144,28 @@ def retrain_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return challenge(*_stored_rows_and_model(spark, raw_folder, data_dir), Registry(spark, new_folder(spark, "models")))
 
 
+def retrain_with_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widen the statements by whatever the provider has added, train a model on all of it, and list its features.
+
+    Statements that lack a new figure are incomplete and drop out. If no row is left, nothing is registered.
+    """
+    raw_folder, clean_folder, model_folder = (new_folder(spark, purpose) for purpose in ("raw", "clean", "models"))
+    stored = read_raw_tables(spark, data_dir)
+    statements = {kind: stored[kind] for kind in STATEMENT_KINDS}
+    merge_responses(read_table(spark, data_dir, "api_responses"), statements, raw_folder, widen=True)
+    n_rows = prepare(spark, stored | read_raw_tables(spark, raw_folder, STATEMENT_KINDS), clean_folder).rows.count()
+    features = []
+    if n_rows:
+        above = highest_version(spark, data_dir)
+        model, predictions, _ = train_model(spark, clean_folder, model_folder, SHORT_RUN, above_version=above)
+        card, known = report_card(predictions), feature_rows(stored).columns
+        features = [
+            (name, name not in known, q1, q3, n_rows, model.version, card.test_loss, card.baseline_loss)
+            for name, q1, q3 in zip(model.features, model.quartiles.q1, model.quartiles.q3)
+        ]
+    return small_frame(spark, features, _WIDER_FEATURES)
+
+
 def move_models(models: Sequence[PriceModel], registry: Registry) -> list[PriceModel]:
     """Register models under their own names and versions, serve the newest, and return them as loaded back."""
     moved = concurrently(registry.spark, *(partial(registry.register, model, model.version) for model in models))

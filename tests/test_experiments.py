@@ -6,19 +6,24 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from equity_engine.model import per_symbol
+from equity_engine.model.linear import fit_least_absolute
 from equity_engine.model.registry import Registry, load_served_model
-from equity_engine.model.training import TrainingSettings
-from equity_engine.operators.features import KEYED_SPEC
+from equity_engine.model.shards import Shards
+from equity_engine.model.training import TrainingSettings, untrained_model
+from equity_engine.operators.samples import with_samples
+from equity_engine.operators.scaling import Quartiles
 from equity_engine.operators.sequences import day_sequences, trading_days
 from equity_engine.plans import experiments, retraining
 from equity_engine.plans.preparation import scale_features, stored_feature_rows
 from equity_engine.plans.preparation_sql import EXACTLY_SCALED_ROWS, FEATURE_ROWS, FEATURES, KEYED_FEATURE_ROWS
 from equity_engine.sources.tables import Table
-from equity_engine.workspace import small_frame
+from equity_engine.workspace import for_each, materialize, small_frame
 from tests.builders import bar, raw_tables, statement
 from tests.comparison import assert_beats_median, assert_same_rows, run_sql, run_together, tuples
-from tests.textbook import TextbookModel
+from tests.textbook import TextbookModel, gradient_step
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +35,7 @@ def result_of(spark, sample_dir):
         experiments.train_on_sequences,
         retraining.train_per_symbol,
         retraining.retrain_after_ingest,
+        retraining.retrain_with_new_fields,
     )
 
 
@@ -126,18 +132,44 @@ def test_own_models_beat_the_shared_one(result_of, sample_dir):
     assert held_out_error(result, "own_prediction") <= 0.8 * held_out_error(result, "shared_prediction")
 
 
-def test_a_sharded_symbols_model_is_its_own_and_can_be_loaded(spark, odd_dir, folder):
-    rows, model = stored_feature_rows(spark, odd_dir, KEYED_SPEC), load_served_model(spark, odd_dir)
-    hot = rows.groupBy("symbol").count().orderBy("count").tail(1)[0].symbol
-    is_hot, settings = f"symbol = '{hot}'", replace(retraining.ADAPTATION, epochs=2)
-
-    together = retraining.adapt_to_symbols(rows, model, f"{folder}/all", settings, rows_per_shard=200).where(is_hot)
-    alone = retraining.adapt_to_symbols(rows.where(is_hot), model, f"{folder}/one", settings, rows_per_shard=200)
-    assert_same_rows(together, alone, tolerance=1e-6)
-    rescored = retraining.load_symbol_model(spark, f"{folder}/all", hot).score(rows.where(is_hot))
-    assert_same_rows(rescored.select("prediction").toDF("own_prediction"), together.select("own_prediction"))
+def test_a_large_symbol_gets_plain_serial_descent_whatever_the_segments(spark, folder):
+    rng, quartiles = np.random.default_rng(0), Quartiles(("a", "b", "c"), (0.0,) * 3, (1.0,) * 3)
+    sizes, settings = {"HOT": 10_500, "WARM": 1_300, "ONE": 1}, replace(retraining.ADAPTATION, epochs=2)
+    records = [(name, str(n), *rng.normal(1, 1, 4).tolist()) for name, size in sizes.items() for n in range(size)]
+    rows = small_frame(
+        spark, records, "symbol string, trade_date string, a double, b double, c double, close_price double"
+    )
+    rows, model = materialize(rows, "rows"), untrained_model(quartiles, settings)
+
+    def adapted(shard: int) -> pd.DataFrame:
+        return retraining.adapt_to_symbols(rows, model, f"{folder}/{shard}", settings, shard).toPandas()
+
+    whole, *segmented = for_each(spark, adapted, (20_000, 4_000, 1_000)).values()
+    for result in segmented:
+        assert_same_rows(result, whole)
+
+    visits = with_samples(rows, quartiles).select("*", F.inline(per_symbol.visits(settings))).toPandas()
+    weights, known = model.weights, whole.query("symbol == 'HOT' and split == 'train'")
+    for _, epoch in visits.merge(known).sort_values("turn").groupby("epoch_no"):
+        for batch in (epoch[start : start + 64] for start in range(0, len(epoch), 64)):
+            weights = gradient_step(weights, np.stack(batch.features), batch.close_price.to_numpy(), 0.001)
+    saved = retraining.load_symbol_model(spark, f"{folder}/1000", "HOT")
+    for name, tensor in weights.items():
+        np.testing.assert_allclose(saved.weights[name], tensor, atol=1e-9, err_msg=name)
     with pytest.raises(KeyError, match="ODD"):
-        retraining.load_symbol_model(spark, f"{folder}/one", "ODD")
+        retraining.load_symbol_model(spark, f"{folder}/1000", "ODD")
+
+
+def test_a_linear_fit_that_does_not_converge_is_an_error(spark):
+    samples = spark.range(50).selectExpr("array(double(id)) AS features", "array(sqrt(id)) AS labels")
+    with Shards(samples, 1) as shards, pytest.raises(ArithmeticError, match="2 passes"):
+        fit_least_absolute(shards, 1, max_passes=2)
+
+
+def test_figures_that_the_provider_added_become_features(result_of):
+    features = result_of(retraining.retrain_with_new_fields).to_pandas()
+    assert set(features.feature[~features.is_new]) == set(FEATURES) and features.is_new.any()
+    assert (features.q1 <= features.q3).all() and set(features.model_version) == {4}
 
 
 def test_retraining_after_an_ingest_is_promoted(result_of, sample_dir):

@@ -9,11 +9,21 @@ import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.sql import functions as F
 
+from equity_engine.model import training as descent
 from equity_engine.model import transport
 from equity_engine.model.estimators import PriceRegressor, QuartileScaler
-from equity_engine.model.registry import METADATA_FILE, Registry, load_served_model, model_from_frame, model_to_frame
-from equity_engine.model.shards import Shards
+from equity_engine.model.registry import (
+    METADATA_FILE,
+    Registry,
+    load_catalog,
+    load_served_model,
+    model_from_frame,
+    model_to_frame,
+)
+from equity_engine.model.shards import Shards, shard_count
+from equity_engine.model.step_log import StepLog
 from equity_engine.model.training import (
     TrainingSettings,
     descend_full_batch,
@@ -25,15 +35,17 @@ from equity_engine.model.training import (
 )
 from equity_engine.operators.samples import with_samples
 from equity_engine.operators.scaling import Quartiles
-from equity_engine.plans import training
+from equity_engine.plans import evaluation, training
 from equity_engine.plans.preparation import prepare
 from equity_engine.plans.preparation_sql import FEATURE_ROWS
+from equity_engine.sources import files
+from equity_engine.sources.tables import Table
 from equity_engine.workspace import small_frame
 from tests.comparison import assert_beats_median, assert_same_rows, run_sql, run_together, tuples
 from tests.textbook import run_network
 
 UNIT = Quartiles(("a", "b", "c"), (0.0,) * 3, (1.0,) * 3)
-QUICK = TrainingSettings(epochs=2, batch_size=16, precision="float64")
+QUICK = TrainingSettings(epochs=2, batch_size=16, shards=3)
 INPUTS = np.random.default_rng(0).normal(size=(300, 3))
 CLOSES = 3 + 2 * INPUTS[:, 0]
 
@@ -68,6 +80,15 @@ def result_of(spark, sample_dir):
     )
 
 
+def deadened(model):
+    """The model with a layer whose units never fire."""
+    return replace(model, weights={**model.weights, "dense3_b": np.full_like(model.weights["dense3_b"], -1e9)})
+
+
+def lose_power(*_):
+    raise OSError("power cut")
+
+
 def assert_same_weights(left, right, tolerance=0.0):
     assert left.weights.keys() == right.weights.keys()
     for name, tensor in left.weights.items():
@@ -75,7 +96,7 @@ def assert_same_weights(left, right, tolerance=0.0):
 
 
 def test_sums_come_whole_through_the_tree(rows):
-    with Shards(with_samples(rows, UNIT), count=11, fan_in=3) as shards:
+    with Shards(with_samples(rows, UNIT), count=11, batch_size=8, fan_in=3) as shards:
         total = shards.total(lambda factors, shard: shard.features.sum(axis=0) * factors, np.arange(3.0))
     np.testing.assert_allclose(total, INPUTS.sum(axis=0) * np.arange(3.0))
 
@@ -84,7 +105,7 @@ def test_a_full_batch_step_follows_the_textbook_gradient(rows, start):
     def loss(weights):
         return np.abs(run_network(weights, INPUTS[None]).ravel() - CLOSES).mean()
 
-    with shard_samples(rows, start, len(INPUTS), count=4) as shards:
+    with shard_samples(rows, start, len(INPUTS), replace(QUICK, shards=4)) as shards:
         stepped, fits = descend_full_batch(shards, start, steps=1, learning_rate=0.5)
         averaged = train(shards, start, replace(QUICK, epochs=1, batch_size=1_000, learning_rate=0.5))
     assert [fit.loss for fit in fits] == pytest.approx([loss(start.weights), loss(stepped.weights)])
@@ -97,7 +118,7 @@ def test_a_full_batch_step_follows_the_textbook_gradient(rows, start):
 
 def test_training_depends_on_the_seed_and_not_on_the_layout(rows, start):
     def trained(frame, **changes):
-        with shard_samples(frame, start, len(INPUTS), count=3) as shards:
+        with shard_samples(frame, start, len(INPUTS), QUICK) as shards:
             return train(shards, start, replace(QUICK, **changes))
 
     first = trained(rows)
@@ -107,8 +128,25 @@ def test_training_depends_on_the_seed_and_not_on_the_layout(rows, start):
     assert seen == [(300, pytest.approx(CLOSES.mean()))] * 2
 
 
+def test_the_number_of_shards_follows_only_from_the_data():
+    assert [shard_count(n_rows, 14) for n_rows in (0, 5_000, 10**6, 2**30)] == [1, 3, 8, 4_096]
+
+
+def test_training_gives_up_loudly_if_every_start_collapses(rows, start, monkeypatch):
+    monkeypatch.setattr(descent, "untrained_model", lambda *arguments: deadened(untrained_model(*arguments)))
+    with shard_samples(rows, start, len(INPUTS), QUICK) as shards, pytest.raises(ArithmeticError, match="5 random"):
+        train(shards, deadened(start), replace(QUICK, epochs=1))
+
+
+def test_a_redrawn_run_is_still_stopped_halfway(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(training, "untrained_model", lambda *arguments: deadened(untrained_model(*arguments)))
+    monkeypatch.setattr(training, "SHORT_RUN", TrainingSettings(epochs=4, shards=2))
+    curve = training.resume_training(spark, odd_dir).orderBy("epoch_no").collect()
+    assert [epoch.attempt for epoch in curve] == [1, 1, 2, 2]
+
+
 def test_a_start_that_ends_in_constant_predictions_is_redrawn(rows, start):
-    dead = replace(start, weights={**start.weights, "dense3_b": np.full((3, 1), -1e3)})
+    dead = deadened(start)
     with shard_samples(rows, dead, len(INPUTS)) as shards:
         model = train(shards, dead, QUICK)
     assert model.training["draw"] > 0 and len(history_of(model)) == QUICK.epochs
@@ -121,7 +159,7 @@ def test_divergence_is_reported(rows, start):
 
 
 def test_lost_shards_are_rebuilt_as_they_were(spark, rows, start):
-    with shard_samples(rows, start, len(INPUTS), count=3) as shards:
+    with shard_samples(rows, start, len(INPUTS), QUICK) as shards:
         undisturbed = train(shards, start, QUICK)
         for disturbed in run_epochs(shards, start, QUICK):
             spark.catalog.clearCache()
@@ -148,15 +186,58 @@ def test_a_registered_model_comes_back_whole_and_is_never_overwritten(spark, fol
         registry.register(model, 4)
 
 
-def test_damaged_or_oversized_models_are_refused(spark, start, monkeypatch):
+def test_damaged_or_oversized_models_are_refused(spark, start, odd_dir):
     saved = model_to_frame(spark, start)
     with pytest.raises(ValueError, match="dense2_w"):
         model_from_frame(saved.where("tensor != 'dense2_w'"))
     with pytest.raises(ValueError, match="shape"):
         model_from_frame(saved.withColumn("n_rows", saved.n_rows + 1))
-    monkeypatch.setattr(transport, "MAX_PARAMETERS", 100)
-    with pytest.raises(ValueError, match="limit"):
-        start.predictor(spark)
+    largest = max(model.n_parameters for model in load_catalog(spark, odd_dir))
+    try:
+        spark.conf.set(transport.MAX_PARAMETERS_SETTING, largest)
+        assert len(load_catalog(spark, odd_dir)) == 3
+        spark.conf.set(transport.MAX_PARAMETERS_SETTING, 100)
+        with pytest.raises(ValueError, match="limit"):
+            start.predictor(spark)
+    finally:
+        spark.conf.unset(transport.MAX_PARAMETERS_SETTING)
+
+
+def test_a_promotion_that_is_cut_off_leaves_the_old_model_served(spark, folder, start, monkeypatch):
+    registry = Registry(spark, folder)
+    registry.serve(registry.register(start, 1))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(files, "move", lose_power)
+        registry.serve(replace(start, version=2))
+    assert load_served_model(spark, folder).version == 1
+
+
+def test_the_metrics_are_those_of_the_logged_steps_and_logging_changes_no_weight(spark, rows, start, folder):
+    with_zeros = rows.withColumn("close_price", F.when(rows.b > 1, 0.0).otherwise(rows.close_price))
+    Table(spark, folder, "clean").replace(UNIT.apply(with_zeros))
+    settings, models = replace(QUICK, batch_size=25), f"{folder}/models"
+    model, _, metrics = training.train_model(spark, folder, models, settings, step_log=StepLog(folder, 7))
+    assert_same_weights(model, training.train_model(spark, folder, models, settings).model)
+
+    log = pd.read_parquet(f"{folder}/prediction_log").sort_values(["step_no", "slot_no"])
+    log = log.assign(
+        error=(log.predicted - log.actual).abs(), ratio=100 * log.predicted / log.actual.replace(0, np.nan)
+    )
+    for reported in metrics.collect():
+        is_test = reported.phase == "test"
+        steps = log[(log.run_phase == reported.phase) & (log.epoch_no == (1 if is_test else reported.epoch_no))]
+        places = [divmod(row, 1 if is_test else 25) for row in range(60 if is_test else 240)]
+        assert list(zip(steps.step_no, steps.slot_no)) == places and (steps.actual == 0).any()
+        accuracy = steps.groupby("step_no").ratio.mean().abs().mean()
+        assert reported[3:] == pytest.approx(
+            (steps.error.mean(), accuracy, steps.predicted.mean(), steps.actual.mean())
+        )
+
+    first_steps = log.query("run_phase == 'train' and epoch_no == 0 and step_no < 3 and actual != 0")
+    untrained = dict(zip(CLOSES, run_network(start.weights, INPUTS[None]).ravel()))
+    assert list(first_steps.predicted) == pytest.approx([untrained[close] for close in first_steps.actual])
+    assert_same_rows(evaluation.batch_metrics(spark, folder), Table(spark, folder, "batch_metrics").read())
+    assert tuples(evaluation.run_test_metrics(spark, folder)["train_run_id", "test_rows", "last_epoch"]) == [(7, 60, 1)]
 
 
 def test_training_registers_the_model_with_its_metrics(spark, clean_folder, folder):
@@ -177,13 +258,15 @@ def test_training_registers_the_model_with_its_metrics(spark, clean_folder, fold
     assert metrics.where("phase = 'test'").first().loss == pytest.approx(test_loss)
 
 
-def test_a_resumed_run_equals_an_unbroken_one(spark, clean_folder, folder):
+def test_a_resumed_run_equals_an_unbroken_one(spark, clean_folder, folder, monkeypatch):
     def run(name, settings=TrainingSettings(epochs=3, shards=2), **limit):
         return training.train_with_checkpoints(spark, clean_folder, f"{folder}/{name}", settings, **limit)
 
     unbroken = run("unbroken")
-    run("broken", max_epochs=2)
-    max(Path(folder).glob("broken/checkpoints/*/_SUCCESS")).unlink()
+    run("broken", max_epochs=1)
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(files, "move", lose_power)
+        run("broken")
     with pytest.raises(ValueError, match="seed"):
         run("broken", TrainingSettings(epochs=3, seed=9))
     resumed = run("broken", TrainingSettings(epochs=3))

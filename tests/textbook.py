@@ -29,6 +29,26 @@ def run_network(weights: dict, days: np.ndarray) -> np.ndarray:
     return np.array(outputs)
 
 
+def gradient_step(weights: dict, inputs: np.ndarray, labels: np.ndarray, rate: float) -> dict:
+    """A one-layer network after one step of descent on the mean absolute error of one-step sequences."""
+    z = inputs @ weights["lstm1_wx"].T + weights["lstm1_bx"].T + weights["lstm1_bh"].T
+    i, _, g, o = (gate(part) for gate, part in zip((sigmoid, sigmoid, np.tanh, sigmoid), np.split(z, 4, axis=1)))
+    squashed = np.tanh(i * g)
+    layers = [o * squashed]
+    for dense in range(1, 5):
+        values = layers[-1] @ weights[f"dense{dense}_w"].T + weights[f"dense{dense}_b"].T
+        layers.append(np.maximum(values, 0) if dense < 4 else values)
+
+    slope, gradients = np.sign(layers[4] - labels[:, None]) / len(labels), {}
+    for dense in range(4, 0, -1):
+        gradients[f"dense{dense}_w"], gradients[f"dense{dense}_b"] = slope.T @ layers[dense - 1], slope.sum(0)[:, None]
+        slope = slope @ weights[f"dense{dense}_w"] * (layers[dense - 1] > 0 if dense > 1 else 1)
+    at_cell = slope * o * (1 - squashed**2)
+    at_z = np.hstack([at_cell * g * i * (1 - i), 0 * i, at_cell * i * (1 - g**2), slope * squashed * o * (1 - o)])
+    gradients |= {"lstm1_wx": at_z.T @ inputs, "lstm1_bx": at_z.sum(0)[:, None], "lstm1_bh": at_z.sum(0)[:, None]}
+    return {name: tensor - rate * gradients.get(name, 0) for name, tensor in weights.items()}
+
+
 class TextbookModel:
     """A model of a catalog, read with pandas; by default the newest."""
 
