@@ -2,33 +2,40 @@
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from equity_engine.functions.numbers import PRECISIONS
-from equity_engine.model.training import TrainingSettings
+from equity_engine.model.price_model import DEFAULT_NAME
+from equity_engine.model.step_log import StepLog
+from equity_engine.model.training import FULL_RUN, TrainingSettings
 from equity_engine.operators.features import FeatureSpec
 from equity_engine.operators.scaling import DEFAULT_TOLERANCE
 from equity_engine.plans.chain import Folders, run_chain
-from equity_engine.plans.forecasting import forecast
+from equity_engine.plans.forecasting import forecast, forecast_live
 from equity_engine.plans.ingestion import ingest, symbol_lists
 from equity_engine.plans.preparation import prepare
-from equity_engine.plans.training import FULL_RUN, train_model
+from equity_engine.plans.training import train_model
 from equity_engine.session import session_builder
 from equity_engine.sources.providers import ExportProvider, LiveProvider, LoggedProvider, Provider
 from equity_engine.sources.service import KEY_VARIABLE, RemoteService
 from equity_engine.sources.tables import read_raw_tables, read_table
 
-_HYPERPARAMETERS = ("epochs", "batch_size", "learning_rate", "lstm_layers", "lstm_dropout", "seed")
+_HYPERPARAMETERS = ("epochs", "batch_size", "learning_rate", "lstm_layers", "lstm_dropout", "seed", "shards")
 
 
 def _runs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return symbol_lists(spark, *options.symbols) if options.symbols else read_table(spark, options.runs, "ingest_runs")
 
 
+def _service(options: argparse.Namespace) -> RemoteService:
+    return RemoteService(options.service_url, calls_per_minute=options.calls_per_minute)
+
+
 def _provider(spark: SparkSession, options: argparse.Namespace) -> Provider:
     if options.service_url:
-        return LiveProvider(RemoteService(options.service_url, calls_per_minute=options.calls_per_minute))
+        return LiveProvider(_service(options), options.landing)
     if options.exports:
         return ExportProvider(read_table(spark, options.exports, "csv_exports"))
     return LoggedProvider(read_table(spark, options.responses, "api_responses"))
@@ -39,7 +46,16 @@ def _stored(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataF
 
 
 def _settings(options: argparse.Namespace) -> TrainingSettings:
-    return TrainingSettings(shuffle=options.shuffle, **{name: getattr(options, name) for name in _HYPERPARAMETERS})
+    return TrainingSettings(**{name: getattr(options, name) for name in (*_HYPERPARAMETERS, "shuffle", "precision")})
+
+
+def _spec(options: argparse.Namespace) -> FeatureSpec:
+    spec = FeatureSpec(precision=options.precision).dropping(*options.drop).keeping(*options.keep_prices)
+    return replace(spec, cash_flow_drop=(*spec.cash_flow_drop, *options.drop_cash_flow))
+
+
+def _serving(options: argparse.Namespace) -> dict[str, object]:
+    return {"name": options.model_name, "spec": _spec(options), "stateful": not options.stateless}
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> str:
@@ -51,14 +67,17 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> str:
 
 def _prepare(spark: SparkSession, options: argparse.Namespace) -> str:
     """Turn the raw tables into the scaled table that training reads."""
-    spec, tolerance = FeatureSpec(precision=options.precision), 0 if options.exact else DEFAULT_TOLERANCE
-    rows, quartiles = prepare(spark, options.raw, options.clean, spec, tolerance=tolerance)
+    tolerance = 0 if options.exact else DEFAULT_TOLERANCE
+    rows, quartiles = prepare(spark, options.raw, options.clean, _spec(options), tolerance=tolerance)
     return f"Wrote {rows.count()} rows with {len(quartiles.features)} features"
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> str:
     """Train, test and register the next version of the model."""
-    model, _, metrics = train_model(spark, options.clean, options.models, _settings(options))
+    step_log = StepLog(options.step_log, options.train_run_id) if options.step_log else None
+    model, _, metrics = train_model(
+        spark, options.clean, options.models, _settings(options), name=options.model_name, step_log=step_log
+    )
     test_loss = metrics.where("phase = 'test'").first()["loss"]
     return f"Registered {model.name} version {model.version} with test loss {test_loss}"
 
@@ -66,15 +85,23 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> str:
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> str:
     """Forecast daily prices for a table of requests."""
     requests = read_table(spark, options.requests, "forecast_requests")
-    prices = forecast(requests, options.raw, options.models, options.output, stateful=not options.stateless)
+    prices = forecast(requests, options.raw, options.models, options.output, **_serving(options))
+    return f"Wrote {prices.count()} prices"
+
+
+def _live(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Forecast from statements that are fetched now."""
+    requests = read_table(spark, options.requests, "forecast_requests")
+    prices = forecast_live(requests, _service(options), options.models, options.output, **_serving(options))
     return f"Wrote {prices.count()} prices"
 
 
 def _chain(spark: SparkSession, options: argparse.Namespace) -> str:
-    """Do all four in turn; repeating a run name continues that run."""
+    """Ingest, prepare, train and forecast in turn; repeating a run name continues that run."""
     inputs = _runs(spark, options), _provider(spark, options), read_table(spark, options.requests, "forecast_requests")
     folders = Folders.under(options.root, options.run_name)
-    return f"Wrote {run_chain(*inputs, folders, _settings(options), start_from=_stored(spark, options)).count()} prices"
+    chosen = {"name": options.model_name, "spec": _spec(options), "start_from": _stored(spark, options)}
+    return f"Wrote {run_chain(*inputs, folders, _settings(options), **chosen).count()} prices"
 
 
 def _source_options() -> argparse.ArgumentParser:
@@ -86,6 +113,7 @@ def _source_options() -> argparse.ArgumentParser:
     source.add_argument("--responses", metavar="FOLDER", help="folder with the table api_responses")
     source.add_argument("--exports", metavar="FOLDER", help="folder with the table csv_exports")
     parser.add_argument("--calls-per-minute", type=float, default=RemoteService.calls_per_minute)
+    parser.add_argument("--landing", metavar="FOLDER", help="keep fetched responses here, so that a rerun continues")
     parser.add_argument("--start-from", metavar="FOLDER", help="raw tables with which new ones begin")
     return parser
 
@@ -96,6 +124,32 @@ def _training_options() -> argparse.ArgumentParser:
         default = getattr(FULL_RUN, name)
         parser.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default)
     parser.add_argument("--shuffle", action=argparse.BooleanOptionalAction, default=FULL_RUN.shuffle)
+    parser.add_argument("--model-name", default=DEFAULT_NAME)
+    return parser
+
+
+def _precision_option() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    parser.add_argument("--precision", choices=PRECISIONS, default=FULL_RUN.precision)
+    return parser
+
+
+def _feature_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False, parents=[_precision_option()])
+    lists = {
+        "--drop": "further statement columns that are no features",
+        "--drop-cash-flow": "further columns to drop from the cash flow alone",
+        "--keep-prices": "columns of the bars that are features too",
+    }
+    for flag, purpose in lists.items():
+        parser.add_argument(flag, nargs="+", default=(), metavar="COLUMN", help=purpose)
+    return parser
+
+
+def _serving_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False, parents=[_feature_options()])
+    parser.add_argument("--model-name", help="use this model's highest version instead of the served model")
+    parser.add_argument("--stateless", action="store_true", help="score each day on its own")
     return parser
 
 
@@ -113,13 +167,16 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command(_ingest, "raw", parents=[_source_options()])
-    preparing = command(_prepare, "raw", "clean")
-    preparing.add_argument("--precision", choices=PRECISIONS, default="float64")
+    preparing = command(_prepare, "raw", "clean", parents=[_feature_options()])
     preparing.add_argument("--exact", action="store_true", help="use exact quartiles")
-    command(_train, "clean", "models", parents=[_training_options()])
-    forecasting = command(_forecast, "requests", "raw", "models", "output")
-    forecasting.add_argument("--stateless", action="store_true", help="score each day on its own")
-    chaining = command(_chain, "requests", "root", parents=[_source_options(), _training_options()])
+    training = command(_train, "clean", "models", parents=[_training_options(), _precision_option()])
+    training.add_argument("--step-log", metavar="FOLDER", help="write prediction_log and batch_metrics here")
+    training.add_argument("--train-run-id", type=int, default=1, help="the run's id in that log")
+    command(_forecast, "requests", "raw", "models", "output", parents=[_serving_options()])
+    live = command(_live, "requests", "models", "output", parents=[_serving_options()])
+    live.add_argument("--service-url", required=True, help=f"the remote service; executors need {KEY_VARIABLE}")
+    live.add_argument("--calls-per-minute", type=float, default=RemoteService.calls_per_minute)
+    chaining = command(_chain, "requests", "root", parents=[_source_options(), _training_options(), _feature_options()])
     chaining.add_argument("--run-name", required=True)
     return parser
 

@@ -1,6 +1,7 @@
 """The whole chain in one application: ingest, prepare, train and forecast."""
 
 import hashlib
+from dataclasses import replace
 from functools import partial
 from posixpath import join
 from typing import NamedTuple
@@ -8,20 +9,25 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equity_engine.model.registry import Registry, highest_version
-from equity_engine.model.training import TrainingSettings
-from equity_engine.operators.features import RawTables
-from equity_engine.operators.metrics import absolute_loss
-from equity_engine.operators.samples import TEST, TRAIN
+from equity_engine.model.price_model import DEFAULT_NAME
+from equity_engine.model.registry import Registry, highest_version, load_catalog, load_served_model
+from equity_engine.model.training import FULL_RUN, TrainingSettings
+from equity_engine.operators.features import DEFAULT_SPEC, FeatureSpec, RawTables
+from equity_engine.operators.joins import union_by_name
 from equity_engine.plans.forecasting import forecast
 from equity_engine.plans.ingestion import ingest, runs_and_responses
 from equity_engine.plans.preparation import prepare
-from equity_engine.plans.training import FULL_RUN, SHORT_RUN, baseline_loss, train_model
-from equity_engine.schemas import LABEL
+from equity_engine.plans.retraining import move_models
+from equity_engine.plans.training import SHORT_RUN, report_card, train_model
 from equity_engine.sources import files
 from equity_engine.sources.providers import LoggedProvider, Provider
 from equity_engine.sources.tables import Table, read_raw_tables, read_table
-from equity_engine.workspace import new_folder
+from equity_engine.workspace import for_each, new_folder
+
+LEAN_SPEC = DEFAULT_SPEC.dropping("cik", "preferred_stock")
+
+_CARD_TYPES = {"train_rows": "long", "test_loss": "double", "baseline_loss": "double"}
+_FORECAST = ("request_id", "symbol", "forecast_date", "price", "model_version")
 
 
 class Folders(NamedTuple):
@@ -45,49 +51,68 @@ def run_chain(
     folders: Folders,
     settings: TrainingSettings = FULL_RUN,
     *,
+    name: str = DEFAULT_NAME,
+    spec: FeatureSpec = DEFAULT_SPEC,
     start_from: RawTables | None = None,
     above_version: int = 0,
 ) -> DataFrame:
     """Run the four stages, each on what the one before wrote, and return the forecasts.
 
+    The model is registered under ``name``, and ``spec`` holds the drop lists. One precision, that of
+    ``settings``, governs preparation, training and the forecasts.
+
     A stage that fails stops the rest. Calling again with the same run folder skips the finished
     stages, and registers no second model even if training was cut off just after registering.
     """
     spark = requests.sparkSession
     raw, clean, models, run = folders
+    spec = replace(spec, precision=settings.precision)
     tag = f"chain-{hashlib.sha256(run.encode()).hexdigest()[:16]}"
     stages = {
         "ingest": partial(ingest, spark, runs, provider, raw, start_from=start_from, tag=tag),
-        "prepare": partial(prepare, spark, raw, clean),
-        "train": partial(train_model, spark, clean, models, settings, above_version=above_version, tag=tag),
-        "forecast": partial(forecast, requests, raw, models, run),
+        "prepare": partial(prepare, spark, raw, clean, spec),
+        "train": partial(train_model, spark, clean, models, settings, name=name, above_version=above_version, tag=tag),
+        "forecast": partial(forecast, requests, raw, models, run, spec=spec),
     }
-    for name, stage in stages.items():
-        marker = join(run, "finished", name)
+    for stage_name, stage in stages.items():
+        marker = join(run, "finished", stage_name)
         if not files.exists(spark, marker):
             stage()
             files.write_text(spark, marker, "")
     return Table(spark, run, "forecasts").read()
 
 
+def _chain_on_logs(spark: SparkSession, data_dir: str, folders: Folders, **options) -> DataFrame:
+    """``run_chain`` for the tables in ``data_dir``, with the new model's report card on every forecast."""
+    (runs, responses), requests = runs_and_responses(spark, data_dir), read_table(spark, data_dir, "forecast_requests")
+    stored = read_raw_tables(spark, data_dir)
+    forecasts = run_chain(runs, LoggedProvider(responses), requests, folders, SHORT_RUN, start_from=stored, **options)
+    registry = Registry(spark, folders.models)
+    card = report_card(registry.table(*registry.served(), "predictions").read())
+    return forecasts.withColumns({key: F.lit(card[key]).cast(data_type) for key, data_type in _CARD_TYPES.items()})
+
+
 def fetch_train_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts of a model trained on freshly ingested data, with its version, test loss and baseline loss."""
-    runs, responses = runs_and_responses(spark, data_dir)
     folders = Folders.under(new_folder(spark, "chain"))
-    forecasts = run_chain(
-        runs,
-        LoggedProvider(responses),
-        read_table(spark, data_dir, "forecast_requests"),
-        folders,
-        SHORT_RUN,
-        start_from=read_raw_tables(spark, data_dir),
-        above_version=highest_version(spark, data_dir),
-    )
-    registry = Registry(spark, folders.models)
-    name, version = registry.served()
-    predictions = registry.table(name, version, "predictions").read()
-    train_rows, test_rows = (predictions.where(F.col("split") == side) for side in (TRAIN, TEST))
-    test_loss = F.avg(absolute_loss(F.col("predictions")[0], F.col(LABEL))).alias("test_loss")
-    losses = test_rows.agg(test_loss, baseline_loss(train_rows)).first().asDict()
-    versioned = forecasts.withColumn("model_version", F.lit(version).cast("long"))
-    return versioned.withColumns({key: F.lit(loss).cast("double") for key, loss in losses.items()})
+    forecasts = _chain_on_logs(spark, data_dir, folders, above_version=highest_version(spark, data_dir))
+    return forecasts.select(*_FORECAST, "test_loss", "baseline_loss")
+
+
+def serve_named_models(
+    spark: SparkSession, data_dir: str, name: str = "lean_net", spec: FeatureSpec = LEAN_SPEC
+) -> DataFrame:
+    """Run the chain under its own name beside the stored models, and forecast with each name's newest version."""
+    folders, stored = Folders.under(new_folder(spark, "chain")), load_catalog(spark, data_dir)
+    move_models(stored, Registry(spark, folders.models))
+    newly_trained = _chain_on_logs(spark, data_dir, folders, name=name, spec=spec)
+    requests = read_table(spark, data_dir, "forecast_requests")
+
+    def forecasts_of(served: str) -> DataFrame:
+        prices = newly_trained
+        if served != name:
+            prices = forecast(requests, folders.raw, folders.models, new_folder(spark, "forecasts"), name=served)
+        return prices.withColumn("n_features", F.lit(len(load_served_model(spark, folders.models, served).features)))
+
+    by_name = for_each(spark, forecasts_of, {name, *(model.name for model in stored)})
+    return union_by_name(by_name.values()).select("model_name", *_FORECAST, "n_features", *_CARD_TYPES)

@@ -3,12 +3,13 @@
 import pytest
 
 from equity_engine import cli
-from equity_engine.model.registry import Registry, load_served_model
+from equity_engine.model.registry import Registry, load_catalog, load_served_model
 from equity_engine.model.training import TrainingSettings
 from equity_engine.plans import chain, training
 from equity_engine.plans.chain import Folders, run_chain
 from equity_engine.plans.forecasting import forecast
 from equity_engine.plans.preparation import prepare
+from equity_engine.plans.retraining import move_models
 from equity_engine.sources.providers import LoggedProvider
 from equity_engine.sources.tables import Table
 from tests.builders import bar, full_answers, ingest_run, raw_tables, request, statement, table
@@ -44,6 +45,25 @@ def test_a_chain_cut_off_after_registering_continues_without_a_second_model(spar
     assert [row[-1] for row in tuples(forecasts)] == pytest.approx(list(expected))
 
 
+def test_a_chain_runs_under_the_callers_name_drop_lists_and_precision(spark, odd_dir, folder, left_behind):
+    folders = Folders.under(folder, "monday")
+    move_models(load_catalog(spark, odd_dir), Registry(spark, folders.models))
+    sources = ["--runs", odd_dir, "--responses", odd_dir, "--start-from", odd_dir, "--run-name", "monday"]
+    choices = ["--epochs", "1", "--model-name", "lean", "--precision", "float32", "--drop", "cik", "eps"]
+    options = cli.build_parser().parse_args(["chain", odd_dir, folder, *sources, *choices])
+    options.job(spark, options)
+
+    model = load_served_model(spark, folders.models)
+    assert (model.name, model.version, model.precision, len(model.features)) == ("lean", 1, "float32", 10)
+    assert {data_type for _, data_type in spark.read.parquet(f"{folders.clean}/clean").dtypes} == {"float"}
+    forecasts = spark.read.parquet(f"{folders.run}/forecasts")
+    assert tuples(forecasts.selectExpr("model_name", "price = float(price)").distinct()) == [("lean", True)]
+
+    requests = table(spark, "forecast_requests", [request(1, "ODD")])
+    others = forecast(requests, folders.raw, folders.models, f"{folder}/others", name="close_net")
+    assert tuples(others["model_name", "model_version"]) == [("close_net", 3)] * 3 and not left_behind()
+
+
 def test_statements_with_a_hundred_figures(spark, folder):
     symbols = "ABCDE"
     tables = raw_tables(spark, [bar(symbol) for symbol in symbols], [statement(symbol) for symbol in symbols])
