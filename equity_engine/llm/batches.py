@@ -47,7 +47,10 @@ def bounded_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[
 def map_texts(
     function: Callable[[pa.Array], pa.Array | list], text: Column, result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
-    """A column of one value per text. ``function`` gets bounded slices, which bounds its working memory too."""
+    """A column of one value per text. ``function`` gets bounded slices, which bounds its working memory too.
+
+    Bytes that are not UTF-8 reach it as U+FFFD.
+    """
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
@@ -56,7 +59,7 @@ def map_texts(
         results = [pa.array(function(texts[part]), arrow_type) for part in bounded_slices(texts, slice_bytes)]
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
-    return over_slices(text.cast("string"))
+    return over_slices(F.make_valid_utf8(text.cast("string")))
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from equity_engine.llm.batches import map_texts, offsets_of
 from equity_engine.llm.dom import CHROME_HINT, NO_HINT, Page, parse_page
+from equity_engine.llm.frames import bounded_sample
 from equity_engine.llm.page_features import EDGE_KINDS, ROLES, page_graph
 from equity_engine.llm.tree_model import TreeModel
+from equity_engine.workspace import materialize
 
 BLOCK_BREAK = "\n\n"
 
@@ -36,7 +38,7 @@ def fit_content_model(labelled: DataFrame, *, max_pages: int = 600, max_page_byt
     Rows with a null are ignored; without any page, the model keeps nothing.
     """
     usable = labelled.select("html", "main_text").dropna().where(F.octet_length("html") <= max_page_bytes)
-    sample = usable.orderBy(F.xxhash64("html"), "main_text").limit(max_pages).collect() or [("", "")]
+    sample = bounded_sample(usable, max_pages, F.xxhash64("html", "main_text")).collect() or [("", "")]
     pages = [parse_page(html) for html, _ in sample]
     is_main = [flag for page, (_, main_text) in zip(pages, sample) for flag in _align(page, main_text)]
     graph = page_graph([*pages, *map(_without_hints, pages)])
@@ -55,18 +57,18 @@ def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
 
 
 def label_by_markup(pages: DataFrame, *, max_pages: int = 200) -> DataFrame:
-    """``html, main_text`` for up to ``max_pages`` pages, chosen by hash, that label themselves.
+    """``html, main_text`` for those of ``max_pages`` pages, chosen by hash, that label themselves.
 
     Those are the pages with exactly one ``article`` element. Its text, without the parts that are marked
     as navigation, adverts, comments and the like, is taken as the truth.
     """
-    marked = pages.select("html").where(F.regexp_count("html", F.lit(r"<(?i:article)[\s>]")) == 1)
-    sample = marked.orderBy(F.xxhash64("html")).limit(max_pages)
+    sample = materialize(bounded_sample(pages.select("html"), max_pages, F.xxhash64("html")), "sample-pages")
+    marked = sample.where(F.regexp_count("html", F.lit(r"<(?i:article)[\s>]")) == 1)
 
     def label(htmls: pa.Array) -> list[str]:
         return [BLOCK_BREAK.join(_marked_blocks(parse_page(html))) for html in htmls.to_pylist()]
 
-    return sample.withColumn("main_text", map_texts(label, F.col("html"), "string"))
+    return marked.withColumn("main_text", map_texts(label, F.col("html"), "string"))
 
 
 def _extract(model: TreeModel, htmls: pa.Array) -> list[str]:

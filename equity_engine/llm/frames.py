@@ -34,6 +34,11 @@ def with_group_summary(
     return join_hot_keys(salted, groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
 
 
+def bounded_sample(rows: DataFrame, max_rows: int, lot: Column) -> DataFrame:
+    """At most ``max_rows`` rows, chosen by the hash ``lot``. Only about twice as many compete for the places."""
+    return rows.where(F.pmod(lot, F.lit(max(rows.count(), 1))) < 2 * max_rows).orderBy(lot).limit(max_rows)
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """``name``, with as many underscores in front as make it differ from every column of ``rows``."""
     taken = {column.lower() for column in rows.columns}

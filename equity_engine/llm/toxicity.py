@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from equity_engine.llm.batches import bounded_slices, map_texts, split_words
 from equity_engine.llm.boosting import CalibratedTrees
-from equity_engine.llm.frames import filter_by_ids
+from equity_engine.llm.frames import bounded_sample, filter_by_ids
 from equity_engine.llm.toxicity_features import FEATURES, Lexicon, feature_matrix, terms_of
 from equity_engine.workspace import working_copies
 
@@ -48,8 +48,9 @@ def fit_toxicity(
     is_toxic = F.max(F.col("toxic").cast("int") > 0).alias("toxic")
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(is_toxic)
     with working_copies("toxicity") as keep:
-        chosen = keep(known.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_rows))
-        texts = filter_by_ids(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), chosen, keep=True)
+        chosen = keep(bounded_sample(known, max_rows, F.xxhash64(F.lit(seed), "doc_id")))
+        text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+        texts = filter_by_ids(docs.select("doc_id", text), chosen, keep=True)
         examples = texts.join(chosen, "doc_id").groupBy(F.xxhash64(F.lit(seed), "text").alias("lot"), "text")
         examples = keep(examples.agg(F.max("toxic").alias("toxic")).withColumn("fold", F.pmod("lot", F.lit(FOLDS))))
 
