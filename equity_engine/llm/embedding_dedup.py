@@ -64,7 +64,7 @@ def near_duplicates(
         "node", "copies", "embedding", F.size("embedding").alias("width"), F.xxhash64("node").alias("lot")
     )
     layouts = {}
-    for width, count in nodes.groupBy("width").count().collect():
+    for width, count in nodes.groupBy("width").count().where(F.col("count") > 1).collect():
         layouts[width] = _Layout(width, threshold, block_dimensions, seed)
         layouts[width].fit_cells(nodes.where(F.col("width") == width), count, cell_rows, sample_rows)
     shared = embeddings.sparkSession.sparkContext.broadcast(layouts)
@@ -192,7 +192,7 @@ def _unpack(column: pa.ChunkedArray, kind: str, width: int) -> np.ndarray:
 
 def _deal(layouts: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for width in batch["width"].unique().to_pylist():
+        for width in sorted(layouts.value.keys() & batch["width"].unique().to_pylist()):
             layout, rows = layouts.value[width], batch.filter(pc.field("width") == width)
             step = max(1, _VALUES_PER_BATCH // (width * layout.parts * layout.trees[0].n_cells))
             for start in range(0, len(rows), step):
