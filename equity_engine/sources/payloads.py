@@ -84,9 +84,8 @@ def decode_responses(responses: DataFrame, schemas: Mapping[str, StructType]) ->
 
     others = F.lit(False) if set(KINDS) <= set(schemas) else ~F.col("kind").isin(*schemas) & is_readable()
     readable = F.coalesce(*(F.when(F.col(kind).isNotNull(), True) for kind in schemas), others)
-    return responses.withColumns({kind: decoded(kind) for kind in schemas}).withColumns(
-        {"readable": readable, "payload": F.when(~readable, F.col("payload"))}
-    )
+    judged = responses.withColumns({kind: decoded(kind) for kind in schemas}).withColumn("readable", readable)
+    return judged.withColumn("payload", F.when(~F.col("readable"), F.col("payload")))
 
 
 def land_responses(responses: DataFrame, schemas: Mapping[str, StructType], period: str = "annual") -> DataFrame:
