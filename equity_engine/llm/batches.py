@@ -1,5 +1,6 @@
 """Arrow batches of texts inside tasks: slices of bounded size, and their words."""
 
+import pickle
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -7,7 +8,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -62,6 +64,16 @@ def map_texts(
     return over_slices(F.make_valid_utf8(text.cast("string")))
 
 
+def share_with_tasks(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size with its classes, since executors have no copy of this package."""
+
+    class WithClasses:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithClasses())
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from equity_engine.llm.batches import share_with_tasks
 from equity_engine.llm.components import TALLY_SCHEMA, LinkTally, combine_tallies
 from equity_engine.llm.frames import with_group_summary
 from equity_engine.llm.vectors import one_vector_per_id, padded_matrix
@@ -67,7 +68,7 @@ def near_duplicates(
     for width, count in nodes.groupBy("width").count().where(F.col("count") > 1).collect():
         layouts[width] = _Layout(width, threshold, block_dimensions, seed)
         layouts[width].fit_cells(nodes.where(F.col("width") == width), count, cell_rows, sample_rows)
-    shared = embeddings.sparkSession.sparkContext.broadcast(layouts)
+    shared = share_with_tasks(embeddings.sparkSession, layouts)
 
     tiles = nodes.mapInArrow(partial(_deal, shared), _DEALT_SCHEMA).groupBy(*_TILE)
     linked = combine_tallies(tiles.applyInArrow(lambda tile: _join_tile(shared, tile), TALLY_SCHEMA))

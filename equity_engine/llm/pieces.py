@@ -13,6 +13,7 @@ can follow the one before and minus infinity if not, and the only finite path is
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 from math import inf
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from equity_engine.llm.batches import map_texts, offsets_of
+from equity_engine.llm.batches import map_texts, offsets_of, share_with_tasks
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
@@ -35,40 +36,18 @@ _SLICE_BYTES = 8 << 20
 _MAX_REMEMBERED_STEPS = 1_500_000
 
 
+@dataclass(frozen=True, repr=False)
 class PieceModel:
-    """A unigram or BPE model file, by default the one in the folder that ``TOKENIZER_DIR`` names.
+    """A vocabulary, with a plain space for the mark in its pieces. ``surfaces`` holds what each id decodes to."""
 
-    Only the application's own process reads the file. Pieces are held with a plain space for the mark.
-    """
-
-    def __init__(self, path: str | None = None):
-        with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL), "rb") as file:
-            self.serialized = file.read()
-        proto, kinds = ModelProto.FromString(self.serialized), ModelProto.SentencePiece
-        self.merges = proto.trainer_spec.model_type == TrainerSpec.BPE
-        self.adds_space = proto.normalizer_spec.add_dummy_prefix
-        self.ids: dict[str, int] = {}
-        self.scores: dict[str, float] = {}
-        self.byte_ids: dict[int, int] = {}
-        self.control_ids: list[int] = []
-        self.surfaces: list[bytes] = []
-        for piece_id, entry in enumerate(proto.pieces):
-            piece = entry.piece.replace(SPACE_MARK, " ")
-            if entry.type == kinds.NORMAL and not re.search("[^ ] |.\n|\n.", piece, re.DOTALL):
-                self.ids[piece], self.scores[piece], surface = piece_id, entry.score, piece.encode()
-            elif entry.type == kinds.BYTE:
-                surface = bytes.fromhex(piece[3:5])
-                self.byte_ids[surface[0]] = piece_id
-            elif entry.type == kinds.UNKNOWN:
-                self.unknown_id, surface = piece_id, proto.trainer_spec.unk_surface.encode()
-            elif entry.type == kinds.CONTROL:
-                self.control_ids.append(piece_id)
-                surface = b""
-            else:
-                raise ValueError(f"The piece {entry.piece!r} is user-defined, unused or spans words")
-            self.surfaces.append(surface)
-        if not self.merges and proto.trainer_spec.model_type != TrainerSpec.UNIGRAM:
-            raise ValueError("Only unigram and BPE models are supported")
+    serialized: bytes
+    merges: bool
+    adds_space: bool
+    unknown_id: int
+    ids: dict[str, int]
+    scores: dict[str, float]
+    byte_ids: dict[int, int]
+    surfaces: list[bytes]
 
     def merge(self, text: str) -> list[str]:
         """BPE's pieces for a short text: keep joining the best-ranked pair of neighbours, leftmost first."""
@@ -79,6 +58,31 @@ class PieceModel:
         return parts
 
 
+def load_model(path: str | None = None) -> PieceModel:
+    """Read a unigram or BPE model file, by default from the folder in ``TOKENIZER_DIR``. Executors need no copy."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL), "rb") as file:
+        serialized = file.read()
+    proto, kinds = ModelProto.FromString(serialized), ModelProto.SentencePiece
+    if proto.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
+        raise ValueError("Only unigram and BPE models are supported")
+    ids, scores, byte_ids, surfaces = {}, {}, {}, []
+    for piece_id, entry in enumerate(proto.pieces):
+        piece = entry.piece.replace(SPACE_MARK, " ")
+        if entry.type == kinds.NORMAL and not re.search("[^ ] |.\n|\n.", piece, re.DOTALL):
+            ids[piece], scores[piece] = piece_id, entry.score
+            surfaces.append(piece.encode())
+        elif entry.type == kinds.BYTE:
+            byte_ids[int(piece[3:5], 16)] = piece_id
+            surfaces.append(bytes.fromhex(piece[3:5]))
+        elif entry.type in (kinds.UNKNOWN, kinds.CONTROL):
+            surfaces.append(proto.trainer_spec.unk_surface.encode() if entry.type == kinds.UNKNOWN else b"")
+        else:
+            raise ValueError(f"The piece {entry.piece!r} is user-defined, unused or spans words")
+    merges, adds_space = proto.trainer_spec.model_type == TrainerSpec.BPE, proto.normalizer_spec.add_dummy_prefix
+    unknown_id = [entry.type for entry in proto.pieces].index(kinds.UNKNOWN)
+    return PieceModel(serialized, merges, adds_space, unknown_id, ids, scores, byte_ids, surfaces)
+
+
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """``docs`` plus ``token_ids``, the pieces of each whole ``text``, without a shuffle.
 
@@ -86,7 +90,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     tables pass through. Characters without a piece become their bytes, or the unknown id if the model
     has no byte pieces. Among equally good paths, the one with the longest last piece wins.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_Encoder(model))
+    shared = share_with_tasks(docs.sparkSession, _Encoder(model))
     token_ids = map_texts(lambda texts: shared.value.encode(texts), F.col("text"), "array<int>", _SLICE_BYTES)
     return docs.withColumn("token_ids", token_ids)
 

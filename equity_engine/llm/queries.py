@@ -99,7 +99,7 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize(docs: DataFrame) -> DataFrame:
     """``doc_id, token_ids, n_tokens, round_trip`` for each row, under the default model; a null text has no tokens."""
-    model = pieces.PieceModel()
+    model = pieces.load_model()
     return pieces.encode(docs, model).select(
         "doc_id",
         "token_ids",

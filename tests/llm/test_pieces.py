@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from equity_engine.llm import pieces
-from equity_engine.llm.pieces import PieceModel, decode, encode
+from equity_engine.llm.pieces import PieceModel, decode, encode, load_model
 from equity_engine.workspace import small_frame
 from tests.comparison import tuples
 from tests.llm.corpora import documents, made_up_words, with_clutter
@@ -24,7 +24,7 @@ ODD_TEXTS = [
 
 @pytest.fixture(scope="module")
 def model():
-    return PieceModel()
+    return load_model()
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +44,7 @@ def unigram_model(path, scores: dict[str, float]) -> PieceModel:
     for piece, score in scores.items():
         proto.pieces.add(piece=piece, score=score)
     path.write_bytes(proto.SerializeToString())
-    return PieceModel(str(path))
+    return load_model(str(path))
 
 
 def test_odd_texts_get_the_librarys_ids_and_come_back_whole(spark, model, library):

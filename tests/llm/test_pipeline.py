@@ -6,7 +6,7 @@ from random import Random
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from equity_engine.llm.pieces import PieceModel
+from equity_engine.llm.pieces import load_model
 from equity_engine.workspace import small_frame
 from tests.llm.corpora import made_up_words, with_clutter
 
@@ -55,7 +55,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder, monk
     words_before, words_after = (docs.text.str.split().str.len().sum() for docs in (distinct, mixed))
     assert abs(words_after - 1.5 * words_before) <= 3 * 45 and mixed.doc_id.value_counts().max() == 2
 
-    library = SentencePieceProcessor(model_proto=PieceModel().serialized)
+    library = SentencePieceProcessor(model_proto=load_model().serialized)
     assert sorted((row.doc_id, library.decode(row.token_ids)) for row in tokens) == sorted(
         zip(mixed.doc_id, mixed.text)
     )
