@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equity_engine.llm import jaccard, line_dedup, mixing, queries, toxicity
+from equity_engine.sources import files
 from equity_engine.sources.tables import read_table
-from equity_engine.workspace import materialize, new_folder, scratch_space, use_all_cores
+from equity_engine.workspace import new_folder, scratch_space, use_all_cores
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,12 +65,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next.
 
-    Only the last one is left there when the run ends.
+    A result is removed as soon as the next one is complete.
     """
-    docs, target = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
-    *cleaning, (_, last_stage) = STAGES
-    with scratch_space(spark):
-        for name, stage in cleaning:
-            docs = materialize(stage(spark, docs, sf_dir), name)
-        last_stage(spark, docs, sf_dir).write.parquet(target)
-    return spark.read.parquet(target)
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        path = new_folder(spark, name)
+        with scratch_space(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        if previous:
+            files.remove_own(spark, previous)
+        docs, previous = spark.read.parquet(path), path
+    return docs
