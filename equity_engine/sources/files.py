@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from posixpath import join, split
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -82,6 +82,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Publish a small UTF-8 file, so that a reader finds the old text or the new but never a part."""
     draft = hidden_sibling(path, uuid.uuid4().hex[:12])
     system, location = locate(spark, draft)
+    if is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        # A checksum in a second file could not be moved in the same step.
+        system = system.getRawFileSystem()
     stream = system.create(location)
     try:
         stream.write(text.encode())

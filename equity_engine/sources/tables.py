@@ -1,10 +1,11 @@
 """Tables as folders of plain Parquet, which any tool can read and a failed or repeated write cannot damage.
 
 Spark writes beside the table first, so a job may replace a table that it is reading. A note then
-commits the write, and its files are moved in, or its folder takes the table's place. Whoever next
-opens a table finishes a move that was cut off. A write can carry a tag, and a tag that is already there
-turns the write into a no-op; that is what makes restarted jobs and replayed micro-batches exactly-once.
-No step lists the table, so a write costs the same however many came before. A table has one writer at a time.
+commits the write, and its files are moved in, or its folder takes the table's place. If that is cut
+off, ``read`` follows the note, and the next writer finishes the move. A write can carry a tag, and a
+tag that is already there turns the write into a no-op; that is what makes restarted jobs and replayed
+micro-batches exactly-once. An append never lists the table, so it costs the same however many came
+before. A table has one writer at a time, and only that writer may ask about tags.
 
 Replaced contents are removed if this process made all of them. Anything else is never deleted, but set
 aside as ``.<table>.superseded-*`` for the owner's retention policy.
@@ -12,7 +13,6 @@ aside as ``.<table>.superseded-*`` for the owner's retention policy.
 
 import json
 import re
-import threading
 import uuid
 from collections.abc import Iterable
 from posixpath import join
@@ -32,9 +32,6 @@ BOOKKEEPING = "_load_"
 _LAST_WRITE = "_last_write"
 _TAGS = "_tags"
 
-# Keeps a thread from taking a move that another has under way for one that was cut off.
-_MOVING = threading.Lock()
-
 
 class _Write(NamedTuple):
     """A write's note. ``base`` numbers the last full write, and ``maker`` is the run that wrote all files since."""
@@ -71,12 +68,13 @@ class Table:
         """Whether a write with this tag has ever finished."""
         if tag is not None and not re.fullmatch(r"[\w-]+", tag):
             raise ValueError(f"A tag may hold only letters, digits, '_' and '-', not {tag!r}")
-        return tag is not None and self._last_write() is not None and files.exists(self.spark, self._receipt(tag))
+        self._finish_cut_off_write()
+        return tag is not None and files.exists(self.spark, self._receipt(tag))
 
     def tags(self) -> list[str]:
         """The tags of all finished writes."""
-        names = files.list_names(self.spark, join(self.path, _TAGS)) if self._last_write() else []
-        return [name for name in names if not name.startswith(".")]
+        self._finish_cut_off_write()
+        return [name for name in files.list_names(self.spark, join(self.path, _TAGS)) if not name.startswith(".")]
 
     def next_number(self) -> int:
         """The number that the next write will get."""
@@ -87,7 +85,10 @@ class Table:
         last = self._last_write()
         if last is None and not self.exists():
             raise FileNotFoundError(f"No table at {self.path}")
-        rows = self.spark.read.load(self.path, self.file_format, last and StructType.fromJson(last.schema))
+        folders = [self.path]
+        if last and files.exists(self.spark, draft := self._beside("draft", last.draft)):
+            folders = [draft] if last.base == last.number else [self.path, draft]
+        rows = self.spark.read.load(folders, self.file_format, last and StructType.fromJson(last.schema))
         return rows if bookkeeping else without_bookkeeping(rows)
 
     def written(self, tag: str | None) -> DataFrame | None:
@@ -129,6 +130,7 @@ class Table:
 
     def compact(self) -> None:
         """Fold many small appends into few files."""
+        self._finish_cut_off_write()
         self.replace(self.read().hint("rebalance"))
 
     def _draft(self, rows: DataFrame) -> tuple[str, list[str]]:
@@ -148,9 +150,8 @@ class Table:
             maker = RUN_ID if last.maker == RUN_ID else None
             write = write._replace(base=last.base, maker=maker, n_files=last.n_files + len(names))
         replaces_own = is_full and (is_own_folder(self.path) or last is not None and self._made_all(last))
-        with _MOVING:
-            files.write_text(self.spark, self._pending, json.dumps(write._asdict()))
-            self._move_in(write, names)
+        files.write_text(self.spark, self._pending, json.dumps(write._asdict()))
+        self._move_in(write, names)
         files.remove_own(self.spark, self._beside("superseded" if replaces_own else "draft", draft))
 
     def _made_all(self, last: _Write) -> bool:
@@ -174,14 +175,16 @@ class Table:
                     files.move(spark, join(draft, name), join(self.path, name))
         files.move(spark, self._pending, join(self.path, _LAST_WRITE))
 
+    def _finish_cut_off_write(self) -> None:
+        if write := self._note(self._pending):
+            self._move_in(write, files.data_names(self.spark, self._beside("draft", write.draft)))
+
     def _last_write(self) -> _Write | None:
-        if files.exists(self.spark, self._pending):
-            with _MOVING:
-                if note := files.read_text(self.spark, self._pending):
-                    write = _Write(**json.loads(note))
-                    self._move_in(write, files.data_names(self.spark, self._beside("draft", write.draft)))
-        note = files.read_text(self.spark, join(self.path, _LAST_WRITE))
-        return _Write(**json.loads(note)) if note else None
+        return self._note(self._pending) or self._note(join(self.path, _LAST_WRITE))
+
+    def _note(self, path: str) -> _Write | None:
+        text = files.read_text(self.spark, path)
+        return _Write(**json.loads(text)) if text else None
 
     def _beside(self, role: str, draft: str) -> str:
         return files.hidden_sibling(self.path, f"{role}-{draft}")

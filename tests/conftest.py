@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the folders of sample tables."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -20,7 +21,7 @@ QUICK_LOCAL_FILES = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session, deliberately in a time zone that is neither UTC nor a whole number of hours from it."""
-    session = (
+    builder = (
         session_builder("tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -29,8 +30,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config(map=QUICK_LOCAL_FILES)
-        .getOrCreate()
     )
+    # Started elsewhere, the Python workers cannot import this package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
