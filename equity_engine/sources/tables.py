@@ -108,7 +108,7 @@ class Table:
         return self.spark.read.load(self.path, self.file_format, rows.schema)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add ``rows``, which must have all of the table's columns, and return them as written.
+        """Add ``rows``, which must have all of the table's columns in their types, and return them as written.
 
         If they have more, or another tool wrote the table, it is first rewritten so that all its files agree.
         """
@@ -117,8 +117,8 @@ class Table:
         last = self._last_write()
         if last is None and not self.exists():
             return self.replace(rows, tag)
-        stored = StructType.fromJson(last.schema).names if last else self.read().columns
-        if lacking := [name for name in stored if name not in rows.columns and not name.startswith(BOOKKEEPING)]:
+        stored = _contents(StructType.fromJson(last.schema) if last else self.read().schema)
+        if lacking := sorted(stored.items() - _contents(rows.schema).items()):
             raise ValueError(f"The rows to append to {self.path} lack its columns {lacking}")
         draft, names = self._draft(rows)
         new = [field for field in rows.schema if field.name not in stored and not field.name.startswith(BOOKKEEPING)]
@@ -196,6 +196,10 @@ class Table:
         return self.spark.read.load([join(self.path, name) for name in names], self.file_format, schema)
 
 
+def _contents(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema if not field.name.startswith(BOOKKEEPING)}
+
+
 def without_bookkeeping(rows: DataFrame) -> DataFrame:
     """Only the columns that are table contents."""
     return rows.drop(*(name for name in rows.columns if name.startswith(BOOKKEEPING)))

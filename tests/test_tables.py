@@ -102,8 +102,9 @@ def test_a_write_that_would_hide_stored_rows_or_columns_is_refused(spark, folder
     with pytest.raises(FileExistsError, match="another layout"):
         Table(spark, folder, "single").append(spark.range(1))
     Table(spark, folder, "wide").append(spark.range(1).withColumn("more", F.lit(1)))
-    with pytest.raises(ValueError, match="more"):
-        Table(spark, folder, "wide").append(spark.range(1))
+    for unfit in (spark.range(1), spark.range(1).withColumn("more", F.lit("text"))):
+        with pytest.raises(ValueError, match="more"):
+            Table(spark, folder, "wide").append(unfit)
 
 
 def test_another_tools_table_is_merged_into_and_widened_in_place(spark, folder):
