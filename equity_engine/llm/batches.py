@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -46,6 +48,16 @@ def bounded_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hold the session's Arrow batches to ``SLICE_BYTES``, unless it has chosen a size itself.
+
+    Spark's default suits numbers. A batch of texts is tens of megabytes, and is held several times
+    over outside the executor's heap. Results are lazy, so the setting has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
+
+
 def map_texts(
     function: Callable[[pa.Array], pa.Array | list], text: Column, result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
@@ -53,12 +65,14 @@ def map_texts(
 
     Bytes that are not UTF-8 reach it as U+FFFD.
     """
+    prefer_small_batches(SparkSession.active())
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
     @F.arrow_udf(data_type)
     def over_slices(texts: pa.Array) -> pa.Array:
         results = [pa.array(function(texts[part]), arrow_type) for part in bounded_slices(texts, slice_bytes)]
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
     return over_slices(F.make_valid_utf8(text.cast("string")))

@@ -32,8 +32,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 
 _UNKNOWN_PENALTY = 10.0
-_SLICE_BYTES = 8 << 20
-_MAX_REMEMBERED_STEPS = 1_500_000
+_MAX_REMEMBERED_STEPS = 1_000_000
 
 
 @dataclass(frozen=True, repr=False)
@@ -91,7 +90,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     has no byte pieces. Among equally good paths, the one with the longest last piece wins.
     """
     shared = share_with_tasks(docs.sparkSession, _Encoder(model))
-    token_ids = map_texts(lambda texts: shared.value.encode(texts), F.col("text"), "array<int>", _SLICE_BYTES)
+    token_ids = map_texts(lambda texts: shared.value.encode(texts), F.col("text"), "array<int>")
     return docs.withColumn("token_ids", token_ids)
 
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equity_engine.llm.batches import bounded_slices, map_texts, split_words
+from equity_engine.llm.batches import bounded_slices, map_texts, prefer_small_batches, split_words
 from equity_engine.llm.boosting import CalibratedTrees
 from equity_engine.llm.frames import bounded_sample, filter_by_ids
 from equity_engine.llm.toxicity_features import FEATURES, Lexicon, feature_matrix, terms_of
@@ -45,6 +45,7 @@ def fit_toxicity(
     Only the text is an input. Labels that are null or have no document are ignored, equal texts count
     once, and of conflicting labels toxic wins. Without labels every score is 0.
     """
+    prefer_small_batches(docs.sparkSession)
     is_toxic = F.max(F.col("toxic").cast("int") > 0).alias("toxic")
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(is_toxic)
     with working_copies("toxicity") as keep:
