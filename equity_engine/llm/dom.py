@@ -140,12 +140,12 @@ class _Builder:
                 self._close_from(self.places[current][-1])
         if tag in _VOID:
             return
+        if tag == "a":
+            self.end(tag)
         _, node, is_in_hidden = self.open[-1]
         if tag in _BLOCKS or hint == CHROME_HINT:
             self.end_block()
             node = self.page.add(tag, node, hint)
-        elif tag == "a":
-            self.end(tag)
         self.places[tag].append(len(self.open))
         self.open.append((tag, node, is_hidden or is_in_hidden))
 

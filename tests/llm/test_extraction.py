@@ -60,6 +60,7 @@ def model(spark):
         ('<p title="1 > 0">1 < 2 <img alt=\'a>b\'>ok', ["1 < 2 ok"]),
         ('a<span hidden>b</span><div style="display: none"><p>c</div>d', ["a", "d"]),
         ("<table><tr><td>a<td>b<tr><td>c</table></td></b>", ["a", "b", "c"]),
+        ("<a id=ad><p>a<a><p>b", ["a", "b"]),
         ("a<svg>b", ["ab"]),
         ("a<script>never closed", ["a"]),
         ("&#" + "9" * 5_000 + "; a <a href", ["� a"]),
