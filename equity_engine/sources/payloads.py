@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType, Vari
 
 from equity_engine.functions.columns import evaluate_once
 from equity_engine.functions.documents import parse_document, string_value
-from equity_engine.schemas import KINDS, STOCK
+from equity_engine.schemas import STOCK
 from equity_engine.workspace import materialize
 
 # Key of the column metadata that names a column's payload field, where the two names differ.
@@ -70,10 +70,10 @@ def successful_responses(responses: DataFrame, kinds: Iterable[str], period: str
     return responses.where(is_wanted(kinds, period)).dropDuplicates(["response_id"])
 
 
-def decode_responses(responses: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
+def decode_responses(responses: DataFrame, schemas: Mapping[str, StructType], *, any_kind: bool = False) -> DataFrame:
     """Add ``readable`` and one column per kind with its decoded records; only unreadable payloads stay as text.
 
-    Payloads of a kind without a schema are only judged.
+    With ``any_kind`` there may also be responses of kinds without a schema, which are only judged.
     """
 
     def decoded(kind: str) -> Column:
@@ -82,7 +82,7 @@ def decode_responses(responses: DataFrame, schemas: Mapping[str, StructType]) ->
         as_stored = StructType().add("symbol", "string").add("records", ArrayType(StructType(fields)))
         return F.when(F.col("kind") == kind, decode_payload(F.col("payload"), kind == STOCK, as_sent).cast(as_stored))
 
-    others = F.lit(False) if set(KINDS) <= set(schemas) else ~F.col("kind").isin(*schemas) & is_readable()
+    others = ~F.col("kind").isin(*schemas) & is_readable() if any_kind else F.lit(False)
     readable = F.coalesce(*(F.when(F.col(kind).isNotNull(), True) for kind in schemas), others)
     judged = responses.withColumns({kind: decoded(kind) for kind in schemas}).withColumn("readable", readable)
     return judged.withColumn("payload", F.when(~F.col("readable"), F.col("payload")))

@@ -49,7 +49,8 @@ def check_calls(runs: DataFrame, responses: DataFrame, schemas: Schemas, period:
     error = F.when(F.col("outcome") != "ok", F.concat_ws(": ", "outcome", "payload")).when(
         ~F.col("readable"), unreadable_error()
     )
-    return decode_responses(attach_payloads(settled, responses), schemas).withColumn("error", error)
+    decoded = decode_responses(attach_payloads(settled, responses), schemas, any_kind=len(schemas) < len(RAW_SCHEMAS))
+    return decoded.withColumn("error", error)
 
 
 def run_failures(runs: DataFrame, checked: DataFrame) -> DataFrame:
