@@ -22,7 +22,7 @@ ROLES = {
     "chrome": "nav aside footer form menu dialog button label address",
 }
 ROLE_NUMBERS = {tag: number for number, tags in enumerate(ROLES.values()) for tag in tags.split()}
-EDGE_KINDS = ("to_box", "to_text", "to_prose_element", "to_chrome")
+EDGE_KINDS = ("to_box", "to_text", "to_prose_element", "to_chrome", "to_only_child")
 
 _SENTENCE_ENDS = tuple(".!?:\"”»。")
 _LONG_PARAGRAPH = 400
@@ -60,6 +60,8 @@ def page_graph(pages: list[Page]) -> Graph:
     end = np.maximum.reduceat(place * is_body, forest.roots)[forest.trees]
     in_body, in_the_article = forest.above(is_body), forest.above(is_a["article"] & (has_body | has_headline))
     in_marked_content = forest.above(is_a["article"] | is_a["main"] | (hints == ARTICLE_HINT))
+    is_made_of_boxes = 2 * np.bincount(parents, length * (is_a["box"] & ~forest.is_root), len(texts)) > length
+    is_plain = ~in_chrome & ~forest.above((2 * links > length) & ~has_body)
 
     flags = {
         **is_a,
@@ -70,12 +72,13 @@ def page_graph(pages: list[Page]) -> Graph:
         "in_named_content": forest.above(hints == ARTICLE_HINT),
         "in_main": forest.above(is_a["main"]),
         "in_the_article": in_the_article,
-        "plainly_in_the_article": in_the_article & ~in_chrome,
+        "plainly_in_the_article": in_the_article & is_plain,
         "in_another_article": forest.above(is_a["article"] & ~has_body & ~has_headline),
         "has_body": has_body,
         "in_body": in_body,
-        "plainly_in_body": in_body & ~in_chrome & (2 * links <= length),
+        "plainly_in_body": in_body & is_plain,
         "paragraph_of_body": is_body[parents] & ~is_a["box"] & ~forest.is_root,
+        "box_in_place_of_paragraph": (is_body & is_made_of_boxes)[parents] & is_a["box"] & ~is_chrome,
         "has_headline": has_headline,
         "in_headline": forest.above(is_headline),
         "in_story": forest.above(is_story & ~forest.is_root),
@@ -97,8 +100,11 @@ def page_graph(pages: list[Page]) -> Graph:
         prose / np.maximum(prose[page_root], 1),
     ]
     is_prose_element = is_a["paragraph"] | is_a["title"] | is_a["heading"] | is_a["list"]
-    kinds = np.select([is_chrome, is_prose_element, is_a["text"]], [3, 2, 1], 0)
-    return Graph(forest, np.array([*flags.values(), *amounts]).T, kinds)
+    is_only_child = (length == length[parents]) & (length > 0) & ~forest.is_root[parents]
+    kinds = np.select([is_chrome, is_only_child, is_prose_element, is_a["text"]], [3, 4, 2, 1], 0)
+    # A plain box that fills another says nothing new, so deeper wrapping must not add up to evidence.
+    is_telling = ~(is_only_child & is_a["box"] & is_a["box"][parents] & ~is_chrome)
+    return Graph(forest, (np.array([*flags.values(), *amounts]) * is_telling).T, kinds)
 
 
 def _paragraph_mass(
