@@ -19,8 +19,10 @@ from equity_engine.workspace import working_copies
 THRESHOLD = 0.7
 FOLDS = 5
 
-# For each grade of term: in how many toxic documents it must stand, and what share of its documents those must be.
-_GRADES = {2: (3, 0.9), 1: (2, 0.6)}
+# Abuse recurs within a text, which a word that is there by chance seldom does; but no one text may decide alone.
+_MOST_USES_PER_TEXT = 3
+# For each grade of term: how many uses it needs in toxic texts, and what share of all its uses those must be.
+_GRADES = {2: (9, 0.9), 1: (7, 0.6)}
 
 
 class ToxicityModel(NamedTuple):
@@ -99,15 +101,17 @@ def _by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Record
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of a slice each term stands, and how many of those are toxic."""
+    """Each term's uses in a slice, up to ``_MOST_USES_PER_TEXT`` from a text, and how many are in toxic texts."""
     for fold, rows in _by_fold(batches):
         words, is_toxic = split_words(rows["text"]), np.asarray(rows["toxic"])
         for terms in terms_of(words.distinct):
             coded = terms.fill_null("").dictionary_encode()
             n_terms = len(coded.dictionary)
-            pairs = np.sort(words.owners * n_terms + coded.indices.to_numpy()[words.codes])
-            owners, codes = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(n_terms, 1))
-            counts = {"toxic": np.bincount(codes[is_toxic[owners]], minlength=n_terms), "seen": np.bincount(codes)}
+            pairs, uses = np.unique(words.owners * n_terms + coded.indices.to_numpy()[words.codes], return_counts=True)
+            owners, codes = np.divmod(pairs, max(n_terms, 1))
+            uses = np.minimum(uses, _MOST_USES_PER_TEXT)
+            counted = {"toxic": uses * is_toxic[owners], "seen": uses}
+            counts = {name: np.bincount(codes, values).astype(np.int64) for name, values in counted.items()}
             batch = pa.record_batch(
                 {"term": coded.dictionary.cast(pa.string()), "fold": np.full(n_terms, fold), **counts}
             )

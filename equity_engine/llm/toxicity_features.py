@@ -20,7 +20,7 @@ SECOND_PERSON = (
 # Digits and signs that stand in for letters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 
-STEM_LETTERS = (4, 6)
+STEM_LETTERS = range(3, 8)
 STEM_MARK = " "
 NEAR_WORDS = 4
 

@@ -69,6 +69,14 @@ def test_unknown_insults_are_learnt_without_the_held_out_labels(spark, folder):
     assert (scored.predicted == (scored.doc_id % 6 == 0))[scored.held_out].mean() >= 0.99
 
 
+def test_stems_of_any_length_are_learnt_from_a_few_texts_but_not_from_one(spark):
+    abusive = [f"zoq{n}a zoq{n}b zoq{n}c grixa{n}a grixa{n}b grixa{n}c incidental" for n in "klm"]
+    texts = [*abusive, "chant " * 500, *(f"grixo{n} zone " * 3 for n in "abcdefgh")]
+    labels = small_frame(spark, ((number, int(number < 4)) for number in range(len(texts))), LABELS)
+    lexicon = fit_toxicity(documents(spark, texts), labels).lexicon
+    assert dict(zip(lexicon.terms.to_pylist(), lexicon.grades)) == {"zoq ": 2, "grixa ": 2}
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     labelled = toxicity_scores(spark, sample_dir).toPandas().merge(pd.read_parquet(f"{sample_dir}/labels.parquet"))
     unseen = labelled[labelled.held_out]
