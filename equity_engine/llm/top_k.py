@@ -19,6 +19,7 @@ IMPACT_LEVELS = 32
 # Below this length, no inner product overflows 64 bits.
 _MAX_LENGTH = 3.0e9
 _RELATIVE_MARGIN = 1e-9
+_QUERIES_WORTH_A_TASK = 512
 _HIT_SCHEMA = "query_id long, vec_id long, score long"
 
 
@@ -35,16 +36,21 @@ def integer_vectors(embeddings: DataFrame, scale: float = 256.0) -> DataFrame:
 
 
 def search(
-    queries: DataFrame, candidates: DataFrame, k: int = 5, *, shard_rows: int = 16384, block_rows: int = 512
+    queries: DataFrame, candidates: DataFrame, k: int = 5, *, shard_rows: int = 16384, block_rows: int = 8192
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` highest inner products, or all if there are fewer.
 
     Both inputs are as ``integer_vectors`` returns them. A query never meets the row with its own id, and
     ties go to the smaller id. A shorter vector counts as padded with zeros. Empty inputs give no rows.
+
+    Every block of queries costs a copy of the candidates, so blocks are only as many as ``block_rows``
+    demands, or as give every core a task.
     """
     if min(k, shard_rows, block_rows) < 1:
         raise ValueError("k, shard_rows and block_rows must be positive")
-    shards, blocks = max(1, ceil(candidates.count() / shard_rows)), max(1, ceil(queries.count() / block_rows))
+    n_queries, cores = queries.count(), queries.sparkSession.sparkContext.defaultParallelism
+    shards = max(1, ceil(candidates.count() / shard_rows))
+    blocks = max(1, ceil(n_queries / block_rows), min(ceil(cores / shards), ceil(n_queries / _QUERIES_WORTH_A_TASK)))
 
     def deal(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         return rows.select(
