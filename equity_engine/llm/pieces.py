@@ -37,7 +37,10 @@ _MAX_REMEMBERED_STEPS = 1_000_000
 
 @dataclass(frozen=True, repr=False)
 class PieceModel:
-    """A vocabulary, with a plain space for the mark in its pieces. ``surfaces`` holds what each id decodes to."""
+    """A vocabulary, with a plain space for the mark in its pieces. ``surfaces`` holds what each id decodes to.
+
+    ``symbols`` are the user-defined pieces, which are never split and never joined with others.
+    """
 
     serialized: bytes
     merges: bool
@@ -47,6 +50,7 @@ class PieceModel:
     scores: dict[str, float]
     byte_ids: dict[int, int]
     surfaces: list[bytes]
+    symbols: set[str]
 
     def merge(self, text: str) -> list[str]:
         """BPE's pieces for a short text: keep joining the best-ranked pair of neighbours, leftmost first."""
@@ -64,22 +68,26 @@ def load_model(path: str | None = None) -> PieceModel:
     proto, kinds = ModelProto.FromString(serialized), ModelProto.SentencePiece
     if proto.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
         raise ValueError("Only unigram and BPE models are supported")
-    ids, scores, byte_ids, surfaces = {}, {}, {}, []
+    ids, scores, byte_ids, surfaces, symbols = {}, {}, {}, [], set()
     for piece_id, entry in enumerate(proto.pieces):
         piece = entry.piece.replace(SPACE_MARK, " ")
         if entry.type == kinds.NORMAL and not re.search("[^ ] |.\n|\n.", piece, re.DOTALL):
             ids[piece], scores[piece] = piece_id, entry.score
             surfaces.append(piece.encode())
+        elif entry.type == kinds.USER_DEFINED:
+            ids[piece] = piece_id
+            symbols.add(piece)
+            surfaces.append(piece.encode())
         elif entry.type == kinds.BYTE:
             byte_ids[int(piece[3:5], 16)] = piece_id
             surfaces.append(bytes.fromhex(piece[3:5]))
         elif entry.type in (kinds.UNKNOWN, kinds.CONTROL):
             surfaces.append(proto.trainer_spec.unk_surface.encode() if entry.type == kinds.UNKNOWN else b"")
         else:
-            raise ValueError(f"The piece {entry.piece!r} is user-defined, unused or spans words")
+            raise ValueError(f"The piece {entry.piece!r} is unused or spans words")
     merges, adds_space = proto.trainer_spec.model_type == TrainerSpec.BPE, proto.normalizer_spec.add_dummy_prefix
     unknown_id = [entry.type for entry in proto.pieces].index(kinds.UNKNOWN)
-    return PieceModel(serialized, merges, adds_space, unknown_id, ids, scores, byte_ids, surfaces)
+    return PieceModel(serialized, merges, adds_space, unknown_id, ids, scores, byte_ids, surfaces, symbols)
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -87,7 +95,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     A null text gives null and an empty one no ids. Rows are independent, so repeated rows and empty
     tables pass through. Characters without a piece become their bytes, or the unknown id if the model
-    has no byte pieces. Among equally good paths, the one with the longest last piece wins.
+    has no byte pieces. Among equally good paths, the one with the longest last piece wins. Of user-defined
+    symbols that overlap, the leftmost and then the longest is taken.
     """
     shared = share_with_tasks(docs.sparkSession, _Encoder(model))
     token_ids = map_texts(lambda texts: shared.value.encode(texts), F.col("text"), "array<int>")
@@ -128,6 +137,7 @@ class _Encoder:
         self.model = model
         self.beginnings = {piece[:end] for piece in model.ids for end in range(len(piece) + 1)}
         self.unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
+        self.any_symbol = "|".join(map(re.escape, sorted(model.symbols, key=len, reverse=True))).encode()
         self.normalizer = None
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -147,7 +157,7 @@ class _Encoder:
         return pa.ListArray.from_arrays(starts, ids, mask=texts.is_null())
 
     def _marked_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Cut where no piece can span: before each run of spaces and around line feeds. Also each text's first word."""
+        """Cut before runs of spaces and around line feeds and symbols. Also each text's first word."""
         normalize = self.normalizer.normalize
         marked = [normalize(text or "").replace(SPACE_MARK, " ").encode() for text in texts.to_pylist()]
         data, text_starts = np.frombuffer(b"".join(marked), np.uint8), offsets_of([len(text) for text in marked])
@@ -155,6 +165,12 @@ class _Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = (is_space[1:] & ~is_space[:-1]) | is_feed[1:] | is_feed[:-1]
         is_cut[text_starts] = True
+        if self.any_symbol:
+            for text, offset in zip(marked, text_starts.tolist()):
+                for symbol in re.finditer(self.any_symbol, text):
+                    start, end = offset + symbol.start(), offset + symbol.end()
+                    is_cut[start:end] = False
+                    is_cut[start] = is_cut[end] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return words, np.searchsorted(cuts, text_starts)
@@ -174,6 +190,9 @@ class _Encoder:
         """Walk the words' trie depth-first. The stack holds, per depth: forward score, last piece and open tail."""
         moves, stack, previous = self.moves, [(0.0, "", "")], ""
         for word in sorted_words:
+            if word in self.model.symbols:
+                yield [word]
+                continue
             depth = 0
             for old, new in zip(previous, word):
                 if old != new:

@@ -70,6 +70,19 @@ def test_a_unigram_model_gets_its_most_likely_pieces(tmp_path):
     assert pieces._Encoder(model).encode(pa.array(texts)).to_pylist() == expected
 
 
+@pytest.mark.parametrize("merges", [True, False])
+def test_user_defined_symbols_stay_whole(model, tmp_path, merges):
+    plain = model if merges else unigram_model(tmp_path / "plain.model", {"▁": -2.0, "the": -3.0, "s": -4.0, "<": -5.0})
+    proto, symbols = ModelProto.FromString(plain.serialized), ["<sep>", "<sep>>", "[a▁b]", "\n\n", "𝄞"]
+    for symbol in symbols:
+        proto.pieces.add(piece=symbol, type=ModelProto.SentencePiece.USER_DEFINED)
+    (path := tmp_path / "symbols.model").write_bytes(proto.SerializeToString())
+    parts, random = ["<sep>", "<sep", ">", "[a b]", "[a ", "\n\n.", "𝄞", "the", "s", " "], Random(2)
+    texts = ["".join(random.choices(parts, k=length % 20)) for length in range(300)]
+    expected = SentencePieceProcessor(model_file=str(path)).encode(texts, num_threads=1)
+    assert pieces._Encoder(load_model(str(path))).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_each_trie_node_is_scored_once(model):
     class Counted(dict):
         def __missing__(self, key):
