@@ -1,8 +1,9 @@
 """Name-literal pairs in source code, configuration files and prose, with constants propagated.
 
 One lexer covers ``name = value``, ``name: value``, ``:=``, ``=>``, ``<-``, ``+=``, typed declarations,
-subscripts, command-line options, ``#define``, setter calls and XML elements. A value is a quoted or bare
-literal, an earlier name, or a concatenation or interpolation of such.
+subscripts, command-line options, ``#define``, setter calls, calls with a key and a value, XML elements,
+entries with a name and a value field, and passwords in URLs. A value is a quoted or bare literal, an
+earlier name, or a concatenation or interpolation of such.
 """
 
 import re
@@ -17,6 +18,7 @@ _TOKEN = re.compile(
           \"\"\"(?P<long_double>.*?)\"\"\" | '''(?P<long_single>.*?)'''
         | "(?P<double>(?:[^"\\\n]|\\.)*+)" | '(?P<single>(?:[^'\\\n]|\\.)*+)' | `(?P<backtick>[^`\n]*+)` )
     | <(?P<tag>[\w:.-]++)>(?P<element>[^<>\n]++)</(?P=tag)>
+    | ://[^\s:/@"']*+:(?P<url_password>[^\s/@"']++)@
     | (?P<reference>{_REFERENCE})
     | (?P<word>\w++(?:[.-]\w++)*+)
     | (?P<other>[=!<>]=++|::|://)
@@ -31,6 +33,10 @@ _INTERPOLATION = re.compile(rf"{_REFERENCE}|#?\{{\w++\}}")
 _BARE_VALUE = re.compile(r"""[^\s,;&"'`<>()\[\]{}]++""")
 _QUOTED = {"long_double", "long_single", "double", "single", "backtick"}
 _NAMING = {"string", "word", "reference"}
+_DELIMITED = {"string", "element", "url_password"}
+# How the names of functions begin that take one value, and of those that take a key and its value or default.
+_SETTERS = ("set", "with")
+_KEYED_CALLS = (*_SETTERS, "put", "add", "define", "get", "fetch")
 # What can stand between a declared name and its equals sign.
 _TYPE_TOKENS = {"str", "string", "bytes", "byte", "text", "final", "optional", "[", "]", ":", "&", "?"}
 _LONGEST_TYPE = 6
@@ -67,7 +73,11 @@ _END = _Token("mark", "\n", -1, -1)
 
 def assignments(text: str) -> Iterator[Assignment]:
     """Every assignment of a constant in ``text``, in order. Positions are in code points."""
-    return _Reader(text).read(0, len(text))
+    entry_name = None
+    for name, position, value in _Reader(text).read(0, len(text)):
+        yield Assignment(entry_name if entry_name and name.lower() == "value" else name, position, value)
+        names_an_entry = name.lower() in ("name", "key") and value.span and value.span[0] >= position
+        entry_name = text[slice(*value.span)] if names_an_entry else None
 
 
 def _as_token(match: re.Match) -> _Token:
@@ -86,6 +96,11 @@ def _plain(name: str) -> str:
     return name.strip("$#%{}()")
 
 
+def _callee(tokens: list[_Token], at: int) -> str:
+    """The function whose first argument is this token, if any."""
+    return tokens[at - 2].text.rpartition(".")[2] if tokens[at - 1].text == "(" else ""
+
+
 class _Reader:
     def __init__(self, text: str):
         self.text = text
@@ -96,7 +111,7 @@ class _Reader:
         tokens = [*map(_as_token, _TOKEN.finditer(self.text, start, end)), _END, _END, _END]
         bare_end = 0
         for at, token in enumerate(tokens[:-3]):
-            if token.start < bare_end:
+            if token.start < bare_end and token.kind != "url_password":
                 continue
             if name := self._target(tokens, at):
                 value = self._value(tokens, at + (token.kind in ("assign", "append")))
@@ -117,12 +132,17 @@ class _Reader:
                     return _plain(before.text) if before.kind in _NAMING else None
         elif token.kind == "element":
             return self.text[self.text.rindex("<", 0, token.start) + 1 : token.start - 1]
+        elif token.kind == "url_password":
+            return "password"
         elif token.kind == "string":
             first, second = tokens[at - 2], tokens[at - 1]
             if first.text == "define" and second.kind == "word":
                 return second.text
-            if second.text == "(" and (method := first.text.rpartition(".")[2]).startswith(("set", "with")):
+            if (method := _callee(tokens, at)).startswith(_SETTERS):
                 return method
+            is_after_a_key = first.kind == "string" and second.text == ","
+            if is_after_a_key and _callee(tokens, at - 2).lower().startswith(_KEYED_CALLS):
+                return first.text
         return None
 
     def _value(self, tokens: list[_Token], at: int) -> Constant | None:
@@ -132,11 +152,13 @@ class _Reader:
         first, parts = tokens[at], []
         if first.text.lower() in _TYPE_TOKENS and first.kind != "string":
             return None
-        while (term := tokens[at]).kind in _NAMING or term.kind == "element":
-            if term.kind in ("string", "element"):
+        while (term := tokens[at]).kind in _NAMING or term.kind in _DELIMITED:
+            if term.kind in _DELIMITED:
                 parts += self._fragments(term.start, term.end)
             elif _plain(term.text) in self.known:
                 parts.append(self.known[_plain(term.text)])
+            if term.kind == "url_password":
+                break
             if tokens[at + 1].kind == "plus":
                 at += 2
             elif term.kind != "word" and tokens[at + 1].kind in ("string", "reference"):
@@ -145,7 +167,7 @@ class _Reader:
                 break
         if parts:
             return _joined(parts)
-        return None if first.kind in ("string", "reference") else self._bare_value(first.start)
+        return None if first.kind in (*_DELIMITED, "reference") else self._bare_value(first.start)
 
     def _bare_value(self, start: int) -> Constant | None:
         """The unquoted run that starts here, unless it is called or subscripted. No run is scanned twice."""

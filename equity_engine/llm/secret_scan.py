@@ -38,7 +38,7 @@ _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _BITS_OF_A_SECRET = 32
 
 # A text can have a finding only if it has one of these; the lexer sees no others.
-_ANY_SIGN = "|".join([*_UNNAMED.values(), "(?i:pass|pwd|secret|token|key|credential|auth)"])
+_ANY_SIGN = "|".join([*_UNNAMED.values(), "(?i:pass|pwd|secret|token|key|credential|auth)", "://[^/@]+@"])
 
 
 class Finding(NamedTuple):

@@ -48,6 +48,11 @@ def lexed(text: str) -> list[tuple]:
         ("<user>lee</user><password>@</password>", "password"),
         ('#define WIFI_PASSWORD "@"', "WIFI_PASSWORD"),
         ('source.setPassword("@");', "setPassword"),
+        ("define('DB_PASSWORD', '@');", "DB_PASSWORD"),
+        ('props.put("db.password", "@");', "db.password"),
+        ('os.getenv("API_TOKEN", "@")', "API_TOKEN"),
+        ('<add key="SmtpPassword" value="@"/>', "SmtpPassword"),
+        ("env:\n- name: DB_PASSWORD\n  value: @", "DB_PASSWORD"),
         ('url = "Server=h;Pwd=@;Port=1"', "Pwd"),
         ('𝄞 connect(user="é", passwd=("""@"""))', "passwd"),
     ],
@@ -56,6 +61,12 @@ def test_a_literal_is_found_in_any_syntax(statement, name):
     assert lexed(statement.replace("@", "x9!made#Up7q")) == [("literal", name, "x9!made#Up7q")]
 
 
+@pytest.mark.parametrize("text", ["DB=postgres://lee:{}@db.invalid/x", 'open("redis://:{}@h")', "ftp://lee:{}@h/."])
+def test_a_password_is_found_in_a_url(spark, text):
+    (row,) = scan_secrets(documents(spark, [text.format("x9!made-Up7q")])).collect()
+    assert [(found.name, row.text[found.start : found.end]) for found in row.findings] == [("password", "x9!made-Up7q")]
+
+
 @pytest.mark.parametrize(
     "use",
     [
@@ -85,6 +96,9 @@ def test_constants_are_followed_to_a_sensitive_name(use):
         'wrong_password = "Please try again, it was wrong."',
         "value = 'x9!made#Up7q'\nvalue = ask()\npwd = value",
         "The secret: nobody knows, and it's Lee's token.",
+        "postgres://lee:${VAULT_ENTRY_9}@db.invalid https://site.invalid:8443/@lee ftp://user:password@host",
+        'columns = ("password", "created_at_2024")',
+        "- name: DB_PASSWORD\n  valueFrom: vault\n- name: REGION\n  value: north-west-42",
     ],
 )
 def test_harmless_code_and_prose_are_left_alone(text):
@@ -105,7 +119,7 @@ def test_the_fixed_patterns_hold_whatever_surrounds_them(parts):
 
 
 @pytest.mark.parametrize(
-    "unit", ["a = a + a\npwd = a\n", '\\"', "x=", "a.", "pwd=(", "<a>", "x=y[", "'a'+", "x=a+", "pwd=a9:"]
+    "unit", ["a = a + a\npwd = a\n", '\\"', "x=", "a.", "pwd=(", "<a>", "x=y[", "'a'+", "x=a+", "pwd=a9:", "x=a://b:c@"]
 )
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
