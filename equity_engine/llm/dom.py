@@ -18,6 +18,8 @@ _BLOCKS = set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _OPAQUE = set("audio canvas iframe noscript object script select style svg template textarea title video".split())
 _FRAMES = {"html", "head", "body"}
+# The opaque elements that can hold more of their own kind.
+_NESTING = {"object", "svg", "template"}
 # The open blocks that a start tag ends, besides a paragraph.
 _ENDS = {tag: peers for peers in ({"li"}, {"dd", "dt"}, {"td", "th"}) for tag in peers} | {"tr": {"td", "th", "tr"}}
 
@@ -40,7 +42,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_CLOSERS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?", re.IGNORECASE) for tag in _OPAQUE}
+_OWN_TAGS = {tag: re.compile(rf"<(/?){tag}(?![^\s/>])[^<>]*+>?", re.IGNORECASE) for tag in _OPAQUE}
 _OVERLONG_NUMBER = re.compile(r"&#0*+([0-9]{1,8})[0-9]*+|&#0++")
 
 
@@ -80,8 +82,8 @@ def parse_page(html: str | None) -> Page:
         elif tag not in _OPAQUE:
             builder.start(tag, attributes)
         elif tag not in never_closed and not attributes.endswith("/"):
-            if closer := _CLOSERS[tag].search(html, position):
-                position = closer.end()
+            if end := _end_of_opaque(html, tag, position):
+                position = end
             elif tag in ("script", "style", "title", "textarea"):
                 position = len(html)
             else:
@@ -91,6 +93,16 @@ def parse_page(html: str | None) -> Page:
     return builder.page
 
 
+def _end_of_opaque(html: str, tag: str, position: int) -> int | None:
+    """Where the element ends whose content starts at ``position``; None if it is never closed."""
+    depth = 1
+    for found in _OWN_TAGS[tag].finditer(html, position):
+        depth += -1 if found[1] else tag in _NESTING and not found[0].endswith("/>")
+        if not depth:
+            return found.end()
+    return None
+
+
 def _read_attributes(attributes: str) -> tuple[int, bool]:
     """What an element's names hint at, and whether it is hidden."""
     hint, is_hidden = NO_HINT, False
@@ -134,6 +146,9 @@ class _Builder:
             self.follows_break = True
             return
         hint, is_hidden = _read_attributes(attributes) if attributes else (NO_HINT, False)
+        if self.places["pre"] or self.places["code"]:
+            # In a listing, names such as "comment" come from syntax colouring.
+            hint = NO_HINT
         if tag in _BLOCKS:
             self.end_block()
             while (current := self.page.tags[self.open[-1][1]]) == "p" or current in _ENDS.get(tag, ()):

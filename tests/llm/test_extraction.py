@@ -62,6 +62,9 @@ def model(spark):
         ("<table><tr><td>a<td>b<tr><td>c</table></td></b>", ["a", "b", "c"]),
         ("<a id=ad><p>a<a><p>b", ["a", "b"]),
         ("a<svg>b", ["ab"]),
+        ("a<svg><svg/><svg></svg>label</svg>b<template><template></template>x</template>", ["ab"]),
+        ("a<script>write('<script ')</script>b", ["ab"]),
+        ('<pre>x = 1 <span class="comment"># why</span>\ny = 2</pre>', ["x = 1 # why y = 2"]),
         ("a<script>never closed", ["a"]),
         ("&#" + "9" * 5_000 + "; a <a href", ["� a"]),
     ],
@@ -77,7 +80,9 @@ def test_any_soup_gives_a_tree_with_finite_features(parts):
     assert np.isfinite(graph.features).all() and (graph.forest.parents <= np.arange(len(graph.kinds))).all()
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<b>", "</b>", "<svg>", '<a x="', "<!--", "<", "<p><a>x"])
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "<b>", "</b>", "<svg>", "<svg><svg></svg>", '<a x="', "<!--", "<", "<p><a>x"]
+)
 def test_hostile_markup_takes_linear_time(unit):
     started = time.process_time()
     parse_page(unit * 50_000)
