@@ -1,9 +1,11 @@
 """The network's arithmetic, against the textbook form and against finite differences."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
-from equity_engine.model.network import RowNetwork, random_weights, tensor_shapes
+from equity_engine.model.network import RowNetwork, banded_product, random_weights, tensor_shapes
 from equity_engine.model.recurrence import SequenceNetwork
 from tests.textbook import run_network
 
@@ -79,3 +81,31 @@ def test_training_sees_the_same_sequences_as_forecasting(layers, weights, inputs
     parameters = network.flatten(weights)
     traced, _ = network.trace(network.views(parameters), inputs[:3])
     np.testing.assert_allclose(traced.ravel(), network.unroll(parameters, inputs[:3], np.full(3, 6)).ravel())
+
+
+@pytest.mark.parametrize(("layers", "wide_arrays"), [(1, 1), (2, 5)])
+def test_further_batches_reuse_the_memory_of_the_first_and_nothing_else(layers, wide_arrays):
+    network, rng = RowNetwork(12, 1, layers), np.random.default_rng(7)
+    parameters = network.flatten(random_weights(tensor_shapes(12, 1, layers), rng))
+    (earlier, batch), slope = rng.normal(size=(2, 64, 12)), rng.normal(size=(64, 1))
+    gradient, expected_gradient = np.empty((2, len(parameters)))
+    expected, backward = network.trace(network.views(parameters), batch)
+    backward(slope, network.views(expected_gradient))
+
+    trace, gradients = network.tracer(network.views(parameters)), network.views(gradient)
+    trace(earlier)[1](slope, gradients)
+    tracemalloc.start()
+    predictions, backward = trace(batch)
+    backward(slope, gradients)
+    _, allocated = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert allocated < wide_arrays * 64 * 300 * 8
+    np.testing.assert_array_equal(predictions, expected)
+    np.testing.assert_array_equal(gradient, expected_gradient)
+
+
+@pytest.mark.parametrize("n_rows", [5, 24, 302])
+def test_a_banded_product_is_the_plain_one(n_rows):
+    rng = np.random.default_rng(8)
+    left, right = rng.normal(size=(3, n_rows, 20)), rng.normal(size=(20, 7))
+    np.testing.assert_allclose(banded_product(left, right, np.full((3, n_rows, 7), np.nan)), left @ right, atol=1e-12)
