@@ -109,3 +109,20 @@ def test_a_banded_product_is_the_plain_one(n_rows):
     rng = np.random.default_rng(8)
     left, right = rng.normal(size=(3, n_rows, 20)), rng.normal(size=(20, 7))
     np.testing.assert_allclose(banded_product(left, right, np.full((3, n_rows, 7), np.nan)), left @ right, atol=1e-12)
+
+
+def test_a_further_batch_of_sequences_takes_no_new_memory_for_its_history():
+    network, rng = SequenceNetwork(FEATURES, 1, 1, DRIFT, steps=32), np.random.default_rng(9)
+    parameters = network.flatten(random_weights(tensor_shapes(FEATURES, 1, 1), rng))
+    (earlier, batch), slope = rng.normal(size=(2, 16, FEATURES)), rng.normal(size=(16, 32))
+    gradient, expected_gradient = np.empty((2, len(parameters)))
+    network.trace(network.views(parameters), batch)[1](slope, network.views(expected_gradient))
+
+    trace, gradients = network.tracer(network.views(parameters)), network.views(gradient)
+    trace(earlier)[1](slope, gradients)
+    tracemalloc.start()
+    trace(batch)[1](slope, gradients)
+    _, allocated = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert allocated < 32 * 16 * 100 * 8
+    np.testing.assert_array_equal(gradient, expected_gradient)
