@@ -136,14 +136,23 @@ def take_steps(
     """
     precision, size = settings.precision, settings.batch_size
     features, parameters = features.astype(precision), aligned(precision, len(parameters), fill=parameters)
-    step, predictions, known = aligned(precision, len(parameters)), np.empty_like(labels), ~np.isnan(labels)
-    trace, steps = network.tracer(network.views(parameters), settings.lstm_dropout, rng), network.views(step)
+    predictions, known = np.empty_like(labels), ~np.isnan(labels)
+    trace = network.tracer(network.views(parameters), settings.lstm_dropout, rng)
+    step, part = (aligned(precision, len(parameters)) for _ in range(2))
+    steps, parts = network.views(step), network.views(part)
+    # A large batch's gradient is added up from chunks that fit the cache. Dropout is drawn for a batch as a whole.
+    chunk_size = size if settings.lstm_dropout else ROWS_PER_CHUNK
     starts, all_known = range(0, len(labels), size), known.all()
     for start, rate in zip(starts, settings.learning_rate / np.add.reduceat(known.sum(axis=1), starts)):
-        batch = slice(start, start + size)
-        predictions[batch], backward = trace(features[batch])
-        slope = settings.loss.slope(predictions[batch], labels[batch]) * rate
-        backward((slope if all_known else np.where(known[batch], slope, 0)).astype(precision, copy=False), steps)
+        end = min(start + size, len(labels))
+        for first in range(start, end, chunk_size):
+            chunk = slice(first, min(first + chunk_size, end))
+            predictions[chunk], backward = trace(features[chunk])
+            slope = settings.loss.slope(predictions[chunk], labels[chunk]) * rate
+            slope = slope if all_known else np.where(known[chunk], slope, 0)
+            backward(slope.astype(precision, copy=False), steps if first == start else parts)
+            if first > start:
+                step += part
         parameters -= step
     return parameters, predictions
 
