@@ -299,3 +299,17 @@ def test_a_lopsided_loss_gives_an_upper_price(result_of):
 
     assert loss(test.prediction) <= 0.7 * loss(train_rows.close_price.quantile(0.9))
     assert (test.prediction > test.close_price).mean() >= 0.7
+
+
+def test_a_logged_epoch_passes_over_its_rows_once(spark, rows, start):
+    visits, plain_slope, logged = spark.sparkContext.accumulator(0), QUICK.loss.slope, {}
+
+    def counting_slope(predictions, labels):
+        visits.add(len(labels))
+        return plain_slope(predictions, labels)
+
+    settings = replace(QUICK, loss=replace(QUICK.loss, slope=counting_slope))
+    with shard_samples(rows, start, len(INPUTS), settings) as shards:
+        train(shards, start, settings, on_steps=logged.setdefault)
+    assert [steps.count() for steps in logged.values()] == [len(INPUTS)] * QUICK.epochs
+    assert visits.value == len(INPUTS) * QUICK.epochs
