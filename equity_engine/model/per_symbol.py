@@ -3,10 +3,13 @@
 A symbol's rows are visited once per epoch, in the order of a seeded hash. Its steps are cut into
 segments of bounded size, and each segment starts from the weights that the one before left. Most
 symbols need one segment; how many it takes changes no weight.
+
+A model is several times larger than a typical symbol's rows. It is therefore stored as its difference
+from the shared one, and scores a small symbol's rows in the task that trained it instead of being shuffled.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -14,22 +17,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from equity_engine.model.price_model import PriceModel
 from equity_engine.model.training import TrainingSettings, take_steps
 from equity_engine.model.transport import share, to_matrix
 from equity_engine.operators.joins import join_hot_keys
 from equity_engine.operators.ranking import POSITION, number_rows
-from equity_engine.operators.samples import random_key
+from equity_engine.operators.samples import TRAIN, random_key
+from equity_engine.sources.tables import BOOKKEEPING
 from equity_engine.workspace import materialize, small_frame
 
 # Ten epochs of this many rows, some fifty years of daily bars, make one segment.
 ROWS_PER_SHARD = 12_800
 
+# The column in which a small symbol's scored rows are written beside its model.
+SCORES = f"{BOOKKEEPING}scores"
+
 _SHARD_KEY = ["symbol", "shard"]
 _ROWS_PER_TASK = 200_000
-_OWN_MODELS = "symbol string, shards bigint, parameters binary"
+_OWN_MODELS = "symbol string, shards bigint, changes binary"
 
 
 def task_count(samples: DataFrame, n_rows: int) -> int:
@@ -47,18 +54,44 @@ def visits(settings: TrainingSettings) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(settings.epochs - 1)), visit)
 
 
-def train_small_symbols(samples: DataFrame, model: PriceModel, settings: TrainingSettings, tasks: int) -> DataFrame:
-    """``symbol, shards, parameters`` for the symbols of one shard, whose rows travel once with all their visits."""
-    run_segment = _segment_trainer(samples, model, settings)
-    rows = samples.where(F.col("shards") == 1).select("symbol", "shards", "features", "labels")
+def pack_changes(parameters: np.ndarray, shared: np.ndarray) -> bytes:
+    """The bits in which parameters differ from the shared ones, compressed with bytes of like significance together."""
+    bits = parameters.view(np.uint8) ^ shared.astype(parameters.dtype).view(np.uint8)
+    return pa.compress(bits.reshape(len(shared), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def apply_changes(changes: bytes, shared: np.ndarray, precision: str) -> np.ndarray:
+    """Exactly the parameters that ``pack_changes`` was given."""
+    start = shared.astype(precision)
+    bits = np.frombuffer(pa.decompress(changes, start.nbytes, "zstd"), np.uint8).reshape(-1, len(start))
+    return (bits.T.ravel() ^ start.view(np.uint8)).view(precision)
+
+
+def train_small_symbols(
+    samples: DataFrame, model: PriceModel, settings: TrainingSettings, tasks: int, shown: Sequence[str]
+) -> DataFrame:
+    """``symbol, shards, changes`` for the symbols of one shard, whose rows travel once, trained on their 'train' rows.
+
+    ``SCORES`` holds the ``shown`` columns of all the symbol's rows, and the predictions of ``score_with_own_models``.
+    """
+    run_segment, score = _segment_trainer(samples, model, settings), _scorer(samples, model, settings.precision)
+
+    def train_and_score(rows: pa.Table) -> pa.Table:
+        own = run_segment(rows.filter(pc.equal(rows["split"], TRAIN)), None)
+        scored = score(rows.select([*shown, "features"]), own).to_struct_array().combine_chunks()
+        return own.append_column(SCORES, pa.ListArray.from_arrays([0, len(scored)], scored))
+
+    needed = dict.fromkeys(("symbol", "shards", "split", "features", "labels", *shown))
+    rows = samples.where(F.col("shards") == 1).select(*needed)
     groups = rows.repartition(tasks, "symbol").withColumn("visits", visits(settings)).groupBy("symbol")
-    return groups.applyInArrow(lambda segment: run_segment(segment, None), _OWN_MODELS)
+    schema = StructType.fromDDL(_OWN_MODELS).add(SCORES, ArrayType(_scored_schema(rows.select(*shown))))
+    return groups.applyInArrow(train_and_score, schema)
 
 
 def train_large_symbols(
     samples: DataFrame, model: PriceModel, settings: TrainingSettings, rows_per_shard: int
 ) -> DataFrame | None:
-    """The same for the other symbols, if any. Their visits are numbered in parallel, and segments follow in turn."""
+    """The models of the other symbols, if any. Their visits are numbered in parallel, and segments follow in turn."""
     rows = samples.where(F.col("shards") > 1).select("symbol", "shards", "features", "labels")
     sizes = rows.groupBy("symbol").agg(F.ceil(F.count("*") / settings.batch_size).alias("steps_per_epoch"))
     most_steps = sizes.agg(F.max("steps_per_epoch") * settings.epochs).first()[0]
@@ -74,7 +107,7 @@ def train_large_symbols(
         F.array(F.struct("epoch_no", "turn")).alias("visits"),
         F.floor(step_no / steps_per_segment).alias("segment"),
     )
-    schedule = materialize(schedule.repartition("segment", "symbol").sortWithinPartitions("segment"), "schedule")
+    schedule = materialize(schedule.sortWithinPartitions("segment"), "schedule")
 
     run_segment, trained = _segment_trainer(samples, model, settings), small_frame(rows.sparkSession, [], _OWN_MODELS)
     for number in range(math.ceil(most_steps / steps_per_segment)):
@@ -94,7 +127,9 @@ def _segment_trainer(
     def run_segment(rows: pa.Table, so_far: pa.Table | None) -> pa.Table:
         if not len(rows):
             return so_far
-        parameters = np.frombuffer(so_far["parameters"][0].as_py(), settings.precision) if so_far else start.value
+        parameters = start.value
+        if so_far:
+            parameters = apply_changes(so_far["changes"][0].as_py(), parameters, settings.precision)
         features, labels = to_matrix(rows["features"]), to_matrix(rows["labels"])
         visitors = pc.list_parent_indices(rows["visits"]).to_numpy()
         epochs, turns = (values.to_numpy() for values in pc.list_flatten(rows["visits"]).flatten())
@@ -102,7 +137,8 @@ def _segment_trainer(
         for epoch_no in np.unique(epochs):
             order = visitors[epochs == epoch_no][np.argsort(turns[epochs == epoch_no])]
             parameters = take_steps(network, parameters, features[order], labels[order], settings, rng)[0]
-        return rows.select(["symbol", "shards"])[:1].append_column("parameters", pa.array([parameters.tobytes()]))
+        changes = pa.array([pack_changes(parameters, start.value)])
+        return rows.select(["symbol", "shards"])[:1].append_column("changes", changes)
 
     return run_segment
 
@@ -111,21 +147,29 @@ def score_with_own_models(
     samples: DataFrame, own_models: DataFrame, model: PriceModel, precision: str, tasks: int
 ) -> DataFrame:
     """Replace the samples' ``features`` by ``shared_prediction``, from ``model``, and ``own_prediction``."""
+    sides = samples, _copy_to_shards(own_models, tasks)
+    rows, models = (frame.repartition(tasks, *_SHARD_KEY).groupBy(*_SHARD_KEY) for frame in sides)
+    return rows.cogroup(models).applyInArrow(_scorer(samples, model, precision), _scored_schema(samples))
+
+
+def _scorer(samples: DataFrame, model: PriceModel, precision: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function from some of one symbol's rows and its model to those rows as scored."""
     network = model.row_network()
     shared = share(samples.sparkSession, network.flatten(model.weights))
 
     def score_one(rows: pa.Table, own: pa.Table) -> pa.Table:
         inputs, scored = to_matrix(rows["features"]), rows.drop_columns("features")
-        adapted = np.frombuffer(own["parameters"][0].as_py(), precision).astype(np.float64)
+        adapted = apply_changes(own["changes"][0].as_py(), shared.value, precision).astype(np.float64)
         for name, parameters in (("shared_prediction", shared.value), ("own_prediction", adapted)):
             scored = scored.append_column(name, pa.array(network.predict(parameters, inputs)[:, 0]))
         return scored
 
-    sides = samples, _copy_to_shards(own_models, tasks)
-    rows, models = (frame.repartition(tasks, *_SHARD_KEY).groupBy(*_SHARD_KEY) for frame in sides)
-    schema = StructType(list(samples.drop("features").schema))
-    schema.add("shared_prediction", "double").add("own_prediction", "double")
-    return rows.cogroup(models).applyInArrow(score_one, schema)
+    return score_one
+
+
+def _scored_schema(samples: DataFrame) -> StructType:
+    kept = StructType(list(samples.drop("features").schema))
+    return kept.add("shared_prediction", "double").add("own_prediction", "double")
 
 
 def _copy_to_shards(own_models: DataFrame, tasks: int) -> DataFrame:
@@ -133,4 +177,4 @@ def _copy_to_shards(own_models: DataFrame, tasks: int) -> DataFrame:
     lanes, last_shard = F.ceil(F.sqrt("shards")), F.col("shards") - 1
     spread = own_models.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     shard = F.explode(F.sequence("lane", last_shard, lanes)).alias("shard")
-    return spread.repartition(tasks, "symbol", "lane").select("symbol", shard, "parameters")
+    return spread.repartition(tasks, "symbol", "lane").select("symbol", shard, "changes")

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,18 +83,21 @@ def adapt_to_symbols(
         lambda: Table(spark, folder, "shared_model").replace(model_to_frame(spark, shared)),
     )
     samples = with_samples(split, model.quartiles)
-    known = samples.where(F.col("split") == TRAIN)
+    known, shown = samples.where(F.col("split") == TRAIN), (*BAR_KEY, LABEL, "split")
     with scratch_space(spark):
-        _, large = concurrently(
+        small, large = concurrently(
             spark,
-            lambda: symbol_models.replace(per_symbol.train_small_symbols(known, model, settings, tasks)),
+            lambda: symbol_models.replace(per_symbol.train_small_symbols(samples, model, settings, tasks, shown)),
             partial(per_symbol.train_large_symbols, known, model, settings, rows_per_shard),
         )
-        if large is not None:
-            symbol_models.append(large)
+        scored = small.select(F.inline(per_symbol.SCORES))
+        if large is None:
+            return scored
+        large = symbol_models.append(large)
 
-    shown = samples.select(*BAR_KEY, LABEL, "split", "shard", "features")
-    return per_symbol.score_with_own_models(shown, symbol_models.read(), model, settings.precision, tasks).drop("shard")
+    rest = samples.where(F.col("shards") > 1).select(*shown, "shard", "features")
+    rest = per_symbol.score_with_own_models(rest, large, model, settings.precision, tasks)
+    return scored.unionByName(rest.drop("shard"))
 
 
 def load_symbol_model(spark: SparkSession, folder: str, symbol: str) -> PriceModel:
@@ -104,8 +106,9 @@ def load_symbol_model(spark: SparkSession, folder: str, symbol: str) -> PriceMod
     if found is None:
         raise KeyError(f"No model for symbol {symbol!r} in {folder}")
     shared = model_from_frame(Table(spark, folder, "shared_model").read())
-    parameters = np.frombuffer(found["parameters"], shared.training["adaptation"]["precision"])
-    return replace(shared, weights=shared.row_network().restore(parameters, shared.weights))
+    network, precision = shared.row_network(), shared.training["adaptation"]["precision"]
+    parameters = per_symbol.apply_changes(found["changes"], network.flatten(shared.weights), precision)
+    return replace(shared, weights=network.restore(parameters, shared.weights))
 
 
 def train_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:

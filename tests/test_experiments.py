@@ -187,3 +187,23 @@ def test_only_a_strictly_better_model_is_registered(spark, odd_dir, folder, lear
     assert tuples(result.select("promoted").distinct()) == [(promoted,)]
     assert registry.versions(model.name) == [model.version + 1] * promoted
     assert Table(spark, folder, "challenges").read().count() == 2
+
+
+@pytest.mark.parametrize("precision", ["float64", "float32"])
+def test_small_symbols_models_are_stored_compactly_and_never_shuffled(spark, folder, capsys, precision):
+    rng, quartiles = np.random.default_rng(0), Quartiles(("a", "b", "c"), (0.0,) * 3, (1.0,) * 3)
+    settings, values = replace(retraining.ADAPTATION, precision=precision), rng.normal(1, 1, (20, 4))
+    records = [("A", f"{n:02}", *row) for n, row in enumerate(values.tolist())]
+    rows = small_frame(
+        spark, records, "symbol string, trade_date string, a double, b double, c double, close_price double"
+    )
+    scored = retraining.adapt_to_symbols(rows, untrained_model(quartiles, settings), folder, settings)
+    scored.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+    saved = retraining.load_symbol_model(spark, folder, "A")
+    parameters = saved.row_network().flatten(saved.weights)
+    predicted = scored.toPandas().sort_values("trade_date").own_prediction
+    np.testing.assert_array_equal(predicted, saved.row_network().predict(parameters, values[:, :3])[:, 0])
+    stored = Table(spark, folder, "symbol_models").read().first().changes
+    assert len(stored) < 0.85 * parameters.astype(precision).nbytes
