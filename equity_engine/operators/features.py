@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from equity_engine.functions.columns import column
-from equity_engine.functions.dates import epoch_seconds, parse_day, year_text
+from equity_engine.functions.dates import SECONDS_PER_DAY, epoch_seconds, parse_day, year_text
 from equity_engine.functions.numbers import is_complete, parse_number, precision_type
 from equity_engine.operators.joins import join_hot_keys, union_by_name
 from equity_engine.schemas import (
@@ -35,6 +35,10 @@ RawTables = Mapping[str, DataFrame]
 # What a bar has in common with its statements.
 PAIR_KEY = ["symbol", "calendar_year"]
 
+# A company's rows of this many days are shuffled together, so that the figures that they repeat compress.
+# A hot symbol's history still spreads over many tasks.
+_DAYS_PER_LOT = 16
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -138,7 +142,11 @@ def pair_bars(bars: DataFrame, statements: DataFrame, spec: FeatureSpec = DEFAUL
 
 def feature_rows(tables: RawTables, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """The distinct, unscaled feature rows. Without kept keys, equal rows of two symbols count once."""
-    return pair_bars(usable_bars(tables[STOCK], spec), complete_statements(tables, spec), spec).distinct()
+    statements = complete_statements(tables, spec)
+    paired = pair_bars(usable_bars(tables[STOCK], spec), statements, spec)
+    figures = (column(name) for name in statements.columns if name not in PAIR_KEY)
+    lot = F.hash(*figures, F.floor(F.col(CLOCK) / (_DAYS_PER_LOT * SECONDS_PER_DAY)))
+    return paired.withColumn("_lot", lot).repartition("_lot").distinct().drop("_lot")
 
 
 def affected_feature_rows(tables: RawTables, added: RawTables, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:

@@ -1,9 +1,11 @@
 """Two ways to bring fetched rows into a table: keep every version, or keep one per key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from equity_engine.functions.columns import all_of, column
 from equity_engine.functions.numbers import nan_to_null
@@ -17,9 +19,12 @@ ACTION = f"{BOOKKEEPING}action"
 # The columns that tell when and where a record was fetched.
 FETCH_COLUMNS = ("fetched_at", "response_id", "position")
 
-# A table above this size is worth sparing a shuffle, if the load has at most this many rows.
+# A table above this size is worth sparing a shuffle.
 LARGE_TABLE_BYTES = 128 << 20
+
+# Up to this many row hashes are broadcast as they are. Any number can be folded into a bitmap of 64-bit words.
 MAX_BROADCAST_HASHES = 8_000_000
+BITMAP_WORDS = 1 << 21
 
 
 def merge_rows(
@@ -78,11 +83,54 @@ def possible_matches(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     count, *ranges = fresh.agg(F.count("*"), *(F.struct(F.min(name), F.max(name)) for name in ranged)).first()
     for name, ends in zip(ranged, ranges):
         stored = stored.where(F.col(name).isNull() | F.col(name).between(*ends))
+    hashes = fresh.select(_row_hash(stored).alias("_row_hash"))
     if count > MAX_BROADCAST_HASHES:
-        return stored
-    row_hash = F.xxhash64(*map(column, stored.columns))
-    hashes = fresh.select(row_hash.alias("_row_hash"))
-    return stored.join(F.broadcast(hashes), row_hash == F.col("_row_hash"), "left_semi")
+        return _sift(stored, _bitmap(hashes))[0]
+    return stored.join(F.broadcast(hashes), _row_hash(stored) == F.col("_row_hash"), "left_semi")
+
+
+@contextmanager
+def distinct_rows(stored: DataFrame, large_table_bytes: int = LARGE_TABLE_BYTES) -> Iterator[DataFrame]:
+    """The distinct rows of a stored table, for the length of a ``with`` block.
+
+    Of a large table only the row hashes are shuffled, and those rows whose hash may occur more than once.
+    """
+    if source_bytes(stored) <= large_table_bytes:
+        yield stored.distinct()
+        return
+    repeated = stored.groupBy(_row_hash(stored).alias("_row_hash")).count().where(F.col("count") > 1)
+    with working_copy(_bitmap(repeated), "repeats") as bitmap:
+        suspects, single = _sift(stored, bitmap)
+        yield single.select(*map(_without_negative_zero, stored.schema)).union(suspects.distinct())
+
+
+def _without_negative_zero(field: StructField) -> Column:
+    """A column with 0.0 for -0.0, as ``distinct`` leaves it."""
+    if not isinstance(field.dataType, DoubleType | FloatType):
+        return column(field.name)
+    return (column(field.name) + F.lit(0).cast(field.dataType)).alias(field.name, metadata=field.metadata)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    return F.xxhash64(*map(column, rows.columns))
+
+
+def _word_and_bit(row_hash: Column) -> tuple[Column, Column]:
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(row_hash, 64).cast("int"))
+    return F.pmod(F.shiftright(row_hash, 6), BITMAP_WORDS), bit
+
+
+def _bitmap(hashes: DataFrame) -> DataFrame:
+    word, bit = _word_and_bit(F.col("_row_hash"))
+    return hashes.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+
+
+def _sift(rows: DataFrame, bitmap: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose hash may be among those of the bitmap, and those whose hash is certainly not."""
+    word, bit = _word_and_bit(_row_hash(rows))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_set = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return marked.where(is_set).drop(*bitmap.columns), marked.where(~is_set).drop(*bitmap.columns)
 
 
 def without_nan(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from equity_engine.operators.features import RawTables
 from equity_engine.operators.joins import join_hot_keys, stack_kinds
-from equity_engine.operators.merging import merge_rows
+from equity_engine.operators.merging import distinct_rows, merge_rows
 from equity_engine.schemas import BALANCE_SHEET, CASH_FLOW, INCOME, KINDS, RAW_SCHEMAS, STOCK
 from equity_engine.sources.calls import CALL_KEY, attach_payloads, plan_calls, settle_calls
 from equity_engine.sources.payloads import any_records, is_readable
@@ -37,9 +37,11 @@ def open_tables(spark: SparkSession, folder: str, kinds: Iterable[str] = KINDS)
 def adopt(table: Table, stored: DataFrame | None) -> None:
     """Rid another tool's table of its repeats, or start one that is absent with the distinct rows of ``stored``."""
     if table.is_foreign():
-        table.replace(table.read().distinct(), ADOPTED)
-    elif stored is not None and not table.exists():
-        table.replace(stored.distinct(), ADOPTED)
+        stored = table.read()
+    elif stored is None or table.exists():
+        return
+    with distinct_rows(stored) as rows:
+        table.replace(rows, ADOPTED)
 
 
 def symbol_lists(spark: SparkSession, *markers: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """From symbol lists to provider calls, and from a call's answers to its outcome."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,9 +63,9 @@ def settle_calls(calls: DataFrame, responses: DataFrame, period: str = "annual")
     )
 
 
-def attach_payloads(settled: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add the body of each call's deciding answer, null for a call without one."""
+def attach_payloads(settled: DataFrame, responses: DataFrame, body: Sequence[str] = ("payload",)) -> DataFrame:
+    """Add the ``body`` columns of each call's deciding answer, null for a call without one."""
     key = [*CALL_KEY, "response_id"]
     # Payloads compress so well that their size on disk would tempt the planner to broadcast them.
-    bodies = responses.select(*key, "payload").dropDuplicates(key).hint("merge")
-    return settled.join(bodies, key, "left").select(*settled.columns, "payload")
+    bodies = responses.select(*key, *body).dropDuplicates(key).hint("merge")
+    return settled.join(bodies, key, "left").select(*settled.columns, *body)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from equity_engine.operators.joins import join_hot_keys
+from equity_engine.operators.joins import join_hot_keys, key_filter
 from equity_engine.schemas import RAW_SCHEMAS, service_name
 from equity_engine.sources import delimited
 from equity_engine.sources.calls import CALL_KEY, attach_payloads, listed_symbols, plan_calls, settle_calls
@@ -24,7 +24,7 @@ from equity_engine.sources.payloads import (
     unreadable_error,
 )
 from equity_engine.sources.service import RemoteService, fetch
-from equity_engine.workspace import materialize
+from equity_engine.workspace import materialize, use_all_cores
 
 Schemas = Mapping[str, StructType]
 
@@ -44,13 +44,18 @@ class Provider(Protocol):
 
 
 def check_calls(runs: DataFrame, responses: DataFrame, schemas: Schemas, period: str = "annual") -> DataFrame:
-    """Settle and decode every call of ``runs``. ``error`` is null only for an accepted, readable answer."""
+    """Settle and decode every call of ``runs``. ``error`` is null only for an accepted, readable answer.
+
+    Only these runs' answers are decoded, and before they are shuffled, since records are smaller than their JSON.
+    """
+    responses = key_filter(runs, "run_id")(responses.where(F.col("asked_period") == period))
     settled = settle_calls(plan_calls(runs), responses, period)
     error = F.when(F.col("outcome") != "ok", F.concat_ws(": ", "outcome", "payload")).when(
         ~F.col("readable"), unreadable_error()
     )
-    decoded = decode_responses(attach_payloads(settled, responses), schemas, any_kind=len(schemas) < len(RAW_SCHEMAS))
-    return decoded.withColumn("error", error)
+    decoded = decode_responses(use_all_cores(responses), schemas, any_kind=len(schemas) < len(RAW_SCHEMAS))
+    answered = attach_payloads(settled, decoded, ("payload", *schemas, "readable"))
+    return answered.fillna({"readable": False}).withColumn("error", error)
 
 
 def run_failures(runs: DataFrame, checked: DataFrame) -> DataFrame:

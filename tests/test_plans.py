@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from equity_engine.operators import joins
+from equity_engine.operators import joins, merging
 from equity_engine.operators.features import FeatureSpec, feature_rows
 from equity_engine.operators.joins import join_hot_keys, key_filter
 from equity_engine.operators.merging import possible_matches
@@ -134,3 +134,15 @@ def test_a_join_between_two_aggregates_on_its_key_can_still_be_split(spark, plan
 
     assert is_split(join_hot_keys(rows, means, ["key"]))
     assert not is_split(rows.join(means, "key"))
+
+
+def test_a_load_of_any_size_filters_its_table_as_it_is_scanned(spark, monkeypatch):
+    monkeypatch.setattr(merging, "MAX_BROADCAST_HASHES", 1)
+    assert sorted(possible_matches(spark.range(1_000), spark.range(3)).collect()) == [(0,), (1,), (2,)]
+
+
+def test_a_companys_neighbouring_days_are_shuffled_together_and_its_year_is_spread(spark):
+    bars = [bar(day=f"2020-{n % 12 + 1:02}-{n % 25 + 1:02}", close=1 / n) for n in range(1, 2_000)]
+    rows = feature_rows(raw_tables(spark, bars * 2, [statement()])).withColumn("task", F.spark_partition_id())
+    tasks = rows.toPandas().sort_values("epoch_seconds").task
+    assert len(tasks) == len(bars) and tasks.nunique() > 3 and (tasks.diff() != 0).sum() <= 24

@@ -12,7 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from equity_engine.operators import merging
-from equity_engine.operators.merging import merge_rows
+from equity_engine.operators.merging import distinct_rows, merge_rows
 from equity_engine.plans.backfill import upsert_responses
 from equity_engine.schemas import service_name
 from equity_engine.sources import files, tables
@@ -165,3 +165,14 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("words", [1, 1 << 21])
+def test_a_large_table_loses_exactly_its_repeats_however_hashes_collide(spark, monkeypatch, words):
+    monkeypatch.setattr(merging, "BITMAP_WORDS", words)
+    repeated = [("A", NAN), (None, None), ("A", None), ("A", 0.0)] * 2
+    records = [*repeated, ("A", -0.0), ("B", -0.0), *(("C", float(close)) for close in range(200))]
+    stored = small_frame(spark, records, "symbol string, close double")
+    with distinct_rows(stored, large_table_bytes=0) as rows:
+        assert rows.schema == stored.schema
+        assert sorted(map(repr, rows.collect())) == sorted(map(repr, stored.distinct().collect()))
