@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,6 +91,26 @@ class PriceModel:
 
         return predict
 
+    def ablator(self, spark: SparkSession) -> ArrayFunction:
+        """A vectorised UDF from an input array to the first label's prediction, then that with each input set to 0.
+
+        An input that is 0 already needs no further pass through the network.
+        """
+        network = self.row_network()
+        parameters = self.shared_parameters(spark, network)
+
+        @F.arrow_udf("array<double>")
+        def predict(inputs: pa.Array) -> pa.Array:
+            whole = to_matrix(inputs)
+            predictions = np.repeat(network.predict(parameters.value, whole)[:, :1], 1 + network.n_features, axis=1)
+            for index, changes in enumerate(whole.T != 0):
+                ablated = whole[changes]
+                ablated[:, index] = 0
+                predictions[changes, 1 + index] = network.predict(parameters.value, ablated)[:, 0]
+            return to_arrays(predictions)
+
+        return predict
+
     def prediction(self, rows: DataFrame, *, scale: bool = True) -> Column:
         """The prediction of the first label for each of ``rows``, as a one-step sequence."""
         return self.predictor(rows.sparkSession)(self.inputs(rows, scale=scale))[0]

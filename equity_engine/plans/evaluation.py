@@ -104,25 +104,21 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ablate_features(rows: DataFrame, model: PriceModel) -> DataFrame:
     """The model's loss with each input in turn set to 0, beside its loss with all of them, in one pass."""
-    predict = model.predictor(rows.sparkSession)
-    inputs = F.col("inputs")
+    predictions = model.ablator(rows.sparkSession)(model.inputs(rows)).alias("predictions")
 
-    def loss_without(dropped: str | None) -> Column:
-        values = (F.lit(0.0) if name == dropped else inputs[index] for index, name in enumerate(model.features))
-        return F.avg(absolute_loss(predict(F.array(*values))[0], F.col(LABEL)))
+    def loss(index: int) -> Column:
+        return F.avg(absolute_loss(F.col("predictions")[index], F.col(LABEL)))
 
-    base_loss = loss_without(None)
     reports = (
         F.struct(
             F.lit(name).alias("feature"),
             F.count("*").alias("n_rows"),
-            base_loss.alias("base_loss"),
-            (loss_without(name) if model.quartiles.spread(name) else base_loss).alias("ablated_loss"),
+            loss(0).alias("base_loss"),
+            loss(index).alias("ablated_loss"),
         )
-        for name in model.features
+        for index, name in enumerate(model.features, start=1)
     )
-    samples = rows.select(model.inputs(rows).alias("inputs"), LABEL)
-    return samples.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+    return rows.select(predictions, LABEL).agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,6 +119,11 @@ def test_ablation(result_of, odd_dir, models):
     assert_same_rows(result_of(evaluation.feature_ablation), expected)
 
 
+def test_ablation_sends_each_row_to_the_network_once(spark, odd_dir, capsys):
+    evaluation.feature_ablation(spark, odd_dir).explain("formatted")
+    assert capsys.readouterr().out.count("predict(") == 1
+
+
 def test_republished_models_score_as_before(result_of, odd_dir, models):
     rows = run_sql(odd_dir, FEATURE_ROWS).to_pandas()
     expected = pd.DataFrame(
