@@ -313,3 +313,10 @@ def test_a_logged_epoch_passes_over_its_rows_once(spark, rows, start):
         train(shards, start, settings, on_steps=logged.setdefault)
     assert [steps.count() for steps in logged.values()] == [len(INPUTS)] * QUICK.epochs
     assert visits.value == len(INPUTS) * QUICK.epochs
+
+
+def test_the_call_that_does_the_last_epoch_registers_the_model(spark, rows, folder):
+    Table(spark, folder, "clean").replace(UNIT.apply(rows))
+    for served in (False, True):
+        training.train_with_checkpoints(spark, folder, f"{folder}/run", QUICK, max_epochs=1)
+        assert bool(Registry(spark, f"{folder}/run/models").served()) == served
