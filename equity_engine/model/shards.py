@@ -8,6 +8,7 @@ so the lineage does not grow, and a lost shard is rebuilt exactly as it was.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -133,27 +134,29 @@ def _widened(rows: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather a partition's rows into one shard, or several if it has grown beyond the bound."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= MAX_SHARD_BYTES:
-            yield _as_shard(pa.Table.from_batches(held))
-            held, size = [], 0
-    if held:
-        yield _as_shard(pa.Table.from_batches(held))
+    for first in batches:
+        blobs, n_rows, size = {"features": bytearray(), "labels": bytearray()}, 0, 0
+        for batch in chain([first], batches):
+            for name, blob in blobs.items():
+                blob += to_matrix(batch[name]).tobytes()
+            n_rows, size = n_rows + len(batch), size + batch.nbytes
+            if size >= MAX_SHARD_BYTES:
+                break
+        header = {"shard": [first[POSITION][0].as_py()], "n_rows": pa.array([n_rows], pa.int32())}
+        yield pa.record_batch(header | {name: _as_binary(blob) for name, blob in blobs.items()})
 
 
-def _as_shard(rows: pa.Table) -> pa.RecordBatch:
-    matrices = {name: [to_matrix(rows[name]).tobytes()] for name in ("features", "labels")}
-    header = {"shard": [rows[POSITION][0].as_py()], "n_rows": pa.array([len(rows)], pa.int32())}
-    return pa.record_batch(header | matrices)
+def _as_binary(blob: bytearray) -> pa.Array:
+    """A column of one value that shares the blob's memory."""
+    offsets = np.array([0, len(blob)], np.int32)
+    return pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(offsets), pa.py_buffer(blob)])
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     for batch in batches:
         for number, n_rows, *blobs in zip(*batch.columns):
-            yield Shard(number.as_py(), *(np.frombuffer(blob.as_py()).reshape(n_rows.as_py(), -1) for blob in blobs))
+            matrices = (np.frombuffer(blob.as_buffer()).reshape(n_rows.as_py(), -1) for blob in blobs)
+            yield Shard(number.as_py(), *matrices)
 
 
 def _in_order(sums: Iterable[tuple[int, bytes]]) -> Iterator[tuple[int, np.ndarray]]:

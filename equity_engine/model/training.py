@@ -134,7 +134,7 @@ def take_steps(
     A NaN label marks a day without trading in a sequence, and adds nothing to the loss.
     """
     precision, size = settings.precision, settings.batch_size
-    features, parameters = features.astype(precision), aligned(precision, len(parameters), fill=parameters)
+    features, parameters = features.astype(precision, copy=False), aligned(precision, len(parameters), fill=parameters)
     predictions, known = np.empty_like(labels), ~np.isnan(labels)
     trace = network.tracer(network.views(parameters), settings.lstm_dropout, rng)
     step, part = (aligned(precision, len(parameters)) for _ in range(2))

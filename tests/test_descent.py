@@ -3,8 +3,12 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
-from equity_engine.model.training import TrainingSettings, take_steps, untrained_model
+from equity_engine.model import shards
+from equity_engine.model.training import TrainingSettings, descend, take_steps, untrained_model
+from equity_engine.model.transport import to_arrays
+from equity_engine.operators.ranking import POSITION
 from equity_engine.operators.scaling import Quartiles
 from tests.textbook import gradient_step
 
@@ -39,3 +43,19 @@ def test_a_large_batch_takes_the_textbook_step_in_the_memory_of_a_small_one():
         expected = gradient_step(expected, features[batch], labels[batch, 0], 0.01)
     for name, tensor in NETWORK.restore(trained, MODEL.weights).items():
         np.testing.assert_allclose(tensor, expected[name], rtol=0, atol=1e-12, err_msg=name)
+
+
+def test_an_epoch_copies_its_shard_only_to_shuffle_it():
+    features, labels = random_rows(100_000)
+    rows = pa.table({POSITION: np.arange(len(labels)), "features": to_arrays(features), "labels": to_arrays(labels)})
+    packed = list(shards._pack(iter(rows.to_batches(10_000))))
+
+    def epoch():
+        [shard] = shards._unpack(packed)
+        descend(NETWORK, START, shard, TrainingSettings(), 0)
+        return shard
+
+    shard, allocated = with_peak_bytes(epoch)
+    assert allocated < 2 * features.nbytes
+    np.testing.assert_array_equal(shard.features, features)
+    np.testing.assert_array_equal(shard.labels, labels)
