@@ -67,7 +67,8 @@ class Shards:
         self.count = count
         self._fan_in = fan_in
         keyed = samples.select(random_key(["features", "labels"]).alias("key"), "features", "labels")
-        pieces = keyed.withColumn("piece", F.floor(F.col("key") * count))
+        # If the piece could be null, Spark would hash every row once more to filter on it before the join.
+        pieces = keyed.withColumn("piece", F.coalesce(F.floor(F.col("key") * count), F.lit(0)))
         numbered = number_rows(pieces, [], "piece", keyed.columns).select(POSITION, "features", "labels")
         shard_no = (F.floor(F.col(POSITION) / batch_size) % count).cast("int")
         spread = numbered.repartitionById(count, shard_no).sortWithinPartitions(POSITION)

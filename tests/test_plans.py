@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from equity_engine.model.shards import Shards
 from equity_engine.operators import joins, merging
 from equity_engine.operators.features import FeatureSpec, feature_rows
 from equity_engine.operators.joins import join_hot_keys, key_filter
@@ -13,6 +14,7 @@ from equity_engine.operators.point_in_time import as_of_features
 from equity_engine.plans import audits, datasets, evaluation, forecasting, ingestion, preparation
 from equity_engine.sources.calls import plan_calls, settle_calls
 from equity_engine.sources.tables import read_table
+from equity_engine.workspace import materialize
 from tests.builders import bar, raw_tables, statement
 
 # Under these settings a few thousand rows are planned as if they were terabytes.
@@ -146,3 +148,10 @@ def test_a_companys_neighbouring_days_are_shuffled_together_and_its_year_is_spre
     rows = feature_rows(raw_tables(spark, bars * 2, [statement()])).withColumn("task", F.spark_partition_id())
     tasks = rows.toPandas().sort_values("epoch_seconds").task
     assert len(tasks) == len(bars) and tasks.nunique() > 3 and (tasks.diff() != 0).sum() <= 24
+
+
+def test_samples_are_not_hashed_again_to_be_filtered(spark, plan_of):
+    samples = spark.range(9).selectExpr("array(double(id)) AS features", "array(sqrt(id)) AS labels")
+    with Shards(materialize(samples, "samples"), 2) as shards:
+        plan = plan_of(shards._packed)
+    assert "xxhash64" in plan and not re.search("Condition : .*xxhash64", plan)
