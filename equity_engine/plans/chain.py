@@ -1,6 +1,7 @@
 """The whole chain in one application: ingest, prepare, train and forecast."""
 
 import hashlib
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 from posixpath import join
@@ -22,7 +23,7 @@ from equity_engine.plans.training import SHORT_RUN, report_card, train_model
 from equity_engine.sources import files
 from equity_engine.sources.providers import LoggedProvider, Provider
 from equity_engine.sources.tables import Table, read_raw_tables, read_table
-from equity_engine.workspace import for_each, new_folder
+from equity_engine.workspace import concurrently, for_each, new_folder
 
 LEAN_SPEC = DEFAULT_SPEC.dropping("cik", "preferred_stock")
 
@@ -55,11 +56,13 @@ def run_chain(
     spec: FeatureSpec = DEFAULT_SPEC,
     start_from: RawTables | None = None,
     above_version: int = 0,
+    after_ingest: Sequence[Callable[[], object]] = (),
 ) -> DataFrame:
     """Run the four stages, each on what the one before wrote, and return the forecasts.
 
     The model is registered under ``name``, and ``spec`` holds the drop lists. One precision, that of
-    ``settings``, governs preparation, training and the forecasts.
+    ``settings``, governs preparation, training and the forecasts. The jobs in ``after_ingest`` need only the
+    raw tables; on every call they run beside the later stages, on the cores that those leave idle.
 
     A stage that fails stops the rest. Calling again with the same run folder skips the finished
     stages, and registers no second model even if training was cut off just after registering.
@@ -74,11 +77,16 @@ def run_chain(
         "train": partial(train_model, spark, clean, models, settings, name=name, above_version=above_version, tag=tag),
         "forecast": partial(forecast, requests, raw, models, run, spec=spec),
     }
-    for stage_name, stage in stages.items():
-        marker = join(run, "finished", stage_name)
-        if not files.exists(spark, marker):
-            stage()
-            files.write_text(spark, marker, "")
+
+    def finish(*stage_names: str) -> None:
+        for stage_name in stage_names:
+            marker = join(run, "finished", stage_name)
+            if not files.exists(spark, marker):
+                stages[stage_name]()
+                files.write_text(spark, marker, "")
+
+    finish("ingest")
+    concurrently(spark, partial(finish, "prepare", "train", "forecast"), *after_ingest)
     return Table(spark, run, "forecasts").read()
 
 
@@ -105,14 +113,14 @@ def serve_named_models(
     """Run the chain under its own name beside the stored models, and forecast with each name's newest version."""
     folders, stored = Folders.under(new_folder(spark, "chain")), load_catalog(spark, data_dir)
     move_models(stored, Registry(spark, folders.models))
-    newly_trained = _chain_on_logs(spark, data_dir, folders, name=name, spec=spec)
     requests = read_table(spark, data_dir, "forecast_requests")
+    outputs = {model.name: new_folder(spark, "forecasts") for model in stored if model.name != name}
+    others = [partial(forecast, requests, folders.raw, folders.models, outputs[other], name=other) for other in outputs]
+    newly_trained = _chain_on_logs(spark, data_dir, folders, name=name, spec=spec, after_ingest=others)
 
     def forecasts_of(served: str) -> DataFrame:
-        prices = newly_trained
-        if served != name:
-            prices = forecast(requests, folders.raw, folders.models, new_folder(spark, "forecasts"), name=served)
+        prices = newly_trained if served == name else Table(spark, outputs[served], "forecasts").read()
         return prices.withColumn("n_features", F.lit(len(load_served_model(spark, folders.models, served).features)))
 
-    by_name = for_each(spark, forecasts_of, {name, *(model.name for model in stored)})
+    by_name = for_each(spark, forecasts_of, (name, *outputs))
     return union_by_name(by_name.values()).select("model_name", *_FORECAST, "n_features", *_CARD_TYPES)

@@ -1,5 +1,7 @@
 """The jobs one after another, in one application and from the command line."""
 
+from threading import Barrier
+
 import pytest
 
 from equity_engine import cli
@@ -92,3 +94,19 @@ def test_each_command_reads_what_the_one_before_wrote(spark, odd_dir, folder):
         assert expected in options.job(spark, options)
     assert load_served_model(spark, models).training["shuffle"] is False
     assert not Table(spark, output, "forecasts").read().isEmpty()
+
+
+def test_jobs_that_need_only_the_raw_tables_run_beside_training(spark, folder, monkeypatch):
+    meeting, done = Barrier(2, timeout=20), []
+    folders, rows = Folders.under(folder), spark.range(1)
+    monkeypatch.setattr(chain, "ingest", lambda *_, **__: done.append("ingest"))
+    monkeypatch.setattr(chain, "prepare", lambda *_: None)
+    monkeypatch.setattr(chain, "train_model", lambda *_, **__: meeting.wait())
+    monkeypatch.setattr(chain, "forecast", lambda *_, **__: Table(spark, folders.run, "forecasts").replace(rows))
+
+    def job():
+        done.append("job")
+        meeting.wait()
+
+    assert run_chain(rows, None, rows, folders, after_ingest=[job]).count() == 1
+    assert done == ["ingest", "job"]
