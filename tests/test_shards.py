@@ -36,3 +36,12 @@ def test_the_rows_of_a_batch_travel_as_one_record():
     later = pa.Table.from_batches(shards._rows_of(runs.slice(1).to_batches()))
     assert later[POSITION].to_pylist() == list(range(64, 260))
     np.testing.assert_array_equal(to_matrix(later["features"]), features[4:])
+
+
+def test_several_labels_stay_beside_their_features_without_a_join(spark, capsys):
+    labels = "array(sqrt(id), id + 0.5d, if(id % 9 = 0, NULL, id - 0.5d)) AS labels"
+    samples = spark.range(1_000).selectExpr("array(id / 3, id / 7) AS features", labels)
+    assert_dealt_in_hash_order(samples, 4, 16)
+    with Shards(samples, 4, 16) as dealt:
+        dealt._packed.explain()
+    assert "Join" not in capsys.readouterr().out
