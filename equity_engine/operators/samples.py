@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from equity_engine.functions.columns import column
 from equity_engine.operators.joins import join_hot_keys
-from equity_engine.operators.quantiles import select_quantile
+from equity_engine.operators.quantiles import select_uniform_quantile
 from equity_engine.operators.ranking import POSITION, number_in_order, number_rows
 from equity_engine.operators.scaling import Quartiles
 from equity_engine.schemas import LABEL
@@ -89,7 +89,7 @@ def random_split(rows: DataFrame, seed: int = 0, test_share: float = TEST_SHARE,
     """
     train_share = 1 - exact_share(test_share)
     key = random_key([name for name in rows.columns if name not in ignore], "split", seed)
-    cut = select_quantile(rows.select(key.alias("key")), "key", train_share)
+    cut = select_uniform_quantile(rows.select(key.alias("key")), "key", train_share)
     if cut is None:
         return Split(rows.withColumn("split", F.lit(TRAIN)), 0, 0)
     train_rows = math.ceil(cut.n_values * train_share)

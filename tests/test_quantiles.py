@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from equity_engine.operators.quantiles import QUARTILES, select_quantiles
+from equity_engine.operators.quantiles import QUARTILES, select_quantiles, select_uniform_quantile
 from equity_engine.plans.audits import approx_quartiles_by_year, approx_raw_table_profile
 from equity_engine.plans.preparation import prepare
 from equity_engine.plans.preparation_sql import FEATURE_ROWS, FEATURES
@@ -90,3 +90,10 @@ def test_column_profiles(spark, odd_dir):
         values = pd.read_parquet(f"{odd_dir}/{row.kind}.parquet")[row.column_name]
         assert (row.total_rows, row.missing_rows) == (len(values), values.isna().sum())
         assert row.distinct_values == pytest.approx(values.nunique(), rel=0.05)
+
+
+@pytest.mark.parametrize("power", [1, 0.1, 10])
+def test_a_quantile_is_exact_whether_or_not_the_values_are_as_even_as_expected(spark, power):
+    values = (np.random.default_rng(0).random(5_000) ** power).tolist()
+    found = select_uniform_quantile(small_frame(spark, zip(values), "x double"), "x", Fraction(4, 5))
+    assert found[3:] == (by_sorting(values, Fraction(4, 5)), 5_000, 3_999, 1)

@@ -1,6 +1,7 @@
 """Splitting, shuffling and batching rows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +89,16 @@ def test_samples_are_bound_by_name_and_saved_with_their_names(spark, folder):
     assert samples.schema["features"].metadata == {"names": ["cik", "epoch_seconds"]}
     assert tuples(map_samples(samples)) == [([0, 0], [6]), ([3, 4], [5])]
     assert tuples(map_samples(samples, unit_length)) == [([0, 0], [6]), ([0.6, 0.8], [5])]
+
+
+def test_a_split_finds_its_cut_in_one_pass_over_the_values(spark):
+    visits = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("long")
+    def visit(values: pa.Array) -> pa.Array:
+        visits.add(len(values))
+        return values
+
+    split = random_split(spark.range(20_000).select(visit("id").alias("id")))
+    assert visits.value == 20_000
+    assert split.side("test").count() == 4_000
