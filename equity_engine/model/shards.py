@@ -64,13 +64,22 @@ class Shards:
     """The ``features`` and ``labels`` arrays of stored ``samples`` in ``count`` partitions, cached until closed.
 
     Batch ``b`` goes to shard ``b % count``, so of all shards' batches only the very last can be short.
+    Without ``mix`` the rows are numbered as they are stored, which is enough for sums over all of them.
     """
 
-    def __init__(self, samples: DataFrame, count: int, batch_size: int = BATCH_SIZE, fan_in: int = _MAX_FAN_IN):
+    def __init__(
+        self,
+        samples: DataFrame,
+        count: int,
+        batch_size: int = BATCH_SIZE,
+        fan_in: int = _MAX_FAN_IN,
+        *,
+        mix: bool = True,
+    ):
         self.spark = samples.sparkSession
         self.count = count
         self._fan_in = fan_in
-        pieces, starts = _random_pieces(samples, count)
+        pieces, starts = _random_pieces(samples, count) if mix else _stored_pieces(samples)
         runs = pieces.mapInArrow(partial(_cut, starts=starts, batch_size=batch_size), _RUN_DDL)
         shard_no = (F.floor(F.col(POSITION) / batch_size) % count).cast("int")
         spread = runs.repartitionById(count, shard_no).sortWithinPartitions(POSITION)
@@ -143,6 +152,12 @@ def _random_pieces(samples: DataFrame, count: int) -> tuple[DataFrame, dict[int,
     return ordered.select(piece.alias("piece"), *_ARRAYS), _starts(keyed.select(piece.alias("piece")))
 
 
+def _stored_pieces(samples: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """``_random_pieces`` for the order in which the samples are stored."""
+    pieces = samples.select(F.spark_partition_id().alias("piece"), *_ARRAYS)
+    return pieces, _starts(pieces)
+
+
 def _starts(pieces: DataFrame) -> dict[int, int]:
     sizes = dict(sorted(pieces.groupBy("piece").count().collect()))
     return dict(zip(sizes, accumulate(sizes.values(), initial=0)))

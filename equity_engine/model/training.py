@@ -103,12 +103,18 @@ def successor_of(model: PriceModel) -> PriceModel:
 
 
 def shard_samples(
-    rows: DataFrame, model: PriceModel, n_rows: int, settings: TrainingSettings = FULL_RUN, *, scale: bool = True
+    rows: DataFrame,
+    model: PriceModel,
+    n_rows: int,
+    settings: TrainingSettings = FULL_RUN,
+    *,
+    scale: bool = True,
+    mix: bool = True,
 ) -> Shards:
-    """The model's inputs and labels in ``rows``, packed for training."""
+    """The model's inputs and labels in ``rows``, packed for training. Only descent by batches needs ``mix``."""
     samples = rows.select(model.inputs(rows, scale=scale).alias("features"), pack(model.labels).alias("labels"))
     count = shard_count(n_rows, len(model.features) + len(model.labels), settings.shards)
-    return Shards(samples, count, settings.batch_size)
+    return Shards(samples, count, settings.batch_size, mix=mix)
 
 
 def descend(
@@ -296,24 +302,24 @@ class Fit(NamedTuple):
     gradient: np.ndarray | None = None
 
 
+def _fit_sums(network: RowNetwork, loss: Loss, gradient: bool, parameters: np.ndarray, shard: Shard) -> np.ndarray:
+    parameters, total, part = (aligned("float64", len(parameters), fill=fill) for fill in (parameters, 0, 0))
+    trace, parts = network.tracer(network.views(parameters)), network.views(part)
+    predictions = np.empty_like(shard.labels)
+    for start in range(0, len(predictions), ROWS_PER_CHUNK):
+        chunk = slice(start, start + ROWS_PER_CHUNK)
+        predictions[chunk], backward = trace(shard.features[chunk])
+        if gradient:
+            backward(loss.slope(predictions[chunk], shard.labels[chunk]), parts)
+            total += part
+    sums = predictions.size, loss.value(predictions, shard.labels).sum(), predictions.sum()
+    return np.concatenate([sums, total if gradient else ()])
+
+
 def measure_fit(shards: Shards, model: PriceModel, loss: Loss = ABSOLUTE_ERROR, *, gradient: bool = False) -> Fit:
     """One pass in float64 and without dropout."""
     network = model.row_network()
-
-    def fit_sums(parameters: np.ndarray, shard: Shard) -> np.ndarray:
-        sums = np.zeros(3 + (parameters.size if gradient else 0))
-        partial_gradient = np.empty_like(parameters)
-        trace, partials = network.tracer(network.views(parameters)), network.views(partial_gradient)
-        for start in range(0, len(shard.labels), ROWS_PER_CHUNK):
-            labels = shard.labels[start : start + ROWS_PER_CHUNK]
-            predictions, backward = trace(shard.features[start : start + ROWS_PER_CHUNK])
-            sums[:3] += labels.size, loss.value(predictions, labels).sum(), predictions.sum()
-            if gradient:
-                backward(loss.slope(predictions, labels), partials)
-                sums[3:] += partial_gradient
-        return sums
-
-    totals = shards.total(fit_sums, network.flatten(model.weights))
+    totals = shards.total(partial(_fit_sums, network, loss, gradient), network.flatten(model.weights))
     if totals is None:
         return Fit(0)
     means = totals / totals[0]

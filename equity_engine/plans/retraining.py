@@ -51,7 +51,7 @@ def fine_tune(
     rows: DataFrame, model: PriceModel, registry: Registry, steps: int = 10, learning_rate: float = 0.001
 ) -> DataFrame:
     """Take exact gradient steps over all stored rows, register the result, and return the fit after each step."""
-    with shard_samples(rows, model, rows.count()) as shards:
+    with shard_samples(rows, model, rows.count(), mix=False) as shards:
         tuned, fits = descend_full_batch(shards, successor_of(model), steps, learning_rate)
     registry.register(tuned, registry.next_version(model.name, model.version))
     curve = ((step_no, fit.n_rows, fit.loss, fit.mean_prediction) for step_no, fit in enumerate(fits))

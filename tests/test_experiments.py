@@ -207,3 +207,17 @@ def test_small_symbols_models_are_stored_compactly_and_never_shuffled(spark, fol
     np.testing.assert_array_equal(predicted, saved.row_network().predict(parameters, values[:, :3])[:, 0])
     stored = Table(spark, folder, "symbol_models").read().first().changes
     assert len(stored) < 0.85 * parameters.astype(precision).nbytes
+
+
+def test_fine_tuning_takes_the_textbook_step_without_sorting_rows_by_hash(spark, folder, monkeypatch):
+    values = np.random.default_rng(0).normal(size=(5_000, 3))
+    rows = small_frame(spark, values.tolist(), "a double, b double, close_price double")
+    rows = materialize(rows.repartition(5), "features")
+    model = replace(untrained_model(Quartiles(("a", "b"), (0.0, 0.0), (1.0, 1.0)), TrainingSettings()), version=1)
+    monkeypatch.delattr("equity_engine.model.shards.random_key")
+    registry = Registry(spark, folder)
+    curve = retraining.fine_tune(rows, model, registry, steps=1, learning_rate=0.1)
+    assert tuples(curve["step_no", "n_rows"]) == [(0, 5_000), (1, 5_000)]
+    expected = gradient_step(model.weights, values[:, :2], values[:, 2], 0.1)
+    for name, tensor in registry.load(model.name, 2).weights.items():
+        np.testing.assert_allclose(tensor, expected[name], rtol=0, atol=1e-12, err_msg=name)
