@@ -52,4 +52,10 @@ def quantile_loss(level: float) -> Loss:
     def slope(prediction: np.ndarray, label: np.ndarray) -> np.ndarray:
         return np.where(label > prediction, -level, 1 - level)
 
-    return Loss(f"quantile_{level}", lambda prediction, label: slope(prediction, label) * (prediction - label), slope)
+    def value(prediction: np.ndarray, label: np.ndarray) -> np.ndarray:
+        return slope(prediction, label) * (prediction - label)
+
+    def expression(prediction: Column, label: Column) -> Column:
+        return F.when(label > prediction, -level).otherwise(1 - level) * (prediction - label.cast("double"))
+
+    return Loss(f"quantile_{level}", value, slope, expression)
