@@ -103,6 +103,18 @@ class Shards:
         finally:
             shared.destroy()
 
+    def any(self, test: Callable[[np.ndarray, Shard], bool], parameters: np.ndarray) -> bool:
+        """Whether ``test(parameters, shard)`` holds for some shard. More shards are read only until one does."""
+        shared = share(self.spark, parameters)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"found": [any([test(shared.value, shard) for shard in _unpack(batches)])]})
+
+        try:
+            return bool(self._packed.mapInArrow(run, "found boolean").where("found").take(1))
+        finally:
+            shared.destroy()
+
     def total_and_rows(
         self, kernel: ReportingKernel, parameters: np.ndarray, schema: str
     ) -> tuple[np.ndarray | None, DataFrame]:

@@ -283,14 +283,14 @@ def has_collapsed(shards: Shards, model: PriceModel) -> bool:
     """Whether all predictions are the same although the inputs are not, as when a narrow ReLU layer has died."""
     network = model.row_network()
 
-    def variation(parameters: np.ndarray, shard: Shard) -> np.ndarray:
+    def predictions_vary(parameters: np.ndarray, shard: Shard) -> bool:
         first = network.predict(parameters, shard.features[:1])
         chunks = np.array_split(shard.features, len(shard.features) // 256 + 1)
-        varies = any(not np.allclose(network.predict(parameters, chunk), first, rtol=1e-9, atol=0) for chunk in chunks)
-        return np.array([np.ptp(shard.features, axis=0).any(), varies])
+        return any(not np.allclose(network.predict(parameters, chunk), first, rtol=1e-9, atol=0) for chunk in chunks)
 
-    totals = shards.total(variation, network.flatten(model.weights))
-    return totals is not None and totals[0] > 0 and totals[1] == 0
+    if shards.any(predictions_vary, network.flatten(model.weights)):
+        return False
+    return shards.any(lambda _, shard: np.ptp(shard.features, axis=0).any(), np.empty(0))
 
 
 class Fit(NamedTuple):

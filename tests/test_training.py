@@ -320,3 +320,19 @@ def test_the_call_that_does_the_last_epoch_registers_the_model(spark, rows, fold
     for served in (False, True):
         training.train_with_checkpoints(spark, folder, f"{folder}/run", QUICK, max_epochs=1)
         assert bool(Registry(spark, f"{folder}/run/models").served()) == served
+
+
+def test_a_live_model_is_recognised_from_its_first_shard(spark, rows, start, monkeypatch):
+    visits = spark.sparkContext.accumulator(0)
+
+    class CountingNetwork(type(start.row_network())):
+        def predict(self, parameters, inputs):
+            visits.add(len(inputs))
+            return super().predict(parameters, inputs)
+
+    monkeypatch.setattr(type(start), "row_network", lambda _: CountingNetwork(3, 1, 1))
+    with shard_samples(rows, start, len(INPUTS), QUICK) as shards:
+        assert not descent.has_collapsed(shards, start)
+        assert visits.value < len(INPUTS) / 2
+        assert descent.has_collapsed(shards, deadened(start))
+        assert visits.value >= len(INPUTS)
