@@ -45,3 +45,12 @@ def test_several_labels_stay_beside_their_features_without_a_join(spark, capsys)
     with Shards(samples, 4, 16) as dealt:
         dealt._packed.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_a_hundred_features_take_no_more_records_than_two():
+    features = np.random.default_rng(0).normal(size=(130, 100))
+    rows = pa.table({"piece": [0] * 130, "features": to_arrays(features), "labels": to_arrays(features[:, :1])})
+    runs = list(shards._cut(rows.to_batches(100), starts={0: 0}, batch_size=64))
+    assert [batch["n_rows"].to_pylist() for batch in runs] == [[64, 36], [28, 2]]
+    [shard] = shards._unpack(shards._pack(shards._rows_of(runs)))
+    np.testing.assert_array_equal(shard.features, features)
