@@ -4,8 +4,10 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from equity_engine.model import shards
+from equity_engine.model import shards, training
+from equity_engine.model.network import RowNetwork, random_weights, tensor_shapes
 from equity_engine.model.training import TrainingSettings, descend, take_steps, untrained_model
 from equity_engine.model.transport import to_arrays
 from equity_engine.operators.ranking import POSITION
@@ -59,3 +61,26 @@ def test_an_epoch_copies_its_shard_only_to_shuffle_it():
     assert allocated < 2 * features.nbytes
     np.testing.assert_array_equal(shard.features, features)
     np.testing.assert_array_equal(shard.labels, labels)
+
+
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("precision", ["float64", "float32"])
+@pytest.mark.parametrize(("n_features", "n_labels", "size"), [(12, 3, 64), (15, 1, 64), (16, 2, 7), (3, 1, 2)])
+def test_one_layer_takes_the_very_same_steps_without_the_general_layers(
+    monkeypatch, n_features, n_labels, size, precision
+):
+    network, rng = RowNetwork(n_features, n_labels, 1), np.random.default_rng(1)
+    start = network.flatten(random_weights(tensor_shapes(n_features, n_labels, 1), rng)).astype(precision)
+    features, labels = rng.normal(size=(149, n_features)), rng.normal(size=(149, n_labels))
+    features[3, 0], labels[5, 0] = 1e12, np.nan
+    arguments = network, start, features, labels, TrainingSettings(batch_size=size, precision=precision), None
+
+    with monkeypatch.context() as patch:
+        patch.delattr(RowNetwork, "tracer")
+        trained, predictions = take_steps(*arguments)
+    assert all(moved.any() for moved in network.views(trained - start).values())
+
+    monkeypatch.setattr(training, "is_single_layer", lambda _: False)
+    expected, expected_predictions = take_steps(*arguments)
+    np.testing.assert_array_equal(trained, expected, strict=True)
+    np.testing.assert_array_equal(predictions, expected_predictions, strict=True)
