@@ -11,21 +11,15 @@ from equity_engine.functions.documents import value_class, with_scalars_marked
 from equity_engine.schemas import STOCK
 from equity_engine.sources.payloads import PAYLOAD_FIELD, is_readable, payload_field
 
-# More field names than this means that a provider sends data as keys; widening is then refused.
+# More new field names than this means that a provider sends data as keys; widening is then refused.
 MAX_FIELDS = 10_000
 
+_AS_TEXTS = ArrayType(MapType(StringType(), StringType()))
+
 
 def profile_fields(responses: DataFrame) -> DataFrame:
     """Per kind and field: how often it holds which sort of value, the type that fits all, and its first sighting."""
-    marked, as_texts = with_scalars_marked(F.col("payload")), ArrayType(MapType(StringType(), StringType()))
-    bars = F.from_json(marked, StructType().add("|historical", as_texts))["|historical"]
-    records = F.when(F.col("kind") == STOCK, bars).otherwise(F.from_json(marked, as_texts))
-    values = (
-        responses.select("kind", "fetched_at", F.explode(F.when(is_readable(), records)))
-        .withColumn("record", _last_of_each_key(F.col("col")))
-        .select("kind", "fetched_at", F.explode("record"))
-        .withColumns({"field_name": F.substr("key", F.lit(2)), "sort": value_class(F.col("value"))})
-    )
+    values = _field_values(responses)
     counts = {sort: F.count_if(F.col("sort") == sort) for sort in ("null", "whole", "fractional", "other")}
     inferred_type = (
         F.when(counts["other"] > 0, "string")
@@ -41,6 +35,33 @@ def profile_fields(responses: DataFrame) -> DataFrame:
     )
 
 
+def new_fields(schemas: Mapping[str, StructType], responses: DataFrame) -> DataFrame:
+    """Per kind, the fields that its schema lacks, with the ``data_type`` double if all are numbers, else string.
+
+    Known fields are most of what a provider sends. Their values are not examined, and a statement payload
+    that has no others is only searched for its keys.
+    """
+    names = (F.lit(list(map(payload_field, schema))).cast("array<string>") for schema in schemas.values())
+    known = F.map_from_arrays(F.lit(list(schemas)), F.array(*names))[F.col("kind")]
+    keys = F.flatten(F.transform(F.from_json("payload", _AS_TEXTS), F.map_keys))
+    only_known = (F.col("kind") != STOCK) & F.size(F.array_except(keys, known)).eqNullSafe(0)
+    values = _field_values(responses.where(~only_known)).where(~F.array_contains(known, F.col("field_name")))
+    data_type = F.when(F.bool_or(F.col("sort") == "other"), "string").otherwise("double")
+    return values.groupBy("kind", "field_name").agg(data_type.alias("data_type"))
+
+
+def _field_values(responses: DataFrame) -> DataFrame:
+    """One row per ``field_name`` of each record of a readable payload, with the ``sort`` of its value."""
+    marked = with_scalars_marked(F.col("payload"))
+    bars = F.from_json(marked, StructType().add("|historical", _AS_TEXTS))["|historical"]
+    records = F.when(F.col("kind") == STOCK, bars).otherwise(F.from_json(marked, _AS_TEXTS))
+    return (
+        responses.select("kind", "fetched_at", F.explode(F.when(is_readable(), records)).alias("record"))
+        .select("kind", "fetched_at", F.explode(_last_of_each_key(F.col("record"))))
+        .withColumns({"field_name": F.substr("key", F.lit(2)), "sort": value_class(F.col("value"))})
+    )
+
+
 def _last_of_each_key(record: Column) -> Column:
     """A map decoded from JSON keeps a key that was written twice; keep only its last value."""
     keys = F.map_keys(record)
@@ -52,15 +73,12 @@ def _last_of_each_key(record: Column) -> Column:
 
 def widen_schemas(schemas: Mapping[str, StructType], responses: DataFrame) -> dict[str, StructType]:
     """Each kind's schema plus the fields that only its payloads have: doubles if all numbers, else text."""
-    fields = profile_fields(responses).select("kind", "field_name", "inferred_type").take(MAX_FIELDS + 1)
+    fields = new_fields(schemas, responses).take(MAX_FIELDS + 1)
     if len(fields) > MAX_FIELDS:
-        raise ValueError(f"The payloads hold more than {MAX_FIELDS} different fields")
+        raise ValueError(f"The payloads hold more than {MAX_FIELDS} new fields")
     widened = {kind: StructType(list(schema)) for kind, schema in schemas.items()}
-    for kind, name, inferred_type in sorted(fields):
-        schema = widened[kind]
-        if name not in map(payload_field, schema):
-            data_type = "string" if inferred_type == "string" else "double"
-            schema.add(_free_column_name(name, schema), data_type, metadata={PAYLOAD_FIELD: name})
+    for kind, name, data_type in sorted(fields):
+        widened[kind].add(_free_column_name(name, widened[kind]), data_type, metadata={PAYLOAD_FIELD: name})
     return widened
 
 

@@ -5,8 +5,11 @@ from datetime import date
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from equity_engine.plans.backfill import QUARANTINE, extract_periods, extract_records, merge_responses
+from equity_engine.schemas import RAW_SCHEMAS
+from equity_engine.sources import inference
 from equity_engine.sources.inference import profile_fields
 from equity_engine.sources.payloads import is_readable, payload_field
 from equity_engine.sources.requests import parse_requests, rejected_requests
@@ -75,6 +78,29 @@ def test_a_key_repeated_inside_a_nested_value_hides_no_field(spark, folder):
     assert tuples(added["k", "m"]) == [('{"a":1,"a":2}', 1)]
 
 
+def test_widening_examines_only_the_values_of_new_fields(spark, monkeypatch):
+    def refusing(word, examine):
+        return lambda text: examine(F.when(text.contains(word), F.raise_error(text)).otherwise(text))
+
+    monkeypatch.setattr(inference, "with_scalars_marked", refusing("nothing new", inference.with_scalars_marked))
+    monkeypatch.setattr(inference, "value_class", refusing("known field", inference.value_class))
+    payloads = [
+        ("income", '[{"symbol": "nothing new", "\\u0065ps": 1}]'),
+        ("income", '[{"eps": 1}, {"symbol": "known field", "a": "x", "a": 2, "b": null, "c": 1, "volume": 1}]'),
+        ("income", '[{"\\u0063": "1", "eps": {"nested": 1}}]'),
+        ("income", '[{"a": "cut off", "d": 1}'),
+        ("income", '[{"e": 1}] and more'),
+        ("income", None),
+        ("stock", '{"symbol": "A", "historical": [{"volume": "known field", "eps": true}]}'),
+    ]
+    responses = table(spark, "api_responses", [response(number, *case) for number, case in enumerate(payloads)])
+    widened = inference.widen_schemas({kind: RAW_SCHEMAS[kind] for kind in ("income", "stock")}, responses)
+    assert {kind: schema[len(RAW_SCHEMAS[kind]) :].simpleString() for kind, schema in widened.items()} == {
+        "income": "struct<a:double,b:double,c:string,volume:double>",
+        "stock": "struct<eps:string>",
+    }
+
+
 def test_a_bad_value_spoils_only_its_own_field(spark, folder):
     bars = [bar(close=close, volume=7) for close in (1, 1.5, "n/a", "12", "NaN", True, None, [1], {"a": 1})]
     responses = [response(1, "stock", {"symbol": "B", "historical": bars}), response(2, "stock", "{}", symbol="C")]
